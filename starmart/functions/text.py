@@ -32,6 +32,11 @@ def replace_blank(text: Column) -> Column:
     return _with_placeholder(text, ("", " "))
 
 
+def says_something(text: Column) -> Column:
+    """Whether text is more than a blank, the placeholder or an export leftover in any case."""
+    return ~F.lower(clean_text(text)).isin(NOT_APPLICABLE.lower(), "nan", "none")
+
+
 def full_name(first: Column, last: Column) -> Column:
     """First and last name joined by a space, or null if there is neither."""
     return F.nullif(F.trim(F.concat_ws(" ", first, last)), F.lit(""))

@@ -45,7 +45,7 @@ def backfill_services(
     ids = checkpoint(stored.select("id_servicio").union(requested.select("id_servicio")))
 
     rows = clear_outliers(keyed_services(services.narrowed_to(source, ids), warehouse), rules)
-    warehouse.upsert(FACT_SERVICES, rows, delete=ids, restamp=True)
+    warehouse.upsert(FACT_SERVICES, rows, delete=ids)
     warehouse.commit()
     return warehouse
 

@@ -2,7 +2,7 @@
 
 The fact holds durations but not the times behind them, so the feed keeps two tables of its own:
 what is known of each service so far, even before the service itself arrives, and the documents that
-have been counted. With them, a row that is delivered again in any later batch changes nothing.
+have been counted. With them, a row that is delivered again in a later batch never counts twice.
 """
 
 from datetime import date
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.lifecycle import (
+    as_milestones,
     clear_outliers,
     milestone_aggregates,
-    milestones,
     usable_changes,
     with_progress,
 )
@@ -21,7 +21,6 @@ from starmart.plans.services import requests
 from starmart.plans.star import DIM_STATE, FACT_SERVICES
 from starmart.rules import DEFAULT_RULES, Rules
 from starmart.sources.operational import Source, SourceLike, open_source
-from starmart.sources.scratch import checkpoint
 from starmart.warehouse.fact_loads import with_shared_keys
 from starmart.warehouse.tables import Warehouse
 
@@ -69,11 +68,12 @@ def merge_service_batch(
         arrivals["documento"] = documents.join(counted, "id", "left_anti")
         warehouse.append(COUNTED_DOCUMENTS, arrivals["documento"].select("id"))
 
-    news = checkpoint(_progress(source.replacing(**arrivals), batch))
-    touched = news.select("id_servicio")
-    warehouse.rewrite(PROGRESS, touched, lambda stored: _fold(stored.unionByName(news)))
-    rows = _fact_rows(warehouse.read_matching(PROGRESS, touched), source, warehouse, rules)
-    warehouse.upsert(FACT_SERVICES, rows, delete=touched)
+    arrived = source.replacing(**arrivals)
+    warehouse.accumulate(PROGRESS, _progress(arrived, batch), ["id_servicio"], _fold)
+    touched = warehouse.read(PROGRESS).where(F.col("last_batch") == batch)
+    # A corrected request may no longer belong in the fact, in which case it yields no row.
+    restated = requests(arrived.table("servicio"))
+    warehouse.upsert(FACT_SERVICES, _fact_rows(touched, source, warehouse, rules), delete=restated)
     warehouse.commit()
     return warehouse
 
@@ -99,8 +99,9 @@ def _progress(arrivals: Source, batch: int | None) -> DataFrame:
     packages = arrivals.table("documento").select(
         F.col("servicio_id").alias("id_servicio"), F.lit(1).alias("cantidad_paquetes")
     )
-    parts = headers.unionByName(milestones(usable_changes(arrivals)), allowMissingColumns=True)
-    return _fold(parts.unionByName(packages.dropna(), allowMissingColumns=True))
+    parts = headers.unionByName(as_milestones(usable_changes(arrivals)), allowMissingColumns=True)
+    parts = parts.unionByName(packages.dropna(), allowMissingColumns=True)
+    return _fold(parts.withColumn("last_batch", number))
 
 
 def _fold(parts: DataFrame) -> DataFrame:
@@ -108,6 +109,7 @@ def _fold(parts: DataFrame) -> DataFrame:
     return parts.groupBy("id_servicio").agg(
         F.max("request").alias("request"),
         F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
         F.zeroifnull(F.sum("cantidad_paquetes")).alias("cantidad_paquetes"),
         *milestone_aggregates(),
     )

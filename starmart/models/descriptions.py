@@ -1,5 +1,6 @@
 """What the free text of incidents says: their likely type, and themes that no type covers."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline
@@ -8,13 +9,16 @@ from pyspark.ml.feature import HashingTF, NGram, StopWordsRemover, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.text import clean_text, plain_letters, words
+from starmart.functions.text import clean_text, says_something, words
 from starmart.operators.lookups import with_group_totals
 from starmart.plans.incidents import reports, with_known_type
 from starmart.rules import NOT_APPLICABLE, UNKNOWN_ID
 from starmart.sources.operational import Source, SourceLike, open_source
 from starmart.sources.scratch import checkpoint
 
+# Words that open a message without saying what happened.
+SMALL_TALK = ("aviso", "buenas", "hola", "ojo", "reporto", "vez")
+
 _CLAUSE_BREAK = r"[\p{P}\p{S}\n]+"
 
 
@@ -57,64 +61,74 @@ def incident_text_themes(
     *,
     min_mentions: int = 5,
     catch_all: str = r"(?i)^otr[oa]s?\b",
+    small_talk: Sequence[str] = SMALL_TALK,
 ) -> DataFrame:
     """Recurring themes in incident descriptions, and whether the list of types lacks each.
 
-    A theme is the most widespread pair of neighbouring content words in a clause, so different
-    wordings around the same core fall together. A service counts once per wording and type, however
-    often it was tapped.
+    A clause's theme is its most widespread pair of neighbouring content words, so different wordings
+    around the same core fall together. A service counts once per wording and type, however often it
+    was tapped.
 
     Args:
         min_mentions: Rarer themes are not reported.
         catch_all: Matches the names of types that say nothing specific, as unnamed types do.
+        small_talk: Words to ignore besides the Spanish stop words.
 
     Returns:
         Per ``theme``: its commonest wording as ``example``, its ``mentions``, the specific type that
         it is most often filed under with that type's share, and the share filed under no specific
-        type. ``lacks_type`` is true if that last share is the larger one.
+        type. ``lacks_type`` is true if no type holds half of it, and it goes without a specific type
+        at least twice as often as descriptions in general do.
     """
     mentions = checkpoint(_clause_mentions(open_source(spark, source), catch_all))
-    themed = mentions.join(_clause_themes(mentions), "clause")
+    themed = checkpoint(mentions.join(_clause_themes(mentions, small_talk), "clause"))
     kind, count = F.col("specific_type"), F.col("mentions")
+    untyped_share = F.sum(F.when(kind.isNull(), count).otherwise(0)) / F.sum(count)
+
     wordings = themed.groupBy("theme").agg(
         F.min_by("clause", F.struct(-F.col("clause_mentions"), "clause")).alias("example")
     )
     filings = themed.groupBy("theme", kind).agg(F.sum(count).alias("mentions"))
-    specific = F.when(kind.isNotNull(), count)
+    most_filed = F.max(F.when(kind.isNull(), 0).otherwise(count))
     themes = filings.groupBy("theme").agg(
         F.sum(count).alias("mentions"),
         F.min_by(kind, F.struct(kind.isNull(), -count, kind)).alias("closest_type"),
-        (F.zeroifnull(F.max(specific)) / F.sum(count)).alias("closest_type_share"),
-        (1 - F.zeroifnull(F.sum(specific)) / F.sum(count)).alias("untyped_share"),
+        (most_filed / F.sum(count)).alias("closest_type_share"),
+        untyped_share.alias("untyped_share"),
     )
+    often_untyped = F.col("untyped_share") >= 2 * mentions.agg(untyped_share).scalar()
+    lacks_type = often_untyped & (F.col("closest_type_share") < 0.5)
     recurring = wordings.join(themes.where(count >= min_mentions), "theme")
-    return recurring.withColumn("lacks_type", F.col("untyped_share") > F.col("closest_type_share"))
+    return recurring.withColumn("lacks_type", lacks_type)
 
 
 def _clause_mentions(source: Source, catch_all: str) -> DataFrame:
     """How many services mention each clause under each specific type, or under none (null)."""
     name = clean_text(F.col("nombre"))
-    specific = source.catalog("tipo_novedad").where((name != NOT_APPLICABLE) & ~name.rlike(catch_all))
+    types = source.catalog("tipo_novedad").where((name != NOT_APPLICABLE) & ~name.rlike(catch_all))
     typed = reports(source.table("novedad")).join(
-        specific.select(F.col("id").alias("specific_type")),
+        types.select(F.col("id").alias("specific_type")),
         F.col("id_tipo_novedad") == F.col("specific_type"),
         "left",
     )
-    clauses = typed.withColumn("clause", F.explode(F.split("descripcion", _CLAUSE_BREAK)))
+    clauses = typed.where(says_something(F.col("descripcion"))).withColumn(
+        "clause", F.explode(F.split("descripcion", _CLAUSE_BREAK))
+    )
     clauses = clauses.withColumn("clause", F.array_join(words(F.col("clause")), " "))
     sightings = clauses.select("clause", "specific_type", "id_servicio").distinct()
     return sightings.groupBy("clause", "specific_type").agg(F.count("*").alias("mentions"))
 
 
-def _clause_themes(mentions: DataFrame) -> DataFrame:
-    """The ``theme`` of each clause that has at least two content words."""
-    stop_words = " ".join(StopWordsRemover.loadDefaultStopWords("spanish"))
-    content = F.array_except(F.split("clause", " "), F.split(plain_letters(F.lit(stop_words)), " "))
+def _clause_themes(mentions: DataFrame, small_talk: Sequence[str]) -> DataFrame:
+    """The ``theme`` of each clause that has content words. A single one is a theme of its own."""
+    ignored = " ".join([*StopWordsRemover.loadDefaultStopWords("spanish"), *small_talk])
+    content = F.array_except(words(F.col("clause")), words(F.lit(ignored)))
     clauses = mentions.groupBy("clause").agg(F.sum("mentions").alias("clause_mentions"))
     paired = NGram(n=2, inputCol="content", outputCol="pairs").transform(
         clauses.withColumn("content", content)
     )
-    candidates = paired.select("clause", "clause_mentions", F.explode("pairs").alias("theme"))
+    choices = F.when(F.size("content") == 1, F.col("content")).otherwise(F.col("pairs"))
+    candidates = paired.select("clause", "clause_mentions", F.explode(choices).alias("theme"))
     supported = with_group_totals(candidates, ["theme"], F.sum("clause_mentions").alias("support"))
     return supported.groupBy("clause", "clause_mentions").agg(
         F.min_by("theme", F.struct(-F.col("support"), "theme")).alias("theme")

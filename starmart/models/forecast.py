@@ -1,55 +1,82 @@
-"""A forecast of each city's daily requests."""
+"""A forecast of each city's daily requests.
+
+Weekly, seasonal and holiday patterns are fitted to all cities together, where they stand out from
+the noise. Each city then gets its recent share of that total.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.series import fill_gaps
 from starmart.plans.calendar import calendar_days, in_calendar
 from starmart.reports.mart import MartLike, open_mart
 from starmart.rules import Rules
+from starmart.sources.scratch import checkpoint
 
+_SEASONS = ("kind_of_day", "month", "years_back")
 _HOLIDAY = 7
 _FITTING_PASSES = 2
 
-# Requests that every factor is credited with beforehand, which holds it near 1 in a quiet city.
+# Requests that every factor is credited with beforehand, which holds it near 1 on thin data.
 _PRIOR_REQUESTS = 20
 
 
 def forecast_daily_demand(
-    spark: SparkSession, data: MartLike, *, first_day: date = date(2025, 10, 1), days: int = 92
+    spark: SparkSession,
+    data: MartLike,
+    *,
+    first_day: date = date(2025, 10, 1),
+    days: int = 92,
+    half_life_days: float = 90,
 ) -> DataFrame:
-    """Each city's ``forecast`` and ``actual`` requests for ``days`` days, learned from earlier ones.
+    """Each city's ``forecast`` and ``actual`` requests, from the requests before ``first_day``.
 
-    The forecast is the city's mean times a factor for the kind of day (weekday or holiday), one for
-    the month and one for the twelve-month period, which follows growth. The factors are fitted in
-    turn, as in a Poisson regression. A city is at most a calendar of daily counts, so all passes run
-    after a single shuffle.
+    Args:
+        days: How many days to forecast, which is less than a year.
+        half_life_days: The age at which a day counts half towards a city's share.
     """
     if not 0 < days < 365:
         raise ValueError("the forecast must cover at least a day and less than a year")
     mart, last_day = open_mart(spark, data), first_day + timedelta(days - 1)
     span = Rules(mart.rules.first_day, last_day)
-    counts = mart.services("id_ciudad", "date").where(in_calendar(span)).groupBy("id_ciudad", "date")
-    counts = counts.agg(F.count("*").alias("actual"))
-    seasons = calendar_days(spark, span).select(
+    is_past = (F.col("date") < first_day) & in_calendar(mart.rules)
+
+    requests = mart.services("id_ciudad", "date").where(in_calendar(span))
+    counts = checkpoint(requests.groupBy("id_ciudad", "date").agg(F.count("*").alias("actual")))
+    series = fill_gaps(counts, "id_ciudad", "date", F.lit(span.first_day), F.lit(last_day))
+    series = series.join(F.broadcast(_expected_totals(counts, span, is_past)), "date")
+
+    weight = F.when(is_past, F.pow(0.5, F.datediff(F.lit(first_day), "date") / half_life_days))
+    city = Window.partitionBy("id_ciudad")
+    own, everyone = (F.sum(weight * F.col(name)).over(city) for name in ("actual", "expected"))
+    shared = series.withColumn("share", F.try_divide(own, everyone))
+    return shared.where((F.col("share") > 0) & (F.col("date") >= first_day)).select(
+        "id_ciudad", "date", "actual", (F.col("share") * F.col("expected")).alias("forecast")
+    )
+
+
+def _expected_totals(counts: DataFrame, span: Rules, is_past: Column) -> DataFrame:
+    """The ``expected`` requests of all cities on every date of the span.
+
+    That is the daily mean times a factor for the weekday or holiday, one for the month, and one for
+    the twelve-month period, which follows growth. Fitting them in turn is a Poisson regression.
+    """
+    seasons = calendar_days(counts.sparkSession, span).select(
         "date",
         F.when(F.col("is_Holiday"), _HOLIDAY).otherwise(F.col("weekday")).alias("kind_of_day"),
         "month",
-        F.floor(F.datediff(F.lit(last_day), "date") / 365.25).alias("years_back"),
+        F.floor(F.datediff(F.lit(span.last_day), "date") / 365.25).alias("years_back"),
     )
-    series = fill_gaps(counts, "id_ciudad", "date", F.lit(span.first_day), F.lit(last_day))
-    series = series.join(F.broadcast(seasons), "date")
-
-    is_past = (F.col("date") < first_day) & in_calendar(mart.rules)
-    seen, fitted = F.when(is_past, F.col("actual")), F.when(is_past, F.col("forecast"))
-    series = series.withColumn("forecast", F.avg(seen).over(Window.partitionBy("id_ciudad")))
-    series = series.where(F.col("forecast") > 0)
-    for season in ["kind_of_day", "month", "years_back"] * _FITTING_PASSES:
-        alike = Window.partitionBy("id_ciudad", season)
-        observed, expected = (
-            F.zeroifnull(F.sum(requests).over(alike)) + _PRIOR_REQUESTS for requests in (seen, fitted)
+    totals = counts.groupBy("date").agg(F.sum("actual").alias("total"))
+    seen, fitted = F.when(is_past, F.zeroifnull("total")), F.when(is_past, F.col("expected"))
+    days = seasons.join(totals, "date", "left")
+    days = days.withColumn("expected", F.avg(seen).over(Window.partitionBy()))
+    for season in _SEASONS * _FITTING_PASSES:
+        alike = Window.partitionBy(season)
+        observed, explained = (
+            F.zeroifnull(F.sum(daily).over(alike)) + _PRIOR_REQUESTS for daily in (seen, fitted)
         )
-        series = series.withColumn("forecast", F.col("forecast") * observed / expected)
-    return series.where(F.col("date") >= first_day).select("id_ciudad", "date", "actual", "forecast")
+        days = days.withColumn("expected", F.col("expected") * observed / explained)
+    return days.select("date", "expected")

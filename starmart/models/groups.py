@@ -3,18 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.text import clean_text
+from starmart.functions.text import clean_text, says_something
 from starmart.operators.components import connected_components
 from starmart.operators.lookups import with_group_totals
 from starmart.reports.mart import MartLike, open_mart
-from starmart.rules import NOT_APPLICABLE, UNKNOWN_ID
+from starmart.rules import UNKNOWN_ID
 from starmart.sources.operational import SourceLike, open_source
 
 # Moves the positive courier ids below all site ids, so that a network's lowest node is a courier.
 _COURIER_OFFSET = -(2**63)
 
-_MEANINGLESS_NAMES = (NOT_APPLICABLE.lower(), "nan", "none")
-
 
 def courier_site_networks(spark: SparkSession, data: MartLike, *, min_services: int = 5) -> DataFrame:
     """The couriers and sites that regular work joins into networks, each named by its lowest courier.
@@ -42,8 +40,7 @@ def courier_site_networks(spark: SparkSession, data: MartLike, *, min_services:
 
 
 def _name_key(name: Column) -> Column:
-    key = F.lower(clean_text(name))
-    return F.when(~key.isin(*_MEANINGLESS_NAMES), key)
+    return F.when(says_something(name), F.lower(clean_text(name)))
 
 
 def _tax_key(tax_number: Column) -> Column:

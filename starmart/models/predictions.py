@@ -7,28 +7,27 @@ record instead, a number computed by aggregation, so the regression itself has a
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.lookups import known_or_unknown
 from starmart.plans import services
 from starmart.plans.calendar import in_calendar
 from starmart.plans.incidents import placed_reports
 from starmart.plans.lifecycle import clear_outliers
-from starmart.rules import DEFAULT_RULES, DURATIONS, Rules
+from starmart.rules import DEFAULT_RULES, DURATIONS, UNKNOWN_ID, Rules
 from starmart.sources.operational import Source, SourceLike, open_source
-from starmart.sources.scratch import spool
+from starmart.sources.scratch import checkpoint, spool
 
 _MEMBERS = ("id_sede", "id_cliente", "id_mensajero")
 _CATEGORIES = ("hora", "weekday", "id_ciudad", "id_tipo_vehiculo")
-_CATEGORY_SLOTS = 512
+_DESCRIPTION = ("id_servicio", "date", *_MEMBERS, *_CATEGORIES)
+_SLOTS = 512
 _FOLDS = 4
+_RIDGE = 0.05
 
-# The number of average services that every member and category is credited with beforehand.
+# The number of average services that every member is credited with beforehand.
 _PRIOR_SERVICES = 20
 
 
@@ -39,23 +38,22 @@ def predict_delivery_time(
     cutoff: date = date(2025, 1, 1),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Actual and predicted total minutes of the services from ``cutoff`` on, learned from earlier ones.
+    """The actual and predicted total minutes of the services from ``cutoff`` on.
 
-    The fit is on log minutes, so a few day-long services do not drag every prediction up. Predictions
-    are null only if there is nothing to learn from.
+    The model learns from the earlier services. It fits log minutes, so that a few day-long services
+    do not drag every prediction up. Predictions are null only if there is nothing to learn from.
     """
     source, actual = open_source(spark, source), F.col("actual_minutes")
     measured = services.with_milestones(_described_requests(source, rules), source)
-    rows = services.with_packages(clear_outliers(measured, rules), source).withColumns(
-        {"actual_minutes": F.col(DURATIONS["total"]), "load": F.log1p("cantidad_paquetes")}
+    rows = services.with_packages(clear_outliers(measured, rules), source).select(
+        *_DESCRIPTION,
+        F.col(DURATIONS["total"]).alias("actual_minutes"),
+        F.log1p("cantidad_paquetes").alias("load"),
     )
-    past, future, size = _examples(rows, cutoff, "actual_minutes", F.log1p(actual), ["load"])
-    predicted = F.lit(None).cast("double")
-    if size:
-        learner = LinearRegression(regParam=_PRIOR_SERVICES / size, standardization=False)
-        future = learner.fit(past).transform(future)
-        predicted = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(rules.cap("total")))
-    return future.select("id_servicio", actual, predicted.alias("predicted_minutes"))
+    predicted = _predict(rows, F.log1p(actual), "gaussian", cutoff, numbers=["load"])
+    minutes, longest = F.expm1("prediction"), rules.cap("total")
+    bounded = F.when(minutes < 0, 0).when(minutes > longest, longest).otherwise(minutes)
+    return predicted.select("id_servicio", actual, bounded.alias("predicted_minutes"))
 
 
 def predict_incident_risk(
@@ -65,54 +63,47 @@ def predict_incident_risk(
     cutoff: date = date(2025, 1, 1),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Whether each service from ``cutoff`` on had an incident, and its risk learned from earlier ones.
+    """Whether each service from ``cutoff`` on had an incident, and the probability that it would.
 
-    The risk is a probability, null only if there is nothing to learn from.
+    The model learns from the earlier services. The risk is null only if there are none.
     """
     source, struck = open_source(spark, source), F.col("had_incident")
     reports = placed_reports(source.table("novedad"), rules.incident_zone).where(in_calendar(rules))
     troubled = reports.select("id_servicio").distinct().withColumn("had_incident", F.lit(True))
-    rows = _described_requests(source, rules).join(troubled, "id_servicio", "left")
-    rows = rows.fillna({"had_incident": False})
-    past, future, size = _examples(rows, cutoff, "had_incident", struck.cast("double"))
-    risk = F.lit(None).cast("double")
-    if size:
-        learner = LogisticRegression(
-            family="binomial", regParam=_PRIOR_SERVICES / size, standardization=False, tol=1e-4
-        )
-        future = learner.fit(past).transform(future)
-        risk = vector_to_array(F.col("probability"))[1]
-    return future.select("id_servicio", struck, risk.alias("risk"))
+    rows = _described_requests(source, rules).select(*_DESCRIPTION)
+    rows = rows.join(troubled, "id_servicio", "left").fillna({"had_incident": False})
+    predicted = _predict(rows, struck.cast("double"), "binomial", cutoff)
+    return predicted.select("id_servicio", struck, F.col("prediction").alias("risk"))
 
 
 def _described_requests(source: Source, rules: Rules) -> DataFrame:
     located = services.with_site(services.loadable_requests(source, rules), source)
-    staffed = known_or_unknown(located, "id_mensajero", source.table("mensajero").select("id"))
-    return staffed.withColumn("weekday", F.weekday("date"))
+    return located.fillna({"id_mensajero": UNKNOWN_ID}).withColumn("weekday", F.weekday("date"))
 
 
-def _examples(
-    rows: DataFrame, cutoff: date, outcome: str, label: Column, numbers: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame, int]:
-    """The labelled rows before ``cutoff`` and the later rows, with ``features``; and the former's count.
+def _predict(
+    rows: DataFrame, label: Column, family: str, cutoff: date, numbers: Sequence[str] = ()
+) -> DataFrame:
+    """The rows from ``cutoff`` on, with the ``prediction`` of a model fitted to the earlier ones.
 
-    Later rows get no label, so their outcomes cannot reach any feature.
+    Later rows never get a label, so their outcomes cannot reach any feature.
     """
     is_past = F.col("date") < cutoff
-    kept = ["id_servicio", "date", outcome, *_MEMBERS, *_CATEGORIES, *numbers]
-    rows = spool(rows.select(*kept, F.when(is_past, label).alias("label")))
+    rows = spool(rows.withColumn("label", F.when(is_past, label)))
     size, mean, spread = rows.agg(F.count("label"), F.avg("label"), F.stddev_pop("label")).first()
-    rows = _with_track_records(rows, (F.col("label") - (mean or 0.0)) / (spread or 1.0))
+    if not spread:
+        return rows.where(~is_past).withColumn("prediction", F.lit(mean).cast("double"))
 
+    described = _with_track_records(rows, (F.col("label") - mean) / spread)
+    categories, records = list(_CATEGORIES), [f"record_{member}" for member in _MEMBERS]
     hasher = FeatureHasher(
-        inputCols=list(_CATEGORIES),
-        categoricalCols=list(_CATEGORIES),
-        numFeatures=_CATEGORY_SLOTS,
-        outputCol="categories",
+        inputCols=categories, categoricalCols=categories, numFeatures=_SLOTS, outputCol="slots"
     )
-    inputs = ["categories", *(f"record_{member}" for member in _MEMBERS), *numbers]
-    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(hasher.transform(rows))
-    return rows.where(F.col("label").isNotNull()), rows.where(~is_past), size
+    assembler = VectorAssembler(inputCols=["slots", *records, *numbers], outputCol="features")
+    encoded = assembler.transform(hasher.transform(described))
+    encoded = checkpoint(encoded.select(*rows.columns, "features"))
+    learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3)
+    return learner.fit(encoded.dropna(subset="label")).transform(encoded.where(~is_past))
 
 
 def _with_track_records(rows: DataFrame, score: Column) -> DataFrame:

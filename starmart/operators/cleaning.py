@@ -32,8 +32,12 @@ def fill_unknowns(rows: DataFrame, text_rule: TextRule = clean_text) -> DataFram
 
 def add_unknown_member(members: DataFrame) -> DataFrame:
     """Add the row that facts point to when their reference is null or matches nothing."""
-    values = [F.lit(_UNKNOWN_VALUES[kind]).cast(kind).alias(name) for name, kind in members.dtypes]
-    return members.sparkSession.range(1, numPartitions=1).select(*values).unionByName(members)
+    values = [
+        (F.col("id") if kind == "bigint" else F.lit(_UNKNOWN_VALUES[kind])).alias(name)
+        for name, kind in members.dtypes
+    ]
+    unknown = members.sparkSession.range(UNKNOWN_ID, UNKNOWN_ID + 1, numPartitions=1)
+    return unknown.select(*values).unionByName(members)
 
 
 def conform(rows: DataFrame, types: Mapping[str, str], required: Collection[str] = ()) -> DataFrame:

@@ -2,13 +2,14 @@
 
 A window runs each of its partitions in a single task. Here a range sort cuts the rows into slices
 of about equal size instead, splitting hot keys and runs of equal rows as needed. Each slice is
-worked on alone, and one summary row per slice carries the result across the cuts.
+worked on alone, and a summary row per slice carries the result across the cuts.
 
 The slices are checkpointed because the sort samples its cut points: summaries and rows must see the
 same cuts, also after an executor is lost.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -21,11 +22,15 @@ Order = Sequence[Column | str]
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
-def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+def _sorted(rows: DataFrame, order: Order) -> DataFrame:
     # The input partition breaks ties, so that a flood of equal rows can be cut too.
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    return checkpoint(ranges.drop("_origin").sortWithinPartitions(*order))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
     marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return checkpoint(ordered.drop("_origin").withColumns(marks))
+    return rows.withColumns(marks)
 
 
 def continue_sequence(
@@ -33,9 +38,10 @@ def continue_sequence(
 ) -> tuple[DataFrame, int]:
     """Number rows without gaps from ``after + 1``. Also returns the last number used.
 
-    The result is in order, and each of its partitions covers its own range of numbers.
+    The result is in order, and each of its partitions covers its own range of numbers. With an empty
+    ``order`` the rows are numbered as they lie, for which they must come from a checkpoint.
     """
-    slices = _sorted_slices(rows, order)
+    slices = _with_places(_sorted(rows, order) if order else rows)
     extents = sorted(slices.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
     shifts = np.zeros(extents[-1][0] + 1 if extents else 1, dtype=np.int64)
     last = after
@@ -51,43 +57,59 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return continue_sequence(rows, order, name, after=0)[0]
 
 
-def with_preceding(
-    rows: DataFrame,
-    key: str,
-    order: Order,
-    *,
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add aggregates over the earlier rows that have the same ``key``, which must not be null.
+@dataclass(frozen=True)
+class Running:
+    """An aggregate of a column for ``with_preceding``.
 
-    A sum over no rows is 0 and a maximum is null. The maximum of a struct that starts with the
-    ``order`` columns is the last non-null struct before the row, which gives lags and as-of joins.
+    Attributes:
+        over_rows: Aggregates over an ordered window frame.
+        over_slice: Aggregates over a whole slice, whose rows may come in any order.
+        combine: Joins the result within a slice to the result of the earlier slices.
     """
-    sums, maxima = sums or {}, maxima or {}
-    folds = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    slices = _sorted_slices(rows, [key, *order]).withColumns({**sums, **maxima})
+
+    column: str
+    over_rows: Callable[[str], Column]
+    over_slice: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def total(column: str) -> Running:
+    """The sum of the earlier values, 0 if there are none."""
+    return Running(column, F.sum, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+
+
+def highest(column: str) -> Running:
+    """The greatest of the earlier values."""
+    return Running(column, F.max, F.max, F.greatest)
+
+
+def latest(column: str) -> Running:
+    """The last non-null value before the row, which gives lags and as-of joins."""
+    return Running(
+        column,
+        lambda name: F.last(name, ignorenulls=True),
+        lambda name: F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_place"))),
+        F.coalesce,
+    )
+
+
+def with_preceding(rows: DataFrame, key: str, order: Order, **aggregates: Running) -> DataFrame:
+    """Add aggregates over the earlier rows that have the same ``key``, which must not be null."""
+    slices, part = _with_places(_sorted(rows, [key, *order])), [key, "_slice"]
 
     # Only a slice's first and last key can cross a cut, so both broadcasts hold at most two rows
     # per shuffle partition.
     ends = slices.groupBy("_slice").agg(F.array(F.min(key), F.max(key)).alias(key))
-    ends = F.broadcast(ends.withColumn(key, F.explode(key)))
-    totals = (
-        slices.join(ends, ["_slice", key], "left_semi")
-        .groupBy("_slice", key)
-        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
+    crossing = slices.join(F.broadcast(ends.withColumn(key, F.explode(key))), part, "left_semi")
+    summaries = crossing.groupBy(*part).agg(
+        *(how.over_slice(how.column).alias(f"_{name}") for name, how in aggregates.items())
     )
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(*_EARLIER)
-    carried = [fold(name).over(earlier_slices).alias(f"_{name}") for name, fold in folds.items()]
-    carries = F.broadcast(totals.select("_slice", key, *carried))
-
-    earlier_rows = Window.partitionBy("_slice", key).orderBy("_place").rowsBetween(*_EARLIER)
-    running_sums = [
-        (F.zeroifnull(F.sum(name).over(earlier_rows)) + F.zeroifnull(f"_{name}")).alias(name)
-        for name in sums
-    ]
-    running_maxima = [
-        F.greatest(F.max(name).over(earlier_rows), f"_{name}").alias(name) for name in maxima
-    ]
-    joined = slices.join(carries, ["_slice", key], "left")
-    return joined.select(*rows.columns, *running_sums, *running_maxima)
+    earlier_rows = Window.partitionBy(*part).orderBy("_place").rowsBetween(*_EARLIER)
+    carries, results = {}, []
+    for name, how in aggregates.items():
+        carries[f"_{name}"] = how.over_rows(f"_{name}").over(earlier_slices)
+        within_slice = how.over_rows(how.column).over(earlier_rows)
+        results.append(how.combine(within_slice, F.col(f"_{name}")).alias(name))
+    carried = slices.join(F.broadcast(summaries.withColumns(carries)), part, "left")
+    return carried.select(*rows.columns, *results)

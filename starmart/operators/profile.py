@@ -41,14 +41,19 @@ def _frequencies(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def _distributions(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     doubles = rows.select(*(F.col(name).cast("double") for name in numbers))
+    summaries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("non_null"),
+            F.avg(name).alias("mean"),
+            F.stddev_samp(name).alias("std"),
+            F.min(name).alias("minimum"),
+            F.max(name).alias("maximum"),
+        )
+        for name in numbers
+    ]
+    moments = doubles.agg(F.array(*summaries).alias("all")).select(F.inline("all"))
     values = doubles.unpivot([], list(numbers), "column_name", "value")
-    moments = values.groupBy("column_name").agg(
-        F.count("value").alias("non_null"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-    )
     quartiles = interpolated_percentiles(values, ["column_name"], [25, 50, 75])
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "non_null", "mean", "std", "minimum", "p25", "p50", "p75", "maximum"

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from starmart.sources.scratch import spool
 
-# A bin spans about 0.2% of its values' magnitude; 0 to 10,000 takes some 4,700 bins.
-_BINS_PER_LOG_UNIT = 512
+# A bin spans less than 1% of its values' magnitude; 0 to 10,000 takes some 1,200 bins.
+_BINS_PER_LOG_UNIT = 128
 
 
 def interpolated_percentiles(

@@ -41,16 +41,15 @@ def assessed_history(source: Source) -> DataFrame:
     return matched.select(*history.columns, reason.alias("reason"))
 
 
-def milestones(changes: DataFrame) -> DataFrame:
-    """One row per service with the first time of each stage, and its latest state and time."""
+def as_milestones(changes: DataFrame) -> DataFrame:
+    """Each change as the milestone row that its service would have if there were no other."""
     state, time = F.col("id_estado"), F.col("ts")
-    singles = changes.select(
+    return changes.select(
         "id_servicio",
         *(F.when(state == stage, time).alias(name) for stage, name in MILESTONES.items()),
         state.alias("id_estado_actual"),
         time.alias("ts_actual"),
     )
-    return merge_milestones(singles)
 
 
 def milestone_aggregates() -> list[Column]:
@@ -71,6 +70,11 @@ def merge_milestones(parts: DataFrame) -> DataFrame:
     return parts.groupBy("id_servicio").agg(*milestone_aggregates())
 
 
+def milestones(changes: DataFrame) -> DataFrame:
+    """One row per service with the first time of each stage, and its latest state and time."""
+    return merge_milestones(as_milestones(changes))
+
+
 def with_progress(services: DataFrame) -> DataFrame:
     """Add ``id_estado`` and the uncapped durations to rows with milestones and ``ts_solicitud``.
 

@@ -12,6 +12,8 @@ from starmart.sources.operational import Source, SourceLike, open_source
 
 SITE_COLUMNS = ("id_sede", "id_cliente", "id_ciudad")
 
+_BROADCAST_IDS = 1_000_000
+
 
 def requests(services: DataFrame) -> DataFrame:
     """``servicio`` rows under the warehouse's column names. References may be null or orphans."""
@@ -81,18 +83,23 @@ def service_durations(
 
 
 def narrowed_to(source: Source, ids: DataFrame) -> Source:
-    """A source whose ``servicio`` holds only the given distinct ids, for rebuilding a few services.
+    """A source whose ``servicio`` holds only the checkpointed ``ids``, for rebuilding those services.
 
-    History and documents are cut down to the range of those ids, which the scans can skip to. Ids
-    follow the order of entry, so that range is short for services of neighbouring dates.
+    History and documents are cut down to the range of those ids, which the scans can skip to; ids
+    follow the order of entry, so that range is short for services of neighbouring dates. If the ids
+    are few enough to broadcast, the rest of the range is dropped before any shuffle too.
     """
-    low, high = ids.agg(F.min("id_servicio"), F.max("id_servicio")).first()
+    ids = ids.select("id_servicio")
+    low, high, count = ids.agg(F.min("id_servicio"), F.max("id_servicio"), F.count("*")).first()
 
-    def in_range(table: str, column: str) -> DataFrame:
-        return source.table(table).where(F.col(column).between(F.lit(low), F.lit(high)))
+    def narrowed(table: str, column: str) -> DataFrame:
+        rows = source.table(table).where(F.col(column).between(F.lit(low), F.lit(high)))
+        if count <= _BROADCAST_IDS:
+            return only_known(rows, column, F.broadcast(ids))
+        return only_known(rows, column, ids) if table == "servicio" else rows
 
     return source.replacing(
-        servicio=only_known(in_range("servicio", "id"), "id", ids.select("id_servicio")),
-        estado_servicio=in_range("estado_servicio", "servicio_id"),
-        documento=in_range("documento", "servicio_id"),
+        servicio=narrowed("servicio", "id"),
+        estado_servicio=narrowed("estado_servicio", "servicio_id"),
+        documento=narrowed("documento", "servicio_id"),
     )

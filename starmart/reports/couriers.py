@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, from_micros, to_micros
 from starmart.operators.lookups import only_known
-from starmart.operators.ordered import number_rows, with_preceding
+from starmart.operators.ordered import highest, latest, number_rows, total, with_preceding
 from starmart.plans.calendar import clock_hours
 from starmart.plans.services import loadable_requests, with_milestones
 from starmart.plans.star import DIM_COURIER
@@ -64,7 +64,8 @@ def courier_scorecard(spark: SparkSession, data: MartLike) -> DataFrame:
         .withColumn("incidents_per_100", F.try_divide(100 * F.col("incidents"), "services"))
     )
     order = [F.desc("finished"), "id_mensajero"]
-    ranked = with_preceding(cards, "id_ciudad_operacion", order, sums={"ahead": F.lit(1)})
+    counted = cards.withColumn("one", F.lit(1))
+    ranked = with_preceding(counted, "id_ciudad_operacion", order, ahead=total("one"))
     return ranked.select(*cards.columns, (F.col("ahead") + 1).alias("city_position"))
 
 
@@ -90,7 +91,7 @@ def courier_busy_hours(
     ended, so overlapping jobs count once.
     """
     jobs = courier_jobs(open_source(spark, source), rules)
-    jobs = with_preceding(jobs, "id_mensajero", ["start"], maxima={"busy_until": F.col("end")})
+    jobs = with_preceding(jobs, "id_mensajero", ["start"], busy_until=highest("end"))
     first_hour = F.col("start") - F.pmod("start", F.lit(MICROS_PER_HOUR))
     hours = F.sequence(first_hour, F.col("end") - 1, F.lit(MICROS_PER_HOUR))
     pieces = jobs.withColumn("hour", F.explode(hours))
@@ -119,16 +120,12 @@ def courier_peak_load(
     events = jobs.select(
         "id_mensajero", F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("at", "step")
     )
-    step = F.col("step")
     swept = with_preceding(
-        events,
-        "id_mensajero",
-        ["at", "step"],
-        sums={"running": step},
-        maxima={"previous": F.struct("at", "step")},
+        events, "id_mensajero", ["at", "step"], running=total("step"), last_step=latest("step")
     )
+    step = F.col("step")
     load = F.col("running") + step
-    ran_alone = (load == 0) & (F.col("previous.step") == 1)
+    ran_alone = (load == 0) & (F.col("last_step") == 1)
     return swept.groupBy("id_mensajero").agg(
         F.count_if(step == 1).alias("jobs"),
         F.max(load).alias("peak_jobs"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.clock import minutes_between
-from starmart.operators.ordered import with_preceding
+from starmart.operators.ordered import latest, with_preceding
 from starmart.operators.quantiles import interpolated_percentiles
 from starmart.operators.ranking import place_in_short_list
 from starmart.plans.lifecycle import duration_values, usable_changes
@@ -86,20 +86,16 @@ def lifecycle_funnel(
 
 def state_transitions(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Which state follows which in the history, how often and after how many minutes."""
-    change = F.struct("ts", "id_estado")
     changes = with_preceding(
-        usable_changes(open_source(spark, source)),
+        usable_changes(open_source(spark, source)).withColumnRenamed("id_estado", "to_state"),
         "id_servicio",
-        ["ts", "id_estado"],
-        maxima={"previous": change},
-    )
-    # The comparison drops each service's first row, and rows that merely repeat the one before.
-    steps = changes.where(F.col("previous") != change).select(
-        "id_servicio",
-        F.col("previous.id_estado").alias("from_state"),
-        F.col("id_estado").alias("to_state"),
-        minutes_between(F.col("previous.ts"), F.col("ts")).alias("minutes"),
+        ["ts", "to_state"],
+        since=latest("ts"),
+        from_state=latest("to_state"),
     )
+    # Not true of a service's first row, nor of a row that merely repeats the one before.
+    moved = (F.col("since") != F.col("ts")) | (F.col("from_state") != F.col("to_state"))
+    steps = changes.where(moved).withColumn("minutes", minutes_between(F.col("since"), F.col("ts")))
     transitions = F.count("*")
     return steps.groupBy("from_state", "to_state").agg(
         transitions.alias("transitions"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.clock import minutes_between
 from starmart.operators.lookups import only_known
-from starmart.operators.ordered import with_preceding
+from starmart.operators.ordered import latest, with_preceding
 from starmart.operators.ranking import place_in_short_list
 from starmart.operators.slicing import totals_by_slice
 from starmart.operators.stacking import stack
@@ -155,17 +155,19 @@ def incident_state_at_time(
     reports = placed_reports(source.table("novedad"), zone).select("id_novedad", "id_servicio", "ts")
     troubled = spool(reports.select("id_servicio").distinct())
     stages = usable_changes(source).where(F.col("id_estado") != INCIDENT)
-    timeline = only_known(stages, "id_servicio", troubled).unionByName(
-        reports, allowMissingColumns=True
+    stages = only_known(stages, "id_servicio", troubled).withColumn("reached", F.col("ts"))
+    timeline = with_preceding(
+        stages.unionByName(reports, allowMissingColumns=True),
+        "id_servicio",
+        ["ts", F.asc_nulls_last("id_estado")],
+        stage=latest("id_estado"),
+        ts_estado=latest("reached"),
     )
-    stage = F.when(F.col("id_estado").isNotNull(), F.struct("ts", "id_estado"))
-    order = ["ts", F.asc_nulls_last("id_estado")]
-    matched = with_preceding(timeline, "id_servicio", order, maxima={"stage": stage})
-    return matched.where(F.col("id_novedad").isNotNull()).select(
+    return timeline.where(F.col("id_novedad").isNotNull()).select(
         "id_novedad",
         "id_servicio",
         F.col("ts").alias("ts_local"),
-        F.coalesce("stage.id_estado", F.lit(UNKNOWN_ID)).alias("id_estado"),
-        F.col("stage.ts").alias("ts_estado"),
-        minutes_between(F.col("stage.ts"), F.col("ts")).alias("minutes_since"),
+        F.coalesce("stage", F.lit(UNKNOWN_ID)).alias("id_estado"),
+        "ts_estado",
+        minutes_between(F.col("ts_estado"), F.col("ts")).alias("minutes_since"),
     )

@@ -105,7 +105,7 @@ class Store:
         """Replace only the files that hold one of ``keys``.
 
         ``change`` gets every row of those files, matching or not, and returns the rows to store in
-        their place. They are written in key order, so that later changes also touch few files.
+        their place. It should return them in key order, so that later changes also touch few files.
         """
         touched, untouched = [], []
         if self._table(name)["paths"]:
@@ -115,7 +115,7 @@ class Store:
             for path in stored.inputFiles():
                 load, file = path.split("/")[-2:]
                 (touched if file in hits else untouched).append(f"{load}/{file}")
-        load = self._write(name, change(self._scan(name, touched)).orderBy(*keys.columns))
+        load = self._write(name, change(self._scan(name, touched)))
         self._table(name)["paths"] = [*untouched, load]
 
     def accumulate(
@@ -125,10 +125,19 @@ class Store:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Fold partial aggregates into a table. ``combine`` reduces stored and new rows as one."""
+        """Fold partial aggregates into a table. ``combine`` reduces stored and new rows as one.
+
+        As long as ``combine`` groups by the ``keys``, one range shuffle both serves it and keeps
+        the files in key order.
+        """
         partial = checkpoint(partial)
+
+        def fold(stored: DataFrame) -> DataFrame:
+            together = stored.unionByName(partial).repartitionByRange(*keys)
+            return combine(together).sortWithinPartitions(*keys)
+
         self.create(name, partial.schema)
-        self.rewrite(name, partial.select(*keys), lambda rows: combine(rows.unionByName(partial)))
+        self.rewrite(name, partial.select(*keys), fold)
 
     def claim_batch(self, feed: str, batch: int) -> bool:
         """Note that a feed has reached a batch number. False if it had got there before."""

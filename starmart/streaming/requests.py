@@ -1,6 +1,7 @@
 """Jobs on the stream of service requests."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,16 +76,17 @@ def watch_assignments(
 
         store.create(UNASSIGNED, new_requests.schema)
         withdrawn = checkpoint(_met(store.read(UNASSIGNED), new_assignments))
-        store.rewrite(
-            UNASSIGNED,
-            withdrawn,
-            lambda stored: stored.join(withdrawn, "id_servicio", "left_anti").unionByName(waiting),
-        )
+        store.rewrite(UNASSIGNED, withdrawn, partial(_updated_alerts, withdrawn, waiting))
 
     events = requested.unionByName(assigned, allowMissingColumns=True)
     return maintain(events, target, UNASSIGNED, fold, every)
 
 
+def _updated_alerts(withdrawn: DataFrame, raised: DataFrame, stored: DataFrame) -> DataFrame:
+    remaining = stored.join(withdrawn, "id_servicio", "left_anti")
+    return remaining.unionByName(raised).orderBy("id_servicio")
+
+
 def _met(deadlines: DataFrame, assignments: DataFrame) -> DataFrame:
     """The services that one of the assignments reached in time."""
     in_time = F.col("ts").between(F.col("ts_solicitud"), F.col("deadline"))

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.ordered import number_rows
@@ -60,16 +60,13 @@ def _load_services(warehouse: Warehouse, source: Source, rules: Rules) -> dict[s
     source.verify(["servicio", "estado_servicio", "documento", "usuario", "estado"])
     rows = keyed_services(source, warehouse)
     numbered = warehouse.with_new_keys(FACT_SERVICES, rows, _KEY_ORDER[FACT_SERVICES])
-    # Observed in the stage that writes, where a retried task is still counted once.
-    capped = Observation()
-    observed = numbered.observe(capped, *capped_counters(rules))
-    warehouse.add_keyed(FACT_SERVICES, clear_outliers(observed, rules))
+    warehouse.add_keyed(FACT_SERVICES, clear_outliers(numbered, rules))
     read, loaded = source.table("servicio").count(), warehouse.last_key(FACT_SERVICES)
     return {
         "source_rows": read,
         "dropped_no_date_or_hour": read - loaded,
         "loaded": loaded,
-        **capped.get,
+        **numbered.agg(*capped_counters(rules)).first().asDict(),
     }
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,9 @@ from starmart.sources.store import Store
 
 _BROADCAST_MEMBERS = 100_000
 
+# The versions of a row in a merge, of which the highest counts.
+_STORED, _DELETED, _OFFERED = range(3)
+
 
 class Warehouse(Store):
     """A store that holds the eight tables of the star schema.
@@ -100,9 +103,8 @@ class Warehouse(Store):
             resolved = resolved.join(self.members(dimension), dimension.key, "left")
         return resolved.select(*(natural_ids.get(name, name) for name in rows.columns))
 
-    def with_new_keys(self, table: Table, rows: DataFrame, order: Order = ()) -> DataFrame:
-        """Number rows from the table's sequence, in ``order`` or else by natural id."""
-        order = order or [table.natural_id]
+    def with_new_keys(self, table: Table, rows: DataFrame, order: Order) -> DataFrame:
+        """Number rows from the table's sequence, as ``continue_sequence`` does."""
         keyed, last = continue_sequence(rows, order, table.key, after=self.last_key(table))
         self.notes[f"last_key.{table.name}"] = last
         return keyed
@@ -114,41 +116,39 @@ class Warehouse(Store):
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Append rows under new keys. They have the table's attributes, in any order."""
-        self.add_keyed(table, self.with_new_keys(table, conform(rows, table.attributes)))
-
-    def upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        *,
-        delete: DataFrame | None = None,
-        restamp: bool = False,
-    ) -> None:
+        rows = conform(rows, table.attributes)
+        self.add_keyed(table, self.with_new_keys(table, rows, [table.natural_id]))
+
+    def upsert(self, table: Table, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Merge rows by natural id: stored ones keep their keys, and new ones get new keys.
 
         Args:
             rows: The table's attributes, at most one row per natural id.
             delete: Natural ids to remove, unless they are among ``rows``.
-            restamp: Give the load date also to rows whose attributes did not change.
         """
-        natural = table.natural_id
-        rows = checkpoint(conform(rows, table.attributes))
-        touched = rows.select(natural) if delete is None else rows.select(natural).union(delete)
+        natural, key, precedence = table.natural_id, F.col(table.key), F.col("precedence")
+        changes = conform(rows, table.attributes).withColumns(
+            {"saved": F.lit(self.load_date), "precedence": F.lit(_OFFERED)}
+        )
+        if delete is not None:
+            deletions = delete.select(natural, F.lit(_DELETED).alias("precedence"))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        changes = checkpoint(changes)
 
         def merge(stored: DataFrame) -> DataFrame:
-            values = F.struct(*table.attributes)
-            before = stored.select(natural, table.key, "saved", values.alias("before"))
-            stays = values.eqNullSafe(F.col("before")) & F.lit(not restamp)
-            saved = F.when(stays, F.col("saved")).otherwise(self.load_date)
-            updated = rows.join(before, natural).withColumn("saved", saved).drop("before")
-            inserted = self.with_new_keys(table, rows.join(stored, natural, "left_anti"))
-            return (
-                stored.join(touched, natural, "left_anti")
-                .unionByName(conform(updated, table.columns, table.required))
-                .unionByName(self._stamped(table, inserted))
+            versions = stored.withColumn("precedence", F.lit(_STORED))
+            versions = versions.unionByName(changes, allowMissingColumns=True)
+            same_id = Window.partitionBy(natural)
+            wins = (precedence == F.max(precedence).over(same_id)) & (precedence != _DELETED)
+            settled = versions.repartitionByRange(natural).withColumns(
+                {table.key: F.max(key).over(same_id), "wins": wins}
             )
+            merged = checkpoint(settled.where("wins").select(*table.columns))
+            inserted = self.with_new_keys(table, merged.where(key.isNull()), order=[])
+            keyed = merged.where(key.isNotNull()).unionByName(inserted)
+            return conform(keyed, table.columns, table.required)
 
-        self.rewrite(table.name, touched, merge)
+        self.rewrite(table.name, changes.select(natural), merge)
 
     def _stamped(self, table: Table, keyed: DataFrame) -> DataFrame:
         stamped = keyed.withColumn("saved", F.lit(self.load_date))
