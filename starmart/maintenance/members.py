@@ -76,11 +76,11 @@ def repair_late_members(
         repaired = checkpoint(_repaired_rows(warehouse, source, fact))
         if not repaired.isEmpty():
             warehouse.upsert(fact, repaired.select(*fact.attributes))
-        return repaired.select(
+        return warehouse.with_natural_ids(repaired, [DIM_LOCATION, DIM_COURIER]).select(
             F.lit(fact.name).alias("table_name"),
             F.col(fact.natural_id).alias("source_id"),
-            DIM_LOCATION.key,
-            DIM_COURIER.key,
+            "id_sede",
+            "id_mensajero",
             "site_repaired",
             "courier_repaired",
         )
@@ -88,7 +88,7 @@ def repair_late_members(
     run_concurrently(spark, add_late, [DIM_LOCATION, DIM_COURIER])
     repairs = stack(run_concurrently(spark, repoint, star.FACTS))
     warehouse.commit()
-    return warehouse.with_natural_ids(repairs, [DIM_LOCATION, DIM_COURIER])
+    return repairs
 
 
 def _repaired_rows(warehouse: Warehouse, source: Source, fact: star.Table) -> DataFrame:

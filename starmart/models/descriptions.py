@@ -129,7 +129,8 @@ def _clause_themes(mentions: DataFrame, small_talk: Sequence[str]) -> DataFrame:
     )
     choices = F.when(F.size("content") == 1, F.col("content")).otherwise(F.col("pairs"))
     candidates = paired.select("clause", "clause_mentions", F.explode(choices).alias("theme"))
-    supported = with_group_totals(candidates, ["theme"], F.sum("clause_mentions").alias("support"))
+    support = F.sum("clause_mentions").alias("support")
+    supported = with_group_totals(candidates, "theme", "clause", support)
     return supported.groupBy("clause", "clause_mentions").agg(
         F.min_by("theme", F.struct(-F.col("support"), "theme")).alias("theme")
     )

@@ -30,7 +30,7 @@ def courier_site_networks(spark: SparkSession, data: MartLike, *, min_services:
         F.count_if(is_courier).alias("network_couriers"),
         F.count_if(~is_courier).alias("network_sites"),
     ]
-    return with_group_totals(members, ["component"], *sizes).select(
+    return with_group_totals(members, "component", "node", *sizes).select(
         F.when(is_courier, "courier").otherwise("site").alias("member_kind"),
         F.when(is_courier, node - _COURIER_OFFSET).otherwise(node).alias("member_id"),
         (F.col("component") - _COURIER_OFFSET).alias("network_id"),
@@ -56,11 +56,14 @@ def duplicate_client_groups(spark: SparkSession, source: SourceLike) -> DataFram
     Each record is linked only to the lowest id that shares a key with it, never to all of them.
     """
     clients = open_source(spark, source).table("cliente").withColumnRenamed("cliente_id", "node")
-    keys = F.array(_name_key(F.col("nombre")), _tax_key(F.col("nit_cliente")))
-    keyed = clients.select("node", F.posexplode(keys).alias("kind", "key")).dropna()
-    links = with_group_totals(keyed, ["kind", "key"], F.min("node").alias("lowest"))
+    keys = F.array(
+        F.concat(F.lit("name "), _name_key(F.col("nombre"))),
+        F.concat(F.lit("tax "), _tax_key(F.col("nit_cliente"))),
+    )
+    keyed = clients.select("node", F.explode(keys).alias("key")).dropna()
+    links = with_group_totals(keyed, "key", "node", F.min("node").alias("lowest"))
     members = connected_components(links.select("node", "lowest"))
-    groups = with_group_totals(members, ["component"], F.count("*").alias("size"))
+    groups = with_group_totals(members, "component", "node", F.count("*").alias("size"))
     return clients.join(groups, "node", "left").select(
         F.col("node").alias("id_cliente"),
         F.coalesce("component", "node").alias("group_id"),

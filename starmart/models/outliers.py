@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.lookups import known_or_unknown
+from starmart.operators.lookups import broadcast_if_few, known_or_unknown
 from starmart.plans.lifecycle import clear_outliers, duration_values
 from starmart.plans.services import loadable_requests, with_milestones, with_site
 from starmart.rules import DEFAULT_RULES, DURATIONS, PHASES, Rules
 from starmart.sources.operational import SourceLike, open_source
-from starmart.sources.scratch import checkpoint, spool
+from starmart.sources.scratch import checkpoint
 
 _CONTEXT = ("id_ciudad", "hora", "id_tipo_vehiculo")
 
@@ -41,7 +41,7 @@ def unusual_services(
     phases = phases.where(F.col("phase").isin(*PHASES)).dropna().withColumn("y", F.log1p("minutes"))
     score = (F.col("y") - F.col("typical")) / F.col("spread")
     return (
-        phases.join(spool(_norms(phases)), ["phase", *_CONTEXT])
+        phases.join(broadcast_if_few(_norms(phases)), ["phase", *_CONTEXT])
         .where(F.abs(score) > threshold)
         .select(
             "id_servicio",

@@ -12,6 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.lookups import lookup
 from starmart.plans import services
 from starmart.plans.calendar import in_calendar
 from starmart.plans.incidents import placed_reports
@@ -118,8 +119,10 @@ def _with_track_records(rows: DataFrame, score: Column) -> DataFrame:
     outside = [F.when(F.col("fold") != own, F.col("score")) for own in range(_FOLDS + 1)]
     means = F.array(*(F.sum(seen) / (F.count(seen) + _PRIOR_SERVICES) for seen in outside))
     records = spool(scores.groupBy("kind", "member").agg(means.alias("means")))
+    described = rows
     for member in _MEMBERS:
         own = records.where(F.col("kind") == member).select(F.col("member").alias(member), "means")
         record = F.zeroifnull(F.col("means")[F.col("fold")])
-        rows = rows.join(own, member, "left").withColumn(f"record_{member}", record).drop("means")
-    return rows
+        described = lookup(described, own, member, "id_servicio", usage=rows)
+        described = described.withColumn(f"record_{member}", record).drop("means")
+    return described

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.lookups import lookup
 from starmart.operators.stacking import stack
 from starmart.reports.mart import Mart, MartLike, open_mart
 from starmart.rules import DURATIONS, UNKNOWN_ID
@@ -32,7 +33,8 @@ def courier_adjusted_speed(
 
     def refit(side: str, other: str, effects: DataFrame) -> DataFrame:
         unexplained = F.sum(F.col("total") - F.col("n") * F.col("effect"))
-        return pairs.join(effects.select(other, "effect"), other).groupBy(side).agg(
+        matched = lookup(pairs, effects.select(other, "effect"), other, spread_by=side)
+        return matched.groupBy(side).agg(
             F.sum("n").alias("services"), (unexplained / (F.sum("n") + shrinkage)).alias("effect")
         )
 

@@ -1,33 +1,108 @@
-"""Many-to-one joins.
+"""Many-to-one joins that hold up when one key has a large share of the rows.
 
-No side that grows with the data is hinted: Spark broadcasts it only while it measures small. Beyond
-that both sides are shuffled, and adaptive execution splits the partitions of hot keys.
+A side that the planner measures as small is broadcast. Beyond that both sides are shuffled, and the
+hot keys are salted. Adaptive execution would split them too, but only if it sees them: it goes by
+compressed sizes, and repeated keys compress well.
 """
 
-from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.rules import UNKNOWN_ID
-from starmart.sources.scratch import spool
+from starmart.sources.scratch import checkpoint, spool
 
+_SAMPLED_SHARE = 0.01
+_MOST_HOT_KEYS = 1000
+_FEWEST_SAMPLED_ROWS = 10
+_BROADCAST_ROWS = 1_000_000
 
-def known_or_unknown(rows: DataFrame, reference: str, ids: DataFrame) -> DataFrame:
-    """Turn a reference into -1 where it is null or absent from the one-column table ``ids``."""
-    matched = rows.join(ids.toDF("_known"), F.col(reference) == F.col("_known"), "left")
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, which is huge if it has nothing to go by."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute a table of short rows, and mark it for broadcast only if it counts few of them."""
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= _BROADCAST_ROWS else rows
+
+
+def lookup(
+    rows: DataFrame,
+    members: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    usage: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to ``members``, which has at most one row per ``key``.
+
+    Args:
+        spread_by: A column that differs between the rows of a key, such as their own id.
+        usage: Where to sample the keys, if there is a cheaper table for that than ``rows``.
+    """
+    if fits_broadcast(members):
+        return rows.join(members, key, how)
+    hot, salts = _hot_keys(rows if usage is None else usage, key)
+    is_hot, spread = F.col(key).isin(hot), F.hash(spread_by)
+    # Null keys match nothing, so any salt will do for them.
+    salt = F.when(F.col(key).isNull(), spread).when(is_hot, F.pmod(spread, F.lit(salts)))
+    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salted = rows.withColumn("_salt", salt.otherwise(0))
+    copied = members.withColumn("_salt", F.explode(copies))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:
+    """The keys that would fill half a shuffle partition, and how many ways to split each of them.
+
+    They are found in a sample. A miss costs some balance but never changes the result of the join.
+    """
+    counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).rollup(key).count()
+    top = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    if not top:
+        return [], 1
+    parts = min(2 * rows.sparkSession._jconf.numShufflePartitions(), _MOST_HOT_KEYS)
+    fair = max(top[0]["count"] / parts, _FEWEST_SAMPLED_ROWS)
+    hot = {value: count for value, count in top if value is not None and count > fair}
+    return list(hot), ceil(2 * max(hot.values(), default=1) / fair)
+
+
+def known_or_unknown(
+    rows: DataFrame,
+    reference: str,
+    ids: DataFrame,
+    spread_by: str | None = None,
+    usage: DataFrame | None = None,
+) -> DataFrame:
+    """Turn a reference into -1 where it is null or absent from the one-column table ``ids``.
+
+    ``spread_by`` and ``usage`` are as for ``lookup``, and not needed if ``ids`` is broadcast.
+    """
+    known = ids.toDF(reference).withColumn("_known", F.col(reference))
+    if spread_by:
+        matched = lookup(rows, known, reference, spread_by, usage=usage)
+    else:
+        matched = rows.join(known, reference, "left")
     return matched.withColumn(reference, F.coalesce("_known", F.lit(UNKNOWN_ID))).drop("_known")
 
 
 def only_known(rows: DataFrame, reference: str, ids: DataFrame) -> DataFrame:
-    """Keep the rows whose reference occurs in the one-column table ``ids``."""
-    return rows.join(ids.toDF("_known"), F.col(reference) == F.col("_known"), "left_semi")
+    """Keep the rows whose reference occurs in the one-column table ``ids``.
 
+    Nothing is salted, so this is for a broadcast ``ids`` or a reference without hot keys.
+    """
+    return rows.join(ids.toDF("_known"), F.col(reference) == F.col("_known"), "left_semi")
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Add aggregates of each row's group, without gathering a group in one task as a window does.
 
-    The totals are spooled because Spark cannot split a hot key in a join that sits directly on the
-    aggregation by that key. ``rows`` is read twice, and rows with a null key drop out.
-    """
-    return rows.join(spool(rows.groupBy(*keys).agg(*totals)), list(keys))
+def with_group_totals(rows: DataFrame, key: str, spread_by: str, *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group, without gathering a group in one task as a window does."""
+    return lookup(rows, spool(rows.groupBy(key).agg(*totals)), key, spread_by)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import spool
+from starmart.operators.lookups import broadcast_if_few
 
 # A bin spans less than 1% of its values' magnitude; 0 to 10,000 takes some 1,200 bins.
 _BINS_PER_LOG_UNIT = 128
@@ -64,8 +64,7 @@ def _values_at(
     )
     wanted_bins = histogram.where(sum(weight(place) for place in places.values()) > 0)
 
-    # Spooling tells the planner how few these bins are before it decides how to join them.
-    candidates = binned.join(spool(wanted_bins.drop("count")), [*keys, "bin"])
+    candidates = binned.join(broadcast_if_few(wanted_bins.drop("count")), [*keys, "bin"])
     distinct = candidates.groupBy(*keys, "n", "bin", "start", "value").count()
     placed = distinct.withColumn("start", F.col("start") + rows_before([*keys, "bin"], "value"))
 

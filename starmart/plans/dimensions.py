@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.clock import TWO_HOUR_BANDS, Bands
 from starmart.functions.text import clean_text, full_name, replace_blank
 from starmart.operators.cleaning import add_unknown_member, fill_unknowns
+from starmart.operators.lookups import lookup
 from starmart.operators.ranking import most_frequent
 from starmart.plans import star
 from starmart.plans.calendar import calendar_days, clock_hours
@@ -84,7 +85,7 @@ def _sites(source: Source) -> DataFrame:
     cities = source.catalog("ciudad").withColumnsRenamed(
         {"ciudad_id": "id_ciudad", "nombre": "ciudad", "departamento_id": "id_departamento"}
     )
-    return sites.join(clients, "id_cliente", "left").join(cities, "id_ciudad", "left")
+    return lookup(sites, clients, "id_cliente", "id_sede").join(cities, "id_ciudad", "left")
 
 
 def vehicle_uses(source: Source) -> DataFrame:

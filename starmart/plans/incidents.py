@@ -50,7 +50,10 @@ def loadable_incidents(source: Source, rules: Rules) -> DataFrame:
 
 
 def with_requester(incidents: DataFrame, source: Source) -> DataFrame:
-    """Add the ``id_usuario`` of each row's service, through which an incident reaches its site."""
+    """Add the ``id_usuario`` of each row's service, through which an incident reaches its site.
+
+    The rows must have been limited or summed up per service and day, so that no service is hot.
+    """
     services = source.table("servicio").select("id", "usuario_id").toDF("id_servicio", "id_usuario")
     return incidents.join(services, "id_servicio", "left")
 

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.clock import is_time_of_day, wall_clock
-from starmart.operators.lookups import only_known
+from starmart.operators.lookups import fits_broadcast, known_or_unknown, lookup, only_known
 from starmart.plans.calendar import in_calendar
 from starmart.plans.lifecycle import clear_outliers, milestones, usable_changes, with_progress
+from starmart.plans.star import fact_id
 from starmart.rules import DEFAULT_RULES, DURATIONS, PHASES, UNKNOWN_ID, Rules
 from starmart.sources.operational import Source, SourceLike, open_source
 
@@ -46,13 +47,14 @@ def loadable_requests(source: Source, rules: Rules) -> DataFrame:
 def through_requester(rows: DataFrame, source: Source, sites: DataFrame) -> DataFrame:
     """Add the ids that ``sites`` holds per ``id_sede`` for the site of each row's ``id_usuario``.
 
-    Requesters meet their sites first, so that ``rows`` passes through one join instead of two. That
-    lookup has at most a row per requester, and is broadcast only if the requesters measure small.
+    Requesters meet their sites first, so that ``rows`` passes through one join instead of two. The
+    result has at most a row per requester, so it is broadcast only if the requesters could be.
     """
-    lookup = source.table("usuario").toDF("id_usuario", "id_sede").join(sites, "id_sede")
-    if source.is_small("usuario"):
-        lookup = F.broadcast(lookup)
-    return rows.join(lookup, "id_usuario", "left")
+    requesters = source.table("usuario").toDF("id_usuario", "id_sede")
+    located = lookup(requesters, sites, "id_sede", "id_usuario", how="inner")
+    if fits_broadcast(requesters):
+        return rows.join(F.broadcast(located), "id_usuario", "left")
+    return lookup(rows, located, "id_usuario", fact_id(rows.columns))
 
 
 def with_site(rows: DataFrame, source: Source) -> DataFrame:
@@ -61,6 +63,12 @@ def with_site(rows: DataFrame, source: Source) -> DataFrame:
     return through_requester(rows, source, sites).fillna(UNKNOWN_ID, SITE_COLUMNS)
 
 
+def with_known_courier(rows: DataFrame, source: Source, usage: DataFrame | None = None) -> DataFrame:
+    """Turn ``id_mensajero`` into -1 where it is null or an orphan. ``usage`` is as for ``lookup``."""
+    couriers = source.table("mensajero").select("id")
+    return known_or_unknown(rows, "id_mensajero", couriers, fact_id(rows.columns), usage)
+
+
 def with_milestones(services: DataFrame, source: Source) -> DataFrame:
     """Add each service's milestones, its current ``id_estado`` and its uncapped durations."""
     return with_progress(services.join(milestones(usable_changes(source)), "id_servicio", "left"))

@@ -1,6 +1,6 @@
 """The tables of the star schema. Dashboards rely on these names and on this column order."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 
@@ -145,3 +145,9 @@ SOURCED_DIMENSIONS = (DIM_LOCATION, DIM_COURIER, DIM_STATE, DIM_INCIDENT_TYPE)
 DIMENSIONS = (DIM_DATE, DIM_HOUR, *SOURCED_DIMENSIONS)
 FACTS = (FACT_SERVICES, FACT_INCIDENTS)
 TABLES = (*DIMENSIONS, *FACTS)
+
+
+def fact_id(columns: Collection[str]) -> str:
+    """The column that tells apart rows which are either incidents or services."""
+    incident_id = FACT_INCIDENTS.natural_id
+    return incident_id if incident_id in columns else FACT_SERVICES.natural_id

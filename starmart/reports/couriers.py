@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, from_micros, to_micros
-from starmart.operators.lookups import only_known
 from starmart.operators.ordered import highest, latest, number_rows, total, with_preceding
 from starmart.plans.calendar import clock_hours
-from starmart.plans.services import loadable_requests, with_milestones
+from starmart.plans.services import loadable_requests, with_known_courier, with_milestones
 from starmart.plans.star import DIM_COURIER
 from starmart.reports.mart import MartLike, open_mart
 from starmart.rules import (
@@ -19,6 +18,7 @@ from starmart.rules import (
     DURATIONS,
     FINISHED_STATES,
     MILESTONES,
+    UNKNOWN_ID,
     Rules,
 )
 from starmart.sources.operational import Source, SourceLike, open_source
@@ -71,8 +71,8 @@ def courier_scorecard(spark: SparkSession, data: MartLike) -> DataFrame:
 
 def courier_jobs(source: Source, rules: Rules) -> DataFrame:
     """Each known courier's services as spans from assignment up to delivery, in microseconds."""
-    couriers = source.table("mensajero").select("id")
-    carried = only_known(loadable_requests(source, rules), "id_mensajero", couriers)
+    staffed = with_known_courier(loadable_requests(source, rules), source)
+    carried = staffed.where(F.col("id_mensajero") != UNKNOWN_ID)
     spans = with_milestones(carried, source).select(
         "id_mensajero",
         to_micros(F.col(MILESTONES[ASSIGNED])).alias("start"),

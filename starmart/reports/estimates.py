@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.lookups import known_or_unknown
 from starmart.operators.stacking import stack
-from starmart.plans.services import loadable_requests, with_site
+from starmart.plans.services import loadable_requests, with_known_courier, with_site
 from starmart.reports.mart import MartLike, open_mart
 from starmart.rules import DEFAULT_RULES, DURATIONS, UNKNOWN_ID, Rules
 from starmart.sources.operational import Source, SourceLike, open_source
@@ -58,9 +58,9 @@ def approx_phase_percentiles(
 
 def monthly_activity(source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per month: its services, and sketches of the known requesters, sites and couriers in them."""
-    services = with_site(loadable_requests(source, rules), source)
-    services = known_or_unknown(services, "id_mensajero", source.table("mensajero").select("id"))
-    services = known_or_unknown(services, "id_usuario", source.table("usuario").select("id"))
+    requests, requesters = loadable_requests(source, rules), source.table("usuario").select("id")
+    services = with_known_courier(with_site(requests, source), source, usage=requests)
+    services = known_or_unknown(services, "id_usuario", requesters, "id_servicio", usage=requests)
     sketches = [
         F.hll_sketch_agg(F.nullif(column, F.lit(UNKNOWN_ID)), _HLL_LOG_BUCKETS).alias(name)
         for name, column in _ACTORS.items()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.clock import minutes_between
-from starmart.operators.lookups import only_known
+from starmart.operators.lookups import lookup
 from starmart.operators.ordered import latest, with_preceding
 from starmart.operators.ranking import place_in_short_list
 from starmart.operators.slicing import totals_by_slice
@@ -155,9 +155,10 @@ def incident_state_at_time(
     reports = placed_reports(source.table("novedad"), zone).select("id_novedad", "id_servicio", "ts")
     troubled = spool(reports.select("id_servicio").distinct())
     stages = usable_changes(source).where(F.col("id_estado") != INCIDENT)
-    stages = only_known(stages, "id_servicio", troubled).withColumn("reached", F.col("ts"))
+    usage = source.table("estado_servicio").withColumnRenamed("servicio_id", "id_servicio")
+    stages = lookup(stages, troubled, "id_servicio", "ts", how="left_semi", usage=usage)
     timeline = with_preceding(
-        stages.unionByName(reports, allowMissingColumns=True),
+        stages.withColumn("reached", F.col("ts")).unionByName(reports, allowMissingColumns=True),
         "id_servicio",
         ["ts", F.asc_nulls_last("id_estado")],
         stage=latest("id_estado"),

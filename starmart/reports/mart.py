@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_attributes
-from starmart.operators.lookups import known_or_unknown
+from starmart.operators.lookups import lookup
 from starmart.plans import incidents, services, star
-from starmart.plans.dimensions import dimension_rows
+from starmart.plans.dimensions import INPUTS, dimension_rows
 from starmart.plans.lifecycle import clear_outliers
 from starmart.rules import DEFAULT_RULES, DURATIONS, INCIDENT, UNKNOWN_ID, Rules
 from starmart.sources.operational import Source, SourceLike, open_source
+from starmart.sources.scratch import spool
 from starmart.sources.store import is_store
 from starmart.warehouse.tables import Warehouse
 
@@ -57,11 +58,7 @@ class StoredMart(Mart):
         return self._warehouse.rows(dimension).select(*dimension.attributes)
 
     def _fact(self, fact: star.Table, wanted: Set[str]) -> DataFrame:
-        rows = self._warehouse.rows(fact)
-        for dimension in fact.dimensions:
-            if attributes := sorted(wanted & dimension.attributes.keys()):
-                rows = rows.join(self._warehouse.members(dimension, *attributes), dimension.key)
-        return rows
+        return self._warehouse.with_attributes(self._warehouse.rows(fact), _attributes(fact, wanted))
 
 
 class LiveMart(Mart):
@@ -75,44 +72,67 @@ class LiveMart(Mart):
         return dimension_rows(self._source, dimension, self.rules)
 
     def _fact(self, fact: star.Table, wanted: Set[str]) -> DataFrame:
-        build = self._services if fact is star.FACT_SERVICES else self._incidents
-        used = [dimension for dimension in fact.dimensions if wanted & dimension.attributes.keys()]
-        rows = build(wanted | {dimension.natural_id for dimension in used})
-        if star.DIM_LOCATION in used:
-            rows = services.with_site(rows, self._source)
-        if star.DIM_COURIER in used:
-            couriers = self._source.table("mensajero").select("id")
-            rows = known_or_unknown(rows, "id_mensajero", couriers)
-        if star.DIM_DATE in used:
-            rows = rows.withColumns(date_attributes(F.col("date")))
-        for dimension in used:
-            if attributes := sorted(wanted & dimension.attributes.keys() - set(rows.columns)):
-                members = self.dimension(dimension).select(dimension.natural_id, *attributes)
-                if dimension in (star.DIM_DATE, star.DIM_HOUR):
-                    members = F.broadcast(members)
-                rows = rows.join(members, dimension.natural_id)
+        attributes = _attributes(fact, wanted)
+        needed = wanted | {dimension.natural_id for dimension in attributes}
+        if fact is star.FACT_SERVICES:
+            requests = services.loadable_requests(self._source, self.rules)
+            references = self._with_members(requests, needed)
+            rows = self._with_measures(references, needed)
+        else:
+            rows = references = self._with_members(self._incidents(needed), needed)
+        for dimension, names in attributes.items():
+            if missing := [name for name in names if name not in rows.columns]:
+                link = dimension.natural_id
+                members = self.dimension(dimension).select(link, *missing)
+                if dimension.grows:
+                    rows = lookup(rows, spool(members), link, fact.natural_id, usage=references)
+                else:
+                    small = all(map(self._source.is_small, INPUTS[dimension]))
+                    rows = rows.join(F.broadcast(members) if small else members, link, "left")
         return rows
 
-    def _services(self, wanted: Set[str]) -> DataFrame:
-        rows = services.loadable_requests(self._source, self.rules)
-        if wanted & {"id_estado", *DURATIONS.values()}:
+    def _with_members(self, rows: DataFrame, needed: Set[str]) -> DataFrame:
+        """Add the attributes that follow directly from a row's date, requester and courier."""
+        resolved = rows
+        if "date" in needed:
+            resolved = resolved.withColumns(date_attributes(F.col("date")))
+        if "id_sede" in needed:
+            resolved = services.with_site(resolved, self._source)
+        if "id_mensajero" in needed:
+            resolved = services.with_known_courier(resolved, self._source, usage=rows)
+        return resolved
+
+    def _with_measures(self, rows: DataFrame, needed: Set[str]) -> DataFrame:
+        if needed & {"id_estado", *DURATIONS.values()}:
             rows = clear_outliers(services.with_milestones(rows, self._source), self.rules)
-        if "cantidad_paquetes" in wanted:
+        if "cantidad_paquetes" in needed:
             rows = services.with_packages(rows, self._source)
         return rows
 
-    def _incidents(self, wanted: Set[str]) -> DataFrame:
+    def _incidents(self, needed: Set[str]) -> DataFrame:
         rows = incidents.loadable_incidents(self._source, self.rules)
-        if "id_sede" in wanted:
+        if "id_sede" in needed:
             rows = incidents.with_requester(rows, self._source)
-        if "id_tipo_novedad" in wanted:
+        if "id_tipo_novedad" in needed:
             rows = incidents.with_known_type(rows, self._source)
-        if "id_estado" in wanted:
+        if "id_estado" in needed:
             listed = self._source.table("estado").where(F.col("id") == INCIDENT).select("id")
             rows = rows.withColumn("id_estado", F.coalesce(listed.scalar(), F.lit(UNKNOWN_ID)))
         return rows
 
 
+def _attributes(fact: star.Table, wanted: Set[str]) -> dict[star.Table, list[str]]:
+    """The wanted columns that belong to dimensions, by dimension."""
+    found: dict[star.Table, list[str]] = {}
+    for name in sorted(wanted):
+        owners = [dimension for dimension in fact.dimensions if name in dimension.attributes]
+        if len(owners) > 1:
+            raise ValueError(f"{name} is an attribute of several dimensions of {fact.name}")
+        if owners:
+            found.setdefault(owners[0], []).append(name)
+    return found
+
+
 MartLike = SourceLike | Mart
 
 

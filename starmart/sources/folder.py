@@ -21,10 +21,6 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
-    def size(self, name: str) -> int:
-        """The bytes of a file, or of everything in a subfolder."""
-        return self._files.getContentSummary(self._child(name)).getLength()
-
     def last_match(self, pattern: str) -> str | None:
         """The last name in alphabetical order that matches a glob pattern."""
         matches = self._files.globStatus(self._child(pattern))

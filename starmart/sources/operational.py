@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import with_text_time
+from starmart.operators.lookups import estimated_bytes
 from starmart.session import run_concurrently
 from starmart.sources.database import Database
 from starmart.sources.folder import Folder
@@ -55,8 +56,8 @@ _DATE_AND_TIME = {
 _WIDENINGS = {("tinyint", "bigint"), ("smallint", "bigint"), ("int", "bigint")}
 
 # The most that a table may measure, as files or in a database, to count as small.
-_BROADCAST_BYTES = 8 << 20
-_BROADCAST_ROWS = 100_000
+_BROADCAST_BYTES = 1 << 20
+_BROADCAST_ROWS = 10_000
 
 
 class SourceError(ValueError):
@@ -79,9 +80,9 @@ class Source(ABC):
     def as_stored(self, name: str) -> DataFrame:
         """A table with whatever columns and types it really has."""
 
-    @abstractmethod
     def is_small(self, name: str) -> bool:
         """Whether a table measures small enough to send to every executor."""
+        return estimated_bytes(self.table(name)) <= _BROADCAST_BYTES
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema."""
@@ -129,19 +130,13 @@ class ParquetSource(Source):
     def as_stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name))
 
-    def is_small(self, name: str) -> bool:
-        return self._files.size(self._file(name)) <= _BROADCAST_BYTES
-
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
-    def _file(self, name: str) -> str:
+    def _path(self, name: str) -> str:
         if not self._files.has(f"{name}.parquet"):
             raise SourceError(f"table {name} is missing from {self.folder}")
-        return f"{name}.parquet"
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{self._file(name)}"
+        return f"{self.folder}/{name}.parquet"
 
 
 class DatabaseSource(Source):
@@ -195,9 +190,6 @@ class StagedSource(Source):
             raise SourceError(f"table {name} is missing from {self._store.root}")
         return self._store.read(name)
 
-    def is_small(self, name: str) -> bool:
-        return self._store.size(name) <= _BROADCAST_BYTES
-
 
 SourceLike = str | Source
 

@@ -78,11 +78,6 @@ class Store:
         """The rows of a table that agree with some row of ``keys`` on all of its columns."""
         return _matching(self.read(name), keys) if self._table(name)["paths"] else self.read(name)
 
-    def size(self, name: str) -> int:
-        """The bytes of a table's files."""
-        files = Folder(self.spark, f"{self.root}/{name}")
-        return sum(files.size(path) for path in self._table(name)["paths"])
-
     def create(self, name: str, schema: StructType) -> None:
         """Define an empty table, unless one of that name exists."""
         self._state["tables"].setdefault(name, {"schema": schema.jsonValue(), "paths": []})

@@ -103,8 +103,8 @@ def watch_city_incidents(
     source: SourceLike,
     target: str,
     *,
-    window: str = "24 hours",
-    slide: str = "6 hours",
+    step_hours: int = 6,
+    steps_per_window: int = 4,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``city_incident_watch`` current: reports and distinct services per city, type and window.
@@ -113,6 +113,7 @@ def watch_city_incidents(
     the distinct counts stay exact across batches.
     """
     source = open_source(incidents.sparkSession, source)
+    slide, window = f"{step_hours} hours", f"{step_hours * steps_per_window} hours"
     sighting = ["window_start", "id_ciudad", "id_tipo_novedad", "id_servicio"]
 
     def total(rows: DataFrame) -> DataFrame:
@@ -121,11 +122,13 @@ def watch_city_incidents(
         )
 
     def fold(store: Store, batch: DataFrame, _number: int) -> None:
-        located = with_site(with_requester(placed_reports(batch), source), source)
-        windowed = with_known_type(located, source).withColumn(
-            "window_start", F.window("instant", window, slide)["start"]
+        # Counting per step first keeps a flooding service out of the lookups and the windows.
+        steps = with_known_type(placed_reports(batch), source).groupBy(
+            "id_servicio", "id_tipo_novedad", F.window("instant", slide)["start"].alias("step")
         )
-        sightings = checkpoint(windowed.groupBy(*sighting).agg(F.count("*").alias("reports")))
+        located = with_site(with_requester(steps.count(), source), source)
+        windowed = located.withColumn("window_start", F.window("step", window, slide)["start"])
+        sightings = checkpoint(windowed.groupBy(*sighting).agg(F.sum("count").alias("reports")))
         keys = sightings.select(*sighting)
         store.create(WATCHED_SERVICES, keys.schema)
         seen = store.read_matching(WATCHED_SERVICES, keys).withColumn("services", F.lit(0))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.clock import hour_start
+from starmart.functions.clock import hour_start, to_micros
 from starmart.plans.lifecycle import timed_changes
 from starmart.plans.services import requests, with_site
 from starmart.rules import ASSIGNED
@@ -66,7 +66,7 @@ def watch_assignments(
 
     def fold(store: Store, batch: DataFrame, _number: int) -> None:
         batch = checkpoint(batch)
-        new_assignments = batch.select(*assigned.columns).dropna()
+        new_assignments = checkpoint(_thinned(batch.select(*assigned.columns).dropna(), patience))
         new_requests = batch.select(*requested.columns).dropna()
         new_requests = new_requests.withColumn("deadline", F.col("ts_solicitud") + F.lit(patience))
 
@@ -82,6 +82,18 @@ def watch_assignments(
     return maintain(events, target, UNASSIGNED, fold, every)
 
 
+def _thinned(assignments: DataFrame, patience: timedelta) -> DataFrame:
+    """A service's first and last assignment in each stretch of ``patience``.
+
+    A wait is as long as a stretch, so if it holds any assignment it holds one of these. That bounds
+    the rows of a service that is tapped without end.
+    """
+    micros = to_micros(F.col("ts"))
+    stretch = micros - F.pmod(micros, F.lit(patience // timedelta(microseconds=1) + 1))
+    stretches = assignments.groupBy("id_servicio", stretch.alias("stretch"))
+    return stretches.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).drop("stretch")
+
+
 def _updated_alerts(withdrawn: DataFrame, raised: DataFrame, stored: DataFrame) -> DataFrame:
     remaining = stored.join(withdrawn, "id_servicio", "left_anti")
     return remaining.unionByName(raised).orderBy("id_servicio")
@@ -89,7 +101,8 @@ def _updated_alerts(withdrawn: DataFrame, raised: DataFrame, stored: DataFrame)
 
 def _met(deadlines: DataFrame, assignments: DataFrame) -> DataFrame:
     """The services that one of the assignments reached in time."""
-    in_time = F.col("ts").between(F.col("ts_solicitud"), F.col("deadline"))
+    wait = F.col("ts_solicitud"), F.col("deadline")
+    in_time = F.col("first").between(*wait) | F.col("last").between(*wait)
     return assignments.join(deadlines, "id_servicio").where(in_time).select("id_servicio")
 
 

@@ -38,7 +38,8 @@ def with_shared_keys(rows: DataFrame, source: Source, warehouse: Warehouse) -> D
     """Add the date, hour, location and courier keys. Rows without a date or hour key drop out."""
     for dimension in (star.DIM_DATE, star.DIM_HOUR):
         rows = rows.join(warehouse.members(dimension), dimension.natural_id)
-    return warehouse.with_key(with_location_key(rows, source, warehouse), star.DIM_COURIER)
+    located = with_location_key(rows, source, warehouse)
+    return warehouse.with_key(located, star.DIM_COURIER, usage=rows)
 
 
 def keyed_services(source: Source, warehouse: Warehouse) -> DataFrame:

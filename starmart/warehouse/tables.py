@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.cleaning import conform
+from starmart.operators.lookups import lookup
 from starmart.operators.ordered import Order, continue_sequence
-from starmart.plans.star import DIMENSIONS, FACTS, TABLES, Table
+from starmart.plans.star import DIMENSIONS, FACTS, TABLES, Table, fact_id
 from starmart.rules import UNKNOWN_ID
 from starmart.sources.scratch import checkpoint
 from starmart.sources.store import Store
@@ -90,17 +91,24 @@ class Warehouse(Store):
         candidates = self.rows(dimension).where(natural.isin(natural_id, UNKNOWN_ID))
         return candidates.orderBy(natural.desc()).limit(1).select(dimension.key).scalar()
 
-    def with_key(self, rows: DataFrame, dimension: Table) -> DataFrame:
+    def with_key(
+        self, rows: DataFrame, dimension: Table, usage: DataFrame | None = None
+    ) -> DataFrame:
         """Add a dimension's key by natural id. Null and orphan ids get the unknown member's."""
-        keyed = rows.join(self.members(dimension), dimension.natural_id, "left")
+        keyed = _join(rows, dimension, self.members(dimension), dimension.natural_id, usage)
         return keyed.withColumn(dimension.key, F.coalesce(dimension.key, self.key_of(dimension)))
 
+    def with_attributes(self, rows: DataFrame, wanted: Mapping[Table, Sequence[str]]) -> DataFrame:
+        """Add attributes of the members that the keys in fact rows point to."""
+        joined = rows
+        for dimension, names in wanted.items():
+            joined = _join(joined, dimension, self.members(dimension, *names), dimension.key, rows)
+        return joined
+
     def with_natural_ids(self, rows: DataFrame, dimensions: Sequence[Table]) -> DataFrame:
         """Replace the keys of these dimensions, in place, by the ids of their members."""
         natural_ids = {dimension.key: dimension.natural_id for dimension in dimensions}
-        resolved = rows
-        for dimension in dimensions:
-            resolved = resolved.join(self.members(dimension), dimension.key, "left")
+        resolved = self.with_attributes(rows, {dim: [dim.natural_id] for dim in dimensions})
         return resolved.select(*(natural_ids.get(name, name) for name in rows.columns))
 
     def with_new_keys(self, table: Table, rows: DataFrame, order: Order) -> DataFrame:
@@ -155,6 +163,14 @@ class Warehouse(Store):
         return conform(stamped, table.columns, table.required)
 
 
+def _join(
+    rows: DataFrame, dimension: Table, members: DataFrame, on: str, usage: DataFrame | None
+) -> DataFrame:
+    if dimension.grows:
+        return lookup(rows, members, on, fact_id(rows.columns), usage=usage)
+    return rows.join(members, on, "left")
+
+
 def create_warehouse(spark: SparkSession, target: str) -> Warehouse:
     """Create the tables that the warehouse in ``target`` lacks, empty and typed."""
     warehouse = Warehouse(spark, target)
