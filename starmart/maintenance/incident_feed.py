@@ -56,7 +56,7 @@ def admit_incidents(
         _catch_up(warehouse, source, rules)
 
     calendar = warehouse.members(DIM_DATE)
-    arrived = limit_bursts(incidents, rules).drop("descripcion").join(calendar, "date", "left_semi")
+    arrived = limit_bursts(incidents, rules).drop("text").join(calendar, "date", "left_semi")
     arrived = checkpoint(arrived)
     earlier = warehouse.read_matching(ADMITTED, arrived.select("date", "id_servicio"))
     contest = checkpoint(_contest(arrived, earlier, rules.burst_limit))

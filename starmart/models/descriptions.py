@@ -38,7 +38,7 @@ def classify_incident_text(
     texts = with_known_type(reports(source.table("novedad")), source).select(
         "id_novedad",
         F.col("id_tipo_novedad").alias("actual_type"),
-        words(F.col("descripcion")).alias("words"),
+        words(F.col("text")).alias("words"),
         ((F.col("id_tipo_novedad") != UNKNOWN_ID) & (F.col("date") < cutoff)).alias("is_example"),
     )
     examples, others = texts.where("is_example"), texts.where(~F.col("is_example").eqNullSafe(True))
@@ -111,8 +111,8 @@ def _clause_mentions(source: Source, catch_all: str) -> DataFrame:
         F.col("id_tipo_novedad") == F.col("specific_type"),
         "left",
     )
-    clauses = typed.where(says_something(F.col("descripcion"))).withColumn(
-        "clause", F.explode(F.split("descripcion", _CLAUSE_BREAK))
+    clauses = typed.where(says_something(F.col("text"))).withColumn(
+        "clause", F.explode(F.split("text", _CLAUSE_BREAK))
     )
     clauses = clauses.withColumn("clause", F.array_join(words(F.col("clause")), " "))
     sightings = clauses.select("clause", "specific_type", "id_servicio").distinct()

@@ -1,6 +1,6 @@
 """Segments of sites that order at similar times of day."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +48,10 @@ def _with_cluster(sites: DataFrame, segments: int) -> DataFrame:
     if sites.isEmpty():
         return sites.withColumn("cluster", F.lit(0))
     points = sites.withColumn("features", array_to_vector(F.col("shares")))
-    models = run_concurrently(
-        sites.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, predictionCol="cluster").fit(points),
-        _SEEDS,
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails if there are fewer distinct profiles than segments.
+        return KMeans(k=segments, seed=seed, solver="row", predictionCol="cluster").fit(points)
+
+    models = run_concurrently(sites.sparkSession, fit, _SEEDS)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -27,7 +27,7 @@ def reports(incidents: DataFrame, zone: str = "UTC") -> DataFrame:
         F.col("tipo_novedad_id").alias("id_tipo_novedad"),
         F.coalesce("es_prueba", F.lit(False)).alias("es_prueba"),
         F.lit(1).cast("bigint").alias("cantidad_novedades"),
-        "descripcion",
+        F.col("descripcion").alias("text"),
     )
     return renamed.withColumns({"date": F.col("ts").cast("date"), "hora": F.hour("ts")})
 

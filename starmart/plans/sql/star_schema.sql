@@ -49,6 +49,16 @@ days AS (
     ) AS spine(date)
 ),
 calendar AS (SELECT * FROM days WHERE year BETWEEN 2023 AND 2025),
+hours AS (
+    SELECT range::INT AS hora,
+        printf('%s (%02d:00 - %02d:59)',
+            ['Medianoche', 'Madrugada', 'Amanecer', 'Mañana temprano', 'Mañana', 'Media mañana', 'Mediodía',
+                'Tarde', 'Tarde', 'Atardecer', 'Noche', 'Noche'][hora // 2 + 1],
+            hora // 2 * 2, hora // 2 * 2 + 1) AS franja_horaria,
+        CASE WHEN hora BETWEEN 5 AND 11 THEN 'AM' WHEN hora BETWEEN 12 AND 18 THEN 'PM' ELSE 'Nocturno' END
+            AS periodo_dia
+    FROM range(24)
+),
 
 raw_locations AS (
     SELECT s.sede_id AS id_sede, s.nombre AS sede_nombre, s.direccion AS sede_direccion,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.clock import wall_clock
+from starmart.functions.clock import minutes_between, wall_clock
 from starmart.functions.text import whole_number
 from starmart.operators.integrity import reference_faults
+from starmart.operators.ordered import latest, with_preceding
 from starmart.plans.lifecycle import assessed_history
 from starmart.plans.services import loadable_requests, with_site
 from starmart.rules import DEFAULT_RULES, MILESTONES, UNKNOWN_ID, Rules
@@ -91,3 +92,27 @@ def parse_numeric_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
         F.coalesce(number, F.lit(UNKNOWN_ID)).alias("nit_numero"),
         number.isNotNull().alias("is_numeric"),
     )
+
+
+def double_submitted_services(
+    spark: SparkSession, source: SourceLike, *, within_minutes: float = 5, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Services of the fact that repeat the one just before them, and so may inflate demand.
+
+    A repeat has the same requester, billed client, courier and vehicle type, with nulls equal. Each
+    service is compared only with its predecessor, however many a requester places.
+    """
+    source = open_source(spark, source)
+    order = F.struct("billed_client", "id_mensajero", "id_tipo_vehiculo").alias("order")
+    requests = loadable_requests(source, rules).dropna(subset="id_usuario")
+    requests = requests.select("id_usuario", F.struct(order, "ts_solicitud", "id_servicio").alias("this"))
+    paired = with_preceding(requests, "id_usuario", ["this"], previous=latest("this"))
+    minutes = minutes_between(F.col("previous.ts_solicitud"), F.col("this.ts_solicitud"))
+    same_order = F.col("this.order") == F.col("previous.order")
+    return paired.where(same_order & (minutes <= within_minutes)).select(
+        "this.id_servicio",
+        F.col("previous.id_servicio").alias("repeats_service"),
+        "id_usuario",
+        "this.ts_solicitud",
+        minutes.alias("minutes_after"),
+    )

@@ -16,6 +16,6 @@ pieces AS (
         FROM stretches WHERE running > 0
     )
 )
-SELECT hora::INT AS hora, coalesce(sum(running * minutes), 0) AS job_minutes,
+SELECT hora, coalesce(sum(running * minutes), 0) AS job_minutes,
     coalesce(sum(minutes), 0) AS busy_minutes, count(DISTINCT id_mensajero) AS couriers
-FROM range(24) AS hours(hora) LEFT JOIN pieces USING (hora) GROUP BY 1
+FROM hours LEFT JOIN pieces USING (hora) GROUP BY 1

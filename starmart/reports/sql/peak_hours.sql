@@ -1,10 +1,4 @@
-SELECT hora,
-    printf('%s (%02d:00 - %02d:59)',
-        ['Medianoche', 'Madrugada', 'Amanecer', 'Mañana temprano', 'Mañana', 'Media mañana', 'Mediodía',
-            'Tarde', 'Tarde', 'Atardecer', 'Noche', 'Noche'][hora // 2 + 1],
-        hora // 2 * 2, hora // 2 * 2 + 1) AS franja_horaria,
-    CASE WHEN hora BETWEEN 5 AND 11 THEN 'AM' WHEN hora BETWEEN 12 AND 18 THEN 'PM' ELSE 'Nocturno' END
-        AS periodo_dia,
-    count(*) AS services, (sum(count(*)) OVER (PARTITION BY hora // 2))::BIGINT AS band_services,
+SELECT hora, franja_horaria, periodo_dia, count(*) AS services,
+    (sum(count(*)) OVER (PARTITION BY hora // 2))::BIGINT AS band_services,
     row_number() OVER (ORDER BY count(*) DESC, hora) AS position
-FROM services GROUP BY hora
+FROM services JOIN hours USING (hora) GROUP BY hora, franja_horaria, periodo_dia

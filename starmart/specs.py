@@ -7,8 +7,15 @@ names, and share the named subqueries of ``plans/sql/star_schema.sql``. No job r
 from importlib.resources import files
 
 
+def _read(package: str, name: str) -> str:
+    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def over_star_schema(sql: str) -> str:
+    """Make a statement that uses the shared subqueries self-contained."""
+    return f"{_read('starmart.plans', 'star_schema')}SELECT * FROM (\n{sql}\n)"
+
+
 def sql_spec(package: str, name: str) -> str:
-    """One self-contained DuckDB statement from the ``sql`` folder of a package."""
-    shared = (files("starmart.plans") / "sql" / "star_schema.sql").read_text(encoding="utf-8")
-    own = (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{own})"
+    """One self-contained statement from the ``sql`` folder of a package."""
+    return over_star_schema(_read(package, name))

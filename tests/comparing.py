@@ -4,10 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starmart.sources.operational import SCHEMAS
+from starmart.specs import over_star_schema
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -19,6 +21,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def star_rows(folder: str, sql: str) -> pd.DataFrame:
+    """The result of a DuckDB statement that may use the star schema's named subqueries."""
+    return run_sql(folder, over_star_schema(sql)).to_pandas()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
@@ -46,3 +53,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     columns = columns or rows.columns
     found = [tuple(row) for row in rows.select(*columns).collect()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def files_in(folder: str) -> set[Path]:
+    """Everything under a folder, to show that a job wrote nothing."""
+    return set(Path(folder).rglob("*"))
