@@ -119,7 +119,8 @@ class Commands:
         """Replace dimensions that no stored fact refers to."""
         chosen = [_DIMENSIONS[name] for name in self.arguments.only or _DIMENSIONS]
         options = {"rules": self.settings.rules, "style": self.settings.style}
-        return summaries.dimension_summary(self._run(replace_dimensions, dimensions=chosen, **options))
+        warehouse = self._run(replace_dimensions, dimensions=chosen, **options)
+        return summaries.dimension_summary(warehouse)
 
     def merge(self) -> DataFrame:
         """Merge new and changed members into a dimension, keeping its keys."""
@@ -168,6 +169,11 @@ class Commands:
         publish.publish(tables.Warehouse(self.spark, self.target), self.settings.dashboard)
         return publish.published_summary(self.spark, self.settings.dashboard)
 
+    def sql(self) -> DataFrame:
+        """Run a Spark SQL query on the warehouse's tables."""
+        tables.Warehouse(self.spark, self.target).create_views()
+        return self.spark.sql(self.arguments.query)
+
     def report(self) -> DataFrame:
         """Run a report, on the warehouse if that can answer it."""
         job = _REPORTS[self.arguments.name]
@@ -197,6 +203,7 @@ def _parser() -> ArgumentParser:
     add(Commands.report).add_argument("name", choices=sorted(_REPORTS))
     add(Commands.dimensions).add_argument("--only", nargs="+", choices=list(_DIMENSIONS))
     add(Commands.merge).add_argument("dimension", choices=[d.name for d in SOURCED_DIMENSIONS])
+    add(Commands.sql).add_argument("query")
     add(Commands.stage).add_argument("folder")
     for command in (
         Commands.create,

@@ -37,8 +37,8 @@ def merge_incident_batch(
 ) -> Warehouse:
     """Merge one batch of ``novedad`` rows into the incident fact of the warehouse in ``target``.
 
-    ``batch`` rises from batch to batch, and one that has been merged is skipped. ``source`` is where
-    services and requesters are looked up.
+    ``batch`` rises from batch to batch, and one that has been merged is skipped. ``source`` is
+    where services and requesters are looked up.
     """
     warehouse = Warehouse(spark, target, load_date)
     if warehouse.claim_batch(FACT_INCIDENTS.name, batch):
@@ -50,7 +50,7 @@ def merge_incident_batch(
 def admit_incidents(
     warehouse: Warehouse, source: Source, incidents: DataFrame, batch: int, rules: Rules
 ) -> None:
-    """Insert the reports that earn a place and remove those that lose theirs, without committing."""
+    """Insert reports that earn a place and remove those that lose theirs, without committing."""
     warehouse.require_loaded(FACT_INCIDENTS.dimensions)
     if not warehouse.is_followed(FACT_INCIDENTS):
         _catch_up(warehouse, source, rules)
@@ -94,9 +94,9 @@ def _contest(arrived: DataFrame, earlier: DataFrame, limit: int) -> DataFrame:
 
     A day has at most ``limit`` contenders from each batch, so the window stays small.
     """
-    contenders = arrived.join(
-        earlier.drop("batch").withColumn("is_new", F.lit(False)), [*SERVICE_DAY, "id_novedad"], "full"
-    ).fillna({"is_new": True})
+    holders = earlier.drop("batch").withColumn("is_new", F.lit(False))
+    contenders = arrived.join(holders, [*SERVICE_DAY, "id_novedad"], "full")
+    contenders = contenders.fillna({"is_new": True})
     by_id = Window.partitionBy(*SERVICE_DAY).orderBy("id_novedad")
     has_place = F.row_number().over(by_id) <= limit
     had_place = ~F.col("is_new") & (F.count_if(~F.col("is_new")).over(by_id) <= limit)

@@ -33,8 +33,8 @@ def merge_dimension(
 ) -> DataFrame:
     """Merge new and changed members into a stored dimension, so that stored facts stay valid.
 
-    Members that have left the source stay. Returns every member afterwards, with the ``action`` taken
-    (inserted, updated or unchanged) and its ``previous`` row as a struct.
+    Members that have left the source stay. Returns every member afterwards, with the ``action``
+    taken (inserted, updated or unchanged) and its ``previous`` row as a struct.
     """
     warehouse = Warehouse(spark, target, load_date)
     before, attributes = warehouse.rows(dimension), list(dimension.attributes)
@@ -67,8 +67,8 @@ def repair_late_members(
     source, warehouse = open_source(spark, source), Warehouse(spark, target, load_date)
 
     def add_late(dimension: star.Table) -> None:
-        members = dimension_rows(source, dimension, style=style)
-        late = checkpoint(members.join(warehouse.rows(dimension), dimension.natural_id, "left_anti"))
+        current, stored = dimension_rows(source, dimension, style=style), warehouse.rows(dimension)
+        late = checkpoint(current.join(stored, dimension.natural_id, "left_anti"))
         if not late.isEmpty():
             warehouse.insert(dimension, late)
 
@@ -101,8 +101,9 @@ def _repaired_rows(warehouse: Warehouse, source: Source, fact: star.Table) -> Da
     suspects = warehouse.rows(fact).withColumns(
         {flag: F.col(dim.key) == warehouse.key_of(dim) for flag, dim in flags.items()}
     )
-    suspects = suspects.where(F.col("site_repaired") | F.col("courier_repaired"))
-    suspects = suspects.withColumnsRenamed({dim.key: f"old_{dim.key}" for dim in flags.values()})
+    either = F.col("site_repaired") | F.col("courier_repaired")
+    old_names = {dimension.key: f"old_{dimension.key}" for dimension in flags.values()}
+    suspects = suspects.where(either).withColumnsRenamed(old_names)
 
     links = [name for name in origin.columns if name.startswith("id_")]
     linked = suspects.join(origin.select(*links), fact.natural_id)
@@ -111,12 +112,9 @@ def _repaired_rows(warehouse: Warehouse, source: Source, fact: star.Table) -> Da
     rows = warehouse.with_key(with_location_key(linked, source, warehouse), DIM_COURIER)
     for flag, dimension in flags.items():
         new, old = F.col(dimension.key), F.col(f"old_{dimension.key}")
-        rows = rows.withColumns(
-            {flag: F.col(flag) & (new != old), dimension.key: F.when(F.col(flag), new).otherwise(old)}
-        )
-    return rows.where(F.col("site_repaired") | F.col("courier_repaired")).select(
-        *fact.attributes, *flags
-    )
+        key = F.when(F.col(flag), new).otherwise(old)
+        rows = rows.withColumns({flag: key != old, dimension.key: key})
+    return rows.where(either).select(*fact.attributes, *flags)
 
 
 def courier_vehicle_history(

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.stacking import short_list, stack
+from starmart.operators.lookups import broadcast_if_few
+from starmart.operators.stacking import stack
 from starmart.plans import incidents, services
 from starmart.plans.calendar import days_of_years, in_calendar
 from starmart.plans.lifecycle import clear_outliers
@@ -60,18 +61,19 @@ def extend_calendar(
 ) -> DataFrame:
     """Complete the calendar to every year that the source touches, and load the rows it had cost.
 
-    Existing keys stay. A warehouse that was never loaded is refreshed first. Returns one row per year
-    with its days, holidays and facts; ``added`` marks those outside the calendar of ``rules``. Widen
-    that too, or the next full refresh will shorten the calendar again.
+    Existing keys stay. A warehouse that was never loaded is refreshed first. Returns one row per
+    year with its days, holidays and facts; ``added`` marks those outside the calendar of ``rules``.
+    Widen that too, or the next full refresh will shorten the calendar again.
     """
     source, warehouse = open_source(spark, source), Warehouse(spark, target, load_date)
     if not warehouse.last_key(DIM_DATE):
-        warehouse = refresh(spark, source, warehouse.root, load_date=load_date, rules=rules).warehouse
+        first_load = refresh(spark, source, warehouse.root, load_date=load_date, rules=rules)
+        warehouse = first_load.warehouse
     every_day = days_of_years(_source_years(source, rules))
     new_days = checkpoint(every_day.join(warehouse.rows(DIM_DATE), "date", "left_anti"))
     if not new_days.isEmpty():
         warehouse.insert(DIM_DATE, new_days)
-        dates = F.broadcast(new_days.select("date"))
+        dates = broadcast_if_few(new_days.select("date"))
         run_concurrently(spark, lambda fact: _recover(warehouse, source, fact, dates, rules), FACTS)
         warehouse.commit()
     return _yearly_summary(warehouse, rules)
@@ -82,8 +84,8 @@ def _source_years(source: Source, rules: Rules) -> DataFrame:
         services.requests(source.table("servicio")),
         incidents.reports(source.table("novedad"), rules.incident_zone),
     ]
-    years = stack(rows.select(F.year("date")) for rows in dated).dropna().distinct()
-    return short_list(source.spark, years.collect(), "year int")
+    years = stack(rows.select(F.year("date").alias("year")) for rows in dated)
+    return checkpoint(years.dropna().distinct())
 
 
 def _recover(

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.stacking import no_rows
 from starmart.plans.lifecycle import (
     as_milestones,
     clear_outliers,
@@ -60,7 +61,7 @@ def merge_service_batch(
 
     delivered = {"servicio": services, "estado_servicio": history, "documento": documents}
     arrivals = {
-        name: source.table(name).limit(0) if rows is None else rows
+        name: no_rows(source.table(name)) if rows is None else rows
         for name, rows in delivered.items()
     }
     if documents is not None:
@@ -85,8 +86,8 @@ def first_batches(warehouse: Warehouse) -> DataFrame:
 
 def _catch_up(warehouse: Warehouse, source: Source) -> None:
     """Start the feed's tables from whatever a full load has put in the fact."""
-    known = {PROGRESS: _progress(source, None), COUNTED_DOCUMENTS: source.table("documento")[["id"]]}
-    warehouse.start_following(FACT_SERVICES, known)
+    progress, documents = _progress(source, None), source.table("documento").select("id")
+    warehouse.start_following(FACT_SERVICES, {PROGRESS: progress, COUNTED_DOCUMENTS: documents})
 
 
 def _progress(arrivals: Source, batch: int | None) -> DataFrame:
@@ -115,7 +116,9 @@ def _fold(parts: DataFrame) -> DataFrame:
     )
 
 
-def _fact_rows(progress: DataFrame, source: Source, warehouse: Warehouse, rules: Rules) -> DataFrame:
+def _fact_rows(
+    progress: DataFrame, source: Source, warehouse: Warehouse, rules: Rules
+) -> DataFrame:
     requested = progress.select("*", "request.*").withColumns(
         {
             "date": F.col("ts_solicitud").cast("date"),

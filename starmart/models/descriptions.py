@@ -31,8 +31,8 @@ def classify_incident_text(
 ) -> DataFrame:
     """A suggested type for every incident that lacks a listed one or happened from ``cutoff`` on.
 
-    Naive Bayes learns from the words of the other incidents, hashed into ``vocabulary`` slots. A word
-    counts once per text, so a long pasted log weighs no more than its distinct words.
+    Naive Bayes learns from the words of the other incidents, hashed into ``vocabulary`` slots. A
+    word counts once per text, so a long pasted log weighs no more than its distinct words.
     """
     source = open_source(spark, source)
     texts = with_known_type(reports(source.table("novedad")), source).select(
@@ -52,7 +52,9 @@ def classify_incident_text(
         types, hashing, classifier = Pipeline(stages=stages).fit(examples).stages
         others = classifier.transform(hashing.transform(others))
         predicted = F.lit(types.labels)[F.col("prediction").cast("int")]
-    return others.select("id_novedad", "actual_type", predicted.cast("bigint").alias("predicted_type"))
+    return others.select(
+        "id_novedad", "actual_type", predicted.cast("bigint").alias("predicted_type")
+    )
 
 
 def incident_text_themes(
@@ -65,9 +67,9 @@ def incident_text_themes(
 ) -> DataFrame:
     """Recurring themes in incident descriptions, and whether the list of types lacks each.
 
-    A clause's theme is its most widespread pair of neighbouring content words, so different wordings
-    around the same core fall together. A service counts once per wording and type, however often it
-    was tapped.
+    A clause's theme is its most widespread pair of neighbouring content words, so different
+    wordings around the same core fall together. A service counts once per wording and type, however
+    often it was tapped.
 
     Args:
         min_mentions: Rarer themes are not reported.
@@ -75,10 +77,10 @@ def incident_text_themes(
         small_talk: Words to ignore besides the Spanish stop words.
 
     Returns:
-        Per ``theme``: its commonest wording as ``example``, its ``mentions``, the specific type that
-        it is most often filed under with that type's share, and the share filed under no specific
-        type. ``lacks_type`` is true if no type holds half of it, and it goes without a specific type
-        at least twice as often as descriptions in general do.
+        Per ``theme``: its commonest wording as ``example``, its ``mentions``, the specific type
+        that it is most often filed under with that type's share, and the share filed under no
+        specific type. ``lacks_type`` is true if no type holds half of it, and it goes without a
+        specific type at least twice as often as descriptions in general do.
     """
     mentions = checkpoint(_clause_mentions(open_source(spark, source), catch_all))
     themed = checkpoint(mentions.join(_clause_themes(mentions, small_talk), "clause"))

@@ -14,8 +14,10 @@ from starmart.sources.operational import SourceLike, open_source
 _COURIER_OFFSET = -(2**63)
 
 
-def courier_site_networks(spark: SparkSession, data: MartLike, *, min_services: int = 5) -> DataFrame:
-    """The couriers and sites that regular work joins into networks, each named by its lowest courier.
+def courier_site_networks(
+    spark: SparkSession, data: MartLike, *, min_services: int = 5
+) -> DataFrame:
+    """The networks of couriers and sites that regular work joins, named by their lowest courier.
 
     A courier and a site are linked if they share at least ``min_services`` services.
     """

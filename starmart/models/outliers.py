@@ -24,8 +24,9 @@ def unusual_services(
 ) -> DataFrame:
     """One row per service and phase that is far off the norm for its city, hour and vehicle.
 
-    ``score`` is the distance from ``typical_minutes`` in standard deviations of log minutes: positive
-    for too slow, negative for too fast. A phase is listed if it is beyond ``threshold`` either way.
+    ``score`` is the distance from ``typical_minutes`` in standard deviations of log minutes:
+    positive for too slow, negative for too fast. A phase is listed if it is beyond ``threshold``
+    either way.
     """
     source = open_source(spark, source)
     services = with_site(loadable_requests(source, rules), source)

@@ -115,7 +115,8 @@ def _with_track_records(rows: DataFrame, score: Column) -> DataFrame:
     """
     fold = F.when(score.isNotNull(), F.pmod(F.hash("id_servicio"), F.lit(_FOLDS))).otherwise(_FOLDS)
     rows = rows.withColumns({"score": score, "fold": fold})
-    scores = rows.dropna(subset="score").unpivot(["score", "fold"], list(_MEMBERS), "kind", "member")
+    scored = rows.dropna(subset="score")
+    scores = scored.unpivot(["score", "fold"], list(_MEMBERS), "kind", "member")
     outside = [F.when(F.col("fold") != own, F.col("score")) for own in range(_FOLDS + 1)]
     means = F.array(*(F.sum(seen) / (F.count(seen) + _PRIOR_SERVICES) for seen in outside))
     records = spool(scores.groupBy("kind", "member").agg(means.alias("means")))

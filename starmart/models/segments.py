@@ -12,7 +12,7 @@ from starmart.rules import UNKNOWN_ID
 from starmart.session import run_concurrently
 from starmart.sources.scratch import checkpoint
 
-# K-means can settle on a poor grouping, so it starts from several seeds and the best result is kept.
+# K-means can settle on a poor grouping, so the best result of several seeds is kept.
 _SEEDS = (1, 2, 3)
 
 

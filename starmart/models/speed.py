@@ -51,7 +51,8 @@ def courier_adjusted_speed(
         fitted = refit("courier", "site", sites).select("courier", F.col("effect").alias("fitted"))
         latest = F.struct("fitted", (F.col("fitted") - F.col("effect")).alias("moved"))
         passes = F.slice(F.array_prepend("passes", latest), 1, _MEMORY)
-        couriers = spool(couriers.join(fitted, "courier").withColumn("passes", passes).drop("fitted"))
+        couriers = couriers.join(fitted, "courier").withColumn("passes", passes)
+        couriers = spool(couriers.drop("fitted"))
         largest_move, next_guess = _extrapolate(couriers, min(done, _MEMORY), shrinkage)
         if largest_move <= tolerance:
             break
@@ -66,7 +67,7 @@ def courier_adjusted_speed(
 
 
 def _centred_pairs(mart: Mart) -> DataFrame:
-    """Per courier and site: their ``n`` deliveries and the ``total`` of log minutes above the mean."""
+    """Per courier and site: ``n`` deliveries and the ``total`` of log minutes above the mean."""
     deliveries = mart.services("id_mensajero", "id_sede", DURATIONS["entrega"])
     deliveries = deliveries.toDF("courier", "site", "minutes").where(
         (F.col("minutes") > 0) & (F.col("courier") != UNKNOWN_ID) & (F.col("site") != UNKNOWN_ID)
@@ -83,8 +84,8 @@ def _centred_pairs(mart: Mart) -> DataFrame:
 def _extrapolate(couriers: DataFrame, depth: int, shrinkage: float) -> tuple[float, Column]:
     """The last pass's largest move, and the mix of recent passes whose moves cancel out best.
 
-    This is Anderson acceleration. Plain refitting needs about three times the passes, because a delay
-    that a whole city shares creeps only slowly from its couriers to its sites.
+    This is Anderson acceleration. Plain refitting needs about three times the passes, because a
+    delay that a whole city shares creeps only slowly from its couriers to its sites.
     """
     recent = [F.col("passes")[age] for age in range(depth)]
     weight = F.col("services") + shrinkage

@@ -104,5 +104,5 @@ def only_known(rows: DataFrame, reference: str, ids: DataFrame) -> DataFrame:
 
 
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, *totals: Column) -> DataFrame:
-    """Add aggregates of each row's group, without gathering a group in one task as a window does."""
+    """Add aggregates of each row's group, without gathering it in one task as a window does."""
     return lookup(rows, spool(rows.groupBy(key).agg(*totals)), key, spread_by)

@@ -24,8 +24,9 @@ _EARLIER = (Window.unboundedPreceding, -1)
 
 def _sorted(rows: DataFrame, order: Order) -> DataFrame:
     # The input partition breaks ties, so that a flood of equal rows can be cut too.
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return checkpoint(ranges.drop("_origin").sortWithinPartitions(*order))
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = marked.repartitionByRange(*order, "_origin").drop("_origin")
+    return checkpoint(ranges.sortWithinPartitions(*order))
 
 
 def _with_places(rows: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def continue_sequence(
 ) -> tuple[DataFrame, int]:
     """Number rows without gaps from ``after + 1``. Also returns the last number used.
 
-    The result is in order, and each of its partitions covers its own range of numbers. With an empty
-    ``order`` the rows are numbered as they lie, for which they must come from a checkpoint.
+    The result is in order, and each of its partitions covers its own range of numbers. With an
+    empty ``order`` the rows are numbered as they lie, for which they must come from a checkpoint.
     """
     slices = _with_places(_sorted(rows, order) if order else rows)
     extents = sorted(slices.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())

@@ -44,7 +44,7 @@ def _values_at(
     percents: Sequence[int],
     hundredths: Callable[[Column, int], Column],
 ) -> DataFrame:
-    """``hundredths`` gives a percentile's place among n values, from 0 and times 100 to be exact."""
+    """``hundredths`` gives a percentile's place among n values, counted from 0, times 100."""
     value = F.col("value")
     bin_of_value = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
     binned = values.where(value.isNotNull()).select(*keys, value, bin_of_value.alias("bin"))

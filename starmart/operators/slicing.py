@@ -13,8 +13,9 @@ def totals_by_slice(
     members = {f"_{name}": member for name, member in slices.items()}
     grouped = rows.withColumns(members).groupingSets([[name] for name in members], *members)
     summed = grouped.agg(*(total.alias(name) for name, total in totals.items()))
+    names = [F.when(F.col(f"_{name}").isNotNull(), name) for name in slices]
     return summed.select(
-        F.coalesce(*(F.when(F.col(f"_{name}").isNotNull(), name) for name in slices)).alias("slice"),
+        F.coalesce(*names).alias("slice"),
         F.coalesce(*(F.col(name).cast(member_type) for name in members)).alias("member"),
         *totals,
     )

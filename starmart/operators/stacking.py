@@ -1,4 +1,4 @@
-"""Putting several tables or lists under one another."""
+"""Putting tables together from other tables or from a few literal rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -14,8 +14,16 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def short_list(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def no_rows(like: DataFrame) -> DataFrame:
+    """An empty table with the same columns. Nothing is read for it."""
+    return like.where("false")
+
+
+def short_list(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few literal rows as a table whose size the planner knows, read without Python workers."""
-    schema = StructType.fromDDL(ddl)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

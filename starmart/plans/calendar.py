@@ -115,7 +115,7 @@ def clock_hours(spark: SparkSession, bands: Bands = TWO_HOUR_BANDS) -> DataFrame
 def holiday_calendar(
     spark: SparkSession, source: SourceLike, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The holidays of the calendar's years and of every other year in which a service was requested.
+    """The holidays of the calendar's years and of any other in which a service was requested.
 
     ``holidays`` counts those that share a date, and ``moved`` says that one came from another day
     of the week to this Monday.

@@ -89,7 +89,7 @@ def _sites(source: Source) -> DataFrame:
 
 
 def vehicle_uses(source: Source) -> DataFrame:
-    """Courier, ``date`` and raw vehicle name of each service that has a courier and a listed type."""
+    """Courier, ``date`` and raw vehicle name of each service with a courier and listed type."""
     types = source.catalog("tipo_vehiculo").toDF("tipo_vehiculo_id", "tipo_vehiculo")
     services = source.table("servicio").where(F.col("mensajero_id").isNotNull())
     return services.join(types, "tipo_vehiculo_id").select(

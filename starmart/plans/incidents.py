@@ -76,8 +76,8 @@ def fact_incidents_local_time(
     local = loadable_incidents(source, replace(rules, incident_zone=zone))
     in_utc = loadable_incidents(source, replace(rules, incident_zone="UTC"))
     utc_clock = clock_in_zone(F.col("instant"), "UTC")
-    matched = local.join(in_utc.select("id_novedad", F.lit(True).alias("kept")), "id_novedad", "left")
-    return matched.select(
+    kept = in_utc.select("id_novedad", F.lit(True).alias("kept"))
+    return local.join(kept, "id_novedad", "left").select(
         "id_novedad",
         "date",
         "hora",

@@ -102,9 +102,10 @@ def above_cap(measure: str, rules: Rules) -> Column:
 
 def clear_outliers(services: DataFrame, rules: Rules) -> DataFrame:
     """Set each duration above its cap to null, keeping the row and its other durations."""
-    return services.withColumns(
-        {name: F.when(~above_cap(measure, rules), F.col(name)) for measure, name in DURATIONS.items()}
-    )
+    believable = {
+        name: F.when(~above_cap(measure, rules), F.col(name)) for measure, name in DURATIONS.items()
+    }
+    return services.withColumns(believable)
 
 
 def service_milestones(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -113,6 +114,6 @@ def service_milestones(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def duration_values(services: DataFrame, *keys: str) -> DataFrame:
-    """One row per service and duration: the ``keys``, the ``measure`` and its minutes as ``value``."""
+    """One row per service and duration: ``keys``, ``measure`` and the minutes as ``value``."""
     measures = [F.col(name).alias(measure) for measure, name in DURATIONS.items()]
-    return services.select(*keys, *measures).unpivot(list(keys), list(DURATIONS), "measure", "value")
+    return services.unpivot(list(keys), measures, "measure", "value")

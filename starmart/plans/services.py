@@ -63,8 +63,10 @@ def with_site(rows: DataFrame, source: Source) -> DataFrame:
     return through_requester(rows, source, sites).fillna(UNKNOWN_ID, SITE_COLUMNS)
 
 
-def with_known_courier(rows: DataFrame, source: Source, usage: DataFrame | None = None) -> DataFrame:
-    """Turn ``id_mensajero`` into -1 where it is null or an orphan. ``usage`` is as for ``lookup``."""
+def with_known_courier(
+    rows: DataFrame, source: Source, usage: DataFrame | None = None
+) -> DataFrame:
+    """Turn a null or orphan ``id_mensajero`` into -1. ``usage`` is as for ``lookup``."""
     couriers = source.table("mensajero").select("id")
     return known_or_unknown(rows, "id_mensajero", couriers, fact_id(rows.columns), usage)
 
@@ -91,7 +93,7 @@ def service_durations(
 
 
 def narrowed_to(source: Source, ids: DataFrame) -> Source:
-    """A source whose ``servicio`` holds only the checkpointed ``ids``, for rebuilding those services.
+    """A source whose ``servicio`` holds only the checkpointed ``ids``, to rebuild just those.
 
     History and documents are cut down to the range of those ids, which the scans can skip to; ids
     follow the order of entry, so that range is short for services of neighbouring dates. If the ids

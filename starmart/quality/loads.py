@@ -34,6 +34,7 @@ def load_counters(
     loadable = services.is_loadable(rules)
     measured = services.with_milestones(services.requests(source.table("servicio")), source)
     only_loaded = {name: F.when(loadable, F.col(name)) for name in DURATIONS.values()}
+    reports = incidents.reports(source.table("novedad"), rules.incident_zone)
     counters = {
         FACT_SERVICES: measured.withColumns(only_loaded).agg(
             F.count("*").alias("source_rows"),
@@ -41,9 +42,7 @@ def load_counters(
             F.count_if(loadable).alias("loaded"),
             *capped_counters(rules),
         ),
-        FACT_INCIDENTS: incident_counters(
-            incidents.reports(source.table("novedad"), rules.incident_zone), in_calendar(rules), rules
-        ),
+        FACT_INCIDENTS: incident_counters(reports, in_calendar(rules), rules),
     }
     return stack(
         row.unpivot(F.lit(fact.name).alias("table_name"), row.columns, "counter", "value")

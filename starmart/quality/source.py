@@ -95,7 +95,11 @@ def parse_numeric_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def double_submitted_services(
-    spark: SparkSession, source: SourceLike, *, within_minutes: float = 5, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    source: SourceLike,
+    *,
+    within_minutes: float = 5,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Services of the fact that repeat the one just before them, and so may inflate demand.
 
@@ -104,8 +108,8 @@ def double_submitted_services(
     """
     source = open_source(spark, source)
     order = F.struct("billed_client", "id_mensajero", "id_tipo_vehiculo").alias("order")
-    requests = loadable_requests(source, rules).dropna(subset="id_usuario")
-    requests = requests.select("id_usuario", F.struct(order, "ts_solicitud", "id_servicio").alias("this"))
+    this = F.struct(order, "ts_solicitud", "id_servicio").alias("this")
+    requests = loadable_requests(source, rules).select("id_usuario", this).dropna()
     paired = with_preceding(requests, "id_usuario", ["this"], previous=latest("this"))
     minutes = minutes_between(F.col("previous.ts_solicitud"), F.col("this.ts_solicitud"))
     same_order = F.col("this.order") == F.col("previous.order")

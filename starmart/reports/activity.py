@@ -1,4 +1,4 @@
-"""Both facts laid along the calendar and the clock, with every attribute that dashboards filter by."""
+"""Both facts laid along the calendar and the clock, with all attributes of those dimensions."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ def _activity(mart: Mart, dimension: Table) -> DataFrame:
 
 
 def activity_by_date(spark: SparkSession, data: MartLike) -> DataFrame:
-    """Every date of the calendar with its attributes and holiday, and its services and incidents."""
+    """Every date of the calendar with its attributes, services and incidents."""
     return _activity(open_mart(spark, data), DIM_DATE)
 
 

@@ -38,8 +38,9 @@ def top_couriers(
         .groupBy("id_mensajero")
         .agg(F.count("*").alias("finished"), F.avg(DURATIONS["total"]).alias("mean_total_minutes"))
     )
-    named = mart.dimension(DIM_COURIER).select("id_mensajero", "nombre").join(totals, "id_mensajero")
-    return number_rows(named, [F.desc("finished"), "id_mensajero"], "position")
+    names = mart.dimension(DIM_COURIER).select("id_mensajero", "nombre")
+    order = [F.desc("finished"), "id_mensajero"]
+    return number_rows(names.join(totals, "id_mensajero"), order, "position")
 
 
 def courier_scorecard(spark: SparkSession, data: MartLike) -> DataFrame:

@@ -28,6 +28,9 @@ _ACTORS = {"requesters": "id_usuario", "sites": "id_sede", "couriers": "id_mensa
 # 2**15 HyperLogLog buckets take 16 KB and have a standard error of about 0.6%.
 _HLL_LOG_BUCKETS = 15
 
+# The sketches of all scan tasks are merged in this many lanes first, and not all in one task.
+_MERGE_LANES = 512
+
 
 def _month_label() -> Column:
     return F.format_string("%04d-%02d", "year", "month")
@@ -83,7 +86,7 @@ def approx_active_counts(
     *,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Store ``monthly_activity``, and estimate from it who was active per month, year and overall."""
+    """Store ``monthly_activity``, and estimate who was active per month, year and overall."""
     store = Store(spark, target)
     store.replace(MONTHLY_ACTIVITY, monthly_activity(open_source(spark, source), rules))
     store.commit()
@@ -104,17 +107,24 @@ def approx_hot_keys(spark: SparkSession, source: SourceLike, *, share: float = 0
     The sketch tracks enough ids to keep its error below a quarter of ``share``. Cutting at three
     quarters therefore misses no hot id, and reports none that holds less than half of ``share``.
     """
+    source = open_source(spark, source)
     candidates, tracked = F.lit(int(2 / share)), F.lit(int(20 / share))
 
-    def sketches(table: str, column: str) -> DataFrame:
-        return open_source(spark, source).table(table).where(F.col(column).isNotNull()).agg(
-            F.lit(f"{table}.{column}").alias("source_column"),
-            F.call_function("approx_top_k", F.col(column), candidates, tracked).alias("top"),
-            F.count("*").alias("total_rows"),
+    def top_ids(table: str, column: str) -> DataFrame:
+        ids = source.table(table).select(column).dropna()
+        lanes = ids.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("lane")
+        sketches = lanes.agg(
+            F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+        merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+        return sketches.groupBy(F.lit(f"{table}.{column}").alias("source_column")).agg(
+            F.call_function("approx_top_k_estimate", merged, candidates).alias("top"),
+            F.sum("rows").alias("total_rows"),
         )
 
     found = stack(
-        sketches(table, column) for table, columns in FLOODABLE_COLUMNS.items() for column in columns
+        top_ids(table, column) for table, columns in FLOODABLE_COLUMNS.items() for column in columns
     )
     ids = found.select(
         "source_column", F.inline("top").alias("hot_id", "estimated_rows"), "total_rows"

@@ -152,7 +152,8 @@ def incident_state_at_time(
     timeline per service, so no incident is ever compared with all changes of its service.
     """
     source = open_source(spark, source)
-    reports = placed_reports(source.table("novedad"), zone).select("id_novedad", "id_servicio", "ts")
+    reports = placed_reports(source.table("novedad"), zone)
+    reports = reports.select("id_novedad", "id_servicio", "ts")
     troubled = spool(reports.select("id_servicio").distinct())
     stages = usable_changes(source).where(F.col("id_estado") != INCIDENT)
     usage = source.table("estado_servicio").withColumnRenamed("servicio_id", "id_servicio")

@@ -58,7 +58,8 @@ class StoredMart(Mart):
         return self._warehouse.rows(dimension).select(*dimension.attributes)
 
     def _fact(self, fact: star.Table, wanted: Set[str]) -> DataFrame:
-        return self._warehouse.with_attributes(self._warehouse.rows(fact), _attributes(fact, wanted))
+        rows = self._warehouse.rows(fact)
+        return self._warehouse.with_attributes(rows, _attributes(fact, wanted))
 
 
 class LiveMart(Mart):

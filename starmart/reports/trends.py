@@ -38,7 +38,7 @@ def daily_demand_trend(spark: SparkSession, data: MartLike) -> DataFrame:
 
 
 def demand_year_over_year(spark: SparkSession, data: MartLike) -> DataFrame:
-    """Each city's monthly requests against the same month a year before, and for the year so far."""
+    """Each city's monthly requests beside those of a year before and of the year so far."""
     mart = open_mart(spark, data)
     first, last = mart.rules.first_day, mart.rules.last_day
     counts = (
@@ -115,9 +115,13 @@ def open_backlog_daily(
     services = with_milestones(with_site(loadable_requests(source, rules), source), source)
     ended = F.least(*(MILESTONES[state] for state in FINISHED_STATES)).cast("date")
     finish_day = F.when(ended.isNotNull(), F.greatest(ended, "date"))
-    events = services.select("id_ciudad", F.posexplode(F.array("date", finish_day)).alias("n", "date"))
-    counts = events.where(in_calendar(rules)).groupBy("id_ciudad", "date").agg(
-        F.count_if(F.col("n") == 0).alias("opened"), F.count_if(F.col("n") == 1).alias("finished")
+    days = services.select("id_ciudad", F.col("date").alias("opened"), finish_day.alias("finished"))
+    events = ["opened", "finished"]
+    counts = (
+        days.unpivot("id_ciudad", events, "event", "date")
+        .where(in_calendar(rules))
+        .groupBy("id_ciudad", "date")
+        .agg(*(F.count_if(F.col("event") == event).alias(event) for event in events))
     )
     by_day = Window.partitionBy("id_ciudad").orderBy("date")
     backlog = F.sum(F.col("opened") - F.col("finished")).over(by_day)

@@ -56,7 +56,7 @@ def read_settings(path: Path) -> Settings:
         raise ValueError(f"{path}: {error}") from error
 
 
-def _database(password_variable: str | None = None, options: dict | None = None, **rest) -> Database:
+def _database(password_variable: str = "", options: dict | None = None, **rest) -> Database:
     options = dict(options or {})
     if password_variable:
         if password_variable not in os.environ:

@@ -142,8 +142,8 @@ class ParquetSource(Source):
 class DatabaseSource(Source):
     """The live operational database, read in parallel ranges of each table's first column.
 
-    ``relations`` maps a table to its name in the database, or to a query in brackets with an alias,
-    such as one that joins couriers to their login accounts.
+    ``relations`` maps a table to its name in the database or to a query in brackets, such as one
+    that joins couriers to their login accounts.
     """
 
     def __init__(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.stacking import short_list
 from starmart.sources.folder import Folder
 from starmart.sources.scratch import checkpoint, new_folder
 
@@ -26,13 +27,10 @@ def is_store(spark: SparkSession, root: str) -> bool:
 
 
 def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows that equal a row of ``keys``. The range of its first column lets the scan skip data."""
-    lead = keys.schema[0]
-    bounds = keys.agg(F.min(lead.name), F.max(lead.name)).toArrow().to_pylist()[0].values()
-    if None in bounds:
-        return stored.limit(0)
-    low, high = (F.lit(str(bound)).cast(lead.dataType) for bound in bounds)
-    return stored.where(F.col(lead.name).between(low, high)).join(keys, keys.columns, "left_semi")
+    lead = keys.columns[0]
+    low, high = keys.agg(F.min(lead), F.max(lead)).first()
+    in_range = stored.where(F.col(lead).between(F.lit(low), F.lit(high)))
+    return in_range.join(keys, keys.columns, "left_semi")
 
 
 class Store:
@@ -75,7 +73,10 @@ class Store:
         return self._scan(name, self._table(name)["paths"])
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of a table that agree with some row of ``keys`` on all of its columns."""
+        """The rows of a table that agree with some row of ``keys`` on all of its columns.
+
+        The first of them is an id or a date, whose range lets the scan skip most of a large table.
+        """
         return _matching(self.read(name), keys) if self._table(name)["paths"] else self.read(name)
 
     def create(self, name: str, schema: StructType) -> None:
@@ -134,12 +135,15 @@ class Store:
         self.create(name, partial.schema)
         self.rewrite(name, partial.select(*keys), fold)
 
+    def last_batch(self, feed: str) -> int:
+        """The number of the last batch that a feed has claimed, or -1 if there was none."""
+        return self.notes.get(f"last_batch.{feed}", -1)
+
     def claim_batch(self, feed: str, batch: int) -> bool:
-        """Note that a feed has reached a batch number. False if it had got there before."""
-        note = f"last_batch.{feed}"
-        if note in self.notes and batch <= self.notes[note]:
+        """Note that a feed has reached a batch number, from 0. False if it had got there before."""
+        if batch <= self.last_batch(feed):
             return False
-        self.notes[note] = batch
+        self.notes[f"last_batch.{feed}"] = batch
         return True
 
     def commit(self) -> None:
@@ -177,8 +181,7 @@ class Store:
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = self._schema(name)
         if not paths:
-            typed = self.spark.range(1).select(F.lit(None).cast(schema).alias("row"))
-            return typed.select("row.*").limit(0)
+            return short_list(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{p}" for p in paths))
 
     def _write(self, name: str, rows: DataFrame) -> str:

@@ -34,7 +34,7 @@ def ingest_history(
 ) -> StreamingQuery:
     """Add each usable change to ``clean_history`` once, and quarantine the rest with a reason."""
     source = open_source(changes.sparkSession, source)
-    identity = ["ts", "id_servicio", "id_estado"]
+    identity = ["date", "id_servicio", "id_estado", "ts"]
 
     def fold(store: Store, batch: DataFrame, _number: int) -> None:
         arrivals = source.replacing(estado_servicio=batch)
@@ -42,7 +42,8 @@ def ingest_history(
             F.col("id").alias("id_estado"), clean_text(F.col("nombre")).alias("nombre_estado")
         )
         named = usable_changes(arrivals).distinct().join(names, "id_estado")
-        clean = checkpoint(named.select("id_servicio", "id_estado", "ts", "nombre_estado"))
+        dated = named.withColumn("date", F.col("ts").cast("date"))
+        clean = checkpoint(dated.select(*identity, "nombre_estado"))
         store.create(CLEAN_HISTORY, clean.schema)
         repeats = store.read_matching(CLEAN_HISTORY, clean.select(*identity))
         store.append(CLEAN_HISTORY, clean.join(repeats, identity, "left_anti"))

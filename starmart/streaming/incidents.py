@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.clock import clock_in_zone
 from starmart.maintenance.incident_feed import admit_incidents
 from starmart.plans.incidents import placed_reports, with_known_type, with_requester
 from starmart.plans.services import with_site
@@ -107,17 +108,18 @@ def watch_city_incidents(
     steps_per_window: int = 4,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``city_incident_watch`` current: reports and distinct services per city, type and window.
+    """Keep ``city_incident_watch`` current: reports and services per city, type and window.
 
     Windows are aligned to midnight UTC. The services already counted in each window are stored, so
     the distinct counts stay exact across batches.
     """
     source = open_source(incidents.sparkSession, source)
     slide, window = f"{step_hours} hours", f"{step_hours * steps_per_window} hours"
-    sighting = ["window_start", "id_ciudad", "id_tipo_novedad", "id_servicio"]
+    cell = ["date", "id_ciudad", "id_tipo_novedad", "window_start"]
+    sighting = [*cell, "id_servicio"]
 
     def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id_ciudad", "id_tipo_novedad", "window_start").agg(
+        return rows.groupBy(*cell).agg(
             F.sum("reports").alias("reports"), F.sum("services").alias("services")
         )
 
@@ -128,12 +130,14 @@ def watch_city_incidents(
         )
         located = with_site(with_requester(steps.count(), source), source)
         windowed = located.withColumn("window_start", F.window("step", window, slide)["start"])
-        sightings = checkpoint(windowed.groupBy(*sighting).agg(F.sum("count").alias("reports")))
+        opens = clock_in_zone(F.col("window_start"), "UTC")
+        dated = windowed.withColumn("date", opens.cast("date"))
+        sightings = checkpoint(dated.groupBy(*sighting).agg(F.sum("count").alias("reports")))
         keys = sightings.select(*sighting)
         store.create(WATCHED_SERVICES, keys.schema)
         seen = store.read_matching(WATCHED_SERVICES, keys).withColumn("services", F.lit(0))
         news = checkpoint(sightings.join(seen, sighting, "left").fillna({"services": 1}))
         store.append(WATCHED_SERVICES, news.where(F.col("services") == 1).select(*sighting))
-        store.accumulate(CITY_WATCH, total(news), sighting[:-1], total)
+        store.accumulate(CITY_WATCH, total(news), cell, total)
 
     return maintain(incidents, target, CITY_WATCH, fold, every)

@@ -29,21 +29,22 @@ def count_hourly_demand(
     services: DataFrame, source: SourceLike, target: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``hourly_demand`` current: the requests, and the tests among them, per city and hour."""
-    source = open_source(services.sparkSession, source)
+    source, keys = open_source(services.sparkSession, source), ["date", "id_ciudad", "hour_start"]
 
     def total(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id_ciudad", "hour_start").agg(
+        return rows.groupBy(*keys).agg(
             F.sum("services").alias("services"), F.sum("test_services").alias("test_services")
         )
 
     def fold(store: Store, batch: DataFrame, _number: int) -> None:
         news = with_site(_timed_requests(batch), source).select(
+            "date",
             "id_ciudad",
             hour_start(F.col("date"), F.col("hora")).alias("hour_start"),
             F.col("cantidad_servicios").alias("services"),
             F.col("es_prueba").cast("bigint").alias("test_services"),
         )
-        store.accumulate(HOURLY_DEMAND, total(news), ["hour_start", "id_ciudad"], total)
+        store.accumulate(HOURLY_DEMAND, total(news), keys, total)
 
     return maintain(services, target, HOURLY_DEMAND, fold, every)
 

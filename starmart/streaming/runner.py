@@ -34,6 +34,8 @@ def maintain(
 ) -> StreamingQuery:
     """Start folding a stream into the tables in ``target``, from wherever it last stopped.
 
+    A folder takes one writer at a time, so jobs that run side by side need a ``target`` each.
+
     Args:
         name: Identifies the job and its checkpoint within ``target``.
         fold: Changes the tables for a batch and its number. The changes are then committed.
@@ -42,8 +44,10 @@ def maintain(
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        warehouse = Warehouse(batch.sparkSession, target)
-        if warehouse.claim_batch(f"stream.{name}", number):
+        warehouse, feed = Warehouse(batch.sparkSession, target), f"stream.{name}"
+        if number < warehouse.last_batch(feed):
+            raise RuntimeError(f"the checkpoint of {name} is older than its tables in {target}")
+        if warehouse.claim_batch(feed, number):
             fold(warehouse, batch, number)
             warehouse.commit()
 

@@ -24,8 +24,8 @@ _STORED, _DELETED, _OFFERED = range(3)
 class Warehouse(Store):
     """A store that holds the eight tables of the star schema.
 
-    Each table has a key sequence, committed along with its rows. It starts again at 1 when the table
-    is replaced and otherwise only counts up, so a deleted row's key is never given out again.
+    Each table has a key sequence, committed along with its rows. It starts again at 1 when the
+    table is replaced and otherwise only counts up, so a deleted row's key is never given out again.
 
     Attributes:
         load_date: The ``saved`` date of every row written through this object; today by default.
@@ -76,6 +76,11 @@ class Warehouse(Store):
         """All stored rows of a table."""
         return self.read(table.name)
 
+    def create_views(self) -> None:
+        """Make the eight tables available to ``spark.sql`` under their own names."""
+        for table in TABLES:
+            self.rows(table).createOrReplaceTempView(table.name)
+
     def members(self, dimension: Table, *attributes: str) -> DataFrame:
         """A dimension's key with the given attributes, by default its natural id, for joining.
 

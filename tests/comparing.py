@@ -32,7 +32,7 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """Assert equal columns, types and rows in any order. Doubles may differ in their last digits."""
+    """Assert equal columns, types and rows in any order. Doubles may differ by rounding."""
     found = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert list(zip(found.schema.names, found.schema.types)) == list(

@@ -87,7 +87,7 @@ def awkward_warehouse(spark, awkward, tmp_path_factory) -> str:
 
 @pytest.fixture
 def make_source(tmp_path_factory):
-    """Write the given rows as a source folder. The six states are listed, other tables are empty."""
+    """Write the given rows as a source folder. Other tables are empty, but for the states."""
     return lambda **tables: write_source(tmp_path_factory.mktemp("source"), **tables)
 
 

@@ -50,7 +50,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def write_source(folder: Path, **tables: list[dict]) -> str:
-    tables.setdefault("estado", [{"id": state, "nombre": f"estado {state}"} for state in range(1, 7)])
+    tables.setdefault("estado", [{"id": n, "nombre": f"estado {n}"} for n in range(1, 7)])
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
@@ -64,21 +64,23 @@ _TEXTS = [
 ]
 _TAX_NUMBERS = [
     *("77", " 0077 ", "77.0", "77-1", "7.7", "NIT 88", "88.00", "+5", "-1", "1e3", "0", "٣", "9\n"),
-    *(str(LARGEST_ID), str(LARGEST_ID + 1), str(-LARGEST_ID - 1), "9007199254740993.0", None, "nan"),
+    *(str(LARGEST_ID), str(LARGEST_ID + 1), str(-LARGEST_ID - 1)),
+    *("9007199254740993.0", None, "nan"),
 ]
 _BAD_TIMES = [None, "", " ", "24:00:00", "8:00:00", "08:00", "08:00:00\n", "08:00:00.1234567", "x"]
 
-# The calendar's edges, leap and double holidays, and days on which the test zone changes its clocks.
+# The calendar's edges, a leap day, holidays, and days on which the test zone changes its clocks.
 _DAYS = [
-    *(date(1969, 12, 31), date(2022, 12, 31), date(2023, 1, 1), date(2023, 1, 20), date(2023, 12, 31)),
-    *(date(2024, 1, 8), date(2024, 2, 29), date(2024, 3, 1), date(2024, 4, 6), date(2024, 5, 15)),
-    *(date(2024, 9, 7), date(2024, 9, 8), date(2025, 6, 30), date(2025, 12, 31), date(2026, 1, 1)),
+    *(date(1969, 12, 31), date(2022, 12, 31), date(2023, 1, 1), date(2023, 1, 20)),
+    *(date(2023, 12, 31), date(2024, 1, 8), date(2024, 2, 29), date(2024, 3, 1)),
+    *(date(2024, 4, 6), date(2024, 5, 15), date(2024, 9, 7), date(2024, 9, 8)),
+    *(date(2025, 6, 30), date(2025, 12, 31), date(2026, 1, 1)),
 ]
 _GAPS_IN_MINUTES = [0, 0, 1.5, 5, 10, 30, 30, 45, 60, -20, 1440, 1440 + 1 / 6e7, 2880]
 
 
 def awkward_tables(seed: int, services: int = 400) -> dict[str, list[dict]]:
-    """Random tables full of nulls, orphans, ties, boundary values, huge ids and one hot key each."""
+    """Random tables full of nulls, orphans, ties, boundary values, huge ids and hot keys."""
     rng = random.Random(seed)
 
     def ids(count: int) -> list[int]:
@@ -96,7 +98,8 @@ def awkward_tables(seed: int, services: int = 400) -> dict[str, list[dict]]:
 
     def moment() -> datetime:
         midnight = datetime.combine(rng.choice(_DAYS), datetime.min.time())
-        return midnight + timedelta(minutes=rng.choice([0, 30, 1439.99, rng.randrange(0, 1440, 30)]))
+        minutes = rng.choice([0, 30, 1439.99, rng.randrange(0, 1440, 30)])
+        return midnight + timedelta(minutes=minutes)
 
     def spoiled(row: dict, day: str, time: str) -> dict:
         return row | rng.choices([{}, {day: None}, {time: rng.choice(_BAD_TIMES)}], [92, 2, 6])[0]
@@ -149,7 +152,8 @@ def awkward_tables(seed: int, services: int = 400) -> dict[str, list[dict]]:
         for state in [1, 2, 4, 5, 6]:
             now += timedelta(minutes=rng.choice(_GAPS_IN_MINUTES))
             for _ in range(rng.choice([0, 1, 1, 1, 1, 2])):
-                tables["estado_servicio"].append(spoiled(change(number, state, now), "fecha", "hora"))
+                row = change(number, state, now)
+                tables["estado_servicio"].append(spoiled(row, "fecha", "hora"))
         tables["estado_servicio"].append(change(one_of(service_ids), one_of(states), moment()))
 
         reported, now = one_of([1, number, number, number]), now + timedelta(hours=5)

@@ -1,5 +1,6 @@
 """The command line and its settings file."""
 
+import shlex
 from pathlib import Path
 
 import pytest
@@ -62,11 +63,12 @@ def test_a_day_of_commands(spark, make_source, tmp_path, capsys):
         "report load_counters": "|dropped_burst|1|",
         "report source_reference_audit": "|novedad|mensajero_id|3|3|",
         f"stage {tmp_path}/staging": "|novedad|id|3|0|3|",
+        "sql 'SELECT hora FROM hecho_servicios JOIN dim_tiempo USING (key_dim_tiempo)'": "|12|",
         "publish": "|hecho_novedades|2|2|",
         f"--output {tmp_path}/months report services_by_month": "",
         "reset": "|hecho_novedades|0|",
     }
     for command, expected in expected_output.items():
-        main(["--settings", str(settings), "--rows", "100", *command.split()])
+        main(["--settings", str(settings), "--rows", "100", *shlex.split(command)])
         assert expected in capsys.readouterr().out.replace(" ", ""), command
     assert tuples(spark.read.parquet(f"{tmp_path}/months")) == [(3, "March", 1, 1)]

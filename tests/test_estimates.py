@@ -11,7 +11,8 @@ from tests.comparing import star_rows, tuples
 PERIODS = "unnest([strftime(date, '%Y-%m'), year::VARCHAR, 'all']) AS period"
 ACTIVE = """
     count(*) AS services, count(DISTINCT id_usuario) AS requesters,
-    count(DISTINCT nullif(id_sede, -1)) AS sites, count(DISTINCT nullif(id_mensajero, -1)) AS couriers
+    count(DISTINCT nullif(id_sede, -1)) AS sites,
+    count(DISTINCT nullif(id_mensajero, -1)) AS couriers
 """
 
 
@@ -62,7 +63,7 @@ def test_hot_keys_are_all_found_and_no_cold_one_is(spark, folder):
     found = tuples(estimates.approx_hot_keys(spark, folder))
     for table, columns in estimates.FLOODABLE_COLUMNS.items():
         for column in columns:
-            counted = f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY 1"
+            counted = f"SELECT {column}, count({column}) AS n FROM {table} GROUP BY 1 HAVING n > 0"
             exact = dict(star_rows(folder, counted).itertuples(index=False))
             total = sum(exact.values())
             reported = {row[1]: row[2:] for row in found if row[0] == f"{table}.{column}"}

@@ -106,7 +106,7 @@ def test_incidents_are_dated_in_utc_unless_a_zone_is_given(spark, make_source):
     assert tuples(fact_incidents_local_time(spark, source)) == [(1, *local, *in_utc, True)]
 
 
-def test_the_quarantine_keeps_whole_rows_and_a_rerun_replaces_it(spark, make_source, awkward, target):
+def test_the_quarantine_keeps_whole_rows_of_the_last_run(spark, make_source, awkward, target):
     quarantine_dropped_rows(spark, awkward, target)
     source = make_source(novedad=[incident(1, None, descripcion="a\nb"), incident(2, 5)])
     listed = quarantine_dropped_rows(spark, source, target)

@@ -100,9 +100,8 @@ def test_text_timestamps_become_utc(spark):
 
 def test_database_times_become_text(spark):
     day = date(2024, 3, 4)
-    as_interval = short_list(
-        spark, [(day, timedelta(hours=25, seconds=0.5)), (day, None)], "d date, t interval day to second"
-    )
+    intervals = [(day, timedelta(hours=25, seconds=0.5)), (day, None)]
+    as_interval = short_list(spark, intervals, "d date, t interval day to second")
     assert tuples(with_text_time(as_interval, "d", "t")) == [
         (day, None),
         (date(2024, 3, 5), "01:00:00.5"),
@@ -112,8 +111,8 @@ def test_database_times_become_text(spark):
 
 
 def test_easter_of_every_gregorian_year(spark):
-    years = range(1583, 4100)
-    assert results(spark, dates.easter_sunday, years, "int") == {year: easter(year) for year in years}
+    expected = {year: easter(year) for year in range(1583, 4100)}
+    assert results(spark, dates.easter_sunday, expected, "int") == expected
 
 
 def test_calendar_attributes(spark):
@@ -134,11 +133,11 @@ def test_two_holidays_on_one_date_give_one_row(spark):
 
 
 def test_hour_labels(spark):
-    fine, coarse = (clock_hours(spark, bands).collect() for bands in (clock.TWO_HOUR_BANDS, clock.SIX_HOUR_BANDS))
+    fine, coarse = clock_hours(spark).collect(), clock_hours(spark, clock.SIX_HOUR_BANDS).collect()
     assert fine[4] == (4, "Amanecer (04:00 - 05:59)", "Nocturno")
     assert fine[5] == (5, "Amanecer (04:00 - 05:59)", "AM")
     assert fine[18] == (18, "Atardecer (18:00 - 19:59)", "PM")
     assert coarse[11] == (11, "Manana (06-11)", "AM")
     assert coarse[19] == (19, "Noche (18-23)", "Nocturno")
-    unlabelled = results(spark, lambda hour: clock.band_label(hour, clock.DAY_PERIODS), [None], "int")
-    assert unlabelled == {None: NOT_APPLICABLE}
+    no_hour = results(spark, lambda hour: clock.band_label(hour, clock.DAY_PERIODS), [None], "int")
+    assert no_hour == {None: NOT_APPLICABLE}

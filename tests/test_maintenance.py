@@ -40,7 +40,10 @@ def keys(warehouse: Warehouse, table: star.Table) -> set[tuple]:
 def overlapping_thirds(rows: list[dict]) -> list[list[dict]]:
     """Three batches in which each row comes at least once."""
     rng = random.Random(len(rows))
-    return [[row for i, row in enumerate(rows) if i % 3 == n or rng.random() < 0.2] for n in range(3)]
+    return [
+        [row for i, row in enumerate(rows) if i % 3 == batch or rng.random() < 0.2]
+        for batch in range(3)
+    ]
 
 
 def test_service_batches_in_any_order_add_up(spark, awkward, awkward_warehouse, target, rows_of):
@@ -80,8 +83,8 @@ def test_the_service_feed_goes_on_from_a_full_refresh(spark, make_source, target
         documents=rows_of("documento", [{"id": n, "servicio_id": 1} for n in (1, 2)]),
         load_date=SECOND_LOAD,
     )
-    columns = [FACT_SERVICES.key, "id_servicio", "cantidad_paquetes", "tiempo_total_minutos", "saved"]
-    assert tuples(warehouse.rows(FACT_SERVICES), *columns) == [
+    columns = ["id_servicio", "cantidad_paquetes", "tiempo_total_minutos", "saved"]
+    assert tuples(warehouse.rows(FACT_SERVICES), FACT_SERVICES.key, *columns) == [
         (1, 1, 2, 50, SECOND_LOAD),
         (2, 2, 0, None, FIRST_LOAD),
         (4, 4, 0, None, SECOND_LOAD),

@@ -69,7 +69,8 @@ def test_predictions_do_not_see_the_outcomes_they_predict(spark, awkward, model,
     source = ParquetSource(spark, awkward)
     future = source.table("servicio").where("year(fecha_solicitud) = 2025")
     future = future.select(F.col("id").alias("servicio_id"))
-    blind = source.replacing(**{outcomes: source.table(outcomes).join(future, "servicio_id", "anti")})
+    past_outcomes = source.table(outcomes).join(future, "servicio_id", "left_anti")
+    blind = source.replacing(**{outcomes: past_outcomes})
     seeing, unseeing = model(spark, source), model(spark, blind)
     assert seeing.where(seeing[2].isNull()).isEmpty()
     assert_same_rows(seeing.drop(seeing.columns[1]), unseeing.drop(seeing.columns[1]))
@@ -86,7 +87,8 @@ def test_the_forecast_beats_the_mean_and_sees_no_future(spark, large):
     forecast = forecast_daily_demand(spark, large)
     means = star_rows(
         large,
-        "SELECT id_ciudad, count(*) / 1004 AS usual FROM services WHERE date < '2025-10-01' GROUP BY 1",
+        """SELECT id_ciudad, count(*) / 1004 AS usual
+        FROM services WHERE date < '2025-10-01' GROUP BY id_ciudad""",
     )
     found = table(forecast).merge(means)
     assert len(found) == 92 * len(means)
@@ -149,7 +151,8 @@ def test_the_classifier_reads_whole_texts_in_any_case(spark, make_source):
 
 def test_segments_explain_most_of_the_spread(spark, sample):
     found = table(segment_sites(spark, sample)).set_index("id_sede").sort_index()
-    requests = star_rows(sample, "SELECT id_sede, hora // 2 AS band FROM services WHERE id_sede > 0")
+    bands = "SELECT id_sede, hora // 2 AS band FROM services WHERE id_sede > 0"
+    requests = star_rows(sample, bands)
     counts = pd.crosstab(requests.id_sede, requests.band).loc[lambda rows: rows.sum(axis=1) >= 20]
     shares = counts.div(counts.sum(axis=1), axis=0)
     assert found.services.to_dict() == counts.sum(axis=1).to_dict()

@@ -52,10 +52,8 @@ def test_a_sequence_continues_and_survives_an_empty_load(spark):
 
 def test_running_aggregates_carry_across_the_slices_of_a_hot_key(spark):
     rng = random.Random(1)
-    rows = [
-        (rng.choice([5, 5, rng.randrange(40)]), step, rng.randint(-9, 9) if step % 900 < 30 else None)
-        for step in range(3000)
-    ]
+    values = [rng.randint(-9, 9) if step % 900 < 30 else None for step in range(3000)]
+    rows = [(rng.choice([5, 5, rng.randrange(40)]), *pair) for pair in enumerate(values)]
     expected = []
     for _, group in groupby(sorted(rows), key=lambda row: row[0]):
         seen = []
@@ -122,7 +120,8 @@ def test_components_follow_long_chains_and_hubs(spark):
 def test_most_frequent_breaks_ties_to_the_lowest_with_null_last(spark):
     uses = {1: ["b", "b", "a"], 2: ["b", "a"], 3: [None, "z"], 4: [None, None, "a"], 5: ["a", "B"]}
     rows = short_list(spark, [(k, v) for k, own in uses.items() for v in own], "k int, v string")
-    assert tuples(most_frequent(rows, ["k"], "v"), "k", "v") == list(enumerate(["b", "a", "z", None, "B"], 1))
+    winners = dict(tuples(most_frequent(rows, ["k"], "v")))
+    assert winners == {1: "b", 2: "a", 3: "z", 4: None, 5: "B"}
 
 
 def test_top_per_group_cuts_a_hot_group_before_the_shuffle(spark):
@@ -155,7 +154,8 @@ def test_conform_matches_by_name_and_refuses_misfits(spark):
     rows = short_list(spark, [("x", None)], "b string, a int")
     types = {"a": "int", "b": "string"}
     assert tuples(conform(rows, types)) == [(None, "x")]
-    for misfit in (rows.drop("a"), rows.withColumn("c", F.lit(1)), rows.withColumn("a", F.lit("1"))):
+    extra, mistyped = rows.withColumn("c", F.lit(1)), rows.withColumn("a", F.lit("1"))
+    for misfit in (rows.drop("a"), extra, mistyped):
         with pytest.raises(SchemaError):
             conform(misfit, types)
     with pytest.raises(PySparkException, match="a must not be null"):

@@ -65,8 +65,9 @@ def test_a_stopped_run_is_hidden_and_then_resumed(spark, small, awkward, awkward
     refresh(spark, small, target, load_date=LATER)
     source = ParquetSource(spark, awkward)
     failing = source.table("novedad").where(F.assert_true(F.col("id") < 0, "outage").isNull())
+    unreliable = source.replacing(novedad=failing)
     with pytest.raises(Exception, match="outage"):
-        refresh(spark, source.replacing(novedad=failing), target, force_reload=True, load_date=LATER)
+        refresh(spark, unreliable, target, force_reload=True, load_date=LATER)
     assert Warehouse(spark, target).rows(star.FACT_SERVICES).count() == 2
 
     result = refresh(spark, source, target, load_date=LATER)
@@ -105,7 +106,8 @@ def test_dimensions_that_facts_refer_to_are_not_renumbered(spark, awkward, awkwa
 def test_the_style_reaches_every_dimension(spark, make_source):
     names = [{"id": 1, "nombre": " nan "}, {"id": 2, "nombre": " "}]
     style = Style(trim_text=False, hour_bands=SIX_HOUR_BANDS)
-    warehouse = replace_dimensions(spark, make_source(estado=names, tipo_novedad=names), style=style)
+    source = make_source(estado=names, tipo_novedad=names)
+    warehouse = replace_dimensions(spark, source, style=style)
     for catalog in (star.DIM_STATE, star.DIM_INCIDENT_TYPE):
         stored = tuples(warehouse.rows(catalog), catalog.key, "nombre")
         assert stored == [(1, "NO APLICA"), (2, " nan "), (3, "NO APLICA")]
@@ -115,7 +117,7 @@ def test_the_style_reaches_every_dimension(spark, make_source):
 def test_an_append_matches_columns_by_name_and_continues_the_keys(spark, small, target):
     fact = star.FACT_INCIDENTS
     stored = refresh(spark, small, target, load_date=LATER).warehouse.rows(fact)
-    load = stored.withColumn("id_novedad", F.col("id_novedad") + 6).select(*reversed(fact.attributes))
+    load = stored.withColumn("id_novedad", stored.id_novedad + 6).select(*reversed(fact.attributes))
     with pytest.raises(SchemaError):
         append_load(load.drop("es_prueba"), target, fact)
     with pytest.raises(Exception, match="key_dim_fecha must not be null"):
@@ -127,7 +129,7 @@ def test_an_append_matches_columns_by_name_and_continues_the_keys(spark, small,
     ]
 
 
-def test_freshness_goes_by_the_highest_id_and_counts_what_is_missing(spark, small, make_source, target):
+def test_freshness_goes_by_the_highest_id_and_finds_gaps(spark, small, make_source, target):
     refresh(spark, small, target, load_date=date(2024, 3, 3))
     grown = make_source(servicio=[service(2), service(3, at(1440)), service(4, hora_solicitud="")])
     assert tuples(check_freshness(spark, grown, target)) == [

@@ -31,15 +31,18 @@ def live_source(spark, awkward) -> DatabaseSource:
     renamed = {"servicio": "jobs", "usuario": "people"}
     for name in SCHEMAS:
         database.append(renamed.get(name, name), files.table(name))
-    return DatabaseSource(spark, database, renamed | {"usuario": "(SELECT * FROM people) p"})
+    return DatabaseSource(spark, database, renamed | {"usuario": "(SELECT * FROM people)"})
 
 
 def test_verify_names_every_problem(spark, tmp_path):
     pq.write_table(pa.table({"id": ["1"]}), tmp_path / "usuario.parquet")
     with pytest.raises(SourceError) as failure:
         ParquetSource(spark, str(tmp_path)).verify(["usuario", "sede"])
-    for problem in ("usuario.id is string, not bigint", "usuario.sede_id is missing", "sede is missing"):
-        assert problem in str(failure.value)
+    assert str(failure.value).split("; ") == [
+        "column usuario.id is string, not bigint",
+        "column usuario.sede_id is missing",
+        f"table sede is missing from {tmp_path}",
+    ]
 
 
 def test_narrow_ids_and_extra_columns_are_accepted(spark, tmp_path):
@@ -113,6 +116,19 @@ def test_publishing_keeps_an_existing_definition(spark, awkward_warehouse):
     assert_same_rows(database.read_table(spark, star.DIM_STATE.name), backwards)
 
 
+def test_publishing_again_respects_foreign_keys(spark, awkward_warehouse):
+    warehouse, database = Warehouse(spark, awkward_warehouse), embedded_database(spark)
+    publish(warehouse, database)
+    constraints = [
+        'ALTER TABLE dim_estado ALTER COLUMN "key_dim_estado" NOT NULL',
+        'ALTER TABLE dim_estado ADD PRIMARY KEY ("key_dim_estado")',
+        'ALTER TABLE hecho_servicios ADD FOREIGN KEY ("key_dim_estado") REFERENCES dim_estado',
+    ]
+    database.execute(spark, constraints)
+    publish(warehouse, database)
+    assert database.count(spark, "hecho_servicios") == warehouse.last_key(star.FACT_SERVICES)
+
+
 def test_a_database_does_not_print_its_password():
     # The password is made up for this test.
     database = Database("jdbc:example://host?password=hush", {"password": "hush"})

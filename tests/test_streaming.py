@@ -35,7 +35,8 @@ class Landing:
 
     def deliver(self, table: str, rows: list[dict]) -> None:
         (self._root / table).mkdir(exist_ok=True)
-        pq.write_table(arrow_table(table, rows), self._root / table / f"{next(self._files)}.parquet")
+        path = self._root / table / f"{next(self._files)}.parquet"
+        pq.write_table(arrow_table(table, rows), path)
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def landing(spark, tmp_path) -> Landing:
 
 @pytest.fixture
 def run_with_crashes(landing, monkeypatch):
-    """Stream tables in three batches. The job dies just after one commit and just before another."""
+    """Stream tables in three batches. The job dies right after one commit and before another."""
     commit = Store.commit
 
     def crash_before(_store: Store) -> None:
@@ -82,8 +83,10 @@ def request_times() -> dict[int, datetime]:
 
 
 def timed_changes() -> list[tuple]:
-    rows = TABLES["estado_servicio"]
-    return [(row["servicio_id"], row["estado_id"], moment(row["fecha"], row["hora"])) for row in rows]
+    return [
+        (row["servicio_id"], row["estado_id"], moment(row["fecha"], row["hora"]))
+        for row in TABLES["estado_servicio"]
+    ]
 
 
 def placed_reports() -> list[dict]:
@@ -93,12 +96,14 @@ def placed_reports() -> list[dict]:
 def city_by_service() -> dict[int, int]:
     cities = {row["sede_id"]: row["ciudad_id"] for row in TABLES["sede"]}
     sites = {row["id"]: row["sede_id"] for row in TABLES["usuario"]}
-    found = {row["id"]: cities.get(sites.get(row["usuario_id"])) or -1 for row in TABLES["servicio"]}
-    return defaultdict(lambda: -1, found)
+    found = {row["id"]: cities.get(sites.get(row["usuario_id"])) for row in TABLES["servicio"]}
+    return defaultdict(lambda: -1, {number: city for number, city in found.items() if city})
 
 
 def test_service_status(spark, awkward, target, run_with_crashes):
-    run_with_crashes(lambda rows: history.track_service_status(rows, awkward, target), "estado_servicio")
+    run_with_crashes(
+        lambda rows: history.track_service_status(rows, awkward, target), "estado_servicio"
+    )
     stored = Store(spark, target).read(history.SERVICE_STATUS)
     assert_same_rows(stored, service_milestones(spark, awkward))
 
@@ -107,7 +112,8 @@ def test_history_ingest(spark, awkward, target, run_with_crashes):
     run_with_crashes(lambda rows: history.ingest_history(rows, awkward, target), "estado_servicio")
     listed, store = {row["id"] for row in TABLES["estado"]}, Store(spark, target)
     usable = [row for row in timed_changes() if all(row) and row[1] in listed]
-    assert tuples(store.read(history.CLEAN_HISTORY).drop("nombre_estado")) == sorted(set(usable))
+    clean = store.read(history.CLEAN_HISTORY)
+    assert tuples(clean, "id_servicio", "id_estado", "ts") == sorted(set(usable))
     reasons = Counter(row.reason for row in store.read(history.QUARANTINED_HISTORY).collect())
     assert reasons.keys() == {"no_service", "no_date", "bad_time", "unlisted_state"}
     assert reasons.total() == len(timed_changes()) - len(usable)
@@ -120,7 +126,7 @@ def test_hourly_demand(spark, awkward, target, run_with_crashes):
     for number, when in request_times().items():
         hours[cities[number], when.replace(minute=0, second=0, microsecond=0)].add(number)
     expected = sorted((*hour, len(ids), len(ids & tests)) for hour, ids in hours.items())
-    assert tuples(Store(spark, target).read(requests.HOURLY_DEMAND)) == expected
+    assert tuples(Store(spark, target).read(requests.HOURLY_DEMAND).drop("date")) == expected
 
 
 def test_unassigned_alerts(spark, target, run_with_crashes):
@@ -151,7 +157,7 @@ def test_an_alert_waits_for_its_deadline_and_a_late_row_withdraws_it(spark, targ
 def test_incident_fact(spark, awkward, awkward_warehouse, target, run_with_crashes):
     replace_dimensions(spark, awkward, target)
     run_with_crashes(lambda rows: incidents.load_incidents(rows, awkward, target), "novedad")
-    columns = ["id_novedad", "es_prueba", *(member.natural_id for member in FACT_INCIDENTS.dimensions)]
+    columns = ["id_novedad", "es_prueba", *(dim.natural_id for dim in FACT_INCIDENTS.dimensions)]
     streamed, whole = (open_mart(spark, folder) for folder in (target, awkward_warehouse))
     assert_same_rows(streamed.incidents(*columns), whole.incidents(*columns))
 
@@ -159,7 +165,8 @@ def test_incident_fact(spark, awkward, awkward_warehouse, target, run_with_crash
 def test_bursts(spark, target, run_with_crashes):
     run_with_crashes(lambda rows: incidents.track_bursts(rows, target), "novedad")
     bursts = []
-    for report in sorted((row["servicio_id"], row["fecha_novedad"], row["id"]) for row in placed_reports()):
+    reports = [(row["servicio_id"], row["fecha_novedad"], row["id"]) for row in placed_reports()]
+    for report in sorted(reports):
         last = bursts[-1][-1] if bursts else (None, None)
         if report[0] != last[0] or report[1] - last[1] > timedelta(minutes=5):
             bursts.append([])
@@ -183,15 +190,24 @@ def test_a_late_report_joins_two_bursts_across_midnight(spark, target, landing):
     assert tuples(incidents.long_bursts(spark, target), "reports", "lowest_id") == [(9, 1)]
 
 
+def test_a_stream_refuses_tables_that_are_ahead_of_its_checkpoint(spark, target, landing):
+    store = Store(spark, target)
+    store.claim_batch(f"stream.{incidents.BURSTS}", 5)
+    store.commit()
+    landing.deliver("novedad", [incident(1, 1)])
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        incidents.track_bursts(landing.stream("novedad"), target).awaitTermination()
+
+
 def test_city_watch(spark, awkward, target, run_with_crashes):
     run_with_crashes(lambda rows: incidents.watch_city_incidents(rows, awkward, target), "novedad")
-    listed, cities, step = {row["id"] for row in TABLES["tipo_novedad"]}, city_by_service(), 6 * 3600
-    windows = defaultdict(list)
+    listed, cities = {row["id"] for row in TABLES["tipo_novedad"]}, city_by_service()
+    windows, step = defaultdict(list), 6 * 3600
     for row in placed_reports():
         kind = row["tipo_novedad_id"] if row["tipo_novedad_id"] in listed else -1
         for back in range(4):
             start = (row["fecha_novedad"].timestamp() // step - back) * step
             windows[cities[row["servicio_id"]], kind, start].append(row["servicio_id"])
-    stored = Store(spark, target).read(incidents.CITY_WATCH)
+    stored = Store(spark, target).read(incidents.CITY_WATCH).drop("date")
     found = tuples(stored.withColumn("window_start", F.unix_seconds("window_start")))
     assert found == sorted((*window, len(ids), len(set(ids))) for window, ids in windows.items())
