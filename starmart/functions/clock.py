@@ -66,10 +66,19 @@ def is_time_of_day(text: Column) -> Column:
     return text.isNotNull() & text.rlike(_TIME_OF_DAY)
 
 
+def at_valid_time(day: Column, time: Column) -> Column:
+    """A date plus text that is already known to pass ``is_time_of_day``."""
+    return F.concat(day.cast("string"), F.lit(" "), time).try_cast("timestamp_ntz")
+
+
 def wall_clock(day: Column, time: Column) -> Column:
     """A date plus a time of day held as text. An invalid time gives null, never midnight."""
-    text = F.concat(day.cast("string"), F.lit(" "), time)
-    return F.when(is_time_of_day(time), text.try_cast("timestamp_ntz"))
+    return F.when(is_time_of_day(time), at_valid_time(day, time))
+
+
+def hour_of(time: Column) -> Column:
+    """The hour of a time of day held as text, or null if that is invalid."""
+    return F.when(is_time_of_day(time), time.substr(1, 2).try_cast("int"))
 
 
 def _epoch() -> Column:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.incidents import SERVICE_DAY, limit_bursts, placed_reports
+from starmart.plans.services import narrowed_to
 from starmart.plans.star import DIM_DATE, FACT_INCIDENTS
 from starmart.rules import DEFAULT_RULES, Rules
-from starmart.session import run_concurrently
+from starmart.session import run_all
 from starmart.sources.operational import Source, SourceLike, open_source
 from starmart.sources.scratch import checkpoint
 from starmart.warehouse.fact_loads import keyed_incidents
@@ -64,13 +65,14 @@ def admit_incidents(
     pushed_out = contest.where(~F.col("is_new")).select("id_novedad")
 
     removed = warehouse.read_matching(FACT_INCIDENTS.name, pushed_out)
-    rows = keyed_incidents(admitted, source, warehouse).select(*FACT_INCIDENTS.attributes)
-    writes = [
+    rows = keyed_incidents(admitted, narrowed_to(source, admitted), warehouse)
+    rows = rows.select(*FACT_INCIDENTS.attributes)
+    run_all(
+        warehouse.spark,
         lambda: warehouse.append(ADMITTED, admitted.select(*_ADMISSION)),
         lambda: warehouse.append(REMOVED, removed.withColumn("removed_in", F.lit(batch))),
         lambda: warehouse.upsert(FACT_INCIDENTS, rows, delete=pushed_out),
-    ]
-    run_concurrently(warehouse.spark, lambda write: write(), writes)
+    )
 
 
 def admission_history(warehouse: Warehouse) -> DataFrame:

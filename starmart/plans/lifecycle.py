@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.clock import is_time_of_day, minutes_between, wall_clock
+from starmart.functions.clock import at_valid_time, is_time_of_day, minutes_between
 from starmart.operators.lookups import only_known
 from starmart.rules import DURATIONS, MILESTONES, PHASES, UNKNOWN_ID, Rules
 from starmart.sources.operational import Source, SourceLike, open_source
@@ -17,7 +17,7 @@ def timed_changes(history: DataFrame) -> DataFrame:
     return timed.select(
         F.col("servicio_id").alias("id_servicio"),
         F.col("estado_id").alias("id_estado"),
-        wall_clock(F.col("fecha"), F.col("hora")).alias("ts"),
+        at_valid_time(F.col("fecha"), F.col("hora")).alias("ts"),
     )
 
 

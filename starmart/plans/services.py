@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.clock import is_time_of_day, wall_clock
+from starmart.functions.clock import hour_of, wall_clock
 from starmart.operators.lookups import fits_broadcast, known_or_unknown, lookup, only_known
 from starmart.plans.calendar import in_calendar
 from starmart.plans.lifecycle import clear_outliers, milestones, usable_changes, with_progress
@@ -18,12 +18,12 @@ _BROADCAST_IDS = 1_000_000
 
 def requests(services: DataFrame) -> DataFrame:
     """``servicio`` rows under the warehouse's column names. References may be null or orphans."""
-    requested_at = wall_clock(F.col("fecha_solicitud"), F.col("hora_solicitud"))
-    renamed = services.select(
+    day, time = F.col("fecha_solicitud"), F.col("hora_solicitud")
+    return services.select(
         F.col("id").alias("id_servicio"),
-        F.col("fecha_solicitud").alias("date"),
-        is_time_of_day(F.col("hora_solicitud")).alias("has_time"),
-        requested_at.alias("ts_solicitud"),
+        day.alias("date"),
+        hour_of(time).alias("hora"),
+        wall_clock(day, time).alias("ts_solicitud"),
         F.col("usuario_id").alias("id_usuario"),
         F.col("mensajero_id").alias("id_mensajero"),
         F.col("cliente_id").alias("billed_client"),
@@ -31,12 +31,11 @@ def requests(services: DataFrame) -> DataFrame:
         F.coalesce("es_prueba", F.lit(False)).alias("es_prueba"),
         F.lit(1).cast("bigint").alias("cantidad_servicios"),
     )
-    return renamed.withColumn("hora", F.hour("ts_solicitud"))
 
 
 def is_loadable(rules: Rules) -> Column:
     """Whether a request belongs in the service fact. Test and withdrawn services do."""
-    return F.col("date").isNotNull() & in_calendar(rules) & F.col("has_time")
+    return F.col("date").isNotNull() & in_calendar(rules) & F.col("hora").isNotNull()
 
 
 def loadable_requests(source: Source, rules: Rules) -> DataFrame:

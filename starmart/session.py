@@ -42,3 +42,8 @@ def run_concurrently(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_all(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Like ``run_concurrently``, for different jobs that take no argument."""
+    return run_concurrently(spark, lambda job: job(), jobs)

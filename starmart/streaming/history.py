@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.text import clean_text
 from starmart.plans.lifecycle import assessed_history, merge_milestones, milestones, usable_changes
+from starmart.session import run_all
 from starmart.sources.operational import SourceLike, open_source
 from starmart.sources.scratch import checkpoint
 from starmart.sources.store import Store
@@ -46,8 +47,11 @@ def ingest_history(
         clean = checkpoint(dated.select(*identity, "nombre_estado"))
         store.create(CLEAN_HISTORY, clean.schema)
         repeats = store.read_matching(CLEAN_HISTORY, clean.select(*identity))
-        store.append(CLEAN_HISTORY, clean.join(repeats, identity, "left_anti"))
         unusable = assessed_history(arrivals).where(F.col("reason").isNotNull())
-        store.append(QUARANTINED_HISTORY, unusable)
+        run_all(
+            store.spark,
+            lambda: store.append(CLEAN_HISTORY, clean.join(repeats, identity, "left_anti")),
+            lambda: store.append(QUARANTINED_HISTORY, unusable),
+        )
 
     return maintain(changes, target, CLEAN_HISTORY, fold, every)

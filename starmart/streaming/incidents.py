@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.clock import clock_in_zone
 from starmart.maintenance.incident_feed import admit_incidents
 from starmart.plans.incidents import placed_reports, with_known_type, with_requester
-from starmart.plans.services import with_site
+from starmart.plans.services import narrowed_to, with_site
 from starmart.plans.star import FACT_INCIDENTS
 from starmart.rules import DEFAULT_RULES, Rules
+from starmart.session import run_all
 from starmart.sources.operational import SourceLike, open_source
 from starmart.sources.scratch import checkpoint
 from starmart.sources.store import Store
@@ -128,7 +129,8 @@ def watch_city_incidents(
         steps = with_known_type(placed_reports(batch), source).groupBy(
             "id_servicio", "id_tipo_novedad", F.window("instant", slide)["start"].alias("step")
         )
-        located = with_site(with_requester(steps.count(), source), source)
+        counts = checkpoint(steps.count())
+        located = with_site(with_requester(counts, narrowed_to(source, counts)), source)
         windowed = located.withColumn("window_start", F.window("step", window, slide)["start"])
         opens = clock_in_zone(F.col("window_start"), "UTC")
         dated = windowed.withColumn("date", opens.cast("date"))
@@ -137,7 +139,11 @@ def watch_city_incidents(
         store.create(WATCHED_SERVICES, keys.schema)
         seen = store.read_matching(WATCHED_SERVICES, keys).withColumn("services", F.lit(0))
         news = checkpoint(sightings.join(seen, sighting, "left").fillna({"services": 1}))
-        store.append(WATCHED_SERVICES, news.where(F.col("services") == 1).select(*sighting))
-        store.accumulate(CITY_WATCH, total(news), cell, total)
+        first_seen = news.where(F.col("services") == 1).select(*sighting)
+        run_all(
+            store.spark,
+            lambda: store.append(WATCHED_SERVICES, first_seen),
+            lambda: store.accumulate(CITY_WATCH, total(news), cell, total),
+        )
 
     return maintain(incidents, target, CITY_WATCH, fold, every)

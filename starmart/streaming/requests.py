@@ -22,7 +22,7 @@ ASSIGNMENTS = "assignments"
 
 
 def _timed_requests(services: DataFrame) -> DataFrame:
-    return requests(services).where(F.col("date").isNotNull() & F.col("has_time"))
+    return requests(services).dropna(subset=["date", "hora"])
 
 
 def count_hourly_demand(

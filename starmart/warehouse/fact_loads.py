@@ -13,7 +13,7 @@ from starmart.plans.counters import capped_counters, incident_counters
 from starmart.plans.lifecycle import clear_outliers
 from starmart.plans.star import FACT_INCIDENTS, FACT_SERVICES
 from starmart.rules import DEFAULT_RULES, INCIDENT, Rules
-from starmart.session import run_concurrently
+from starmart.session import run_all, run_concurrently
 from starmart.sources.operational import Source, SourceLike, open_source
 from starmart.warehouse.dimension_loads import load_dimensions
 from starmart.warehouse.tables import Warehouse
@@ -61,23 +61,23 @@ def _load_services(warehouse: Warehouse, source: Source, rules: Rules) -> dict[s
     source.verify(["servicio", "estado_servicio", "documento", "usuario", "estado"])
     rows = keyed_services(source, warehouse)
     numbered = warehouse.with_new_keys(FACT_SERVICES, rows, _KEY_ORDER[FACT_SERVICES])
-    warehouse.add_keyed(FACT_SERVICES, clear_outliers(numbered, rules))
-    read, loaded = source.table("servicio").count(), warehouse.last_key(FACT_SERVICES)
-    return {
-        "source_rows": read,
-        "dropped_no_date_or_hour": read - loaded,
-        "loaded": loaded,
-        **numbered.agg(*capped_counters(rules)).first().asDict(),
-    }
+    _, read, capped = run_all(
+        warehouse.spark,
+        lambda: warehouse.add_keyed(FACT_SERVICES, clear_outliers(numbered, rules)),
+        source.table("servicio").count,
+        numbered.agg(*capped_counters(rules)).first,
+    )
+    loaded = warehouse.last_key(FACT_SERVICES)
+    counters = {"source_rows": read, "dropped_no_date_or_hour": read - loaded, "loaded": loaded}
+    return counters | capped.asDict()
 
 
 def _load_incidents(warehouse: Warehouse, source: Source, rules: Rules) -> dict[str, int]:
     source.verify(["novedad", "servicio", "usuario"])
     kept = incidents.limit_bursts(source.table("novedad"), rules)
-    order = _KEY_ORDER[FACT_INCIDENTS]
     rows = keyed_incidents(kept, source, warehouse)
     rows = rows.select(*FACT_INCIDENTS.attributes, *incidents.SERVICE_DAY)
-    numbered = warehouse.with_new_keys(FACT_INCIDENTS, rows, order)
+    numbered = warehouse.with_new_keys(FACT_INCIDENTS, rows, _KEY_ORDER[FACT_INCIDENTS])
     warehouse.add_keyed(FACT_INCIDENTS, numbered.drop(*incidents.SERVICE_DAY))
     reports = incidents.reports(source.table("novedad"), rules.incident_zone)
     dated = reports.join(warehouse.members(star.DIM_DATE), "date", "left")
