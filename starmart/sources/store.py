@@ -146,6 +146,10 @@ class Store:
         self.notes[f"last_batch.{feed}"] = batch
         return True
 
+    def forget_batches(self, feed: str) -> None:
+        """Let a feed number its batches from the start again."""
+        self.notes.pop(f"last_batch.{feed}", None)
+
     def commit(self) -> None:
         """Show all pending changes to readers at once. Without any, nothing is written."""
         if self._state != self._head["published"]:

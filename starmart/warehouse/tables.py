@@ -189,5 +189,6 @@ def reset_warehouse(spark: SparkSession, target: str) -> Warehouse:
     warehouse = Warehouse(spark, target)
     for table in (*FACTS, *DIMENSIONS):
         warehouse.truncate(table)
+        warehouse.forget_batches(table.name)
     warehouse.commit()
     return warehouse

@@ -17,7 +17,7 @@ from starmart.warehouse.audit import require_sound_keys
 from starmart.warehouse.dimension_loads import replace_dimensions
 from starmart.warehouse.refresh import refresh
 from starmart.warehouse.summaries import load_date_summary
-from starmart.warehouse.tables import Warehouse
+from starmart.warehouse.tables import Warehouse, reset_warehouse
 from tests.comparing import assert_same_rows, files_in, tuples
 from tests.samples import arrow_table, at, awkward_tables, change, incident, service
 
@@ -116,6 +116,15 @@ def test_a_late_low_id_pushes_out_a_fully_loaded_incident(spark, make_source, ta
     ]
 
 
+def test_a_reset_warehouse_takes_the_same_batch_again(spark, make_source, target, rows_of):
+    source, batch = make_source(), rows_of("novedad", [incident(1, 1)])
+    for _ in range(2):
+        replace_dimensions(spark, source, target)
+        warehouse = merge_incident_batch(spark, source, target, 1, batch)
+        assert keys(warehouse, FACT_INCIDENTS) == {(1, 1)}
+        reset_warehouse(spark, target)
+
+
 def test_a_merged_dimension_keeps_its_keys_and_departed_members(spark, make_source, target):
     before = make_source(mensajero=[{"id": 4}, {"id": 6}, {"id": 8}])
     replace_dimensions(spark, before, target, dimensions=[star.DIM_COURIER], load_date=FIRST_LOAD)
