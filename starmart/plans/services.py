@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.clock import hour_of, wall_clock
 from starmart.operators.lookups import fits_broadcast, known_or_unknown, lookup, only_known
+from starmart.operators.ranges import covering_ranges, within
 from starmart.plans.calendar import in_calendar
 from starmart.plans.lifecycle import clear_outliers, milestones, usable_changes, with_progress
 from starmart.plans.star import fact_id
 from starmart.rules import DEFAULT_RULES, DURATIONS, PHASES, UNKNOWN_ID, Rules
+from starmart.session import run_all
 from starmart.sources.operational import Source, SourceLike, open_source
 
 SITE_COLUMNS = ("id_sede", "id_cliente", "id_ciudad")
@@ -94,15 +96,15 @@ def service_durations(
 def narrowed_to(source: Source, ids: DataFrame) -> Source:
     """A source whose ``servicio`` holds only the checkpointed ``ids``, to rebuild just those.
 
-    History and documents are cut down to the range of those ids, which the scans can skip to; ids
-    follow the order of entry, so that range is short for services of neighbouring dates. If the ids
-    are few enough to broadcast, the rest of the range is dropped before any shuffle too.
+    History and documents are cut down to ranges around those ids, which the scans can skip to; ids
+    follow the order of entry, so the ranges are short for services of neighbouring dates. If the
+    ids are few enough to broadcast, the rest of each range is dropped before any shuffle too.
     """
     ids = ids.select("id_servicio")
-    low, high, count = ids.agg(F.min("id_servicio"), F.max("id_servicio"), F.count("*")).first()
+    ranges, count = run_all(source.spark, lambda: covering_ranges(ids, "id_servicio"), ids.count)
 
     def narrowed(table: str, column: str) -> DataFrame:
-        rows = source.table(table).where(F.col(column).between(F.lit(low), F.lit(high)))
+        rows = source.table(table).where(within(column, ranges))
         if count <= _BROADCAST_IDS:
             return only_known(rows, column, F.broadcast(ids))
         return only_known(rows, column, ids) if table == "servicio" else rows

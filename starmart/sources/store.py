@@ -11,9 +11,10 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.lookups import fits_broadcast
+from starmart.operators.ranges import covering_ranges, within
 from starmart.operators.stacking import short_list
 from starmart.sources.folder import Folder
 from starmart.sources.scratch import checkpoint, new_folder
@@ -27,10 +28,10 @@ def is_store(spark: SparkSession, root: str) -> bool:
 
 
 def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    lead = keys.columns[0]
-    low, high = keys.agg(F.min(lead), F.max(lead)).first()
-    in_range = stored.where(F.col(lead).between(F.lit(low), F.lit(high)))
-    return in_range.join(keys, keys.columns, "left_semi")
+    if not fits_broadcast(stored):
+        lead = keys.columns[0]
+        stored = stored.where(within(lead, covering_ranges(keys, lead)))
+    return stored.join(keys, keys.columns, "left_semi")
 
 
 class Store:
@@ -75,7 +76,7 @@ class Store:
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a table that agree with some row of ``keys`` on all of its columns.
 
-        The first of them is an id or a date, whose range lets the scan skip most of a large table.
+        The first of them is an id or a date, whose ranges let the scan skip most of a large table.
         """
         return _matching(self.read(name), keys) if self._table(name)["paths"] else self.read(name)
 
@@ -135,6 +136,10 @@ class Store:
         self.create(name, partial.schema)
         self.rewrite(name, partial.select(*keys), fold)
 
+    def compact(self, name: str, *order: str) -> None:
+        """Rewrite a table in order, which merges the small files that many batches leave."""
+        self.replace(name, self.read(name).orderBy(*order))
+
     def last_batch(self, feed: str) -> int:
         """The number of the last batch that a feed has claimed, or -1 if there was none."""
         return self.notes.get(f"last_batch.{feed}", -1)

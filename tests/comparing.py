@@ -58,3 +58,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def files_in(folder: str) -> set[Path]:
     """Everything under a folder, to show that a job wrote nothing."""
     return set(Path(folder).rglob("*"))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()

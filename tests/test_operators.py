@@ -1,6 +1,7 @@
 """The general operators against brute force, on many partitions and with hot keys."""
 
 import random
+from datetime import date
 from itertools import groupby, pairwise
 from math import ceil
 
@@ -16,6 +17,7 @@ from starmart.operators.components import connected_components
 from starmart.operators.integrity import key_faults, reference_faults
 from starmart.operators.lookups import lookup
 from starmart.operators.quantiles import interpolated_percentiles, nearest_rank_percentiles
+from starmart.operators.ranges import covering_ranges
 from starmart.operators.ranking import most_frequent, top_per_group
 from starmart.operators.series import fill_gaps
 from starmart.operators.stacking import short_list
@@ -136,6 +138,16 @@ def test_gaps_are_filled_at_both_ends_and_between(spark):
     assert [n for _, _, n in filled] == [0, 5, 0, 7, 0, 0, 0, 0, 0, 1]
 
 
+def test_ranges_cover_all_keys_and_leave_out_the_wide_gaps(spark):
+    ids = [1, *range(10**9, 10**9 + 500), 2**63 - 1]
+    found = covering_ranges(short_list(spark, zip(ids), "id bigint"), "id", at_most=3)
+    assert found == [(1, 1), (10**9, 10**9 + 499), (2**63 - 1, 2**63 - 1)]
+    days = [date(1970, 1, 1), *(date(2024, 3, day) for day in range(1, 9))]
+    found = covering_ranges(short_list(spark, zip(days), "day date"), "day", at_most=2)
+    assert found == [(days[0], days[0]), (days[1], days[-1])]
+    assert covering_ranges(spark.range(0), "id") == []
+
+
 def test_integrity_counts_every_copy(spark):
     tables = {
         "child": short_list(spark, zip([1, 1, 2, 9, 9, 8, None]), "ref bigint"),

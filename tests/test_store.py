@@ -60,7 +60,7 @@ def test_rows_must_fit_the_table(spark, target):
         store.append("numbers", spark.range(1).select(F.col("id").cast("string")))
 
 
-def test_a_rewrite_replaces_only_the_files_that_hold_a_key(spark, tmp_path):
+def test_a_rewrite_replaces_only_the_files_that_hold_a_key(spark, tmp_path, as_if_large):
     target = str(tmp_path / "name with spaces")
     store = committed(spark, target, spark.range(100, numPartitions=4))
     before = set(store.read("numbers").inputFiles())
@@ -74,6 +74,13 @@ def test_a_rewrite_replaces_only_the_files_that_hold_a_key(spark, tmp_path):
     assert store.superseded_files() == sorted(before - set(after.inputFiles()))
 
 
+def test_compaction_merges_small_files(spark, target):
+    store = committed(spark, target, spark.range(100, numPartitions=10))
+    store.compact("numbers", "id")
+    assert len(store.read("numbers").inputFiles()) == 1
+    assert tuples(store.read("numbers")) == list(zip(range(100)))
+
+
 def test_a_batch_can_be_claimed_once(spark, target):
     store = Store(spark, target)
     assert store.claim_batch("feed", 0)
