@@ -44,13 +44,18 @@ def backfill_services(
     stored = warehouse.rows(FACT_SERVICES).where(F.col(DIM_DATE.key).isin(date_keys))
     requested = services.requests(source.table("servicio")).where(in_range)
     ids = checkpoint(stored.select("id_servicio").union(requested.select("id_servicio")))
-
-    rows = clear_outliers(keyed_services(services.narrowed_to(source, ids), warehouse), rules)
-    warehouse.upsert(FACT_SERVICES, rows, delete=ids)
+    warehouse.upsert(FACT_SERVICES, _rebuilt_services(warehouse, source, ids, rules), delete=ids)
     warehouse.commit()
     return warehouse
 
 
+def _rebuilt_services(
+    warehouse: Warehouse, source: Source, ids: DataFrame, rules: Rules
+) -> DataFrame:
+    narrowed = services.narrowed_to(source, ids, "estado_servicio", "documento")
+    return clear_outliers(keyed_services(narrowed, warehouse), rules)
+
+
 def extend_calendar(
     spark: SparkSession,
     source: SourceLike,
@@ -94,8 +99,8 @@ def _recover(
     """Add the rows of dates that were not in the calendar, and so cannot be in the fact yet."""
     if fact is FACT_SERVICES:
         dropped = services.requests(source.table("servicio")).join(dates, "date", "left_semi")
-        narrowed = services.narrowed_to(source, checkpoint(dropped.select("id_servicio")))
-        rows = clear_outliers(keyed_services(narrowed, warehouse), rules)
+        ids = checkpoint(dropped.select("id_servicio"))
+        rows = _rebuilt_services(warehouse, source, ids, rules)
     else:
         kept = incidents.limit_bursts(source.table("novedad"), rules)
         rows = keyed_incidents(kept.join(dates, "date", "left_semi"), source, warehouse)

@@ -1,5 +1,6 @@
 """The rows of the six dimensions, before they get their keys."""
 
+from collections.abc import Sequence, Set
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,26 +51,31 @@ def dimension_rows(
     dimension: star.Table,
     rules: Rules = DEFAULT_RULES,
     style: Style = DEFAULT_STYLE,
+    only: Sequence[str] = (),
 ) -> DataFrame:
-    """The attributes of every member of a dimension, the unknown member included."""
+    """The attributes of every member of a dimension, the unknown member included.
+
+    With ``only`` some of the attributes, the tables that hold none of them are not joined.
+    """
+    wanted = list(only or dimension.attributes)
     match dimension:
         case star.DIM_DATE:
-            return calendar_days(source.spark, rules)
+            return calendar_days(source.spark, rules).select(*wanted)
         case star.DIM_HOUR:
-            return clock_hours(source.spark, style.hour_bands)
+            return clock_hours(source.spark, style.hour_bands).select(*wanted)
         case star.DIM_LOCATION:
-            members = _sites(source)
+            members = _sites(source, set(wanted))
         case star.DIM_COURIER:
-            members = _couriers(source, style.full_names)
+            members = _couriers(source, set(wanted), style.full_names)
         case star.DIM_STATE | star.DIM_INCIDENT_TYPE:
             members = source.table(*INPUTS[dimension]).withColumnRenamed("id", dimension.natural_id)
         case _:
             raise ValueError(f"{dimension.name} is not a dimension")
     text_rule = clean_text if style.trim_text else replace_blank
-    return add_unknown_member(fill_unknowns(members.select(*dimension.attributes), text_rule))
+    return add_unknown_member(fill_unknowns(members.select(*wanted), text_rule))
 
 
-def _sites(source: Source) -> DataFrame:
+def _sites(source: Source, wanted: Set[str]) -> DataFrame:
     """Client, site, city and department in one row per site. Orphan ids stay, without names."""
     sites = source.table("sede").select(
         F.col("sede_id").alias("id_sede"),
@@ -79,13 +85,17 @@ def _sites(source: Source) -> DataFrame:
         F.col("cliente_id").alias("id_cliente"),
         F.col("ciudad_id").alias("id_ciudad"),
     )
-    clients = source.table("cliente").withColumnsRenamed(
-        {"cliente_id": "id_cliente", "nombre": "nombre_cliente", "sector": "sector_cliente"}
-    )
-    cities = source.catalog("ciudad").withColumnsRenamed(
-        {"ciudad_id": "id_ciudad", "nombre": "ciudad", "departamento_id": "id_departamento"}
-    )
-    return lookup(sites, clients, "id_cliente", "id_sede").join(cities, "id_ciudad", "left")
+    if wanted & {"nombre_cliente", "nit_cliente", "sector_cliente", "tipo_cliente"}:
+        clients = source.table("cliente").withColumnsRenamed(
+            {"cliente_id": "id_cliente", "nombre": "nombre_cliente", "sector": "sector_cliente"}
+        )
+        sites = lookup(sites, clients, "id_cliente", "id_sede")
+    if wanted & {"ciudad", "id_departamento", "departamento"}:
+        cities = source.catalog("ciudad").withColumnsRenamed(
+            {"ciudad_id": "id_ciudad", "nombre": "ciudad", "departamento_id": "id_departamento"}
+        )
+        sites = sites.join(cities, "id_ciudad", "left")
+    return sites
 
 
 def vehicle_uses(source: Source) -> DataFrame:
@@ -99,20 +109,18 @@ def vehicle_uses(source: Source) -> DataFrame:
     )
 
 
-def _couriers(source: Source, full_names: bool) -> DataFrame:
+def _couriers(source: Source, wanted: Set[str], full_names: bool) -> DataFrame:
     """Couriers with their display name, home city and most used vehicle."""
     name = F.col("username")
     if full_names:
         name = F.coalesce(full_name(F.col("first_name"), F.col("last_name")), name)
-    couriers = source.table("mensajero").withColumnsRenamed(
-        {"id": "id_mensajero", "ciudad_operacion_id": "id_ciudad_operacion"}
-    )
-    cities = source.catalog("ciudad").select(
-        F.col("ciudad_id").alias("id_ciudad_operacion"), F.col("nombre").alias("ciudad_operacion")
-    )
-    vehicles = most_frequent(vehicle_uses(source), ["id_mensajero"], "tipo_vehiculo")
-    return (
-        couriers.withColumn("nombre", name)
-        .join(cities, "id_ciudad_operacion", "left")
-        .join(vehicles, "id_mensajero", "left")
-    )
+    renames = {"id": "id_mensajero", "ciudad_operacion_id": "id_ciudad_operacion"}
+    couriers = source.table("mensajero").withColumnsRenamed(renames).withColumn("nombre", name)
+    if "ciudad_operacion" in wanted:
+        cities = source.catalog("ciudad").select("ciudad_id", "nombre")
+        cities = cities.toDF("id_ciudad_operacion", "ciudad_operacion")
+        couriers = couriers.join(cities, "id_ciudad_operacion", "left")
+    if "tipo_vehiculo" in wanted:
+        vehicles = most_frequent(vehicle_uses(source), ["id_mensajero"], "tipo_vehiculo")
+        couriers = couriers.join(vehicles, "id_mensajero", "left")
+    return couriers

@@ -93,12 +93,13 @@ def service_durations(
     return clear_outliers(timed, rules).select("id_servicio", DURATIONS["total"], *PHASES.values())
 
 
-def narrowed_to(source: Source, ids: DataFrame) -> Source:
-    """A source whose ``servicio`` holds only the checkpointed ``ids``, to rebuild just those.
+def narrowed_to(source: Source, ids: DataFrame, *details: str) -> Source:
+    """A source whose ``servicio`` holds only the checkpointed ``ids``, to work on just those.
 
-    History and documents are cut down to ranges around those ids, which the scans can skip to; ids
-    follow the order of entry, so the ranges are short for services of neighbouring dates. If the
-    ids are few enough to broadcast, the rest of each range is dropped before any shuffle too.
+    ``servicio`` and the tables named in ``details`` are cut down to ranges around those ids, which
+    the scans can skip to; ids follow the order of entry, so the ranges are short for services of
+    neighbouring dates. If the ids are few enough to broadcast, the rest of each range is dropped
+    before any shuffle too.
     """
     ids = ids.select("id_servicio")
     ranges, count = run_all(source.spark, lambda: covering_ranges(ids, "id_servicio"), ids.count)
@@ -109,8 +110,5 @@ def narrowed_to(source: Source, ids: DataFrame) -> Source:
             return only_known(rows, column, F.broadcast(ids))
         return only_known(rows, column, ids) if table == "servicio" else rows
 
-    return source.replacing(
-        servicio=narrowed("servicio", "id"),
-        estado_servicio=narrowed("estado_servicio", "servicio_id"),
-        documento=narrowed("documento", "servicio_id"),
-    )
+    tables = {table: narrowed(table, "servicio_id") for table in details}
+    return source.replacing(servicio=narrowed("servicio", "id"), **tables)

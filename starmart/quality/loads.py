@@ -153,6 +153,7 @@ def latest_services(
     newest_first = [F.desc("ts_solicitud"), F.desc("id_servicio")]
     requests = services.loadable_requests(source, rules).select("id_servicio", "ts_solicitud")
     latest = checkpoint(requests.orderBy(*newest_first).limit(limit))
-    return services.with_milestones(latest, services.narrowed_to(source, latest)).select(
+    narrowed = services.narrowed_to(source, latest, "estado_servicio")
+    return services.with_milestones(latest, narrowed).select(
         place_in_short_list(*newest_first).alias("position"), *latest.columns, "id_estado"
     )

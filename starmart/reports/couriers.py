@@ -38,7 +38,7 @@ def top_couriers(
         .groupBy("id_mensajero")
         .agg(F.count("*").alias("finished"), F.avg(DURATIONS["total"]).alias("mean_total_minutes"))
     )
-    names = mart.dimension(DIM_COURIER).select("id_mensajero", "nombre")
+    names = mart.dimension(DIM_COURIER, "id_mensajero", "nombre")
     order = [F.desc("finished"), "id_mensajero"]
     return number_rows(names.join(totals, "id_mensajero"), order, "position")
 
@@ -57,8 +57,7 @@ def courier_scorecard(spark: SparkSession, data: MartLike) -> DataFrame:
     )
     reported = mart.incidents("id_mensajero").groupBy("id_mensajero")
     cards = (
-        mart.dimension(DIM_COURIER)
-        .select("id_mensajero", "id_ciudad_operacion")
+        mart.dimension(DIM_COURIER, "id_mensajero", "id_ciudad_operacion")
         .join(workload, "id_mensajero", "left")
         .join(reported.agg(F.count("*").alias("incidents")), "id_mensajero", "left")
         .fillna(0, ["services", "finished", "packages", "active_days", "incidents"])

@@ -61,7 +61,7 @@ def services_by_client_month(spark: SparkSession, data: MartLike) -> DataFrame:
     mart = open_mart(spark, data)
     groups = ["id_cliente", "year", "month"]
     counts = mart.services(*groups).groupBy(*groups).agg(F.count("*").alias("services"))
-    clients = mart.dimension(DIM_LOCATION).select("id_cliente", "nombre_cliente").distinct()
+    clients = mart.dimension(DIM_LOCATION, "id_cliente", "nombre_cliente").distinct()
     return clients.join(counts, "id_cliente")
 
 
@@ -72,7 +72,7 @@ def top_sites_per_client(spark: SparkSession, data: MartLike, *, limit: int = 3)
     sites = mart.services(*groups).groupBy(*groups).agg(F.count("*").alias("services"))
     totals = sites.groupBy("id_cliente").agg(F.sum("services").alias("client_services"))
     busiest = top_per_group(sites, ["id_cliente"], [F.desc("services"), "id_sede"], limit)
-    names = mart.dimension(DIM_LOCATION).select("id_sede", "nombre_cliente", "sede_nombre")
+    names = mart.dimension(DIM_LOCATION, "id_sede", "nombre_cliente", "sede_nombre")
     return busiest.join(totals, "id_cliente").join(names, "id_sede").select(
         "id_cliente",
         "nombre_cliente",

@@ -49,8 +49,8 @@ def incident_slices(spark: SparkSession, data: MartLike) -> DataFrame:
         member_type="bigint",
     )
     names = stack(
-        mart.dimension(dimension).select(F.lit(name), member, label).toDF("slice", "member", "name")
-        for name, (dimension, member, label) in _SLICES.items()
+        mart.dimension(*origin).toDF("member", "name").withColumn("slice", F.lit(name))
+        for name, origin in _SLICES.items()
     )
     named = names.distinct().join(totals, ["slice", "member"])
     return named.withColumnsRenamed({"member": "member_id", "name": "member_name"})

@@ -30,8 +30,8 @@ class Mart(ABC):
         self.rules = rules
 
     @abstractmethod
-    def dimension(self, dimension: star.Table) -> DataFrame:
-        """The members of a dimension, the unknown one included."""
+    def dimension(self, dimension: star.Table, *attributes: str) -> DataFrame:
+        """The given attributes, or all, of a dimension's members, the unknown one included."""
 
     @abstractmethod
     def _fact(self, fact: star.Table, wanted: Set[str]) -> DataFrame:
@@ -54,8 +54,8 @@ class StoredMart(Mart):
         super().__init__(warehouse.spark, Rules(*span) if all(span) else DEFAULT_RULES)
         self._warehouse = warehouse
 
-    def dimension(self, dimension: star.Table) -> DataFrame:
-        return self._warehouse.rows(dimension).select(*dimension.attributes)
+    def dimension(self, dimension: star.Table, *attributes: str) -> DataFrame:
+        return self._warehouse.rows(dimension).select(*(attributes or dimension.attributes))
 
     def _fact(self, fact: star.Table, wanted: Set[str]) -> DataFrame:
         rows = self._warehouse.rows(fact)
@@ -69,8 +69,8 @@ class LiveMart(Mart):
         super().__init__(source.spark, rules)
         self._source = source
 
-    def dimension(self, dimension: star.Table) -> DataFrame:
-        return dimension_rows(self._source, dimension, self.rules)
+    def dimension(self, dimension: star.Table, *attributes: str) -> DataFrame:
+        return dimension_rows(self._source, dimension, self.rules, only=attributes)
 
     def _fact(self, fact: star.Table, wanted: Set[str]) -> DataFrame:
         attributes = _attributes(fact, wanted)
@@ -84,7 +84,7 @@ class LiveMart(Mart):
         for dimension, names in attributes.items():
             if missing := [name for name in names if name not in rows.columns]:
                 link = dimension.natural_id
-                members = self.dimension(dimension).select(link, *missing)
+                members = self.dimension(dimension, link, *missing)
                 if dimension.grows:
                     rows = lookup(rows, spool(members), link, fact.natural_id, usage=references)
                 else:

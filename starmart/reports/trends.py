@@ -85,7 +85,7 @@ def holiday_demand_effect(spark: SparkSession, data: MartLike) -> DataFrame:
         .agg(*(F.count_if(kind == name).alias(name) for name in kinds))
     )
     per_sector = (
-        per_site.join(mart.dimension(DIM_LOCATION).select("id_sede", "sector_cliente"), "id_sede")
+        per_site.join(mart.dimension(DIM_LOCATION, "id_sede", "sector_cliente"), "id_sede")
         .groupBy("sector_cliente")
         .agg(*(F.sum(name).alias(name) for name in kinds))
         .unpivot("sector_cliente", kinds, "day_kind", "services")
