@@ -115,6 +115,16 @@ class Store:
         load = self._write(name, change(self._scan(name, touched)))
         self._table(name)["paths"] = [*untouched, load]
 
+    def swap(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows that match ``keys``, and add ``rows``."""
+
+        def swapped(stored: DataFrame) -> DataFrame:
+            remaining = stored.join(keys, keys.columns, "left_anti")
+            return remaining.unionByName(rows).orderBy(*keys.columns)
+
+        self.create(name, rows.schema)
+        self.rewrite(name, keys, swapped)
+
     def accumulate(
         self,
         name: str,
@@ -172,12 +182,11 @@ class Store:
         """Data files that no table uses any more. Ask only while no job is writing."""
         if self._head["draft"]:
             raise RuntimeError(f"{self.root} holds unfinished work, whose files are still needed")
-        in_use = {path for name in self._state["tables"] for path in self.read(name).inputFiles()}
+        written = list(filter(Folder(self.spark, self.root).has, self._state["tables"]))
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        written = listing.option("pathGlobFilter", "part-*.parquet").load(self.root).inputFiles()
-        return sorted(
-            path for path in set(written) - in_use if path.split("/")[-2].startswith("load-")
-        )
+        present = listing.load([f"{self.root}/{name}" for name in written]).inputFiles()
+        in_use = {path for name in written for path in self.read(name).inputFiles()}
+        return sorted(set(present) - in_use)
 
     def _table(self, name: str) -> dict:
         if name not in self:

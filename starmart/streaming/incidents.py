@@ -1,15 +1,16 @@
 """Jobs on the stream of incident reports."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.clock import clock_in_zone
 from starmart.maintenance.incident_feed import admit_incidents
-from starmart.plans.incidents import placed_reports, with_known_type, with_requester
+from starmart.plans.incidents import SERVICE_DAY, placed_reports, with_known_type, with_requester
 from starmart.plans.services import narrowed_to, with_site
 from starmart.plans.star import FACT_INCIDENTS
 from starmart.rules import DEFAULT_RULES, Rules
@@ -21,6 +22,7 @@ from starmart.streaming.runner import maintain
 from starmart.warehouse.tables import Warehouse
 
 BURSTS = "incident_bursts"
+DAILY_RUNS = "daily_report_runs"
 CITY_WATCH = "city_incident_watch"
 WATCHED_SERVICES = "watched_services"
 
@@ -47,57 +49,67 @@ def track_bursts(
     target: str,
     *,
     gap: timedelta = timedelta(minutes=5),
+    more_than: int = DEFAULT_RULES.burst_limit,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``incident_bursts`` current: runs of one service's reports at most ``gap`` apart.
+    """Keep ``incident_bursts`` current: long runs of one service's reports at most ``gap`` apart.
 
-    Short runs are stored too, since a late report can join two of them. ``long_bursts`` reads those
-    that matter.
+    Runs of any length are stored per service and UTC day, since a late report can join two short
+    ones. Only those that are long or touch midnight are then chained across days, so the reports of
+    a service that is tapped without end never meet in one task.
     """
-    chain = partial(_chain_bursts, gap=gap // timedelta(microseconds=1))
+    by_day = partial(_chain, keys=SERVICE_DAY, gap=gap)
+    is_long = F.col("reports") > more_than
 
     def fold(store: Store, batch: DataFrame, _number: int) -> None:
         singles = placed_reports(batch).select(
-            "id_servicio",
+            *SERVICE_DAY,
             F.col("instant").alias("first_at"),
             F.col("instant").alias("last_at"),
             F.col("cantidad_novedades").alias("reports"),
             F.col("id_novedad").alias("lowest_id"),
         )
-        store.accumulate(BURSTS, chain(singles), ["id_servicio"], chain)
+        store.accumulate(DAILY_RUNS, by_day(singles), SERVICE_DAY, by_day)
+
+        touched = singles.select("id_servicio").distinct()
+        runs = store.read_matching(DAILY_RUNS, touched).where(is_long | _near_midnight(gap))
+        bursts = checkpoint(_chain(runs, ["id_servicio"], gap).where(is_long))
+        # Bursts only ever grow, so a service without one now has none stored either.
+        store.swap(BURSTS, bursts.select("id_servicio"), bursts)
 
     return maintain(incidents, target, BURSTS, fold, every)
 
 
-def _chain_bursts(bursts: DataFrame, gap: int) -> DataFrame:
-    """Join the bursts of a service that overlap or lie at most ``gap`` microseconds apart.
+def _near_midnight(gap: timedelta) -> Column:
+    """Whether a run could go on in another UTC day."""
+    before = clock_in_zone(F.col("first_at"), "UTC") - F.lit(gap)
+    after = clock_in_zone(F.col("last_at"), "UTC") + F.lit(gap)
+    return before.cast("date") != after.cast("date")
+
+
+def _chain(runs: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Join the runs with equal ``keys`` that overlap or lie at most ``gap`` apart.
 
-    Bursts that start within the same stretch of ``gap`` always belong together. They are summed up
-    before the shuffle, so a service's window is bounded by the time span and not by its reports.
+    Runs that start within the same stretch of ``gap`` always belong together. They are summed up
+    before the shuffle, so a window is bounded by its time span and not by its reports.
     """
 
     def joined(rows: DataFrame, part: Column) -> DataFrame:
-        return rows.groupBy("id_servicio", part.alias("part")).agg(
+        return rows.groupBy(*keys, part.alias("part")).agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("reports").alias("reports"),
             F.min("lowest_id").alias("lowest_id"),
         )
 
+    micros = gap // timedelta(microseconds=1)
     start, end = F.unix_micros("first_at"), F.unix_micros("last_at")
-    stretches = joined(bursts, start - F.pmod(start, F.lit(gap + 1)))
-    in_order = Window.partitionBy("id_servicio").orderBy("part")
+    stretches = joined(runs, start - F.pmod(start, F.lit(micros + 1)))
+    in_order = Window.partitionBy(*keys).orderBy("part")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = stretches.withColumn("breaks", start - reached > gap)
-    numbered = marked.withColumn("burst", F.count_if("breaks").over(in_order))
-    return joined(numbered, F.col("burst")).drop("part")
-
-
-def long_bursts(
-    spark: SparkSession, target: str, more_than: int = DEFAULT_RULES.burst_limit
-) -> DataFrame:
-    """The stored bursts with more reports than the incident fact accepts in a whole day."""
-    return Store(spark, target).read(BURSTS).where(F.col("reports") > more_than)
+    marked = stretches.withColumn("breaks", start - reached > micros)
+    numbered = marked.withColumn("run", F.count_if("breaks").over(in_order))
+    return joined(numbered, F.col("run")).drop("part")
 
 
 def watch_city_incidents(

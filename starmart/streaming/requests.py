@@ -1,7 +1,6 @@
 """Jobs on the stream of service requests."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,8 +75,8 @@ def watch_assignments(
         waiting = new_requests.join(_met(new_requests, known), "id_servicio", "left_anti")
 
         store.create(UNASSIGNED, new_requests.schema)
-        withdrawn = checkpoint(_met(store.read(UNASSIGNED), new_assignments))
-        store.rewrite(UNASSIGNED, withdrawn, partial(_updated_alerts, withdrawn, waiting))
+        raised = store.read_matching(UNASSIGNED, new_assignments.select("id_servicio"))
+        store.swap(UNASSIGNED, checkpoint(_met(raised, new_assignments)), waiting)
 
     events = requested.unionByName(assigned, allowMissingColumns=True)
     return maintain(events, target, UNASSIGNED, fold, every)
@@ -95,11 +94,6 @@ def _thinned(assignments: DataFrame, patience: timedelta) -> DataFrame:
     return stretches.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).drop("stretch")
 
 
-def _updated_alerts(withdrawn: DataFrame, raised: DataFrame, stored: DataFrame) -> DataFrame:
-    remaining = stored.join(withdrawn, "id_servicio", "left_anti")
-    return remaining.unionByName(raised).orderBy("id_servicio")
-
-
 def _met(deadlines: DataFrame, assignments: DataFrame) -> DataFrame:
     """The services that one of the assignments reached in time."""
     wait = F.col("ts_solicitud"), F.col("deadline")

@@ -36,7 +36,9 @@ class Landing:
     def deliver(self, table: str, rows: list[dict]) -> None:
         (self._root / table).mkdir(exist_ok=True)
         path = self._root / table / f"{next(self._files)}.parquet"
-        pq.write_table(arrow_table(table, rows), path)
+        unseen = path.with_name(f".{path.name}")
+        pq.write_table(arrow_table(table, rows), unseen)
+        unseen.rename(path)
 
 
 @pytest.fixture
@@ -176,7 +178,7 @@ def test_bursts(spark, target, run_with_crashes):
         for burst in bursts
         if len(burst) > 7
     ]
-    found = incidents.long_bursts(spark, target).toArrow().to_pylist()
+    found = Store(spark, target).read(incidents.BURSTS).toArrow().to_pylist()
     assert expected
     assert sorted(tuple(row.values()) for row in found) == expected
 
@@ -187,7 +189,18 @@ def test_a_late_report_joins_two_bursts_across_midnight(spark, target, landing):
     landing.deliver("novedad", [])
     landing.deliver("novedad", [incident(1, 1, at(720)), incident(20, 1, at(736.001))])
     incidents.track_bursts(landing.stream("novedad"), target).awaitTermination()
-    assert tuples(incidents.long_bursts(spark, target), "reports", "lowest_id") == [(9, 1)]
+    assert tuples(Store(spark, target).read(incidents.BURSTS), "reports", "lowest_id") == [(9, 1)]
+
+
+def test_a_running_stream_grows_a_burst_over_several_days(spark, target, landing):
+    query = incidents.track_bursts(landing.stream("novedad"), target, every="1 second")
+    try:
+        for numbers, expected in ((range(1, 400), 399), (range(400, 900), 899)):
+            landing.deliver("novedad", [incident(n, 1, at(-5 * n)) for n in numbers])
+            query.processAllAvailable()
+            assert tuples(Store(spark, target).read(incidents.BURSTS), "reports") == [(expected,)]
+    finally:
+        query.stop()
 
 
 def test_a_stream_refuses_tables_that_are_ahead_of_its_checkpoint(spark, target, landing):
