@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.clock import clock_in_zone, parse_instant
+from starmart.functions.clock import clock_in_zone, parse_instant, to_micros
 from starmart.functions.text import clean_text
 from starmart.rules import NOT_APPLICABLE, UNKNOWN_ID
 
@@ -71,6 +71,14 @@ def with_text_time(rows: DataFrame, day: str, time: str) -> DataFrame:
     return rows
 
 
+def with_instant(rows: DataFrame, column: str) -> DataFrame:
+    """Hold a moment as an instant, whichever way a database delivered it. No zone means UTC."""
+    kind = dict(rows.dtypes).get(column)
+    if kind == "timestamp_ntz":
+        return rows.withColumn(column, F.timestamp_micros(to_micros(F.col(column))))
+    return rows.withColumn(column, parse_instant(F.col(column))) if kind == "string" else rows
+
+
 def with_utc_time(rows: DataFrame, text: str) -> DataFrame:
     """Replace a column of timestamps held as text by ``ts_utc`` and its ``date`` and ``hora``."""
     parsed = rows.withColumn("ts_utc", clock_in_zone(parse_instant(F.col(text)), "UTC")).drop(text)

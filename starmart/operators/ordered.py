@@ -96,7 +96,8 @@ def latest(column: str) -> Running:
 
 def with_preceding(rows: DataFrame, key: str, order: Order, **aggregates: Running) -> DataFrame:
     """Add aggregates over the earlier rows that have the same ``key``, which must not be null."""
-    slices, part = _with_places(_sorted(rows, [key, *order])), [key, "_slice"]
+    ordered, part = _sorted(rows, [key, *order]), [key, "_slice"]
+    slices = _with_places(ordered)
 
     # Only a slice's first and last key can cross a cut, so both broadcasts hold at most two rows
     # per shuffle partition.
@@ -113,4 +114,6 @@ def with_preceding(rows: DataFrame, key: str, order: Order, **aggregates: Runnin
         within_slice = how.over_rows(how.column).over(earlier_rows)
         results.append(how.combine(within_slice, F.col(f"_{name}")).alias(name))
     carried = slices.join(F.broadcast(summaries.withColumns(carries)), part, "left")
-    return carried.select(*rows.columns, *results)
+    # One task per slice. Hashing would send several slices of a hot key to the same task.
+    by_slice = carried.repartitionById(max(ordered.rdd.getNumPartitions(), 1), "_slice")
+    return by_slice.select(*rows.columns, *results)

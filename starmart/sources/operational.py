@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.cleaning import with_text_time
+from starmart.operators.cleaning import with_instant, with_text_time
 from starmart.operators.lookups import estimated_bytes
 from starmart.session import run_concurrently
 from starmart.sources.database import Database
@@ -156,6 +156,8 @@ class DatabaseSource(Source):
     def as_stored(self, name: str) -> DataFrame:
         first_column = next(iter(declared_types(name)))
         rows = self.database.read_table(self.spark, self.relations[name], split_on=first_column)
+        if name == "novedad":
+            return with_instant(rows, "fecha_novedad")
         return with_text_time(rows, *_DATE_AND_TIME[name]) if name in _DATE_AND_TIME else rows
 
     def is_small(self, name: str) -> bool:

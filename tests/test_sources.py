@@ -1,6 +1,7 @@
 """Reading the operational tables from files and databases, and writing to a database."""
 
 from dataclasses import dataclass, field
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starmart.plans import star
+from starmart.plans.incidents import reports
+from starmart.plans.lifecycle import timed_changes
 from starmart.sources.database import Database, embedded_database
 from starmart.sources.operational import (
     SCHEMAS,
@@ -75,6 +78,29 @@ def test_a_database_gives_the_same_warehouse_as_files(spark, live_source, awkwar
         assert_same_rows(from_database.rows(table).drop("saved"), expected.drop("saved"))
 
 
+@pytest.mark.parametrize(
+    ("kind", "moment"),
+    [("TIMESTAMP", "2024-03-05 01:30:00.25"), ("VARCHAR(40)", "2024-03-04 20:30:00.25-05:00")],
+)
+def test_native_time_columns_do_not_depend_on_the_session_zone(spark, kind, moment):
+    database = embedded_database(spark)
+    statements = [
+        """CREATE TABLE estado_servicio ("servicio_id" INT, "estado_id" SMALLINT, "fecha" DATE,
+        "hora" TIME, "es_prueba" BOOLEAN)""",
+        "INSERT INTO estado_servicio VALUES (1, 2, '2024-03-04', '00:30:05', NULL)",
+        f"""CREATE TABLE novedad ("id" INT, "fecha_novedad" {kind}, "tipo_novedad_id" INT,
+        "servicio_id" INT, "mensajero_id" INT, "es_prueba" BOOLEAN, "descripcion" CLOB)""",
+        f"INSERT INTO novedad VALUES (1, '{moment}', NULL, 1, NULL, NULL, NULL)",
+    ]
+    database.execute(spark, statements)
+    source = DatabaseSource(spark, database)
+    source.verify(["estado_servicio", "novedad"])
+    changes = timed_changes(source.table("estado_servicio"))
+    assert tuples(changes) == [(1, 2, datetime(2024, 3, 4, 0, 30, 5))]
+    dated = reports(source.table("novedad"))
+    assert tuples(dated, "ts") == [(datetime(2024, 3, 5, 1, 30, 0, 250_000),)]
+
+
 def test_extracted_incidents_are_unchanged(live_source, awkward):
     joined = """
         SELECT n.*, s.cliente_id, s.usuario_id, u.sede_id
