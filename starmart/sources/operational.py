@@ -120,18 +120,24 @@ class Source(ABC):
 
 
 class ParquetSource(Source):
-    """A folder with one Parquet file or folder per table, named ``<table>.parquet``."""
+    """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
+
+    A table's files are listed once, so all steps of a job see the same rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self.folder = folder
         self._files = Folder(spark, folder)
+        self._listed: dict[str, DataFrame] = {}
 
     def as_stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name))
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        if name not in self._listed:
+            self._listed[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self._listed[name]
 
     def _path(self, name: str) -> str:
         if not self._files.has(f"{name}.parquet"):

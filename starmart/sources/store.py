@@ -55,6 +55,7 @@ class Store:
         else:
             self._head = {"version": 0, "published": {"tables": {}, "notes": {}}, "draft": None}
         self._state = copy.deepcopy(self._head["published"])
+        self._listed: dict[tuple[str, tuple[str, ...]], DataFrame] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -71,7 +72,10 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table. Later changes to the table do not affect the result."""
-        return self._scan(name, self._table(name)["paths"])
+        version = name, tuple(self._table(name)["paths"])
+        if version not in self._listed:
+            self._listed[version] = self._scan(*version)
+        return self._listed[version]
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a table that agree with some row of ``keys`` on all of its columns.

@@ -21,10 +21,10 @@ def track_service_status(
     changes: DataFrame, source: SourceLike, target: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``service_status`` current: each service's milestones, latest state and its time."""
-    source = open_source(changes.sparkSession, source)
 
     def fold(store: Store, batch: DataFrame, _number: int) -> None:
-        news = milestones(usable_changes(source.replacing(estado_servicio=batch)))
+        arrivals = open_source(store.spark, source).replacing(estado_servicio=batch)
+        news = milestones(usable_changes(arrivals))
         store.accumulate(SERVICE_STATUS, news, ["id_servicio"], merge_milestones)
 
     return maintain(changes, target, SERVICE_STATUS, fold, every)
@@ -34,12 +34,11 @@ def ingest_history(
     changes: DataFrame, source: SourceLike, target: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Add each usable change to ``clean_history`` once, and quarantine the rest with a reason."""
-    source = open_source(changes.sparkSession, source)
     identity = ["date", "id_servicio", "id_estado", "ts"]
 
     def fold(store: Store, batch: DataFrame, _number: int) -> None:
-        arrivals = source.replacing(estado_servicio=batch)
-        names = source.catalog("estado").select(
+        arrivals = open_source(store.spark, source).replacing(estado_servicio=batch)
+        names = arrivals.catalog("estado").select(
             F.col("id").alias("id_estado"), clean_text(F.col("nombre")).alias("nombre_estado")
         )
         named = usable_changes(arrivals).distinct().join(names, "id_estado")

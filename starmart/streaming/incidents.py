@@ -36,10 +36,9 @@ def load_incidents(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the incident fact current in a warehouse whose dimensions are loaded."""
-    source = open_source(incidents.sparkSession, source)
 
     def fold(warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-        admit_incidents(warehouse, source, batch, number, rules)
+        admit_incidents(warehouse, open_source(warehouse.spark, source), batch, number, rules)
 
     return maintain(incidents, target, FACT_INCIDENTS.name, fold, every)
 
@@ -126,7 +125,6 @@ def watch_city_incidents(
     Windows are aligned to midnight UTC. The services already counted in each window are stored, so
     the distinct counts stay exact across batches.
     """
-    source = open_source(incidents.sparkSession, source)
     slide, window = f"{step_hours} hours", f"{step_hours * steps_per_window} hours"
     cell = ["date", "id_ciudad", "id_tipo_novedad", "window_start"]
     sighting = [*cell, "id_servicio"]
@@ -137,12 +135,13 @@ def watch_city_incidents(
         )
 
     def fold(store: Store, batch: DataFrame, _number: int) -> None:
+        static = open_source(store.spark, source)
         # Counting per step first keeps a flooding service out of the lookups and the windows.
-        steps = with_known_type(placed_reports(batch), source).groupBy(
+        steps = with_known_type(placed_reports(batch), static).groupBy(
             "id_servicio", "id_tipo_novedad", F.window("instant", slide)["start"].alias("step")
         )
         counts = checkpoint(steps.count())
-        located = with_site(with_requester(counts, narrowed_to(source, counts)), source)
+        located = with_site(with_requester(counts, narrowed_to(static, counts)), static)
         windowed = located.withColumn("window_start", F.window("step", window, slide)["start"])
         opens = clock_in_zone(F.col("window_start"), "UTC")
         dated = windowed.withColumn("date", opens.cast("date"))

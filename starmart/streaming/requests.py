@@ -28,7 +28,7 @@ def count_hourly_demand(
     services: DataFrame, source: SourceLike, target: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``hourly_demand`` current: the requests, and the tests among them, per city and hour."""
-    source, keys = open_source(services.sparkSession, source), ["date", "id_ciudad", "hour_start"]
+    keys = ["date", "id_ciudad", "hour_start"]
 
     def total(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(
@@ -36,7 +36,7 @@ def count_hourly_demand(
         )
 
     def fold(store: Store, batch: DataFrame, _number: int) -> None:
-        news = with_site(_timed_requests(batch), source).select(
+        news = with_site(_timed_requests(batch), open_source(store.spark, source)).select(
             "date",
             "id_ciudad",
             hour_start(F.col("date"), F.col("hora")).alias("hour_start"),

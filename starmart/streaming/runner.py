@@ -3,7 +3,8 @@
 Rows of this business arrive months late and still count, so no watermark could ever expire state.
 The jobs therefore keep their state in the stored tables themselves and fold each micro-batch into
 them. A batch's number is committed together with its changes, which makes a replay after a crash a
-no-op: every row takes effect exactly once.
+no-op: every row takes effect exactly once. A ``source`` folder is opened anew for each batch, so
+lookups see the sites and couriers that were added meanwhile.
 """
 
 from collections.abc import Callable
