@@ -3,7 +3,9 @@ links AS (
     SELECT id_mensajero, id_sede FROM services WHERE -1 NOT IN (id_mensajero, id_sede)
     GROUP BY ALL HAVING count(*) >= 5
 ),
-colleagues AS (SELECT DISTINCT a.id_mensajero AS one, b.id_mensajero AS other FROM links a JOIN links b USING (id_sede)),
+colleagues AS (
+    SELECT DISTINCT a.id_mensajero AS one, b.id_mensajero AS other FROM links a JOIN links b USING (id_sede)
+),
 reached(id_mensajero, origin) AS (
     SELECT id_mensajero, id_mensajero FROM links
     UNION

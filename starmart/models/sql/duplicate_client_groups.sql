@@ -1,8 +1,8 @@
 WITH RECURSIVE
 keyed AS (
     SELECT cliente_id, CASE WHEN lower(n.text) NOT IN ('no aplica', 'nan', 'none') THEN lower(n.text) END AS name_key,
-        nullif(ltrim(regexp_replace(regexp_replace(split_part(t.text, '-', 1), '\.0$', ''), '[^0-9]', '', 'g'), '0'), '')
-            AS tax_key
+        regexp_replace(split_part(t.text, '-', 1), '\.0$', '') AS tax_body,
+        nullif(ltrim(regexp_replace(tax_body, '[^0-9]', '', 'g'), '0'), '') AS tax_key
     FROM cliente LEFT JOIN cleaned n ON n.raw = nombre LEFT JOIN cleaned t ON t.raw = nit_cliente
 ),
 links AS (

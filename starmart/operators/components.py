@@ -2,8 +2,7 @@
 
 Edges are rewired by alternating the large-star and small-star steps of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014), until each component is a star around its lowest node.
-The number of passes grows with the logarithm of the graph's size, not with the length of its
-chains.
+A chain of any length takes a number of passes that grows only with its logarithm.
 """
 
 from pyspark.sql import DataFrame, Window

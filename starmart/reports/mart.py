@@ -141,7 +141,7 @@ def open_mart(spark: SparkSession, data: MartLike) -> Mart:
     """The mart of a warehouse folder or of the operational tables. A ``Mart`` is taken as it is."""
     if isinstance(data, Mart):
         return data
-    if isinstance(data, str) and is_store(spark, data):
+    if not isinstance(data, Source) and is_store(spark, data):
         warehouse = Warehouse(spark, data)
         if star.FACT_SERVICES.name in warehouse:
             return StoredMart(warehouse)

@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
         self._new_path = self._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
+        self._path = self._new_path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):

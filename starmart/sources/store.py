@@ -47,7 +47,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = (root or new_folder(spark, "store")).rstrip("/")
+        self.root = str(root or new_folder(spark, "store")).rstrip("/")
         self._commits = Folder(spark, f"{self.root}/{_COMMITS}")
         latest = self._commits.last_match("*.json")
         if latest:

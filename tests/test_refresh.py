@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from starmart.cli import WAREHOUSE_REPORTS
 from starmart.functions.clock import SIX_HOUR_BANDS
 from starmart.operators.cleaning import SchemaError
 from starmart.plans import star
+from starmart.plans.counters import capped_counters
 from starmart.plans.dimensions import Style
 from starmart.quality.loads import load_counters
 from starmart.reports.mart import open_mart
 from starmart.session import run_concurrently
 from starmart.sources.operational import ParquetSource
+from starmart.warehouse import fact_loads
 from starmart.warehouse.audit import IntegrityError, audit_keys
 from starmart.warehouse.dimension_loads import replace_dimensions
 from starmart.warehouse.fact_loads import append_load
@@ -76,6 +79,29 @@ def test_a_stopped_run_is_hidden_and_then_resumed(spark, small, awkward, awkward
     assert not refresh(spark, source, target, load_date=LATER).rebuilt
 
 
+def test_a_fact_written_but_not_finished_is_loaded_again(spark, small, target, monkeypatch):
+    written = Event()
+
+    def die_after_the_write(*_arguments) -> None:
+        written.set()
+        raise OSError("simulated crash")
+
+    def wait_for_that_write(rules) -> list:
+        assert written.wait(60)
+        return capped_counters(rules)
+
+    monkeypatch.setattr(fact_loads, "incident_counters", die_after_the_write)
+    monkeypatch.setattr(fact_loads, "capped_counters", wait_for_that_write)
+    with pytest.raises(OSError, match="simulated crash"):
+        refresh(spark, small, target, load_date=LATER)
+    monkeypatch.undo()
+
+    result = refresh(spark, small, target, load_date=LATER)
+    assert star.FACT_INCIDENTS.name not in result.resumed
+    stored = result.warehouse.rows(star.FACT_INCIDENTS)
+    assert tuples(stored, star.FACT_INCIDENTS.key, "id_novedad") == [(1, 1)]
+
+
 def test_broken_keys_fail_the_run_and_nothing_of_it_is_reused(spark, make_source, small, target):
     doubled = make_source(servicio=[service(1, mensajero_id=3)], mensajero=[{"id": 3}, {"id": 3}])
     with pytest.raises(IntegrityError, match=r"dim_mensajero.id_mensajero \(2\)"):
