@@ -19,7 +19,7 @@ from starmart.plans.lifecycle import (
     with_progress,
 )
 from starmart.plans.services import requests
-from starmart.plans.star import DIM_STATE, FACT_SERVICES
+from starmart.plans.star import DIM_DATE, DIM_STATE, FACT_SERVICES
 from starmart.rules import DEFAULT_RULES, Rules
 from starmart.sources.operational import Source, SourceLike, open_source
 from starmart.warehouse.fact_loads import with_shared_keys
@@ -72,9 +72,8 @@ def merge_service_batch(
     arrived = source.replacing(**arrivals)
     warehouse.accumulate(PROGRESS, _progress(arrived, batch), ["id_servicio"], _fold)
     touched = warehouse.read(PROGRESS).where(F.col("last_batch") == batch)
-    # A corrected request may no longer belong in the fact, in which case it yields no row.
-    restated = requests(arrived.table("servicio"))
-    warehouse.upsert(FACT_SERVICES, _fact_rows(touched, source, warehouse, rules), delete=restated)
+    rows = _fact_rows(touched, source, warehouse, rules)
+    warehouse.upsert(FACT_SERVICES, rows, delete=_unloadable(arrived, warehouse))
     warehouse.commit()
     return warehouse
 
@@ -116,6 +115,12 @@ def _fold(parts: DataFrame) -> DataFrame:
     )
 
 
+def _unloadable(arrivals: Source, warehouse: Warehouse) -> DataFrame:
+    """The requests without a date or hour key. If one corrects a stored service, that has to go."""
+    dated = requests(arrivals.table("servicio")).join(warehouse.members(DIM_DATE), "date", "left")
+    return dated.where(F.col(DIM_DATE.key).isNull() | F.col("hora").isNull())
+
+
 def _fact_rows(
     progress: DataFrame, source: Source, warehouse: Warehouse, rules: Rules
 ) -> DataFrame:

@@ -27,11 +27,15 @@ def is_store(spark: SparkSession, root: str) -> bool:
     return Folder(spark, root).has(_COMMITS)
 
 
+def _near(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    if fits_broadcast(stored):
+        return stored
+    lead = keys.columns[0]
+    return stored.where(within(lead, covering_ranges(keys, lead)))
+
+
 def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    if not fits_broadcast(stored):
-        lead = keys.columns[0]
-        stored = stored.where(within(lead, covering_ranges(keys, lead)))
-    return stored.join(keys, keys.columns, "left_semi")
+    return _near(stored, keys).join(keys, keys.columns, "left_semi")
 
 
 class Store:
@@ -77,12 +81,16 @@ class Store:
             self._listed[version] = self._scan(*version)
         return self._listed[version]
 
-    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows of a table that agree with some row of ``keys`` on all of its columns.
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table without the rows that lie far from ``keys``, so that a scan can skip most of it.
 
-        The first of them is an id or a date, whose ranges let the scan skip most of a large table.
+        That goes by the first column of ``keys``, which is an id or a date.
         """
-        return _matching(self.read(name), keys) if self._table(name)["paths"] else self.read(name)
+        return _near(self.read(name), keys) if self._table(name)["paths"] else self.read(name)
+
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of ``read_near`` that agree with some row of ``keys`` on all of its columns."""
+        return self.read_near(name, keys).join(keys, keys.columns, "left_semi")
 
     def create(self, name: str, schema: StructType) -> None:
         """Define an empty table, unless one of that name exists."""

@@ -71,11 +71,11 @@ def watch_assignments(
         new_requests = new_requests.withColumn("deadline", F.col("ts_solicitud") + F.lit(patience))
 
         store.append(ASSIGNMENTS, new_assignments)
-        known = store.read_matching(ASSIGNMENTS, new_requests.select("id_servicio"))
+        known = store.read_near(ASSIGNMENTS, new_requests.select("id_servicio"))
         waiting = new_requests.join(_met(new_requests, known), "id_servicio", "left_anti")
 
         store.create(UNASSIGNED, new_requests.schema)
-        raised = store.read_matching(UNASSIGNED, new_assignments.select("id_servicio"))
+        raised = store.read_near(UNASSIGNED, new_assignments.select("id_servicio"))
         store.swap(UNASSIGNED, checkpoint(_met(raised, new_assignments)), waiting)
 
     events = requested.unionByName(assigned, allowMissingColumns=True)
