@@ -74,7 +74,7 @@ def extend_calendar(
     if not warehouse.last_key(DIM_DATE):
         first_load = refresh(spark, source, warehouse.root, load_date=load_date, rules=rules)
         warehouse = first_load.warehouse
-    every_day = days_of_years(_source_years(source, rules))
+    every_day = days_of_years(_source_years(source, rules), rules)
     new_days = checkpoint(every_day.join(warehouse.rows(DIM_DATE), "date", "left_anti"))
     if not new_days.isEmpty():
         warehouse.insert(DIM_DATE, new_days)

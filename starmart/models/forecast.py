@@ -4,6 +4,7 @@ Weekly, seasonal and holiday patterns are fitted to all cities together, where t
 the noise. Each city then gets its recent share of that total.
 """
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,7 +41,7 @@ def forecast_daily_demand(
     if not 0 < days < 365:
         raise ValueError("the forecast must cover at least a day and less than a year")
     mart, last_day = open_mart(spark, data), first_day + timedelta(days - 1)
-    span = Rules(mart.rules.first_day, last_day)
+    span = replace(mart.rules, last_day=last_day)
     is_past = (F.col("date") < first_day) & in_calendar(mart.rules)
 
     requests = mart.services("id_ciudad", "date").where(in_calendar(span))

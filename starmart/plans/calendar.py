@@ -42,7 +42,7 @@ EASTER_HOLIDAYS = {
 }
 
 
-def holidays(years: DataFrame) -> DataFrame:
+def holidays(years: DataFrame, rules: Rules) -> DataFrame:
     """One row per date of the given distinct ``year`` values on which a holiday falls."""
     year = F.col("year")
 
@@ -58,16 +58,15 @@ def holidays(years: DataFrame) -> DataFrame:
         own_date = F.make_date(year, F.lit(month), F.lit(day))
         held_on = monday_on_or_after(own_date)
         occasions.append(occasion(name, held_on, held_on != own_date))
-
-    return (
-        years.withColumn("easter", easter_sunday(year))
-        .select(year, F.inline(F.array(*occasions)))
-        .groupBy("date", "year")
-        .agg(
-            F.count("*").cast("int").alias("holidays"),
-            F.max("moved").alias("moved"),
-            F.array_join(F.sort_array(F.collect_list("name")), "; ").alias("holiday"),
-        )
+    for day, name in rules.extra_holidays:
+        occasions.append(occasion(name, F.lit(day)))
+
+    with_easter = years.withColumn("easter", easter_sunday(year))
+    held = with_easter.select(year, F.inline(F.array(*occasions)))
+    return held.where(F.year("date") == year).groupBy("date", "year").agg(
+        F.count("*").cast("int").alias("holidays"),
+        F.max("moved").alias("moved"),
+        F.array_join(F.sort_array(F.collect_list("name")), "; ").alias("holiday"),
     )
 
 
@@ -76,12 +75,12 @@ def _years(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
     return years.select(F.col("id").cast("int").alias("year"))
 
 
-def days_of_years(years: DataFrame) -> DataFrame:
+def days_of_years(years: DataFrame, rules: Rules) -> DataFrame:
     """The calendar dimension's rows for every date of the given distinct ``year`` values."""
     new_year = F.make_date("year", F.lit(1), F.lit(1))
     year_end = F.make_date("year", F.lit(12), F.lit(31))
     days = years.select(F.explode(F.sequence(new_year, year_end)).alias("date"))
-    named = days.join(holidays(years).select("date", "holiday"), "date", "left")
+    named = days.join(holidays(years, rules).select("date", "holiday"), "date", "left")
     return named.withColumns(
         {
             **date_attributes(F.col("date")),
@@ -93,7 +92,7 @@ def days_of_years(years: DataFrame) -> DataFrame:
 
 def calendar_days(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The calendar dimension's rows from the first to the last day of ``rules``."""
-    days = days_of_years(_years(spark, rules.first_day, rules.last_day))
+    days = days_of_years(_years(spark, rules.first_day, rules.last_day), rules)
     return days.where(in_calendar(rules))
 
 
@@ -123,4 +122,4 @@ def holiday_calendar(
     services = open_source(spark, source).table("servicio")
     requested = services.select(F.year("fecha_solicitud").alias("year")).dropna()
     years = requested.unionByName(_years(spark, rules.first_day, rules.last_day))
-    return holidays(years.distinct())
+    return holidays(years.distinct(), rules)

@@ -1,6 +1,6 @@
 """The business rules that every load and report shares."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -53,6 +53,7 @@ class Rules:
         caps: Minutes above which a duration is cleared. Those left out keep their default.
         burst_limit: Incidents kept per service and day. The rest count as repeated taps.
         incident_zone: Zone in which an incident's instant becomes a date and an hour.
+        extra_holidays: Pairs of date and name to add to the public holidays.
     """
 
     first_day: date = date(2023, 1, 1)
@@ -60,6 +61,7 @@ class Rules:
     caps: Mapping[str, int] = field(default_factory=dict)
     burst_limit: int = 7
     incident_zone: str = "UTC"
+    extra_holidays: Sequence[tuple[date, str]] = ()
 
     def __post_init__(self) -> None:
         if self.first_day > self.last_day:

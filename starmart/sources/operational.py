@@ -122,7 +122,8 @@ class Source(ABC):
 class ParquetSource(Source):
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
 
-    A table's files are listed once, so all steps of a job see the same rows.
+    A table's files are listed once, so all steps of a job see the same rows. Their schema is not
+    looked at until ``verify``, which loads call; without it a missing column reads as null.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -132,6 +132,14 @@ def test_two_holidays_on_one_date_give_one_row(spark):
     assert names[date(2025, 6, 30)] == "Sagrado Corazón; San Pedro y San Pablo"
 
 
+def test_extra_holidays_join_the_public_ones(spark):
+    extra = [(date(2024, 4, 19), "Cierre"), (date(2024, 12, 25), "Cierre"), (date(2030, 1, 2), "x")]
+    days = calendar_days(spark, Rules(extra_holidays=extra)).where("is_Holiday")
+    names = dict(tuples(days, "date", "holiday"))
+    assert len(names) == days.count() == 18 + 19 + 17
+    assert (names[extra[0][0]], names[extra[1][0]]) == ("Cierre", "Cierre; Navidad")
+
+
 def test_hour_labels(spark):
     fine, coarse = clock_hours(spark).collect(), clock_hours(spark, clock.SIX_HOUR_BANDS).collect()
     assert fine[4] == (4, "Amanecer (04:00 - 05:59)", "Nocturno")
