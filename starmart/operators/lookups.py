@@ -14,7 +14,6 @@ from starmart.rules import UNKNOWN_ID
 from starmart.sources.scratch import checkpoint, spool
 
 _SAMPLED_SHARE = 0.01
-_MOST_HOT_KEYS = 1000
 _FEWEST_SAMPLED_ROWS = 10
 _BROADCAST_ROWS = 1_000_000
 
@@ -52,7 +51,7 @@ def lookup(
     if fits_broadcast(members):
         return rows.join(members, key, how)
     hot, salts = _hot_keys(rows if usage is None else usage, key)
-    is_hot, spread = F.col(key).isin(hot), F.hash(spread_by)
+    is_hot, spread = _mark(key).isin(hot), F.hash(spread_by)
     # Null keys match nothing, so any salt will do for them.
     salt = F.when(F.col(key).isNull(), spread).when(is_hot, F.pmod(spread, F.lit(salts)))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -61,18 +60,24 @@ def lookup(
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> tuple[list, int]:
-    """The keys that would fill half a shuffle partition, and how many ways to split each of them.
+def _mark(key: str) -> Column:
+    """A number that stands for a key of any type or length. Integers of all widths get the same."""
+    return F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key).cast("string")))
+
+
+def _hot_keys(rows: DataFrame, key: str) -> tuple[list[int], int]:
+    """Marks of the keys that would fill half a shuffle partition, and how many ways to split each.
 
     They are found in a sample. A miss costs some balance but never changes the result of the join.
+    There are at most two for each shuffle partition.
     """
+    parts = 2 * rows.sparkSession._jconf.numShufflePartitions()
     counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).rollup(key).count()
-    top = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    top = counts.orderBy(F.desc("count")).select(_mark(key), "count").take(parts + 1)
     if not top:
         return [], 1
-    parts = min(2 * rows.sparkSession._jconf.numShufflePartitions(), _MOST_HOT_KEYS)
     fair = max(top[0]["count"] / parts, _FEWEST_SAMPLED_ROWS)
-    hot = {value: count for value, count in top if value is not None and count > fair}
+    hot = {mark: count for mark, count in top if mark is not None and count > fair}
     return list(hot), ceil(2 * max(hot.values(), default=1) / fair)
 
 
