@@ -115,5 +115,5 @@ def with_preceding(rows: DataFrame, key: str, order: Order, **aggregates: Runnin
         results.append(how.combine(within_slice, F.col(f"_{name}")).alias(name))
     carried = slices.join(F.broadcast(summaries.withColumns(carries)), part, "left")
     # One task per slice. Hashing would send several slices of a hot key to the same task.
-    by_slice = carried.repartitionById(max(ordered.rdd.getNumPartitions(), 1), "_slice")
+    by_slice = carried.repartitionById(rows.sparkSession._jconf.numShufflePartitions(), "_slice")
     return by_slice.select(*rows.columns, *results)

@@ -17,6 +17,11 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
+    def create(self) -> str:
+        """Make the folder if it is missing, and return its full address."""
+        self._files.mkdirs(self._path)
+        return self._files.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
