@@ -38,8 +38,8 @@ def merge_incident_batch(
 ) -> Warehouse:
     """Merge one batch of ``novedad`` rows into the incident fact of the warehouse in ``target``.
 
-    ``batch`` rises from batch to batch, and one that has been merged is skipped. ``source`` is
-    where services and requesters are looked up.
+    Batches may come in any order, and only a ``batch`` number that has been merged is skipped.
+    ``source`` is where services and requesters are looked up.
     """
     warehouse = Warehouse(spark, target, load_date)
     if warehouse.claim_batch(FACT_INCIDENTS.name, batch):
@@ -53,7 +53,7 @@ def admit_incidents(
 ) -> None:
     """Insert reports that earn a place and remove those that lose theirs, without committing."""
     warehouse.require_loaded(FACT_INCIDENTS.dimensions)
-    if not warehouse.is_followed(FACT_INCIDENTS):
+    if not warehouse.is_followed(FACT_INCIDENTS, ADMITTED):
         _catch_up(warehouse, source, rules)
 
     calendar = warehouse.members(DIM_DATE)
@@ -88,7 +88,7 @@ def _catch_up(warehouse: Warehouse, source: Source, rules: Rules) -> None:
     placed = placed_reports(source.table("novedad"), rules.incident_zone)
     loaded = placed.join(warehouse.rows(FACT_INCIDENTS), "id_novedad", "left_semi")
     log = loaded.withColumn("batch", F.lit(None).cast("int")).select(*_ADMISSION)
-    warehouse.start_following(FACT_INCIDENTS, {ADMITTED: log})
+    warehouse.start_following(FACT_INCIDENTS, ADMITTED, {ADMITTED: log})
 
 
 def _contest(arrived: DataFrame, earlier: DataFrame, limit: int) -> DataFrame:

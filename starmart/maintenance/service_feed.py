@@ -22,6 +22,7 @@ from starmart.plans.services import requests
 from starmart.plans.star import DIM_DATE, DIM_STATE, FACT_SERVICES
 from starmart.rules import DEFAULT_RULES, Rules
 from starmart.sources.operational import Source, SourceLike, open_source
+from starmart.sources.scratch import checkpoint
 from starmart.warehouse.fact_loads import with_shared_keys
 from starmart.warehouse.tables import Warehouse
 
@@ -47,31 +48,31 @@ def merge_service_batch(
         source: Where requesters and states are looked up. After a full load of the fact, the feed
             also reads the earlier services, history and documents from it once.
         target: A warehouse whose dimensions are loaded.
-        batch: A number that rises from batch to batch. One that has been merged is skipped.
+        batch: The batch's number. Batches may come in any order, and only one that has been merged
+            is skipped. Of several versions of a service, that with the highest number counts.
         services: New or corrected ``servicio`` rows.
         history: New ``estado_servicio`` rows, however late or early.
         documents: New ``documento`` rows.
     """
     source, warehouse = open_source(spark, source), Warehouse(spark, target, load_date)
     warehouse.require_loaded(FACT_SERVICES.dimensions)
+    newest = warehouse.last_batch(FACT_SERVICES.name)
     if not warehouse.claim_batch(FACT_SERVICES.name, batch):
         return warehouse
-    if not warehouse.is_followed(FACT_SERVICES):
-        _catch_up(warehouse, source)
-
     delivered = {"servicio": services, "estado_servicio": history, "documento": documents}
     arrivals = {
         name: no_rows(source.table(name)) if rows is None else rows
         for name, rows in delivered.items()
     }
-    if documents is not None:
-        counted = warehouse.read_matching(COUNTED_DOCUMENTS, documents.select("id"))
-        arrivals["documento"] = documents.join(counted, "id", "left_anti")
-        warehouse.append(COUNTED_DOCUMENTS, arrivals["documento"].select("id"))
-
     arrived = source.replacing(**arrivals)
-    warehouse.accumulate(PROGRESS, _progress(arrived, batch), ["id_servicio"], _fold)
-    touched = warehouse.read(PROGRESS).where(F.col("last_batch") == batch)
+    arrived.verify(arrivals)
+    if not warehouse.is_followed(FACT_SERVICES, PROGRESS):
+        _catch_up(warehouse, source, newest)
+
+    packages = _packages(arrived) if documents is None else _count_once(warehouse, arrived)
+    news = checkpoint(_progress(arrived, packages, batch, first_batch=batch))
+    warehouse.accumulate(PROGRESS, news, ["id_servicio"], _fold)
+    touched = checkpoint(warehouse.read_matching(PROGRESS, news.select("id_servicio")))
     rows = _fact_rows(touched, source, warehouse, rules)
     warehouse.upsert(FACT_SERVICES, rows, delete=_unloadable(arrived, warehouse))
     warehouse.commit()
@@ -79,37 +80,62 @@ def merge_service_batch(
 
 
 def first_batches(warehouse: Warehouse) -> DataFrame:
-    """The ``first_batch`` that delivered each service, or null if the feed has not delivered it."""
+    """The lowest batch that delivered each service, or null if the feed has not delivered it."""
     return warehouse.read(PROGRESS).select("id_servicio", "first_batch")
 
 
-def _catch_up(warehouse: Warehouse, source: Source) -> None:
-    """Start the feed's tables from whatever a full load has put in the fact."""
-    progress, documents = _progress(source, None), source.table("documento").select("id")
-    warehouse.start_following(FACT_SERVICES, {PROGRESS: progress, COUNTED_DOCUMENTS: documents})
+def relearn_services(warehouse: Warehouse, source: Source, ids: DataFrame) -> None:
+    """Tell the feed that these services were rebuilt from a source that holds just them."""
+    if not warehouse.is_followed(FACT_SERVICES, PROGRESS):
+        return
+    _count_once(warehouse, source)
+    rebuilt = _progress(source, _packages(source), warehouse.last_batch(FACT_SERVICES.name))
+    deliveries = warehouse.read_matching(PROGRESS, ids).select("id_servicio", "first_batch")
+    warehouse.swap(PROGRESS, ids, _fold(rebuilt.unionByName(deliveries, allowMissingColumns=True)))
+
 
+def _catch_up(warehouse: Warehouse, source: Source, newest: int) -> None:
+    """Start the feed's tables after a full load. The source may have moved on since that load."""
+    progress = _progress(source, _packages(source), newest)
+    warehouse.create(PROGRESS, progress.schema, bucket_by="id_servicio")
+    tables = {PROGRESS: progress, COUNTED_DOCUMENTS: source.table("documento").select("id")}
+    warehouse.start_following(FACT_SERVICES, PROGRESS, tables)
+
+
+def _packages(arrivals: Source) -> DataFrame:
+    return arrivals.table("documento").select(
+        "id", F.col("servicio_id").alias("id_servicio"), F.lit(1).alias("cantidad_paquetes")
+    )
 
-def _progress(arrivals: Source, batch: int | None) -> DataFrame:
-    """One row for each service that the arrivals say something about."""
+
+def _count_once(warehouse: Warehouse, arrivals: Source) -> DataFrame:
+    """Note the documents as counted. One that was before adds 0, but still names its service."""
+    packages = _packages(arrivals).dropDuplicates(["id"])
+    counted = warehouse.read_matching(COUNTED_DOCUMENTS, packages.select("id"))
+    packages = checkpoint(packages.join(counted.withColumn("again", F.lit(0)), "id", "left"))
+    warehouse.append(COUNTED_DOCUMENTS, packages.where(F.col("again").isNull()).select("id"))
+    return packages.withColumn("cantidad_paquetes", F.coalesce("again", "cantidad_paquetes"))
+
+
+def _progress(
+    arrivals: Source, packages: DataFrame, batch: int, first_batch: int | None = None
+) -> DataFrame:
+    """One row for each service that the arrivals say something about, as of ``batch``."""
     number = F.lit(batch).cast("int").alias("batch")
     request = F.struct(number, "ts_solicitud", "id_usuario", "id_mensajero", "es_prueba")
     headers = requests(arrivals.table("servicio")).select(
-        "id_servicio", request.alias("request"), number.alias("first_batch")
-    )
-    packages = arrivals.table("documento").select(
-        F.col("servicio_id").alias("id_servicio"), F.lit(1).alias("cantidad_paquetes")
+        "id_servicio", request.alias("request"), F.lit(first_batch).cast("int").alias("first_batch")
     )
+    counts = packages.select("id_servicio", "cantidad_paquetes").dropna()
     parts = headers.unionByName(as_milestones(usable_changes(arrivals)), allowMissingColumns=True)
-    parts = parts.unionByName(packages.dropna(), allowMissingColumns=True)
-    return _fold(parts.withColumn("last_batch", number))
+    return _fold(parts.unionByName(counts, allowMissingColumns=True))
 
 
 def _fold(parts: DataFrame) -> DataFrame:
-    """Combine what several rows say about a service. The request of the latest batch wins."""
+    """Combine what several rows say about a service. The request of the highest batch wins."""
     return parts.groupBy("id_servicio").agg(
         F.max("request").alias("request"),
         F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
         F.zeroifnull(F.sum("cantidad_paquetes")).alias("cantidad_paquetes"),
         *milestone_aggregates(),
     )

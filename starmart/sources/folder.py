@@ -26,10 +26,16 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last name in alphabetical order that matches a glob pattern."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob pattern."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern))]
+
+    def stamp(self, name: str) -> str:
+        """The address, time of change, bytes and file count of a file or folder in this one."""
+        status = self._files.getFileStatus(self._child(name))
+        content = self._files.getContentSummary(self._child(name))
+        figures = status.getModificationTime(), content.getLength(), content.getFileCount()
+        return f"{status.getPath().toString()} {figures}"
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

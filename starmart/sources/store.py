@@ -1,13 +1,14 @@
 """A set of Parquet tables that change together or not at all.
 
 Overwriting a Parquet folder is not atomic, and a job cannot overwrite what it is reading. So each
-write goes to a new folder, and a small JSON file under ``_commits`` then names the files that make
-up every table. A job that dies before that leaves only files that no reader looks at.
+write goes to a new folder, and a small JSON file under ``_commits`` then names the folders that
+make up every table. A job that dies before that leaves only folders that no reader looks at.
 """
 
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,12 @@ from pyspark.sql.types import StructType
 from starmart.operators.lookups import fits_broadcast
 from starmart.operators.ranges import covering_ranges, within
 from starmart.operators.stacking import short_list
+from starmart.sources.buckets import bucket_of, range_precision
 from starmart.sources.folder import Folder
 from starmart.sources.scratch import checkpoint, new_folder
 
 _COMMITS = "_commits"
+_BUCKET = "bucket"
 
 
 def is_store(spark: SparkSession, root: str) -> bool:
@@ -27,23 +30,24 @@ def is_store(spark: SparkSession, root: str) -> bool:
     return Folder(spark, root).has(_COMMITS)
 
 
-def _near(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    if fits_broadcast(stored):
-        return stored
-    lead = keys.columns[0]
-    return stored.where(within(lead, covering_ranges(keys, lead)))
+def _commit_name(version: int) -> str:
+    return f"{version:010}.json"
 
 
-def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    return _near(stored, keys).join(keys, keys.columns, "left_semi")
+def _latest_version(commits: Folder) -> int:
+    """Versions count from 1 without gaps, so a few probes find the last. 0 if there is none."""
+    beyond = 1
+    while commits.has(_commit_name(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda n: not commits.has(_commit_name(n)))
 
 
 class Store:
     """The tables under one folder, as last committed, plus this object's own pending changes.
 
     Others see the changes only after ``commit``. One job writes to a store at a time, and a
-    commit on top of an outdated view is refused. Nothing is ever deleted: ``superseded_files``
-    lists what a retention job may remove.
+    commit on top of an outdated view is refused. Nothing is ever deleted: a retention job may
+    remove the data that is not among a table's ``folders``, but must keep all commits.
 
     Attributes:
         root: The folder. Without one, a new folder under ``spark.checkpoint.dir`` is used.
@@ -53,9 +57,8 @@ class Store:
         self.spark = spark
         self.root = str(root or new_folder(spark, "store")).rstrip("/")
         self._commits = Folder(spark, f"{self.root}/{_COMMITS}")
-        latest = self._commits.last_match("*.json")
-        if latest:
-            self._head = json.loads(self._commits.read_text(latest))
+        if latest := _latest_version(self._commits):
+            self._head = json.loads(self._commits.read_text(_commit_name(latest)))
         else:
             self._head = {"version": 0, "published": {"tables": {}, "notes": {}}, "draft": None}
         self._state = copy.deepcopy(self._head["published"])
@@ -74,6 +77,10 @@ class Store:
         """The notes of work that was saved but never committed, or None if there is none."""
         return self._head["draft"] and self._head["draft"]["notes"]
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's rows."""
+        return [f"{self.root}/{name}/{path}" for path in self._table(name)["paths"]]
+
     def read(self, name: str) -> DataFrame:
         """All rows of a table. Later changes to the table do not affect the result."""
         version = name, tuple(self._table(name)["paths"])
@@ -86,56 +93,74 @@ class Store:
 
         That goes by the first column of ``keys``, which is an id or a date.
         """
-        return _near(self.read(name), keys) if self._table(name)["paths"] else self.read(name)
+        stored, lead = self.read(name), keys.columns[0]
+        if not self.folders(name) or fits_broadcast(stored):
+            return stored
+        return stored.where(within(lead, covering_ranges(keys, lead)))
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of ``read_near`` that agree with some row of ``keys`` on all of its columns."""
         return self.read_near(name, keys).join(keys, keys.columns, "left_semi")
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Define an empty table, unless one of that name exists."""
-        self._state["tables"].setdefault(name, {"schema": schema.jsonValue(), "paths": []})
+    def create(self, name: str, schema: StructType, bucket_by: str | None = None) -> None:
+        """Define an empty table, unless one of that name exists.
+
+        With an id or date column to ``bucket_by``, it has one folder per id range or month.
+        """
+        buckets = bucket_by and [bucket_by, range_precision(self.spark)]
+        empty = {"schema": schema.jsonValue(), "buckets": buckets, "paths": [], "appends": 0}
+        self._state["tables"].setdefault(name, empty)
 
     def clear(self, name: str) -> None:
         """Empty a table and keep its definition."""
-        self._table(name)["paths"] = []
+        self._table(name).update(paths=[], appends=0)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
-        load = self._write(name, rows)
-        self._table(name)["paths"] = [load]
+        self.create(name, rows.schema)
+        self._table(name).update(paths=self._write(name, rows), appends=0)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        load = self._write(name, rows)
-        self._table(name)["paths"].append(load)
+        """Add rows to a table, without letting its folders pile up.
+
+        Rows join those of their buckets, for which they are read twice. In a table without buckets,
+        every second append takes in the one before, every fourth the three before, and so on, which
+        leaves at most twenty folders after a million appends.
+        """
+        self.create(name, rows.schema)
+        table, rows = self._table(name), self._fitted(name, rows)
+        if table["buckets"]:
+            self.rewrite(name, rows, rows.unionByName)
+        else:
+            count = table["appends"] + 1
+            taken_in = (count & -count).bit_length() - 1
+            self._change(name, table["paths"][::-1][:taken_in], rows.unionByName)
+            table["appends"] = count
 
     def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace only the files that hold one of ``keys``.
+        """Replace the buckets that ``keys`` fall into, or all of a table without buckets.
 
-        ``change`` gets every row of those files, matching or not, and returns the rows to store in
-        their place. It should return them in key order, so that later changes also touch few files.
+        ``change`` gets every row of those buckets, matching or not, and returns the rows to store
+        in their place, which must fall into the same buckets.
         """
-        touched, untouched = [], []
-        if self._table(name)["paths"]:
-            stored = self.read(name)
-            located = _matching(stored.select("_metadata.file_name", *keys.columns), keys)
-            hits = {row.file_name for row in located.select("file_name").distinct().collect()}
-            for path in stored.inputFiles():
-                load, file = path.split("/")[-2:]
-                (touched if file in hits else untouched).append(f"{load}/{file}")
-        load = self._write(name, change(self._scan(name, touched)))
-        self._table(name)["paths"] = [*untouched, load]
+        table = self._table(name)
+        touched = table["paths"]
+        if touched and table["buckets"]:
+            buckets = keys.select(bucket_of(keys, *table["buckets"])).distinct()
+            names = {f"{_BUCKET}={bucket}" for (bucket,) in buckets.collect()}
+            touched = [path for path in touched if path.partition("/")[2] in names]
+        self._change(name, touched, change)
 
     def swap(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match ``keys``, and add ``rows``."""
+        rows = checkpoint(rows)
 
         def swapped(stored: DataFrame) -> DataFrame:
             remaining = stored.join(keys, keys.columns, "left_anti")
             return remaining.unionByName(rows).orderBy(*keys.columns)
 
-        self.create(name, rows.schema)
-        self.rewrite(name, keys, swapped)
+        self.create(name, rows.schema, bucket_by=keys.columns[0])
+        self.rewrite(name, keys.unionByName(rows.select(*keys.columns)), swapped)
 
     def accumulate(
         self,
@@ -155,27 +180,29 @@ class Store:
             together = stored.unionByName(partial).repartitionByRange(*keys)
             return combine(together).sortWithinPartitions(*keys)
 
-        self.create(name, partial.schema)
+        self.create(name, partial.schema, bucket_by=keys[0])
         self.rewrite(name, partial.select(*keys), fold)
 
-    def compact(self, name: str, *order: str) -> None:
-        """Rewrite a table in order, which merges the small files that many batches leave."""
-        self.replace(name, self.read(name).orderBy(*order))
-
     def last_batch(self, feed: str) -> int:
-        """The number of the last batch that a feed has claimed, or -1 if there was none."""
-        return self.notes.get(f"last_batch.{feed}", -1)
+        """The highest batch number that a feed has claimed, or -1 if there was none."""
+        return max((last for _, last in self.notes.get(f"batches.{feed}", [])), default=-1)
 
     def claim_batch(self, feed: str, batch: int) -> bool:
-        """Note that a feed has reached a batch number, from 0. False if it had got there before."""
-        if batch <= self.last_batch(feed):
+        """Note that a feed has taken a batch, in any order. False if it had taken it before."""
+        claimed = self.notes.get(f"batches.{feed}", [])
+        if any(first <= batch <= last for first, last in claimed):
             return False
-        self.notes[f"last_batch.{feed}"] = batch
+        runs = []
+        for first, last in sorted([*claimed, [batch, batch]]):
+            if runs and runs[-1][1] + 1 == first:
+                first = runs.pop()[0]
+            runs.append([first, last])
+        self.notes[f"batches.{feed}"] = runs
         return True
 
     def forget_batches(self, feed: str) -> None:
         """Let a feed number its batches from the start again."""
-        self.notes.pop(f"last_batch.{feed}", None)
+        self.notes.pop(f"batches.{feed}", None)
 
     def commit(self) -> None:
         """Show all pending changes to readers at once. Without any, nothing is written."""
@@ -190,16 +217,6 @@ class Store:
         """Continue from the saved draft instead of the last commit."""
         self._state = copy.deepcopy(self._head["draft"])
 
-    def superseded_files(self) -> list[str]:
-        """Data files that no table uses any more. Ask only while no job is writing."""
-        if self._head["draft"]:
-            raise RuntimeError(f"{self.root} holds unfinished work, whose files are still needed")
-        written = list(filter(Folder(self.spark, self.root).has, self._state["tables"]))
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        present = listing.load([f"{self.root}/{name}" for name in written]).inputFiles()
-        in_use = {path for name in written for path in self.read(name).inputFiles()}
-        return sorted(set(present) - in_use)
-
     def _table(self, name: str) -> dict:
         if name not in self:
             raise KeyError(f"{self.root} has no table {name}")
@@ -214,17 +231,31 @@ class Store:
             return short_list(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{p}" for p in paths))
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        self.create(name, rows.schema)
+    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
         schema = self._schema(name)
         if sorted(rows.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in schema):
             raise ValueError(f"{name} holds {schema.simpleString()}, not {rows.dtypes}")
-        load = f"load-{uuid.uuid4().hex}"
-        rows.select(*schema.names).write.parquet(f"{self.root}/{name}/{load}")
-        return load
+        return rows.select(*schema.names)
+
+    def _change(
+        self, name: str, paths: Sequence[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        table, gone = self._table(name), set(paths)
+        written = self._write(name, change(self._scan(name, paths)))
+        table["paths"] = [path for path in table["paths"] if path not in gone] + written
+
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        rows, load = self._fitted(name, rows), f"load-{uuid.uuid4().hex}"
+        folder, buckets = f"{self.root}/{name}/{load}", self._table(name)["buckets"]
+        if not buckets:
+            rows.write.parquet(folder)
+            return [load]
+        rows = rows.withColumn(_BUCKET, bucket_of(rows, *buckets))
+        rows.sortWithinPartitions(_BUCKET, buckets[0]).write.partitionBy(_BUCKET).parquet(folder)
+        return [f"{load}/{bucket}" for bucket in Folder(self.spark, folder).names(f"{_BUCKET}=*")]
 
     def _record(self, published: dict, draft: dict | None) -> None:
         version = self._head["version"] + 1
         text = json.dumps({"version": version, "published": published, "draft": draft})
-        self._commits.create_text(f"{version:010}.json", text)
+        self._commits.create_text(_commit_name(version), text)
         self._head = json.loads(text)

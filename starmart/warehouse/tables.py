@@ -42,13 +42,14 @@ class Warehouse(Store):
         for table in TABLES:
             if table.name not in self:
                 ddl = ", ".join(f"{name} {kind}" for name, kind in table.columns.items())
-                self.create(table.name, StructType.fromDDL(ddl))
+                bucket_by = table.natural_id if table.grows else None
+                self.create(table.name, StructType.fromDDL(ddl), bucket_by)
 
     def truncate(self, table: Table) -> None:
         """Empty a table and restart its keys."""
         self.clear(table.name)
         self.notes[f"last_key.{table.name}"] = 0
-        self.notes.pop(f"followed.{table.name}", None)
+        self.stop_following(table)
 
     def last_key(self, table: Table) -> int:
         """The highest key given out so far, which bounds the table's rows. 0 if it had none."""
@@ -59,18 +60,22 @@ class Warehouse(Store):
         if missing := [dimension.name for dimension in dimensions if not self.last_key(dimension)]:
             raise ValueError(f"{self.root} has not loaded {', '.join(missing)}")
 
-    def is_followed(self, fact: Table) -> bool:
-        """Whether a fact has been filled only by its feed since ``start_following``."""
-        return f"followed.{fact.name}" in self.notes
+    def is_followed(self, fact: Table, feed: str) -> bool:
+        """Whether a feed's tables still describe a fact, which nothing else has filled since."""
+        return self.notes.get(f"followed.{fact.name}") == feed
 
-    def start_following(self, fact: Table, feed_tables: Mapping[str, DataFrame]) -> None:
+    def start_following(self, fact: Table, feed: str, feed_tables: Mapping[str, DataFrame]) -> None:
         """Set a feed's own tables to the given rows, or empty them if the fact is empty."""
         for name, rows in feed_tables.items():
             self.create(name, rows.schema)
             self.clear(name)
             if self.last_key(fact):
-                self.append(name, rows)
-        self.notes[f"followed.{fact.name}"] = True
+                self.replace(name, rows)
+        self.notes[f"followed.{fact.name}"] = feed
+
+    def stop_following(self, fact: Table) -> None:
+        """Note that no feed's tables describe a fact any more."""
+        self.notes.pop(f"followed.{fact.name}", None)
 
     def rows(self, table: Table) -> DataFrame:
         """All stored rows of a table."""
@@ -125,7 +130,7 @@ class Warehouse(Store):
     def add_keyed(self, table: Table, keyed: DataFrame) -> None:
         """Append rows from ``with_new_keys``."""
         self.append(table.name, self._stamped(table, keyed))
-        self.notes.pop(f"followed.{table.name}", None)
+        self.stop_following(table)
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Append rows under new keys. They have the table's attributes, in any order."""

@@ -1,10 +1,12 @@
 """Commits, drafts and partial rewrites of stored tables."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.stacking import short_list
 from starmart.sources.scratch import new_folder
 from starmart.sources.store import Store
 from tests.comparing import tuples
@@ -60,25 +62,45 @@ def test_rows_must_fit_the_table(spark, target):
         store.append("numbers", spark.range(1).select(F.col("id").cast("string")))
 
 
-def test_a_rewrite_replaces_only_the_files_that_hold_a_key(spark, tmp_path, as_if_large):
-    target = str(tmp_path / "name with spaces")
-    store = committed(spark, target, spark.range(100, numPartitions=4))
-    before = set(store.read("numbers").inputFiles())
-    keys = spark.range(10, 100, 80)
+def test_a_rewrite_replaces_only_the_folders_that_hold_a_key(spark, tmp_path, as_if_large):
+    ids = [-1, 5, 2**21, 2**21 + 1, 2**40, 2**63 - 1]
+    store = Store(spark, str(tmp_path / "name with spaces"))
+    rows = short_list(spark, zip(ids), "id long")
+    store.create("numbers", rows.schema, bucket_by="id")
+    store.replace("numbers", rows)
+    before = set(store.folders("numbers"))
+    keys = short_list(spark, zip([2**21, 2**40]), "id long")
     store.rewrite("numbers", keys, lambda stored: stored.join(keys, "id", "left_anti"))
     store.commit()
 
-    after = Store(spark, target).read("numbers")
-    assert tuples(after) == [(n,) for n in range(100) if n not in (10, 90)]
-    assert len(before & set(after.inputFiles())) == 2
-    assert store.superseded_files() == sorted(before - set(after.inputFiles()))
+    after = Store(spark, store.root)
+    assert tuples(after.read("numbers")) == list(zip([-1, 5, 2**21 + 1, 2**63 - 1]))
+    assert (len(before), len(before & set(after.folders("numbers")))) == (4, 2)
+
+
+def test_folders_do_not_pile_up_over_many_batches(spark, target):
+    def total(rows):
+        return rows.groupBy("date").agg(F.sum("n").alias("n"))
 
+    for batch in range(1, 19):
+        store = Store(spark, target)
+        assert store.last_batch("feed") == (batch - 1 or -1) and store.claim_batch("feed", batch)
+        rows = short_list(spark, [(date(2024, 1 + batch % 2, 1), batch)], "date date, n long")
+        store.accumulate("totals", rows, ["date"], total)
+        store.append("log", rows)
+        store.commit()
+        assert len(store.folders("totals")) <= 2
+        assert len(store.folders("log")) == batch.bit_count()
+    assert tuples(store.read("totals"), "n") == [(81,), (90,)]
+    assert tuples(store.read("log"), "n") == list(zip(range(1, 19)))
+    assert store.notes == {"batches.feed": [[1, 18]]}
 
-def test_compaction_merges_small_files(spark, target):
-    store = committed(spark, target, spark.range(100, numPartitions=10))
-    store.compact("numbers", "id")
-    assert len(store.read("numbers").inputFiles()) == 1
-    assert tuples(store.read("numbers")) == list(zip(range(100)))
+
+def test_a_late_batch_is_not_taken_for_a_repeat(spark, target):
+    store = Store(spark, target)
+    claims = [store.claim_batch("feed", batch) for batch in (1, 5, 3, 3, 2, 1, 4, 2, 0)]
+    assert claims == [True, True, True, False, True, False, True, False, True]
+    assert store.last_batch("feed") == 5
 
 
 def test_a_batch_can_be_claimed_once(spark, target):
