@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.maintenance.service_feed import relearn_services
 from starmart.operators.lookups import broadcast_if_few
 from starmart.operators.stacking import stack
 from starmart.plans import incidents, services
@@ -44,16 +45,16 @@ def backfill_services(
     stored = warehouse.rows(FACT_SERVICES).where(F.col(DIM_DATE.key).isin(date_keys))
     requested = services.requests(source.table("servicio")).where(in_range)
     ids = checkpoint(stored.select("id_servicio").union(requested.select("id_servicio")))
-    warehouse.upsert(FACT_SERVICES, _rebuilt_services(warehouse, source, ids, rules), delete=ids)
+    narrowed = _only_services(source, ids)
+    rebuilt = clear_outliers(keyed_services(narrowed, warehouse), rules)
+    warehouse.upsert(FACT_SERVICES, rebuilt, delete=ids)
+    relearn_services(warehouse, narrowed, ids)
     warehouse.commit()
     return warehouse
 
 
-def _rebuilt_services(
-    warehouse: Warehouse, source: Source, ids: DataFrame, rules: Rules
-) -> DataFrame:
-    narrowed = services.narrowed_to(source, ids, "estado_servicio", "documento")
-    return clear_outliers(keyed_services(narrowed, warehouse), rules)
+def _only_services(source: Source, ids: DataFrame) -> Source:
+    return services.narrowed_to(source, ids, "estado_servicio", "documento")
 
 
 def extend_calendar(
@@ -100,7 +101,7 @@ def _recover(
     if fact is FACT_SERVICES:
         dropped = services.requests(source.table("servicio")).join(dates, "date", "left_semi")
         ids = checkpoint(dropped.select("id_servicio"))
-        rows = _rebuilt_services(warehouse, source, ids, rules)
+        rows = clear_outliers(keyed_services(_only_services(source, ids), warehouse), rules)
     else:
         kept = incidents.limit_bursts(source.table("novedad"), rules)
         rows = keyed_incidents(kept.join(dates, "date", "left_semi"), source, warehouse)

@@ -50,7 +50,7 @@ def test_service_batches_in_any_order_add_up(spark, awkward, awkward_warehouse,
     tables, earlier_keys = awkward_tables(seed=1), set()
     parts = {"services": "servicio", "history": "estado_servicio", "documents": "documento"}
     replace_dimensions(spark, awkward, target)
-    for number in range(3):
+    for number in (0, 2, 1):
         batch = {
             part: rows_of(table, overlapping_thirds(tables[table])[number])
             for part, table in parts.items()
@@ -92,12 +92,57 @@ def test_the_service_feed_goes_on_from_a_full_refresh(spark, make_source, target
     assert tuples(first_batches(warehouse)) == [(1, None), (2, None), (3, 7), (4, 7)]
 
 
+def test_a_late_batch_does_not_undo_a_newer_correction(spark, make_source, target, rows_of):
+    source = make_source()
+    replace_dimensions(spark, source, target)
+    for number, rows in ((3, [service(1, es_prueba=True)]), (2, [service(1), service(2)])):
+        batch = rows_of("servicio", rows)
+        warehouse = merge_service_batch(spark, source, target, number, services=batch)
+    stored = tuples(warehouse.rows(FACT_SERVICES), "id_servicio", "es_prueba")
+    assert stored == [(1, True), (2, False)]
+
+
+def test_documents_count_though_the_source_has_them_already(spark, make_source, target, rows_of):
+    documents = [{"id": n, "servicio_id": 1} for n in (1, 2)]
+    refresh(spark, make_source(servicio=[service(1)]), target)
+    grown = make_source(servicio=[service(1)], documento=documents)
+    batch = rows_of("documento", documents)
+    warehouse = merge_service_batch(spark, grown, target, 1, documents=batch)
+    assert tuples(warehouse.rows(FACT_SERVICES), "cantidad_paquetes") == [(2,)]
+
+
+def test_the_next_batch_keeps_what_a_backfill_changed(spark, make_source, target, rows_of):
+    history, documents = [change(1, 1), change(2, 1)], [{"id": n, "servicio_id": 1} for n in (1, 2)]
+    before = make_source(servicio=[service(1), service(2)])
+    refresh(spark, before, target)
+    merge_service_batch(spark, before, target, 1, history=rows_of("estado_servicio", history))
+
+    tables = {"servicio": [service(1, es_prueba=True)], "documento": documents}
+    corrected = make_source(**tables, estado_servicio=history)
+    backfill_services(spark, corrected, target, date(2024, 3, 1), date(2024, 3, 31))
+
+    later = [change(1, 6, at(50)), change(2, 6, at(50))]
+    final = make_source(**tables, estado_servicio=history + later)
+    warehouse = merge_service_batch(
+        spark,
+        final,
+        target,
+        2,
+        history=rows_of("estado_servicio", later),
+        documents=rows_of("documento", documents),
+    )
+    whole = refresh(spark, final).warehouse
+    assert_same_rows(content(warehouse, FACT_SERVICES), content(whole, FACT_SERVICES))
+
+
 def test_incident_batches_in_any_order_add_up(
     spark, awkward, awkward_warehouse, target, rows_of, as_if_large
 ):
     replace_dimensions(spark, awkward, target)
-    for number, rows in enumerate(overlapping_thirds(awkward_tables(seed=1)["novedad"])):
-        warehouse = merge_incident_batch(spark, awkward, target, number, rows_of("novedad", rows))
+    batches = overlapping_thirds(awkward_tables(seed=1)["novedad"])
+    for number in (0, 2, 1, 2):
+        rows = rows_of("novedad", batches[number])
+        warehouse = merge_incident_batch(spark, awkward, target, number, rows)
     require_sound_keys(warehouse)
     whole = Warehouse(spark, awkward_warehouse)
     assert_same_rows(content(warehouse, FACT_INCIDENTS), content(whole, FACT_INCIDENTS))
