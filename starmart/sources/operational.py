@@ -69,12 +69,22 @@ def declared_types(name: str) -> dict[str, str]:
     return dict(column.split() for column in SCHEMAS[name].split(", "))
 
 
+def _mismatches(name: str, rows: DataFrame) -> list[str]:
+    stored, problems = {column.lower(): kind for column, kind in rows.dtypes}, []
+    for column, kind in declared_types(name).items():
+        if column not in stored:
+            problems.append(f"column {name}.{column} is missing")
+        elif stored[column] != kind and (stored[column], kind) not in _WIDENINGS:
+            problems.append(f"column {name}.{column} is {stored[column]}, not {kind}")
+    return problems
+
+
 class Source(ABC):
     """Hands out the operational tables by name, with their declared columns and types."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self._verified: set[str] = set()
+        self._verified: dict[str, DataFrame] = {}
 
     @abstractmethod
     def as_stored(self, name: str) -> DataFrame:
@@ -85,9 +95,17 @@ class Source(ABC):
         return estimated_bytes(self.table(name)) <= _BROADCAST_BYTES
 
     def table(self, name: str) -> DataFrame:
-        """A table with its declared schema."""
-        columns = [F.col(column).cast(kind) for column, kind in declared_types(name).items()]
-        return self.as_stored(name).select(*columns)
+        """A table with its declared schema. On first use it is checked as ``verify`` does."""
+        if name not in self._verified:
+            stored = self.as_stored(name)
+            if problems := _mismatches(name, stored):
+                raise SourceError("; ".join(problems))
+            self._verified[name] = self._declared(name, stored)
+        return self._verified[name]
+
+    def version(self, name: str) -> str | None:
+        """A text that changes whenever a table does, or None if there is no telling."""
+        return None
 
     def catalog(self, name: str) -> DataFrame:
         """A fixed list such as the states, for joining: broadcast if it measures small."""
@@ -96,49 +114,45 @@ class Source(ABC):
     def verify(self, names: Iterable[str] = tuple(SCHEMAS)) -> None:
         """Raise a ``SourceError`` that names every missing table, missing column and wrong type."""
         unchecked = [name for name in names if name not in self._verified]
-        found = run_concurrently(self.spark, self._problems, unchecked)
-        if problems := [problem for table in found for problem in table]:
+        if problems := list(filter(None, run_concurrently(self.spark, self._problem, unchecked))):
             raise SourceError("; ".join(problems))
-        self._verified.update(unchecked)
 
     def replacing(self, **tables: DataFrame) -> "Source":
         """This source with some tables swapped for the given rows."""
         return _Overlay(self, tables)
 
-    def _problems(self, name: str) -> list[str]:
+    def _declared(self, name: str, stored: DataFrame) -> DataFrame:
+        types = declared_types(name)
+        return stored.select(*(F.col(column).cast(kind) for column, kind in types.items()))
+
+    def _problem(self, name: str) -> str | None:
         try:
-            stored = {column.lower(): kind for column, kind in self.as_stored(name).dtypes}
+            self.table(name)
         except SourceError as error:
-            return [str(error)]
-        problems = []
-        for column, kind in declared_types(name).items():
-            if column not in stored:
-                problems.append(f"column {name}.{column} is missing")
-            elif stored[column] != kind and (stored[column], kind) not in _WIDENINGS:
-                problems.append(f"column {name}.{column} is {stored[column]}, not {kind}")
-        return problems
+            return str(error)
+        return None
 
 
 class ParquetSource(Source):
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
 
-    A table's files are listed once, so all steps of a job see the same rows. Their schema is not
-    looked at until ``verify``, which loads call; without it a missing column reads as null.
+    A table's files are listed once, so all steps of a job see the same rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self.folder = folder
         self._files = Folder(spark, folder)
-        self._listed: dict[str, DataFrame] = {}
 
     def as_stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name))
 
-    def table(self, name: str) -> DataFrame:
-        if name not in self._listed:
-            self._listed[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        return self._listed[name]
+    def version(self, name: str) -> str | None:
+        file = f"{name}.parquet"
+        return self._files.stamp(file) if self._files.has(file) else None
+
+    def _declared(self, name: str, stored: DataFrame) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         if not self._files.has(f"{name}.parquet"):
@@ -147,7 +161,9 @@ class ParquetSource(Source):
 
 
 class DatabaseSource(Source):
-    """The live operational database, read in parallel ranges of each table's first column.
+    """The live operational database, read in parallel ranges of each table's key.
+
+    The history is read in ranges of dates instead, since one service may hold much of it.
 
     ``relations`` maps a table to its name in the database or to a query in brackets, such as one
     that joins couriers to their login accounts.
@@ -161,8 +177,11 @@ class DatabaseSource(Source):
         self.relations = {name: name for name in SCHEMAS} | dict(relations or {})
 
     def as_stored(self, name: str) -> DataFrame:
-        first_column = next(iter(declared_types(name)))
-        rows = self.database.read_table(self.spark, self.relations[name], split_on=first_column)
+        relation, key = self.relations[name], next(iter(declared_types(name)))
+        if name == "estado_servicio":
+            rows = self.database.read_by_date(self.spark, relation, "fecha")
+        else:
+            rows = self.database.read_table(self.spark, relation, split_on=key)
         if name == "novedad":
             return with_instant(rows, "fecha_novedad")
         return with_text_time(rows, *_DATE_AND_TIME[name]) if name in _DATE_AND_TIME else rows
@@ -186,6 +205,9 @@ class _Overlay(Source):
     def table(self, name: str) -> DataFrame:
         return super().table(name) if name in self._tables else self._base.table(name)
 
+    def version(self, name: str) -> str | None:
+        return None if name in self._tables else self._base.version(name)
+
 
 class StagedSource(Source):
     """The copy of the operational tables that ``extract_sources`` landed in a staging folder."""
@@ -199,6 +221,9 @@ class StagedSource(Source):
             raise SourceError(f"table {name} is missing from {self._store.root}")
         return self._store.read(name)
 
+    def version(self, name: str) -> str | None:
+        return " ".join(self._store.folders(name)) if name in self._store else None
+
 
 SourceLike = str | Source
 
