@@ -8,10 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starmart.maintenance.members import repair_late_members
+from starmart.maintenance.periods import backfill_services
+from starmart.maintenance.service_feed import merge_service_batch
 from starmart.plans import star
 from starmart.plans.incidents import reports
 from starmart.plans.lifecycle import timed_changes
+from starmart.reports.demand import services_by_month
 from starmart.sources.database import Database, embedded_database
 from starmart.sources.operational import (
     SCHEMAS,
@@ -21,10 +26,11 @@ from starmart.sources.operational import (
     open_source,
 )
 from starmart.warehouse.extracts import export_sorted_history, extract_incidents, extract_sources
-from starmart.warehouse.publish import publish
+from starmart.warehouse.publish import publish, published_keys
 from starmart.warehouse.refresh import refresh
 from starmart.warehouse.tables import Warehouse
 from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.samples import NOON, service
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +54,29 @@ def test_verify_names_every_problem(spark, tmp_path):
     ]
 
 
+def test_every_job_refuses_a_renamed_column(spark, make_source, target):
+    source, day = make_source(servicio=[service(1)]), NOON.date()
+    before, file = refresh(spark, source, target).warehouse, Path(source, "servicio.parquet")
+    pq.write_table(pq.read_table(file).rename_columns({"hora_solicitud": "hora"}), file)
+    jobs = [
+        lambda: backfill_services(spark, source, target, day, day),
+        lambda: merge_service_batch(spark, source, target, 1),
+        lambda: repair_late_members(spark, source, target),
+        lambda: services_by_month(spark, source),
+    ]
+    for job in jobs:
+        with pytest.raises(SourceError, match="servicio.hora_solicitud is missing"):
+            job()
+    after = Warehouse(spark, target)
+    assert all(after.folders(table.name) == before.folders(table.name) for table in star.TABLES)
+
+
+def test_a_hot_service_is_read_through_several_connections(live_source):
+    history = live_source.table("estado_servicio").where("servicio_id = 1")
+    shares = [row[1] for row in history.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) < sum(shares) / 3
+
+
 def test_narrow_ids_and_extra_columns_are_accepted(spark, tmp_path):
     stored = pa.table({"note": ["x"], "sede_id": [2], "id": pa.array([1], pa.int32())})
     pq.write_table(stored, tmp_path / "usuario.parquet")
@@ -120,8 +149,8 @@ class RepeatsOneWrite(Database):
 
     def append(self, table: str, rows: DataFrame) -> None:
         super().append(table, rows)
-        if table in self.pending:
-            self.pending.remove(table)
+        if table.startswith(tuple(self.pending)):
+            self.pending.clear()
             super().append(table, rows)
 
 
@@ -145,16 +174,39 @@ def test_publishing_keeps_an_existing_definition(spark, awkward_warehouse):
 def test_publishing_again_respects_foreign_keys(spark, awkward_warehouse):
     warehouse, database = Warehouse(spark, awkward_warehouse), embedded_database(spark)
     publish(warehouse, database)
-    constraints = [
-        'ALTER TABLE dim_estado ALTER COLUMN "key_dim_estado" NOT NULL',
-        'ALTER TABLE dim_estado ADD PRIMARY KEY ("key_dim_estado")',
-        'ALTER TABLE hecho_servicios ADD FOREIGN KEY ("key_dim_estado") REFERENCES dim_estado',
-    ]
-    database.execute(spark, constraints)
+    link = 'ALTER TABLE hecho_servicios ADD FOREIGN KEY ("key_dim_estado") REFERENCES dim_estado'
+    database.execute(spark, [link])
     publish(warehouse, database)
     assert database.count(spark, "hecho_servicios") == warehouse.last_key(star.FACT_SERVICES)
 
 
+class LosesItsConnection(Database):
+    """Fails while the incident fact is being loaded."""
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        if table.startswith(star.FACT_INCIDENTS.name):
+            raise ConnectionError("simulated outage")
+        super().append(table, rows)
+
+
+def test_a_failed_publish_leaves_the_earlier_rows(spark, awkward_warehouse):
+    warehouse, database = Warehouse(spark, awkward_warehouse), embedded_database(spark)
+    publish(warehouse, database)
+    before = tuples(published_keys(spark, database))
+    expected = sorted((t.name, t.key, warehouse.last_key(t)) for t in star.TABLES)
+    assert [row[:3] for row in before] == expected
+
+    warehouse.clear(star.FACT_SERVICES.name)
+    with pytest.raises(ConnectionError):
+        publish(warehouse, LosesItsConnection(database.url))
+    read = warehouse.rows
+    warehouse.rows = lambda table: read(table).union(read(table))
+    with pytest.raises(Exception, match="duplicate key"):
+        publish(warehouse, database)
+    assert tuples(published_keys(spark, database)) == before
+    assert database.count(spark, "(SELECT * FROM sys.systables WHERE tabletype = 'T')") == 8
+
+
 def test_a_database_does_not_print_its_password():
     # The password is made up for this test.
     database = Database("jdbc:example://host?password=hush", {"password": "hush"})
