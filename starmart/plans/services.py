@@ -12,6 +12,7 @@ from starmart.plans.star import fact_id
 from starmart.rules import DEFAULT_RULES, DURATIONS, PHASES, UNKNOWN_ID, Rules
 from starmart.session import run_all
 from starmart.sources.operational import Source, SourceLike, open_source
+from starmart.sources.scratch import spool
 
 SITE_COLUMNS = ("id_sede", "id_cliente", "id_ciudad")
 
@@ -58,6 +59,15 @@ def through_requester(rows: DataFrame, source: Source, sites: DataFrame) -> Data
     return lookup(rows, located, "id_usuario", fact_id(rows.columns))
 
 
+def ready_for_lookups(rows: DataFrame, source: Source) -> DataFrame:
+    """Rows that were costly to make, stored if requesters or couriers are too many to broadcast.
+
+    Lookups then sample the rows for hot keys, which would compute them again each time.
+    """
+    few = all(fits_broadcast(source.table(name)) for name in ("usuario", "mensajero"))
+    return rows if few else spool(rows)
+
+
 def with_site(rows: DataFrame, source: Source) -> DataFrame:
     """Add the site of each row's ``id_usuario`` and that site's client and city, -1 if unknown."""
     sites = source.table("sede").select("sede_id", "cliente_id", "ciudad_id").toDF(*SITE_COLUMNS)
@@ -94,12 +104,11 @@ def service_durations(
 
 
 def narrowed_to(source: Source, ids: DataFrame, *details: str) -> Source:
-    """A source whose ``servicio`` holds only the checkpointed ``ids``, to work on just those.
+    """A source whose ``servicio`` and ``details`` hold only the rows of the checkpointed ``ids``.
 
-    ``servicio`` and the tables named in ``details`` are cut down to ranges around those ids, which
-    the scans can skip to; ids follow the order of entry, so the ranges are short for services of
-    neighbouring dates. If the ids are few enough to broadcast, the rest of each range is dropped
-    before any shuffle too.
+    The scans skip to ranges around those ids. Ids follow the order of entry, so the ranges are
+    short for services of neighbouring dates. The rest of each range is dropped by a broadcast if
+    the ids are few, and else by a salted join.
     """
     ids = ids.select("id_servicio")
     ranges, count = run_all(source.spark, lambda: covering_ranges(ids, "id_servicio"), ids.count)
@@ -108,7 +117,7 @@ def narrowed_to(source: Source, ids: DataFrame, *details: str) -> Source:
         rows = source.table(table).where(within(column, ranges))
         if count <= _BROADCAST_IDS:
             return only_known(rows, column, F.broadcast(ids))
-        return only_known(rows, column, ids) if table == "servicio" else rows
+        return lookup(rows, ids.toDF(column), column, spread_by="*", how="left_semi")
 
     tables = {table: narrowed(table, "servicio_id") for table in details}
     return source.replacing(servicio=narrowed("servicio", "id"), **tables)

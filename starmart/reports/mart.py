@@ -76,11 +76,14 @@ class LiveMart(Mart):
         attributes = _attributes(fact, wanted)
         needed = wanted | {dimension.natural_id for dimension in attributes}
         if fact is star.FACT_SERVICES:
-            requests = services.loadable_requests(self._source, self.rules)
-            references = self._with_members(requests, needed)
-            rows = self._with_measures(references, needed)
+            rows = services.loadable_requests(self._source, self.rules)
         else:
-            rows = references = self._with_members(self._incidents(needed), needed)
+            rows = self._incidents(needed)
+        rows = references = self._with_members(rows, needed)
+        if any(dim.grows and set(names) - set(rows.columns) for dim, names in attributes.items()):
+            rows = references = self._ready_for_lookups(rows, needed)
+        if fact is star.FACT_SERVICES:
+            rows = self._with_measures(rows, needed)
         for dimension, names in attributes.items():
             if missing := [name for name in names if name not in rows.columns]:
                 link = dimension.natural_id
@@ -92,6 +95,10 @@ class LiveMart(Mart):
                     rows = rows.join(F.broadcast(members) if small else members, link, "left")
         return rows
 
+    def _ready_for_lookups(self, rows: DataFrame, needed: Set[str]) -> DataFrame:
+        kept = {*needed, star.fact_id(rows.columns), "id_usuario", "ts_solicitud"}
+        return services.ready_for_lookups(rows.drop(*set(rows.columns) - kept), self._source)
+
     def _with_members(self, rows: DataFrame, needed: Set[str]) -> DataFrame:
         """Add the attributes that follow directly from a row's date, requester and courier."""
         resolved = rows
@@ -119,6 +126,8 @@ class LiveMart(Mart):
         if "id_estado" in needed:
             listed = self._source.table("estado").where(F.col("id") == INCIDENT).select("id")
             rows = rows.withColumn("id_estado", F.coalesce(listed.scalar(), F.lit(UNKNOWN_ID)))
+        if needed & {"id_sede", "id_mensajero"}:
+            rows = self._ready_for_lookups(rows, needed)
         return rows
 
 

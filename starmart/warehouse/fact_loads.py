@@ -20,6 +20,12 @@ from starmart.warehouse.tables import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The operational tables that each fact is made from.
+FACT_INPUTS = {
+    FACT_SERVICES: ("servicio", "estado_servicio", "documento", "usuario", "estado"),
+    FACT_INCIDENTS: ("novedad", "servicio", "usuario"),
+}
+
 # The order in which a full load gives out each fact's keys.
 _KEY_ORDER = {
     FACT_SERVICES: ["id_servicio"],
@@ -52,13 +58,13 @@ def keyed_services(source: Source, warehouse: Warehouse) -> DataFrame:
 
 def keyed_incidents(kept: DataFrame, source: Source, warehouse: Warehouse) -> DataFrame:
     """Add the incident fact's keys to the incidents that the burst limit has ``kept``."""
-    keyed = with_shared_keys(incidents.with_requester(kept, source), source, warehouse)
+    linked = incidents.with_requester(kept.drop("text", "instant", "ts"), source)
+    keyed = with_shared_keys(services.ready_for_lookups(linked, source), source, warehouse)
     typed = warehouse.with_key(keyed, star.DIM_INCIDENT_TYPE)
     return typed.withColumn(star.DIM_STATE.key, warehouse.key_of(star.DIM_STATE, INCIDENT))
 
 
 def _load_services(warehouse: Warehouse, source: Source, rules: Rules) -> dict[str, int]:
-    source.verify(["servicio", "estado_servicio", "documento", "usuario", "estado"])
     rows = keyed_services(source, warehouse)
     numbered = warehouse.with_new_keys(FACT_SERVICES, rows, _KEY_ORDER[FACT_SERVICES])
     _, read, capped = run_all(
@@ -73,7 +79,6 @@ def _load_services(warehouse: Warehouse, source: Source, rules: Rules) -> dict[s
 
 
 def _load_incidents(warehouse: Warehouse, source: Source, rules: Rules) -> dict[str, int]:
-    source.verify(["novedad", "servicio", "usuario"])
     kept = incidents.limit_bursts(source.table("novedad"), rules)
     rows = keyed_incidents(kept, source, warehouse)
     rows = rows.select(*FACT_INCIDENTS.attributes, *incidents.SERVICE_DAY)
@@ -89,6 +94,7 @@ def load_fact(
 ) -> dict[str, int]:
     """Replace a fact, without committing. Logs and returns what was read, dropped and cleared."""
     load = {FACT_SERVICES: _load_services, FACT_INCIDENTS: _load_incidents}[fact]
+    source.verify(FACT_INPUTS[fact])
     warehouse.truncate(fact)
     counters = load(warehouse, source, rules)
     logger.info("%s: %s", fact.name, ", ".join(f"{name} {n}" for name, n in counters.items()))
