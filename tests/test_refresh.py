@@ -26,7 +26,7 @@ from starmart.warehouse.refresh import refresh
 from starmart.warehouse.summaries import member_summary, monthly_summary
 from starmart.warehouse.tables import Warehouse
 from tests.comparing import assert_same_rows, files_in, tuples
-from tests.samples import at, incident, service
+from tests.samples import at, incident, service, write_source
 
 LATER = date(2026, 1, 15)
 
@@ -79,6 +79,23 @@ def test_a_stopped_run_is_hidden_and_then_resumed(spark, small, awkward, awkward
     assert not refresh(spark, source, target, load_date=LATER).rebuilt
 
 
+@pytest.mark.parametrize("restart", ["same", "other", "changed"])
+def test_only_the_same_source_resumes(spark, small, make_source, target, restart):
+    source = ParquetSource(spark, small)
+    failing = source.table("novedad").where(F.assert_true(F.col("id") < 0, "outage").isNull())
+    with pytest.raises(Exception, match="outage"):
+        refresh(spark, source.replacing(novedad=failing), target, load_date=LATER)
+    if restart == "other":
+        small = make_source(servicio=[service(3)])
+    elif restart == "changed":
+        write_source(Path(small), servicio=[service(3)])
+
+    result = refresh(spark, small, target)
+    stored = tuples(result.warehouse.rows(star.FACT_SERVICES), "id_servicio", "saved")
+    assert bool(result.resumed) == (restart == "same")
+    assert stored == ([(1, LATER), (2, LATER)] if result.resumed else [(3, date.today())])
+
+
 def test_a_fact_written_but_not_finished_is_loaded_again(spark, small, target, monkeypatch):
     written = Event()
 
