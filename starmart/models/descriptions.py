@@ -1,6 +1,5 @@
 """What the free text of incidents says: their likely type, and themes that no type covers."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline
@@ -10,15 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import clean_text, says_something, words
-from starmart.operators.lookups import with_group_totals
+from starmart.operators.lookups import broadcast_if_few, with_group_totals
 from starmart.plans.incidents import reports, with_known_type
 from starmart.rules import NOT_APPLICABLE, UNKNOWN_ID
 from starmart.sources.operational import Source, SourceLike, open_source
 from starmart.sources.scratch import checkpoint
 
-# Words that open a message without saying what happened.
-SMALL_TALK = ("aviso", "buenas", "hola", "ojo", "reporto", "vez")
-
 _CLAUSE_BREAK = r"[\p{P}\p{S}\n]+"
 
 
@@ -63,27 +59,28 @@ def incident_text_themes(
     *,
     min_mentions: int = 5,
     catch_all: str = r"(?i)^otr[oa]s?\b",
-    small_talk: Sequence[str] = SMALL_TALK,
+    max_spread: float = 0.5,
 ) -> DataFrame:
     """Recurring themes in incident descriptions, and whether the list of types lacks each.
 
     A clause's theme is its most widespread pair of neighbouring content words, so different
     wordings around the same core fall together. A service counts once per wording and type, however
-    often it was tapped.
+    often it was tapped. Single words are no theme, and neither are phrases that occur evenly under
+    all types, since they say nothing about what happened.
 
     Args:
         min_mentions: Rarer themes are not reported.
         catch_all: Matches the names of types that say nothing specific, as unnamed types do.
-        small_talk: Words to ignore besides the Spanish stop words.
+        max_spread: A phrase is filler if it is in effect spread over a larger share of the types.
 
     Returns:
         Per ``theme``: its commonest wording as ``example``, its ``mentions``, the specific type
         that it is most often filed under with that type's share, and the share filed under no
-        specific type. ``lacks_type`` is true if no type holds half of it, and it goes without a
-        specific type at least twice as often as descriptions in general do.
+        specific type. ``lacks_type`` is true if at least half of it goes without one, and that
+        exceeds its closest type by more than chance. It may well be true of no theme.
     """
     mentions = checkpoint(_clause_mentions(open_source(spark, source), catch_all))
-    themed = checkpoint(mentions.join(_clause_themes(mentions, small_talk), "clause"))
+    themed = checkpoint(mentions.join(_clause_themes(mentions), "clause"))
     kind, count = F.col("specific_type"), F.col("mentions")
     untyped_share = F.sum(F.when(kind.isNull(), count).otherwise(0)) / F.sum(count)
 
@@ -91,17 +88,22 @@ def incident_text_themes(
         F.min_by("clause", F.struct(-F.col("clause_mentions"), "clause")).alias("example")
     )
     filings = themed.groupBy("theme", kind).agg(F.sum(count).alias("mentions"))
-    most_filed = F.max(F.when(kind.isNull(), 0).otherwise(count))
+    by_kind = mentions.groupBy(kind.alias("kind"))
+    volumes = broadcast_if_few(by_kind.agg(F.sum(count).alias("volume")))
+    filings, kinds = filings.join(volumes, kind.eqNullSafe(F.col("kind"))), volumes.count()
+    rate, most_filed = count / F.col("volume"), F.max(F.when(kind.isNull(), 0).otherwise(count))
     themes = filings.groupBy("theme").agg(
         F.sum(count).alias("mentions"),
         F.min_by(kind, F.struct(kind.isNull(), -count, kind)).alias("closest_type"),
         (most_filed / F.sum(count)).alias("closest_type_share"),
         untyped_share.alias("untyped_share"),
+        F.round(F.sum(rate) ** 2 / F.sum(rate**2), 6).alias("types_in_effect"),
     )
-    often_untyped = F.col("untyped_share") >= 2 * mentions.agg(untyped_share).scalar()
-    lacks_type = often_untyped & (F.col("closest_type_share") < 0.5)
-    recurring = wordings.join(themes.where(count >= min_mentions), "theme")
-    return recurring.withColumn("lacks_type", lacks_type)
+    telling = (count >= min_mentions) & (F.col("types_in_effect") <= max(max_spread * kinds, 1))
+    untyped, closest = F.col("untyped_share"), F.col("closest_type_share")
+    beyond_chance = untyped - closest > 2 * F.sqrt((untyped + closest) / count)
+    recurring = wordings.join(themes.where(telling).drop("types_in_effect"), "theme")
+    return recurring.withColumn("lacks_type", (untyped >= 0.5) & beyond_chance)
 
 
 def _clause_mentions(source: Source, catch_all: str) -> DataFrame:
@@ -121,16 +123,15 @@ def _clause_mentions(source: Source, catch_all: str) -> DataFrame:
     return sightings.groupBy("clause", "specific_type").agg(F.count("*").alias("mentions"))
 
 
-def _clause_themes(mentions: DataFrame, small_talk: Sequence[str]) -> DataFrame:
-    """The ``theme`` of each clause that has content words. A single one is a theme of its own."""
-    ignored = " ".join([*StopWordsRemover.loadDefaultStopWords("spanish"), *small_talk])
+def _clause_themes(mentions: DataFrame) -> DataFrame:
+    """The ``theme`` of each clause that has at least two content words."""
+    ignored = " ".join(StopWordsRemover.loadDefaultStopWords("spanish"))
     content = F.array_except(words(F.col("clause")), words(F.lit(ignored)))
     clauses = mentions.groupBy("clause").agg(F.sum("mentions").alias("clause_mentions"))
     paired = NGram(n=2, inputCol="content", outputCol="pairs").transform(
         clauses.withColumn("content", content)
     )
-    choices = F.when(F.size("content") == 1, F.col("content")).otherwise(F.col("pairs"))
-    candidates = paired.select("clause", "clause_mentions", F.explode(choices).alias("theme"))
+    candidates = paired.select("clause", "clause_mentions", F.explode("pairs").alias("theme"))
     support = F.sum("clause_mentions").alias("support")
     supported = with_group_totals(candidates, "theme", "clause", support)
     return supported.groupBy("clause", "clause_mentions").agg(

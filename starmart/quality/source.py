@@ -98,13 +98,13 @@ def double_submitted_services(
     spark: SparkSession,
     source: SourceLike,
     *,
-    within_minutes: float = 5,
+    within_minutes: float = 15,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Services of the fact that repeat the one just before them, and so may inflate demand.
+    """Services of the fact that soon follow an equal order, and so may inflate demand.
 
-    A repeat has the same requester, billed client, courier and vehicle type, with nulls equal. Each
-    service is compared only with its predecessor, however many a requester places.
+    Equal orders have the same requester, billed client, courier and vehicle type, with nulls equal.
+    Each service is compared only with the last equal one, whatever else was ordered in between.
     """
     source = open_source(spark, source)
     order = F.struct("billed_client", "id_mensajero", "id_tipo_vehiculo").alias("order")

@@ -6,6 +6,7 @@ import pytest
 
 from starmart.plans.incidents import fact_incidents_local_time
 from starmart.quality.loads import quarantine_dropped_rows
+from starmart.quality.source import double_submitted_services
 from starmart.rules import DURATIONS, Rules
 from starmart.sources.operational import declared_types
 from starmart.sources.store import Store
@@ -114,3 +115,13 @@ def test_the_quarantine_keeps_whole_rows_of_the_last_run(spark, make_source, awk
     stored = Store(spark, target).read("quarantine_novedad")
     assert stored.columns == [*declared_types("novedad"), "date", "reason"]
     assert tuples(stored, "descripcion") == [("a\nb",)]
+
+
+def test_an_equal_order_within_a_quarter_of_an_hour_is_a_repeat(spark, make_source):
+    orders = [(0, 7), (5, 8), (14, 7), (30, 7)]
+    rows = [
+        service(number, at(minute), usuario_id=1, mensajero_id=courier)
+        for number, (minute, courier) in enumerate(orders, start=1)
+    ]
+    repeats = double_submitted_services(spark, make_source(servicio=rows))
+    assert tuples(repeats, "id_servicio", "repeats_service", "minutes_after") == [(3, 1, 14)]

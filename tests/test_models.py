@@ -184,10 +184,11 @@ def test_a_time_that_is_normal_in_one_city_is_unusual_in_another(spark, make_sou
     ]
 
 
-def test_a_planted_theme_is_found_to_lack_a_type(spark, make_source):
+def test_a_planted_theme_lacks_a_type_and_filler_is_no_theme(spark, make_source):
     # The reports are made up.
     reports = [(1, "La llanta está pinchada, sigo aquí")] * 40
     reports += [(2, "Hay un PERRO bravo; sigo aquí"), (None, "otra vez el perro bravo ladra")] * 4
+    reports += [(2, "asdf"), (None, "ok"), (2, "ok, asdf")] * 6
     taps = [incident(100 + n, 1, descripcion="botón de prueba") for n in range(50)]
     source = make_source(
         novedad=taps
@@ -201,5 +202,4 @@ def test_a_planted_theme_is_found_to_lack_a_type(spark, make_source):
     assert tuples(themes, "theme", "mentions", "closest_type", "lacks_type") == [
         ("llanta pinchada", 40, 1, False),
         ("perro bravo", 8, None, True),
-        ("sigo aqui", 44, 1, False),
     ]
