@@ -14,6 +14,7 @@ from starmart.plans.star import DIMENSIONS, SOURCED_DIMENSIONS
 from starmart.quality import drift, loads
 from starmart.quality import source as source_faults
 from starmart.reports import activity, couriers, delays, demand, estimates, incidents, trends
+from starmart.reports.dashboard import refresh_dashboard
 from starmart.session import session_builder
 from starmart.settings import Settings, read_settings
 from starmart.warehouse import audit, extracts, freshness, publish, refresh, summaries, tables
@@ -169,6 +170,10 @@ class Commands:
         publish.publish(tables.Warehouse(self.spark, self.target), self.settings.dashboard)
         return publish.published_summary(self.spark, self.settings.dashboard)
 
+    def dashboard(self) -> DataFrame:
+        """Store the answers to the nine business questions in a folder."""
+        return refresh_dashboard(self.spark, self.target, self.arguments.folder)
+
     def sql(self) -> DataFrame:
         """Run a Spark SQL query on the warehouse's tables."""
         tables.Warehouse(self.spark, self.target).create_views()
@@ -205,6 +210,7 @@ def _parser() -> ArgumentParser:
     add(Commands.merge).add_argument("dimension", choices=[d.name for d in SOURCED_DIMENSIONS])
     add(Commands.sql).add_argument("query")
     add(Commands.stage).add_argument("folder")
+    add(Commands.dashboard).add_argument("folder")
     for command in (
         Commands.create,
         Commands.reset,
