@@ -31,7 +31,7 @@ def text_of(*runs: list[str]) -> str:
 def table(spark, rows, schema: str) -> DataFrame:
     """The rows in a few partitions, with extra columns whose names invite clashes."""
     given = short_list(spark, rows, schema).repartition(3)
-    return given.withColumns({name: F.lit("extra") for name in CLASHING if name not in given.columns})
+    return given.withColumns({n: F.lit("extra") for n in CLASHING if n not in given.columns})
 
 
 def documents(spark, rows) -> DataFrame:

@@ -19,7 +19,7 @@ def brute_force(rows):
     kept = {}
     for conv_id, log in logs.items():
         equal = [other for other, turns in logs.items() if turns == log]
-        continued = any(len(turns) > len(log) and turns[: len(log)] == log for turns in logs.values())
+        continued = any(turns[:-1][: len(log)] == log for turns in logs.values())
         if conv_id == min(equal) and not continued:
             text = "".join(f"<|im_start|>{role}\n{said}<|im_end|>\n" for role, said in log)
             kept[conv_id] = (len(log), len(equal), text)

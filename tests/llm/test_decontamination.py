@@ -39,7 +39,7 @@ def test_sample_documents_with_an_item_are_found_and_no_others(spark, sample):
 def test_any_three_substitutions_are_found_and_four_are_not(spark):
     item = prose(1, 13)
     changes = [*combinations(range(13), 3), *combinations(range(13), 4)]
-    texts = [text_of(["x" if n in some else word for n, word in enumerate(item)]) for some in changes]
+    texts = [text_of(["x" if n in some else w for n, w in enumerate(item)]) for some in changes]
     docs = documents(spark, list(enumerate(texts)))
     found = by_id(find_contamination(docs, benchmark(spark, [(1, text_of(item))])))
     assert all(found[n].contaminated == (len(some) == 3) for n, some in enumerate(changes))
@@ -61,7 +61,8 @@ def test_a_tiny_alphabet_equals_brute_force(spark, as_if_large, monkeypatch, bro
 def test_spans_cover_a_reformatted_item(spark):
     item, short = prose(1, 30), prose(2, 6)
     shouted = " — ".join(f"{word.upper()}!!" for word in item).removesuffix("!!")
-    texts = [f"😀 first {shouted}, then more.{text_of(item)}", text_of(["a"], short), text_of(short[:5])]
+    texts = [f"😀 first {shouted}, then more.{text_of(item)}"]
+    texts += [text_of(["a"], short), text_of(short[:5])]
     items = benchmark(spark, [(7, text_of(item)), (8, text_of(short)), (9, "a")])
     found = by_id(find_contamination(documents(spark, list(enumerate(texts))), items))
     quoted = [[text[start:end] for start, end in found[n].spans] for n, text in enumerate(texts)]

@@ -15,7 +15,8 @@ def brute_force(rows, length):
     for doc_id, matches in split.items():
         words = [match[0] for match in matches]
         for start in range(len(words) - length + 1):
-            places.setdefault(hash(tuple(words[start : start + length])), []).append((doc_id, start))
+            window = hash(tuple(words[start : start + length]))
+            places.setdefault(window, []).append((doc_id, start))
     marks = {doc_id: (set(), set()) for doc_id in split}
     for found in (found for found in places.values() if len(found) > 1):
         for rank, (doc_id, start) in enumerate(found):
@@ -27,8 +28,8 @@ def brute_force(rows, length):
         return list(zip(starts, sorted(matches[n].end() for n in marked if n + 1 not in marked)))
 
     return {
-        doc_id: (len(repeated), len(removed), *(spans(split[doc_id], m) for m in (repeated, removed)))
-        for doc_id, (repeated, removed) in marks.items()
+        doc_id: (*map(len, both), *(spans(split[doc_id], marked) for marked in both))
+        for doc_id, both in marks.items()
     }
 
 
@@ -61,14 +62,15 @@ def test_fifty_words_are_a_passage_and_forty_nine_are_not(spark):
 
 
 def test_odd_rows(spark):
-    passage, twice, filler = text_of(prose(1, 60)), text_of(prose(2, 60)), text_of(prose(3, 200_000))
+    passage, twice = text_of(prose(1, 60)), text_of(prose(2, 60))
+    filler = text_of(prose(3, 200_000))
     rows = [(1, None), (2, ""), (3, passage), (3, "same id"), (None, passage), (None, None)]
     rows += [(4, twice), (4, twice), (5, f"{filler} {passage}"), (6, "la " * 20_000)]
     found = cut_repeated_passages(documents(spark, rows)).collect()
     expected = [(1, 0, ""), (2, 0, ""), (3, 60, passage), (3, 0, "same id"), (None, 60, "")]
     expected += [(None, 0, ""), (4, 60, twice), (4, 60, twice), (5, 60, f"{filler} ")]
     expected += [(6, 20_000, "la  ")]
-    assert Counter((row.doc_id, row.n_repeated_words, row.text) for row in found) == Counter(expected)
+    assert Counter((r.doc_id, r.n_repeated_words, r.text) for r in found) == Counter(expected)
 
 
 def test_empty_table(spark):

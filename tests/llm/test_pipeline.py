@@ -14,7 +14,8 @@ ITEM = text_of(prose(0, 20))
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    items = table(spark, [(1, ITEM)], "item_id long, text string")
+    items.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -26,7 +27,7 @@ def test_every_stage_takes_effect(spark, folder):
     rows = [(n, text, "aa", "site", None) for n, text in enumerate(texts)]
     table(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
 
-    library = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    library = SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     found = {doc_id: row.ids for doc_id, row in by_id(run(spark, folder)).items()}
     assert found == {0: library.encode(clean), 5: library.encode(f"{private} [EMAIL]")}
 

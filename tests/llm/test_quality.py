@@ -54,7 +54,8 @@ def test_only_a_host_with_enough_evidence_is_blocked(spark, as_if_large):
     found = judge_documents(docs).collect()
     rates = {row.host: row.host_failure_rate for row in found}
     assert {row.host for row in found if row.host_blocked} == {"spam.example"}
-    assert 0.1 < rates["site0.example"] < rates["small.example"] < 0.5 < rates["spam.example"] < 60 / 64
+    assert 0.1 < rates["site0.example"] < rates["small.example"] < 0.5
+    assert 0.5 < rates["spam.example"] < 60 / 64
 
     kept = drop_poor_documents(docs)
     assert kept.columns == docs.columns

@@ -22,7 +22,8 @@ def brute_force(url, rules, default="allow"):
 
 def judge(spark, rows, rules, **options):
     pages = table(spark, rows, "page_id long, url string")
-    return Counter(map(tuple, judge_urls(pages, table(spark, rules, RULE_SCHEMA), **options).collect()))
+    judged = judge_urls(pages, table(spark, rules, RULE_SCHEMA), **options)
+    return Counter(map(tuple, judged.collect()))
 
 
 def test_sample_equals_brute_force(spark, sample):
@@ -41,13 +42,14 @@ def test_nested_rules_across_slices_equal_brute_force(spark, as_if_large):
         return chance.choice(["", *["/" + "".join(chance.choices("a/.😀", k=longest))] * 4])
 
     rules = [(chance.choice(["allow", "block"]), host(), path(n % 4)) for n in range(300)]
-    rows = [(n, f"http://{chance.choice(['', 'x.', '.'])}{host()}{path(n % 6)}") for n in range(3000)]
+    starts = ["http://", "http://x.", "http://."]
+    rows = [(n, chance.choice(starts) + host() + path(n % 6)) for n in range(3000)]
     expected = Counter((n, url, *brute_force(url, rules, "block")) for n, url in rows)
     assert judge(spark, rows, rules, default="block") == expected
 
 
 def test_odd_rows(spark):
-    urls = [None, "", "example.org/es/", "://", "http:///es/", "http://org", "http://example.org?/es/"]
+    urls = [None, "", "example.org/es/", "://", "http:///es/", "http://org", "http://a.org?/es/"]
     urls += ["HTTP://A.Example.ORG/es/x#y", "http://example.org/ES/", "http://notexample.org/es/"]
     urls += ["http://example.org:80/es/", "http://example.org./es/", "x?u=http://É.com/de/\n://b/"]
     urls += [f"http://{'a.' * 20_000}example.org/en/1{'2' * 100_000}"]

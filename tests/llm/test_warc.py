@@ -1,9 +1,11 @@
 """The archives here, and the records that their payloads quote, are made up for the tests."""
 
 import gzip
+import os
 from base64 import b32encode
 from collections import Counter
 from hashlib import sha1
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -35,18 +37,20 @@ def expected_index(rows):
 
 def test_sample_round_trip(spark, sample):
     rows = [tuple(page.values()) for page in stored(sample, "pages")]
-    assert Counter(row[:5] for row in warc_round_trip(spark, sample).collect()) == expected_index(rows)
+    found = warc_round_trip(spark, sample).collect()
+    assert Counter(row[:5] for row in found) == expected_index(rows)
 
 
 @pytest.mark.parametrize("compress", [True, False])
 def test_odd_pages_round_trip(spark, as_if_large, tmp_path, compress):
     folder, quoting = str(tmp_path / "a folder"), "\r\n\r\n" + record(b"fake").decode() * 3
-    rows = [(1, None, None), (2, "", ""), (3, "http://a/\r\nPage-ID: 9", quoting), (4, "u", quoting)]
-    rows += [(5, "u", "é😀"), (5, "u", "é😀"), (5, "v", "é😀"), (None, "u", "é😀"), (None, "u", "own")]
-    rows += [(6, "u" * 100_000, text_of(prose(1, 200_000))), *[(n, "u", "hot") for n in range(10, 60)]]
+    rows = [(1, None, None), (2, "", ""), (3, "u\r\nPage-ID: 9", quoting), (4, "u", quoting)]
+    rows += [(5, "u", "é😀"), (5, "u", "é😀"), (5, "v", "é😀"), (None, "u", "é😀")]
+    rows += [(6, "u" * 100_000, text_of(prose(1, 200_000))), (None, "u", "own")]
+    rows += [(n, "u", "hot") for n in range(10, 60)]
     files = write_warc(table(spark, rows, SCHEMA), folder, compress=compress, file_bytes=5000)
     assert sum(row.records for row in files.collect()) == len(rows)
-    assert {Path(row.path).name for row in files.collect()} == {p.name for p in Path(folder).iterdir()}
+    assert {Path(row.path).name for row in files.collect()} == set(os.listdir(folder))
 
     records = read_warc(spark, folder, split_bytes=100_000)
     assert Counter(row[:5] for row in index_pages(records).collect()) == expected_index(rows)
@@ -57,17 +61,19 @@ def test_odd_pages_round_trip(spark, as_if_large, tmp_path, compress):
 def test_records_inside_payloads_are_rejected(spark, tmp_path, wrap):
     quoted = wrap(record(b"quoted"))
     overreaching = b"WARC/1.0\r\nContent-Length: 300\r\n\r\n"
-    blocks = [quoted * 20, b"", (quoted * 9)[:-4], overreaching, b"WARC/1." * 99, wrap(record(quoted))]
+    blocks = [quoted * 20, b"", (quoted * 9)[:-4], overreaching]
+    blocks += [b"WARC/1." * 99, wrap(record(quoted))]
     members = [wrap(record(block)) for block in blocks * 3]
     (tmp_path / "nested.warc").write_bytes(b"".join(members))
     found = read_warc(spark, str(tmp_path), split_bytes=151).orderBy("offset").collect()
     assert [row.payload for row in found] == blocks * 3
-    assert [row.offset for row in found] == [sum(map(len, members[:n])) for n in range(len(members))]
+    assert [row.offset for row in found] == [0, *accumulate(map(len, members[:-1]))]
 
 
 def test_a_broken_chain_fails_unless_that_is_allowed(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"whole") + record(record(b"quoted") + b"rest")[:-6])
-    assert [row.payload for row in read_warc(spark, str(tmp_path), strict=False).collect()] == [b"whole"]
+    salvaged = read_warc(spark, str(tmp_path), strict=False).collect()
+    assert [row.payload for row in salvaged] == [b"whole"]
     with pytest.raises(Exception, match="no whole record"):
         read_warc(spark, str(tmp_path)).collect()
 
