@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,14 +70,15 @@ def declared_types(name: str) -> dict[str, str]:
     return dict(column.split() for column in SCHEMAS[name].split(", "))
 
 
-def _mismatches(name: str, rows: DataFrame) -> list[str]:
+def _require_columns(name: str, rows: DataFrame) -> None:
     stored, problems = {column.lower(): kind for column, kind in rows.dtypes}, []
     for column, kind in declared_types(name).items():
         if column not in stored:
             problems.append(f"column {name}.{column} is missing")
         elif stored[column] != kind and (stored[column], kind) not in _WIDENINGS:
             problems.append(f"column {name}.{column} is {stored[column]}, not {kind}")
-    return problems
+    if problems:
+        raise SourceError("; ".join(problems))
 
 
 class Source(ABC):
@@ -97,10 +99,7 @@ class Source(ABC):
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema. On first use it is checked as ``verify`` does."""
         if name not in self._verified:
-            stored = self.as_stored(name)
-            if problems := _mismatches(name, stored):
-                raise SourceError("; ".join(problems))
-            self._verified[name] = self._declared(name, stored)
+            self._verified[name] = self._open(name)
         return self._verified[name]
 
     def version(self, name: str) -> str | None:
@@ -121,8 +120,9 @@ class Source(ABC):
         """This source with some tables swapped for the given rows."""
         return _Overlay(self, tables)
 
-    def _declared(self, name: str, stored: DataFrame) -> DataFrame:
-        types = declared_types(name)
+    def _open(self, name: str) -> DataFrame:
+        stored, types = self.as_stored(name), declared_types(name)
+        _require_columns(name, stored)
         return stored.select(*(F.col(column).cast(kind) for column, kind in types.items()))
 
     def _problem(self, name: str) -> str | None:
@@ -139,6 +139,9 @@ class ParquetSource(Source):
     A table's files are listed once, so all steps of a job see the same rows.
     """
 
+    # Reading a schema takes a job, and streams open their source anew for each batch.
+    _sound_versions: ClassVar[dict[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
         self.folder = folder
@@ -151,8 +154,12 @@ class ParquetSource(Source):
         file = f"{name}.parquet"
         return self._files.stamp(file) if self._files.has(file) else None
 
-    def _declared(self, name: str, stored: DataFrame) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+    def _open(self, name: str) -> DataFrame:
+        path, version = self._path(name), self.version(name)
+        if self._sound_versions.get(path) != version:
+            _require_columns(name, self.as_stored(name))
+            self._sound_versions[path] = version
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def _path(self, name: str) -> str:
         if not self._files.has(f"{name}.parquet"):
