@@ -9,6 +9,7 @@ The seeds of both sides are joined, and each hit is verified on the words around
 of the benchmark's seeds keeps nearly all other seeds of the corpus from becoming rows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations
@@ -20,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.documents import (
-    SPANS,
     as_lists,
     doc_id_of,
+    in_parts,
     keyed_texts,
     map_batches,
     select_rows,
@@ -115,8 +116,10 @@ def find_contamination(
         .groupBy("row")
         .agg(
             F.array_sort(F.collect_set("item_id")).alias("item_ids"),
-            F.array_sort(F.collect_set("span")).alias("spans"),
+            F.collect_set("span").alias("spans"),
         )
+        .withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
+        .select("row", "item_ids", _merged(F.col("starts"), F.col("ends")).alias("spans"))
     )
     judged = keyed_texts(docs).select("row").join(found, "row", "left")
     return judged.select(
@@ -124,7 +127,7 @@ def find_contamination(
         "row",
         F.col("spans").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
-        _merged(F.coalesce("spans", F.array())).alias("spans"),
+        F.coalesce("spans", F.array()).alias("spans"),
     )
 
 
@@ -163,16 +166,11 @@ def _verified(hits: DataFrame, overlap: Overlap) -> DataFrame:
     return hits.select("row", "item_id", F.explode(spans).alias("span"))
 
 
-def _merged(spans: Column) -> Column:
-    """Join those of the sorted spans that overlap."""
-
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(done, span))
-
-    return F.aggregate(spans, F.array().cast(SPANS), add)
+def _merged(starts: Column, ends: Column) -> Column:
+    """The union of spans, from their starts and their ends, each sorted on their own."""
+    opens = F.filter(starts, lambda start, n: F.coalesce(start > F.get(ends, n - 1), F.lit(True)))
+    closes = F.filter(ends, lambda end, n: F.coalesce(end < F.get(starts, n + 1), F.lit(True)))
+    return F.zip_with(opens, closes, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
 
 def _bloom_filter(known: DataFrame, size: int) -> Broadcast:
@@ -205,6 +203,10 @@ def _words(texts: pa.Array) -> Words:
     return Words.split(texts, NOT_ALPHANUMERIC).folded("NFKD", r"[^\pL\pN]+")
 
 
+def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
+    return window_hashes(hashes, _shifts(mask), seed=int(mask, 2))
+
+
 def _context(
     overlap: Overlap, words: Words, hashes: np.ndarray, positions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,7 +218,7 @@ def _context(
     return owners, places, fingerprints(hashes[places]) * (places == wanted)
 
 
-def _item_seeds(overlap: Overlap, batch: pa.RecordBatch) -> dict:
+def _item_seeds(overlap: Overlap, batch: pa.RecordBatch) -> Iterator[dict]:
     words = _words(batch["text"])
     hashes, counts = words.hashes(), words.counts
     is_long = np.repeat(counts >= overlap.needed, counts)
@@ -225,31 +227,30 @@ def _item_seeds(overlap: Overlap, batch: pa.RecordBatch) -> dict:
     is_short = (counts >= overlap.min_item_words) & (counts < overlap.needed)
     starts.append(("1" * overlap.min_item_words, words.bounds[:-1][is_short]))
 
-    seeds = [window_hashes(hashes, _shifts(mask), int(mask, 2))[found] for mask, found in starts]
-    positions = np.concatenate([found for _, found in starts])
-    owners, _, prints = _context(overlap, words, hashes, positions)
-    return {
-        "seed": np.concatenate(seeds).view(np.int64),
-        "item_id": batch["item_id"].take(owners),
-        "item_words": as_lists(prints),
-        "needed": np.minimum(counts[owners], overlap.needed),
-    }
+    seeds = np.concatenate([_seeds(hashes, mask)[found] for mask, found in starts])
+    for seed, positions in in_parts(seeds, np.concatenate([found for _, found in starts])):
+        owners, _, prints = _context(overlap, words, hashes, positions)
+        yield {
+            "seed": seed.view(np.int64),
+            "item_id": batch["item_id"].take(owners),
+            "item_words": as_lists(prints),
+            "needed": np.minimum(counts[owners], overlap.needed),
+        }
 
 
-def _document_seeds(overlap: Overlap, bloom: Broadcast, batch: pa.RecordBatch) -> dict:
+def _document_seeds(overlap: Overlap, bloom: Broadcast, batch: pa.RecordBatch) -> Iterator[dict]:
     words = _words(batch["text"])
-    hashes, seeds, positions = words.hashes(), [], []
+    hashes = words.hashes()
     for mask in (*overlap.masks, "1" * overlap.min_item_words):
-        every = window_hashes(hashes, _shifts(mask), int(mask, 2))
-        positions.append(_passing(bloom.value, every))
-        seeds.append(every[positions[-1]])
-    owners, places, prints = _context(overlap, words, hashes, np.concatenate(positions))
-    edges = np.stack([words.starts[places], words.ends[places]])
-    starts, ends = words.code_points(edges, owners[:, None])
-    return {
-        "seed": np.concatenate(seeds).view(np.int64),
-        "row": batch["row"].take(owners),
-        "words": as_lists(prints),
-        "starts": as_lists(starts),
-        "ends": as_lists(ends),
-    }
+        seeds = _seeds(hashes, mask)
+        for (positions,) in in_parts(_passing(bloom.value, seeds)):
+            owners, places, prints = _context(overlap, words, hashes, positions)
+            edges = np.stack([words.starts[places], words.ends[places]])
+            starts, ends = words.code_points(edges, owners[:, None])
+            yield {
+                "seed": seeds[positions].view(np.int64),
+                "row": batch["row"].take(owners),
+                "words": as_lists(prints),
+                "starts": as_lists(starts),
+                "ends": as_lists(ends),
+            }

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from starmart.operators.lookups import broadcast_if_few
 
 BATCH_BYTES = 1 << 20
-SPANS = "array<struct<start:int,end:int>>"
 
+_PART_ROWS = 20_000
 _ROW_OVERHEAD = 64
 _SIGN_BIT = -(1 << 63)
 
@@ -70,20 +70,31 @@ def bounded_batches(
 
 def map_batches(
     rows: DataFrame,
-    work: Callable[[pa.RecordBatch], dict],
+    work: Callable[[pa.RecordBatch], dict | Iterable[dict]],
     schema: str,
     cut: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]] = bounded_batches,
 ) -> DataFrame:
-    """Run ``work`` on each batch that ``cut`` makes. It returns the columns of ``schema``."""
+    """Run ``work`` on each batch that ``cut`` makes.
+
+    It returns the columns of ``schema``, or yields them in parts if they can outgrow the batch.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cut(batches):
-            yield pa.RecordBatch.from_pydict(work(batch), arrow_schema)
+            result = work(batch)
+            for columns in [result] if isinstance(result, dict) else result:
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def in_parts(*columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Equally long arrays, a bounded number of rows at a time."""
+    for start in range(0, len(columns[0]), _PART_ROWS):
+        yield tuple(column[start : start + _PART_ROWS] for column in columns)
+
+
 class SharedModel:
     """A model of bounded size that each Python worker receives, with its code, and unpacks once."""
 

@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -104,18 +105,17 @@ def _words(texts: pa.Array) -> Words:
     return Words.split(texts, NOT_LETTERS).folded("NFD", r"^\PL+|[^\pL\pM]+")
 
 
-def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bucket of every n-gram. A space marks both ends of a word."""
+def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word and the bucket of every n-gram, in parts. A space marks both ends of a word."""
     data, offsets = raw_bytes(pc.binary_join_element_wise(" ", vocabulary, " ", ""))
     owners = np.repeat(np.arange(len(vocabulary)), np.diff(offsets))
-    packed, words, buckets = data.astype(np.uint64), [], []
-    for order in range(2, max(_ORDERS) + 1):
-        packed = packed[:-1] << 8 | data[order - 1 :]
-        if order in _ORDERS:
-            whole = np.flatnonzero(owners[: len(packed)] == owners[order - 1 :])
-            words.append(owners[whole])
-            buckets.append(packed[whole] * MULTIPLIER >> (64 - _BUCKET_BITS))
-    return np.concatenate(words), np.concatenate(buckets).view(np.int64)
+    for start, order in product(range(0, len(data), BATCH_BYTES), _ORDERS):
+        lasts = owners[start + order - 1 :][:BATCH_BYTES]
+        packed = np.zeros(len(lasts), np.uint64)
+        for shift in range(order):
+            packed = packed << 8 | data[start + shift :][: len(lasts)]
+        whole = np.flatnonzero(owners[start:][: len(lasts)] == lasts)
+        yield lasts[whole], (packed[whole] * MULTIPLIER >> (64 - _BUCKET_BITS)).view(np.int64)
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +124,8 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for lang in batch["lang"].unique():
             words = _words(batch["text"].filter(pc.equal(batch["lang"], lang)))
             uses = np.bincount(words.codes, minlength=len(words.vocabulary))
-            owners, buckets = _ngrams(words.vocabulary)
-            totals[lang.as_py()] += np.bincount(buckets, uses[owners], _BUCKETS)
+            for owners, buckets in _ngrams(words.vocabulary):
+                totals[lang.as_py()] += np.bincount(buckets, uses[owners], _BUCKETS)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
         columns = {"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": counts[seen]}
@@ -165,8 +165,10 @@ class _Evidence:
 
 def _evidence(model: LanguageModel, words: Words) -> _Evidence:
     size = len(words.vocabulary)
-    owners, buckets = _ngrams(words.vocabulary)
-    scores = np.array([np.bincount(owners, own[buckets], size) for own in model.log_probabilities])
+    scores = np.zeros((len(model.languages), size))
+    for owners, buckets in _ngrams(words.vocabulary):
+        for score, own in zip(scores, model.log_probabilities):
+            score += np.bincount(owners, own[buckets], size)
     # N-grams of several orders cover the same letters, so their evidence is averaged.
     relative = np.exp((scores - scores.max(axis=0)) / len(_ORDERS), dtype=np.float32) + _LOAN_WORD
     pairs, uses = np.unique(words.owners() * size + words.codes, return_counts=True)

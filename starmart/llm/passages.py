@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.documents import SPANS, doc_id_of, keyed_texts, map_batches
+from starmart.llm.documents import doc_id_of, in_parts, keyed_texts, map_batches
 from starmart.llm.words import (
     Words,
     combine,
@@ -42,9 +42,10 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 _HEADS = "head long, row binary, start int, stop int"
 _SUFFIXES = "head long, after binary, before binary, row binary, position int"
 _FIRSTS = "row binary, origin int, first long, only long"
+_SPANS = "array<struct<start:int,end:int>>"
 _RESULT = (
     "row binary, n_words long, n_repeated_words long, n_removed_words long, "
-    f"repeated_spans {SPANS}, removed_spans {SPANS}, text string"
+    f"repeated_spans {_SPANS}, removed_spans {_SPANS}, text string"
 )
 
 
@@ -171,28 +172,27 @@ def _unmatched_windows(batch: pa.RecordBatch, words: Words) -> np.ndarray:
     return covered(origins + starts, origins + stops, len(words))
 
 
-def _suffixes(sampler: _Sampler, batch: pa.RecordBatch) -> dict:
+def _suffixes(sampler: _Sampler, batch: pa.RecordBatch) -> Iterator[dict]:
     """The suffixes with a shared head: the words after it, and backwards those before it."""
-    words, reach = Words.split(batch["text"]), sampler.reach
-    hashes = words.hashes()
+    words, window, reach = Words.split(batch["text"]), sampler.window, sampler.reach
+    hashes, owners = words.hashes(), words.owners()
     suffixes, prints = sampler.retain(words, hashes), fingerprints(hashes)
-    shared = ~_unmatched_windows(batch, words)[suffixes.starts]
-    positions = suffixes.positions[shared]
-    low, high = suffixes.starts[shared, None], suffixes.stops[shared, None] - 1 + sampler.window
 
-    def read(shifts: np.ndarray) -> pa.Array:
-        places = positions[:, None] + shifts
+    def read(chosen: np.ndarray, shifts: np.ndarray) -> pa.Array:
+        low, high = suffixes.starts[chosen, None], suffixes.stops[chosen, None] - 1 + window
+        places = suffixes.positions[chosen, None] + shifts
         found = prints.take(places, mode="clip") * ((low <= places) & (places < high))
         return cut_bytes(found.tobytes(), np.arange(len(found) + 1) * reach * found.itemsize)
 
-    owners = words.owners()[positions]
-    return {
-        "head": suffixes.heads[shared],
-        "after": read(np.arange(sampler.window - reach, sampler.window)),
-        "before": read(-1 - np.arange(reach)),
-        "row": batch["row"].take(owners),
-        "position": positions - words.bounds[owners],
-    }
+    for (shared,) in in_parts(np.flatnonzero(~_unmatched_windows(batch, words)[suffixes.starts])):
+        positions = suffixes.positions[shared]
+        yield {
+            "head": suffixes.heads[shared],
+            "after": read(shared, np.arange(window - reach, window)),
+            "before": read(shared, -1 - np.arange(reach)),
+            "row": batch["row"].take(owners[positions]),
+            "position": positions - words.bounds[owners[positions]],
+        }
 
 
 def _whole_heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
