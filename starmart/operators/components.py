@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from starmart.sources.scratch import spool
 
-_SALTS = 4096
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, with the lowest node of its ``component``.
@@ -38,7 +36,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _with_lowest_peer(links: DataFrame) -> DataFrame:
     """Add the lowest peer of each link's node. Salting spreads a hub's links over many tasks."""
-    salted = links.withColumn("salt", F.pmod(F.hash("peer"), F.lit(_SALTS)))
+    salts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = links.withColumn("salt", F.pmod(F.hash("peer"), F.lit(salts)))
     parts = salted.groupBy("node", "salt").agg(F.min("peer").alias("lowest"))
     parts = parts.withColumn("lowest", F.min("lowest").over(Window.partitionBy("node")))
     return salted.join(parts, ["node", "salt"])
