@@ -8,9 +8,9 @@ keys thus fill 190 tables from 80 minhashes instead of 1,520.
 Documents that share a bucket are only candidates. Each link is confirmed on the full shingle sets,
 in two rounds that lose no link but spare a large group all of its pairs:
 
-1. Each document is compared with one other, the most typical document in any of its buckets.
-2. Where a bucket then still holds several groups, those outside its largest group are searched
-   against the bucket in blocks. Exact bounds on the overlap rule out most of them.
+1. Each document is compared with one other, the most typical that it meets in a few of the tables.
+2. Where a bucket of any table then still holds several groups, those outside its largest group are
+   searched against the others in blocks. Exact bounds on the overlap rule out most of them.
 """
 
 from collections.abc import Iterable
@@ -36,13 +36,14 @@ from starmart.llm.documents import (
 )
 from starmart.llm.words import Words, combine, running_offsets, window_hashes
 from starmart.operators.components import connected_components
-from starmart.operators.lookups import lookup
+from starmart.operators.lookups import broadcast_if_few, lookup
+from starmart.operators.stacking import stack
 from starmart.sources.scratch import spool
 
 _HASHES_PER_HALF = 4
 _MOST_HALVES = 63
 _PARITY_WORDS = 16
-_CROWDED_BUCKET = 32
+_CROWD = 32
 _BLOCK = 256
 
 
@@ -67,6 +68,10 @@ class Similarity:
         if self.chance_of_miss(_MOST_HALVES) > self.miss_rate:
             raise ValueError(f"{self} needs too many tables: raise percent or miss_rate")
 
+    def links(self, common: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether sets with so many shingles in common, and so many in sum, are alike enough."""
+        return 100 * common >= self.percent * (sizes - common)
+
     def chance_of_miss(self, halves: int) -> float:
         """The chance that fewer than two of so many half keys agree for a pair at the limit."""
         agree = (self.percent / 100) ** _HASHES_PER_HALF
@@ -94,10 +99,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     sets = spool(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("set_hash")
-        .agg(F.min("row").alias("node"), F.first("halves").alias("halves"))
+        .agg(F.min("row").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "halves")))
     )
-    groups = _with_component(sets.drop("halves"), _components(docs, sets, similarity))
-    placed = lookup(sketches.drop("halves"), groups.drop("node"), "set_hash", spread_by="row")
+    groups = _with_component(sets, _components(docs, sets, similarity))[["set_hash", "component"]]
+    placed = lookup(sketches.drop("halves"), groups, "set_hash", spread_by="row")
     return placed.withColumn("component", F.coalesce("component", "row")).select(
         doc_id_of("row").alias("doc_id"),
         "row",
@@ -120,19 +125,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each ``node``, a distinct set of shingles, that shares a bucket."""
-    buckets = spool(_shared_buckets(sets))
-    leaders = spool(buckets.groupBy("node").agg(F.min("leader")["node"].alias("other")))
-    candidates = keyed_texts(select_rows(docs, leaders.select("node"), "left_semi"))
-    schema = "node binary, text string, n_shingles long, parity array<long>"
+    """The ``component`` of each ``node``, a distinct set of shingles, that may share a bucket."""
+    sets = spool(_with_shared_halves(sets))
+    candidates = keyed_texts(select_rows(docs, sets.select("node"), "left_semi"))
+    schema = "node binary, text string, parity array<long>"
     describe = partial(_describe, similarity)
     texts = spool(map_batches(candidates.dropDuplicates(["row"]), describe, schema))
 
-    to_leader = _confirm(leaders.where(F.col("node") != F.col("other")), texts, similarity)
-    groups = spool(_with_component(leaders.select("node"), connected_components(to_leader)))
+    to_leader = _confirm(spool(_leaders(sets)), texts, similarity)
+    groups = spool(_with_component(sets, connected_components(to_leader)))
 
-    members = _with_component(buckets.drop("leader"), groups)
-    bridges = _confirm(spool(_between_groups(members, texts, similarity)), texts, similarity)
+    members = spool(_with_bounds(_searches(groups, similarity), texts, similarity))
+    bridges = _confirm(spool(_possible_links(members, similarity)), texts, similarity)
     merged = connected_components(bridges.select("component", "other_component"))
     merged = lookup(groups, merged.toDF("component", "merged"), "component", spread_by="node")
     return merged.select("node", F.coalesce("merged", "component").alias("component"))
@@ -143,11 +147,10 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several, with the bucket's ``leader``.
+def _with_shared_halves(sets: DataFrame) -> DataFrame:
+    """Blank the half keys that no other set has, and count them as the set's ``oddity``.
 
-    A half key that no other set has cannot be part of a shared key, so it is not paired. The leader
-    is the set with the fewest such half keys.
+    They cannot be part of a shared key, and a set without two others shares no bucket at all.
     """
     unshared = (
         sets.select("node", F.posexplode("halves").alias("slot", "half"))
@@ -158,64 +161,94 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
         .agg(F.bit_or(F.expr("shiftleft(1L, slot)")).alias("unshared"))
     )
     marks = F.zeroifnull("unshared")
-    shared = sets.join(unshared, "node", "left").select(
-        "node",
-        F.bit_count(marks).alias("oddity"),
-        F.filter("halves", lambda _, slot: F.getbit(marks, slot) == 0).alias("halves"),
-    )
-    shared = spool(shared.where(F.size("halves") >= 2))
-    later = F.slice("halves", F.col("slot") + 2, F.size("halves"))
-    members = (
-        shared.select("*", F.posexplode("halves").alias("slot", "one"))
-        .select("node", "oddity", "one", F.explode(later).alias("other"))
-        .select("node", "oddity", F.xxhash64("one", "other").alias("bucket"))
+    halves = F.transform("halves", lambda half, slot: F.when(F.getbit(marks, slot) == 0, half))
+    return (
+        sets.join(unshared, "node", "left")
+        .where(F.size("halves") - F.bit_count(marks) >= 2)
+        .select("node", "n_shingles", F.bit_count(marks).alias("oddity"), halves.alias("halves"))
     )
-    leaders = (
+
+
+def _by_half(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.posexplode("halves").alias("slot", "half")).dropna(subset="half")
+
+
+def _by_bucket(sets: DataFrame, partners: int) -> DataFrame:
+    """A row per set and table, where a table pairs a ``half`` with one of so many after it."""
+    later = F.array_compact(F.slice("halves", F.col("slot") + 2, partners))
+    pairs = _by_half(sets).withColumn("partner", F.explode(later))
+    return pairs.withColumn("bucket", F.xxhash64("half", "partner")).drop("halves", "partner")
+
+
+def _leaders(sets: DataFrame) -> DataFrame:
+    """Each ``node`` with the least odd ``other`` in its buckets of neighbouring half keys."""
+    members = _by_bucket(sets, partners=1)
+    leaders = spool(
         members.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.min(F.struct("oddity", "node")).alias("leader"))
         .where(F.col("size") > 1)
     )
-    return lookup(members.drop("oddity"), spool(leaders.drop("size")), "bucket", "node", "inner")
+    return (
+        lookup(members, leaders, "bucket", spread_by="node", how="inner")
+        .groupBy("node")
+        .agg(F.min("leader")["node"].alias("other"))
+        .where(F.col("node") != F.col("other"))
+    )
 
 
-def _between_groups(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket but no group, unless bounds prove that they are not linked."""
+def _searches(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Who ``asks`` and who ``answers`` in each ``search``, for all buckets with several groups.
+
+    Those outside a bucket's main group search each other. They also search the members of the main
+    group that have the bucket's first half key, so a large group is not listed once per table.
+    """
+    members = _by_bucket(groups, partners=similarity.halves)
     mixed = spool(
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
-        .where(F.col("main.count") < F.col("size"))
-        .withColumn("main", F.col("main.component"))
+        .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
+        .where(F.col("groups") > 1)
+        .select("bucket", F.col("main.component").alias("main"))
     )
-    members = spool(lookup(members, mixed, "bucket", "node", "inner"))
-    members = spool(_with_bounds(members, texts, similarity))
-
-    blocks = F.ceil(F.col("size") / _BLOCK)
-    one = members.where(F.col("component") != F.col("main"))
-    one = one.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).alias("one")
-    other = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).alias("other")
-    once = F.expr("other.component = other.main OR one.component < other.component")
-    pairs = one.join(other, ["bucket", "block"]).where(once & _may_link(similarity))
-    return pairs.select(
-        "one.node",
-        "one.component",
-        F.col("other.node").alias("other"),
-        F.col("other.component").alias("other_component"),
-    ).distinct()
+    outsiders = spool(
+        lookup(members, mixed, "bucket", spread_by="node", how="inner")
+        .where(F.col("component") != F.col("main"))
+        .select("node", "n_shingles", "component", "bucket", "main", "half")
+    )
+
+    def role(rows: DataFrame, *search: str, asks: bool, answers: bool) -> DataFrame:
+        marks = {"search": F.xxhash64(*search), "asks": F.lit(asks), "answers": F.lit(answers)}
+        return rows.withColumns(marks).select("node", "n_shingles", "component", *marks)
+
+    roles = stack(
+        [
+            role(outsiders, "bucket", asks=True, answers=True),
+            role(outsiders, "main", "half", asks=True, answers=False).distinct(),
+            role(_by_half(groups), "component", "half", asks=False, answers=True),
+        ]
+    )
+    roles, askers, answerers = spool(roles), F.count_if("asks"), F.count_if("answers")
+    searches = roles.groupBy("search").agg(
+        ((askers > 0) & (F.count("*") > 1)).alias("has_pair"),
+        (F.least(askers, answerers) > _CROWD).alias("crowded"),
+        F.ceil(answerers / _BLOCK).alias("blocks"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    return lookup(roles, spool(searches.where("has_pair")), "search", "node", "inner")
 
 
 def _with_bounds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each member's size, parity and ``shareable`` shingles, and drop those with too few.
+    """Add each member's parity and ``shareable`` shingles, and drop those with too few.
 
     A common passage gathers many unrelated documents in a bucket. Counting the shingles of all
-    members of crowded buckets shows which have too much text of their own to be linked there.
+    members of crowded searches shows which have too much text of their own to be linked there.
     """
-    crowded = F.col("size") > _CROWDED_BUCKET
-    crowd = texts.join(members.where(crowded).select("node").distinct(), "node", "left_semi")
-    schema = "node binary, shingle long"
+    members = spool(members)
+    crowd = broadcast_if_few(members.where("crowded").select("node").distinct())
+    crowd = texts.select("node", "text").join(crowd, "node", "left_semi")
     own = (
-        map_batches(crowd.select("node", "text"), partial(_list_shingles, similarity), schema)
+        map_batches(crowd, partial(_list_shingles, similarity), "node binary, shingle long")
         .groupBy("shingle")
         .agg(F.count("*").alias("sets"), F.min("node").alias("node"))
         .where(F.col("sets") == 1)
@@ -223,11 +256,27 @@ def _with_bounds(members: DataFrame, texts: DataFrame, similarity: Similarity) -
         .agg(F.count("*").alias("own"))
     )
     described = members.join(texts.drop("text").join(own, "node", "left"), "node")
-    shareable = F.col("n_shingles") - F.zeroifnull(F.when(crowded, F.col("own")))
-    enough = 100 * shareable >= similarity.percent * F.col("n_shingles")
+    shareable = F.col("n_shingles") - F.zeroifnull(F.when(F.col("crowded"), F.col("own")))
+    best_partner = F.greatest("smallest", shareable)
+    enough = similarity.links(shareable, F.col("n_shingles") + best_partner)
     return described.where(enough).withColumn("shareable", shareable)
 
 
+def _possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Run the searches, block by block. Only pairs that pass the bounds become rows."""
+    blocks = F.col("blocks")
+    one = members.where("asks").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    other = members.where("answers").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    once = F.expr("NOT other.asks OR one.component < other.component")
+    pairs = one.alias("one").join(other.alias("other"), ["search", "block"])
+    return pairs.where(once & _may_link(similarity)).select(
+        "one.node",
+        "one.component",
+        F.col("other.node").alias("other"),
+        F.col("other.component").alias("other_component"),
+    ).distinct()
+
+
 def _may_link(similarity: Similarity) -> Column:
     """False only for pairs that are certainly not linked.
 
@@ -238,16 +287,14 @@ def _may_link(similarity: Similarity) -> Column:
         for word in range(_PARITY_WORDS)
     )
     sizes = F.col("one.n_shingles") + F.col("other.n_shingles")
-
-    def suffices(overlap: Column) -> Column:
-        return (100 + similarity.percent) * overlap >= similarity.percent * sizes
-
-    return suffices(F.least("one.shareable", "other.shareable")) & suffices((sizes - bits) / 2)
+    shareable = F.least("one.shareable", "other.shareable")
+    return similarity.links(shareable, sizes) & similarity.links((sizes - bits) / 2, sizes)
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose ``node`` and ``other`` are linked, going by their words and not by hashes."""
-    texts, columns = texts.select("node", "text"), pairs.columns
+    involved = broadcast_if_few(pairs.select("node").union(pairs.select("other")).distinct())
+    texts, columns = texts.select("node", "text").join(involved, "node", "left_semi"), pairs.columns
     both = lookup(pairs, texts, "node", "other", "inner")
     both = lookup(both, texts.toDF("other", "other_text"), "other", "node", "inner", usage=pairs)
     schema = ", ".join(f"{name} binary" for name in columns)
@@ -256,7 +303,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         shingles = cache(partial(_exact_shingles, similarity.shingle_words))
         sides = (map(shingles, batch[side].to_pylist()) for side in ("text", "other_text"))
         common, sizes = np.array([(len(a & b), len(a) + len(b)) for a, b in zip(*sides)]).T
-        found = 100 * common >= similarity.percent * (sizes - common)
+        found = similarity.links(common, sizes)
         return {name: batch[name].filter(found) for name in columns}
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -312,7 +359,6 @@ def _describe(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     return {
         "node": batch["row"],
         "text": batch["text"],
-        "n_shingles": [len(own) for own in sets],
         "parity": as_lists(np.packbits(odd, axis=1).view(np.int64)),
     }
 
