@@ -33,9 +33,16 @@ _AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |(?-i:(?<=[a-z0-9]) AT (?=[a-z0-9]))"
 _PLAIN_AT = rf" at (?=[a-z0-9.-]{{0,252}}[a-z0-9](?:{_DOT}))"
 _SEPARATOR = re.compile(f"({_DOT})|{_AT}|{_PLAIN_AT}", re.IGNORECASE | re.ASCII)
 
+# Numbers that are complete as they stand: cards in one run or in fours, and IP addresses.
+_WHOLE_NUMBER = re.compile(
+    r"(?<![0-9.-])(?:[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})"
+    r"(?![0-9])"
+)
+_RUN_ON = re.compile("(?<=[0-9]) [0-9]")
+
 # Every text in which a transducer edits anything matches this pattern, in the syntax of RE2.
 MAY_BE_DISGUISED = (
-    rf"[^\x00-\x7f\x{{c0}}-\x{{ff}}]| @ | AT "
+    rf"[^\x00-\x7f\x{{c0}}-\x{{ff}}]| @ | AT |[0-9] [0-9]"
     rf"|(?i)\b(?:{_DIGIT_NAME}|plus|dot)\b|[\[({{<] ?(?:at|[@.]) ?[\])}}>]"
 )
 
@@ -68,8 +75,8 @@ class Rewritten:
 
 
 def transducers() -> tuple[Transducer, ...]:
-    """Those for homoglyphs, for disguised separators and for spelled digits, in order of use."""
-    return partial(_plain_characters, _homoglyphs()), _plain_separators, _plain_digits
+    """Those for homoglyphs, separators, spelled digits and run-on numbers, in order of use."""
+    return partial(_plain_characters, _homoglyphs()), _plain_separators, _plain_digits, _set_apart
 
 
 def _homoglyphs() -> dict[str, str]:
@@ -100,3 +107,10 @@ def _plain_separators(text: str) -> Iterator[Edit]:
 def _plain_digits(text: str) -> Iterator[Edit]:
     for match in _SPELLED_DIGIT.finditer(text):
         yield *match.span(), str(_DIGIT_NAMES.index(match[1].lower())) if match[1] else "+"
+
+
+def _set_apart(text: str) -> Iterator[Edit]:
+    """Break the line between numbers that a space would otherwise join into one of no kind."""
+    numbers = (match.span() for match in _WHOLE_NUMBER.finditer(text))
+    sides = {side for start, end in numbers for side in (start - 1, end)}
+    return ((side, side + 1, "\n") for side in sorted(sides) if _RUN_ON.match(text, side))

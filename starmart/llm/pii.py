@@ -1,8 +1,8 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
 The detectors run on the text as it is, and again after each transducer that undoes a disguise such
-as ``ann [at] example [dot] org``. What they find there is mapped back to the characters of the
-source, so that redaction removes the whole disguise and nothing else.
+as ``ann [at] example [dot] org`` or sets run-on numbers apart. What they find there is mapped back
+to the characters of the source, so that redaction removes the whole disguise and nothing else.
 """
 
 import re

@@ -55,13 +55,16 @@ def plain_spans(text):
 
 
 def test_sample_equals_the_definitions(spark, sample):
+    def listed(spans):
+        return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda s: s[1]))
+
     expected = {}
     for doc in stored(sample, "documents"):
-        spans = plain_spans(doc["text"])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        spans, runs = plain_spans(doc["text"]), re.finditer(r"\b[0-9]{16}\b", doc["text"])
+        run_on = {("card", *match.span()) for match in runs if luhn(match[0])} - set(spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS)
-        digest = sha256(listed.encode()).hexdigest()
-        expected[doc["doc_id"]] = (doc["doc_id"], *counts, digest, listed, 0)
+        digest, every = sha256(listed(spans).encode()).hexdigest(), listed([*spans, *run_on])
+        expected[doc["doc_id"]] = (doc["doc_id"], *counts, digest, every, len(run_on))
     assert by_id(personal_data(spark, sample)) == expected
 
 
@@ -84,6 +87,16 @@ def test_disguised_spans_map_back_to_the_source(spark):
         assert redacted[n].text == f"{before}[{kind.upper()}]{after}"
 
 
+def test_numbers_side_by_side_do_not_hide_each_other(spark):
+    cases = {
+        "+1 (555) 555-0123 4111111111111111 ok": "[PHONE] [CARD] ok",
+        "+1 (555) 555-0123 4111 1111 1111 1111": "[PHONE] [CARD]",
+        "4111111111111111 192.0.2.7 4111111111111111": "[CARD] [IP] [CARD]",
+    }
+    found = by_id(redact_personal_data(documents(spark, list(enumerate(cases)))))
+    assert [found[n].text for n in range(len(cases))] == list(cases.values())
+
+
 def test_ordinary_prose_is_left_alone(spark):
     texts = ["Look at example.org at one, or at two on the dot.", "Привет, one plus two is three."]
     found = find_personal_data(documents(spark, list(enumerate(texts))))
