@@ -11,6 +11,7 @@ places, and a task works out each distinct chunk only once.
 
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache, partial
 from itertools import pairwise
 
@@ -19,22 +20,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.documents import (
-    BATCH_BYTES,
-    SharedModel,
-    bounded_batches,
-    map_batches,
-    whole_text,
-)
+from starmart.llm.documents import SharedModel, bounded_batches, map_batches, whole_text
 from starmart.llm.piece_model import SPACE_MARK, PieceModel
 from starmart.llm.words import continues_character, cut_bytes, raw_bytes
 
 _CACHED_CHUNKS = 1 << 18
 _CACHED_PAIRS = 1 << 17
 _LONGEST_CACHED_CHUNK = 64
+_DECODED = "doc_id long, ids array<int>, text string"
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -45,16 +41,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     of equal score go from the left. Other columns are ignored, and an empty table gives an empty
     result.
     """
-    text = F.replace(whole_text(docs), F.lit(SPACE_MARK), F.lit(" "))
-    prefix = F.when(docs["text"] != "", " " * model.dummy_prefix).otherwise("")
-    texts = docs.select(docs["doc_id"].cast("long"), F.concat(prefix, text).alias("text"))
-    encoder = SharedModel(docs.sparkSession, BacktrackingEncoder(model))
-
-    def encode(batch: pa.RecordBatch) -> dict:
-        return {"doc_id": batch["doc_id"], "ids": encoder.value.encode(batch["text"])}
-
-    cut = partial(bounded_batches, limit=2 * BATCH_BYTES)
-    return map_batches(texts, encode, "doc_id long, ids array<int>", cut)
+    return _encoded(docs, model, "doc_id long, ids array<int>", lambda columns: columns)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -66,14 +53,34 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
     ids = F.coalesce(encoded["ids"].cast("array<int>"), F.array())
     rows = encoded.select(encoded["doc_id"].cast("long"), ids.alias("ids"))
+    decode = _decoder(encoded.sparkSession, model)
+    return map_batches(rows, decode, _DECODED, partial(bounded_batches, column="ids"))
+
+
+def round_trip_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, with one Python worker per task, not two."""
+    return _encoded(docs, model, _DECODED, _decoder(docs.sparkSession, model))
+
+
+def _encoded(docs: DataFrame, model: PieceModel, schema: str, finish: Callable) -> DataFrame:
+    text = F.replace(whole_text(docs), F.lit(SPACE_MARK), F.lit(" "))
+    prefix = F.when(docs["text"] != "", " " * model.dummy_prefix).otherwise("")
+    texts = docs.select(docs["doc_id"].cast("long"), F.concat(prefix, text).alias("text"))
+    encoder = SharedModel(docs.sparkSession, BacktrackingEncoder(model))
+
+    def encode(batch: pa.RecordBatch) -> dict:
+        return finish({"doc_id": batch["doc_id"], "ids": encoder.value.encode(batch["text"])})
+
+    return map_batches(texts, encode, schema)
+
+
+def _decoder(spark: SparkSession, model: PieceModel) -> Callable:
     prefixed = np.zeros(len(model.surfaces), bool)
     prefixed[[n for piece, n in model.ids.items() if piece[0] == " "]] = model.dummy_prefix
-    tables = encoded.sparkSession.sparkContext.broadcast((pa.array(model.surfaces), prefixed))
-    schema, cut = "doc_id long, ids array<int>, text string", partial(bounded_batches, column="ids")
-    return map_batches(rows, partial(_decode, tables), schema, cut)
+    return partial(_decode, spark.sparkContext.broadcast((pa.array(model.surfaces), prefixed)))
 
 
-def _decode(tables: Broadcast, batch: pa.RecordBatch) -> dict:
+def _decode(tables: Broadcast, batch: pa.RecordBatch | dict) -> dict:
     surfaces, prefixed = tables.value
     ids, bounds = batch["ids"].flatten(), batch["ids"].offsets.to_numpy()
     data, offsets = raw_bytes(surfaces.take(ids).fill_null(b""))

@@ -12,7 +12,7 @@ from starmart.llm.language import identify_languages, train_languages
 from starmart.llm.near_duplicates import Similarity, group_near_duplicates
 from starmart.llm.passages import cut_repeated_passages
 from starmart.llm.piece_model import PieceModel, load_piece_model
-from starmart.llm.pieces import decode_documents, encode_documents
+from starmart.llm.pieces import round_trip_documents
 from starmart.llm.pii import KINDS, find_personal_data
 from starmart.llm.quality import judge_documents
 from starmart.llm.urls import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
@@ -67,9 +67,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    model = corpus_tokenizer()
-    encoded = encode_documents(read_table(spark, folder, "documents"), model)
-    return decode_documents(encoded, model).select(
+    return round_trip_documents(read_table(spark, folder, "documents"), corpus_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
