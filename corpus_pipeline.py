@@ -5,15 +5,18 @@ corpus tables. All but the last return the columns of ``documents`` and leave ou
 empty table passes through as an empty table, and every text is read whole.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.near_duplicates import drop_near_duplicates
-from starmart.llm.pieces import decode_documents, encode_documents
+from starmart.llm.pieces import round_trip_documents
 from starmart.llm.pii import redact_personal_data
 from starmart.llm.quality import drop_poor_documents
 from starmart.llm.queries import corpus_tokenizer, read_table
+from starmart.session import session_builder
 from starmart.sources.scratch import spool
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -51,8 +54,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens, like an empty one.
     """
-    model = corpus_tokenizer()
-    return decode_documents(encode_documents(docs, model), model).select(
+    return round_trip_documents(docs, corpus_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
@@ -75,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spool(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(session_builder().getOrCreate(), arguments.folder).write.parquet(arguments.output)
