@@ -247,10 +247,11 @@ def _with_bounds(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     members = spool(members)
     crowd = broadcast_if_few(members.where("crowded").select("node").distinct())
     crowd = texts.select("node", "text").join(crowd, "node", "left_semi")
+    schema = "shingle long, sets long, node binary"
     own = (
-        map_batches(crowd, partial(_list_shingles, similarity), "node binary, shingle long")
+        map_batches(crowd, partial(_count_shingles, similarity), schema)
         .groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.min("node").alias("node"))
+        .agg(F.sum("sets").alias("sets"), F.min("node").alias("node"))
         .where(F.col("sets") == 1)
         .groupBy("node")
         .agg(F.count("*").alias("own"))
@@ -363,7 +364,10 @@ def _describe(similarity: Similarity, batch: pa.RecordBatch) -> dict:
     }
 
 
-def _list_shingles(similarity: Similarity, batch: pa.RecordBatch) -> dict:
+def _count_shingles(similarity: Similarity, batch: pa.RecordBatch) -> dict:
+    """Each shingle of a batch once, with the number of sets that have it and one of those."""
     sets = _hashed_shingles(similarity, batch["text"])
     owners = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
-    return {"node": batch["node"].take(owners), "shingle": np.concatenate(sets).view(np.int64)}
+    shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+    nodes = batch["node"].take(owners[first])
+    return {"shingle": shingles.view(np.int64), "sets": counts, "node": nodes}
