@@ -18,7 +18,7 @@ from starmart.plans.dimensions import DEFAULT_STYLE, INPUTS, Style, dimension_ro
 from starmart.plans.incidents import limit_bursts
 from starmart.plans.lifecycle import clear_outliers
 from starmart.plans.services import narrowed_to
-from starmart.plans.star import FACT_INCIDENTS, FACT_SERVICES, FACTS, Table
+from starmart.plans.star import DIM_DATE, FACT_INCIDENTS, FACT_SERVICES, FACTS, Table
 from starmart.rules import DEFAULT_RULES, Rules
 from starmart.session import run_concurrently
 from starmart.sources.operational import (
@@ -75,13 +75,16 @@ def start_replica(
 ) -> Warehouse:
     """Copy the source into the warehouse and refresh from that copy, with ``refresh``'s settings.
 
-    Do this again after a full refresh or another feed has filled a fact.
+    Do this again after a full refresh or another feed has filled a fact. Batch numbers go on from
+    where they were, unless the warehouse has been reset.
     """
     source, warehouse = open_source(spark, source), Warehouse(spark, target)
     source.verify()
+    if not warehouse.last_key(DIM_DATE):
+        warehouse.forget_batches(_FEED)
 
     def copy(name: str) -> None:
-        rows = _marked(source.table(name), None, present=True)
+        rows = _marked(source.table(name), warehouse.last_batch(_FEED), present=True)
         warehouse.create(f"{_FEED}_{name}", rows.schema, bucket_by=rows.columns[0])
         warehouse.replace(f"{_FEED}_{name}", rows)
 
@@ -157,7 +160,7 @@ def _identity(name: str) -> list[str]:
     return columns if name == "estado_servicio" else columns[:1]
 
 
-def _marked(rows: DataFrame, batch: int | None, present: bool) -> DataFrame:
+def _marked(rows: DataFrame, batch: int, present: bool) -> DataFrame:
     return rows.withColumns({"batch": F.lit(batch).cast("bigint"), "present": F.lit(present)})
 
 
