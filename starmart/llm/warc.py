@@ -26,8 +26,10 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import MapType, StringType, StructType
 
-from starmart.llm.documents import bounded_batches, map_batches
+from starmart.llm.documents import BATCH_BYTES, bounded_batches, map_batches
 from starmart.llm.warc_records import RECORD_END, Split, format_record, locate, parse_record
 from starmart.operators.lookups import lookup
 from starmart.sources.folder import Folder
@@ -38,9 +40,15 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _URL_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
 
 _CANDIDATES = "path string, size long, offset long, successor long, exit long"
-_RECORDS = (
-    "path string, offset long, headers map<string,string>, payload binary, payload_digest string"
+_RECORD = (
+    StructType()
+    .add("path", "string")
+    .add("offset", "long")
+    .add("headers", MapType(StringType(), StringType()))
+    .add("payload", "binary")
+    .add("payload_digest", "string")
 )
+_HEADER_BYTES = 500
 
 
 def write_warc(
@@ -106,7 +114,7 @@ def read_warc(
     splits = files.withColumn("offset", starts).repartition(tasks, "path", "offset")
     candidates = spool(map_batches(splits, partial(_candidates, split_bytes), _CANDIDATES, _singly))
     entries = _reachable(files, candidates).repartition(tasks, "path", "offset")
-    return map_batches(entries, partial(_read_chain, split_bytes, strict), _RECORDS, _singly)
+    return entries.mapInArrow(partial(_read_chains, split_bytes, strict), _RECORD)
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -179,26 +187,30 @@ def _candidates(split_bytes: int, batch: pa.RecordBatch) -> dict:
     }
 
 
-def _read_chain(split_bytes: int, strict: bool, batch: pa.RecordBatch) -> dict:
-    (row,) = batch.to_pylist()
-    offset, offsets, headers, payloads = row["offset"], [], [], []
-    with closing(Split(row["path"], offset, split_bytes - offset % split_bytes)) as split:
+def _read_chains(
+    split_bytes: int, strict: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    schema, held, size = to_arrow_schema(_RECORD), [], 0
+    for entry in (row for batch in batches for row in batch.to_pylist()):
+        for record in _chain(entry["path"], entry["offset"], split_bytes, strict):
+            held.append(record)
+            if (size := size + len(record["payload"]) + _HEADER_BYTES) >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def _chain(path: str, offset: int, split_bytes: int, strict: bool) -> Iterator[dict]:
+    """The records from a true boundary to the end of its split."""
+    with closing(Split(path, offset, split_bytes - offset % split_bytes)) as split:
         while offset < split.end and (found := split.record(offset)):
-            fields, block = parse_record(found[0])
-            is_http = fields.get("content-type", "").startswith("application/http")
-            payloads.append(block.partition(RECORD_END)[2] if is_http else block)
-            headers.append(fields)
-            offsets.append(offset)
+            headers, payload = parse_record(found[0])
+            if headers.get("content-type", "").startswith("application/http"):
+                payload = payload.partition(RECORD_END)[2]
+            yield dict(zip(_RECORD.names, (path, offset, headers, payload, _digest(payload))))
             offset = found[1]
     if strict and offset < split.end:
-        raise ValueError(f"{row['path']} has no whole record at offset {offset}")
-    return {
-        "path": [row["path"]] * len(offsets),
-        "offset": offsets,
-        "headers": headers,
-        "payload": payloads,
-        "payload_digest": list(map(_digest, payloads)),
-    }
+        raise ValueError(f"{path} has no whole record at offset {offset}")
 
 
 def _digest(payload: bytes) -> str:
