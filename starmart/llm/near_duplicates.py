@@ -44,6 +44,7 @@ _HASHES_PER_HALF = 4
 _MOST_HALVES = 63
 _PARITY_WORDS = 16
 _CROWD = 32
+_CROWD_OF_LONG_TEXTS = 2
 _BLOCK = 256
 
 
@@ -229,9 +230,12 @@ def _searches(groups: DataFrame, similarity: Similarity) -> DataFrame:
         ]
     )
     roles, askers, answerers = spool(roles), F.count_if("asks"), F.count_if("answers")
+    # Parity bits say little about long texts, so there a few are a crowd already.
+    is_long = F.min("n_shingles") > 2 * 64 * _PARITY_WORDS
+    crowd = F.when(is_long, _CROWD_OF_LONG_TEXTS).otherwise(_CROWD)
     searches = roles.groupBy("search").agg(
         ((askers > 0) & (F.count("*") > 1)).alias("has_pair"),
-        (F.least(askers, answerers) > _CROWD).alias("crowded"),
+        (F.least(askers, answerers) > crowd).alias("crowded"),
         F.ceil(answerers / _BLOCK).alias("blocks"),
         F.min("n_shingles").alias("smallest"),
     )

@@ -42,6 +42,7 @@ def test_crowds_chains_and_common_passages_equal_brute_force(spark, as_if_large)
     texts = [edited(base, chance.randint(0, 6), chance) for _ in range(700)]
     texts += [edited(text, 1, chance) for text in texts[:100]]
     texts += [passage + prose(100 + n, chance.randint(3, 30)) for n in range(150)]
+    texts += [edited(prose(4, 3000), chance.randint(30, 70), chance) for _ in range(20)]
     texts.append(prose(3, 150))
     for _ in range(40):
         texts.append(edited(texts[-1], 3, chance))
