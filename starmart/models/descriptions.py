@@ -65,13 +65,13 @@ def incident_text_themes(
 
     A clause's theme is its most widespread pair of neighbouring content words, so different
     wordings around the same core fall together. A service counts once per wording and type, however
-    often it was tapped. Single words are no theme, and neither are phrases that occur evenly under
-    all types, since they say nothing about what happened.
+    often it was tapped. A single word is no theme. Words that occur evenly under all types say
+    nothing about what happened, and are part of none.
 
     Args:
         min_mentions: Rarer themes are not reported.
         catch_all: Matches the names of types that say nothing specific, as unnamed types do.
-        max_spread: A phrase is filler if it is in effect spread over a larger share of the types.
+        max_spread: A word is filler if it is in effect spread over a larger share of the types.
 
     Returns:
         Per ``theme``: its commonest wording as ``example``, its ``mentions``, the specific type
@@ -80,7 +80,8 @@ def incident_text_themes(
         exceeds its closest type by more than chance. It may well be true of no theme.
     """
     mentions = checkpoint(_clause_mentions(open_source(spark, source), catch_all))
-    themed = checkpoint(mentions.join(_clause_themes(mentions), "clause"))
+    themes = _clause_themes(mentions, _filler_words(mentions, max_spread))
+    themed = checkpoint(mentions.join(themes, "clause"))
     kind, count = F.col("specific_type"), F.col("mentions")
     untyped_share = F.sum(F.when(kind.isNull(), count).otherwise(0)) / F.sum(count)
 
@@ -88,21 +89,16 @@ def incident_text_themes(
         F.min_by("clause", F.struct(-F.col("clause_mentions"), "clause")).alias("example")
     )
     filings = themed.groupBy("theme", kind).agg(F.sum(count).alias("mentions"))
-    by_kind = mentions.groupBy(kind.alias("kind"))
-    volumes = broadcast_if_few(by_kind.agg(F.sum(count).alias("volume")))
-    filings, kinds = filings.join(volumes, kind.eqNullSafe(F.col("kind"))), volumes.count()
-    rate, most_filed = count / F.col("volume"), F.max(F.when(kind.isNull(), 0).otherwise(count))
+    most_filed = F.max(F.when(kind.isNull(), 0).otherwise(count))
     themes = filings.groupBy("theme").agg(
         F.sum(count).alias("mentions"),
         F.min_by(kind, F.struct(kind.isNull(), -count, kind)).alias("closest_type"),
         (most_filed / F.sum(count)).alias("closest_type_share"),
         untyped_share.alias("untyped_share"),
-        F.round(F.sum(rate) ** 2 / F.sum(rate**2), 6).alias("types_in_effect"),
     )
-    telling = (count >= min_mentions) & (F.col("types_in_effect") <= max(max_spread * kinds, 1))
     untyped, closest = F.col("untyped_share"), F.col("closest_type_share")
     beyond_chance = untyped - closest > 2 * F.sqrt((untyped + closest) / count)
-    recurring = wordings.join(themes.where(telling).drop("types_in_effect"), "theme")
+    recurring = wordings.join(themes.where(count >= min_mentions), "theme")
     return recurring.withColumn("lacks_type", (untyped >= 0.5) & beyond_chance)
 
 
@@ -123,8 +119,20 @@ def _clause_mentions(source: Source, catch_all: str) -> DataFrame:
     return sightings.groupBy("clause", "specific_type").agg(F.count("*").alias("mentions"))
 
 
-def _clause_themes(mentions: DataFrame) -> DataFrame:
-    """The ``theme`` of each clause that has at least two content words."""
+def _filler_words(mentions: DataFrame, max_spread: float) -> DataFrame:
+    """The words that are about equally frequent under most types. Having no type counts as one."""
+    kinds = mentions.withColumn("kind", F.coalesce("specific_type", F.lit(UNKNOWN_ID)))
+    volumes = broadcast_if_few(kinds.groupBy("kind").agg(F.sum("mentions").alias("volume")))
+    uses = kinds.withColumn("word", F.explode(F.split("clause", " "))).groupBy("word", "kind")
+    rates = uses.agg(F.sum("mentions").alias("uses")).join(volumes, "kind")
+    rate = F.col("uses") / F.col("volume")
+    spreads = rates.groupBy("word").agg((F.sum(rate) ** 2 / F.sum(rate**2)).alias("kinds"))
+    even = F.col("kinds") > max(max_spread * volumes.count(), 1)
+    return broadcast_if_few(spreads.where(even).select("word"))
+
+
+def _clause_themes(mentions: DataFrame, filler: DataFrame) -> DataFrame:
+    """The ``theme`` of each clause that has two neighbouring content words."""
     ignored = " ".join(StopWordsRemover.loadDefaultStopWords("spanish"))
     content = F.array_except(words(F.col("clause")), words(F.lit(ignored)))
     clauses = mentions.groupBy("clause").agg(F.sum("mentions").alias("clause_mentions"))
@@ -132,6 +140,9 @@ def _clause_themes(mentions: DataFrame) -> DataFrame:
         clauses.withColumn("content", content)
     )
     candidates = paired.select("clause", "clause_mentions", F.explode("pairs").alias("theme"))
+    for side in (1, -1):
+        sided = candidates.withColumn("word", F.substring_index("theme", " ", side))
+        candidates = sided.join(filler, "word", "left_anti").drop("word")
     support = F.sum("clause_mentions").alias("support")
     supported = with_group_totals(candidates, "theme", "clause", support)
     return supported.groupBy("clause", "clause_mentions").agg(
