@@ -5,14 +5,20 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from starmart.operators import lookups
+from starmart.plans import services
+from starmart.plans.incidents import limit_bursts
 from starmart.plans.lifecycle import service_milestones
 from starmart.plans.services import service_durations
 from starmart.reports import couriers, delays, demand, incidents, trends
+from starmart.rules import DEFAULT_RULES
 from starmart.sources.operational import open_source
+from starmart.sources.scratch import checkpoint
 from starmart.sources.store import Store
-from starmart.warehouse.fact_loads import keyed_services, surrogate_keys
+from starmart.warehouse.fact_loads import keyed_incidents, keyed_services, surrogate_keys
 from starmart.warehouse.tables import Warehouse
-from tests.comparing import physical_plan
+from tests.comparing import assert_same_rows, physical_plan
+from tests.event_log import stages_of
 
 
 def columns_read(rows: DataFrame) -> list[set[str]]:
@@ -73,3 +79,40 @@ def test_looking_up_a_batch_skips_the_files_between_its_ids(spark, target, as_if
     assert len(matching.collect()) == 101
     scan = matching._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 2000
+
+
+@pytest.mark.parametrize("report", [False, True])
+def test_incidents_meet_their_services_and_the_burst_limit_once(
+    spark, awkward, awkward_warehouse, tmp_path, as_if_large, report
+):
+    def job() -> None:
+        source, warehouse = open_source(spark, awkward), Warehouse(spark, awkward_warehouse)
+        if report:
+            incidents.incident_slices(spark, source).collect()
+        else:
+            kept = limit_bursts(source.table("novedad"), DEFAULT_RULES)
+            keyed_incidents(kept, source, warehouse).collect()
+
+    stages = stages_of(spark, tmp_path, job)
+    assert sum({"servicio", "shuffle"} <= stage for stage in stages) == 1
+    assert sum("Window" in stage for stage in stages) == 1
+
+
+def test_few_and_many_ids_narrow_to_the_same_rows(spark, awkward, as_if_large, monkeypatch):
+    source, details = open_source(spark, awkward), ("estado_servicio", "documento")
+    ids = checkpoint(source.table("servicio").where("id % 3 = 1").select("id").toDF("id_servicio"))
+    few = services.narrowed_to(source, ids, *details)
+    monkeypatch.setattr(services, "_BROADCAST_IDS", 0)
+    many = services.narrowed_to(source, ids, *details)
+    for name in ("servicio", *details):
+        assert "Broadcast" in physical_plan(few.table(name))
+        assert "Broadcast" not in physical_plan(many.table(name))
+        assert_same_rows(many.table(name), few.table(name))
+
+
+@pytest.mark.parametrize("limit", [9, 10])
+def test_only_few_rows_are_marked_for_broadcast(spark, as_if_large, monkeypatch, limit):
+    monkeypatch.setattr(lookups, "_BROADCAST_ROWS", limit)
+    joined = spark.range(5, 100).join(lookups.broadcast_if_few(spark.range(10)), "id")
+    assert ("Broadcast" in physical_plan(joined)) == (limit == 10)
+    assert_same_rows(joined, spark.range(5, 10))
