@@ -20,6 +20,7 @@ from starmart.operators.lookups import broadcast_if_few
 
 BATCH_BYTES = 1 << 20
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PART_ROWS = 20_000
 _ROW_OVERHEAD = 64
 _SIGN_BIT = -(1 << 63)
@@ -56,6 +57,15 @@ def select_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, row_key(docs) == keys["row"], how)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few megabytes at a time, unless the session sets that.
+
+    Its default suits short rows. With documents, both sides would hold far more outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, 4 * BATCH_BYTES)
+
+
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -78,6 +88,7 @@ def map_batches(
 
     It returns the columns of ``schema``, or yields them in parts if they can outgrow the batch.
     """
+    limit_transfers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

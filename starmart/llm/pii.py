@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from starmart.llm.deobfuscation import MAY_BE_DISGUISED, Rewritten, Transducer, transducers
-from starmart.llm.documents import whole_text
+from starmart.llm.documents import limit_transfers, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -85,7 +85,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Every input row gives one result row, whatever its id. Texts are read whole, and a null or empty
     one has no spans. Other columns are ignored, and an empty table gives an empty result.
     """
-    spans = _per_text(whole_text(docs), lambda _, found: found, _SPANS)
+    spans = _per_text(docs, lambda _, found: found, _SPANS)
     return docs.select(docs["doc_id"], spans.alias("spans"))
 
 
@@ -95,11 +95,11 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     Spans that overlap give one tag, that of the first. A null text stays null. All rows and all
     other columns stay as they are.
     """
-    redacted = _per_text(whole_text(docs), _redact, "string")
+    redacted = _per_text(docs, _redact, "string")
     return docs.withColumn("text", F.coalesce(redacted, docs["text"]))
 
 
-def _per_text(text: Column, report: Callable[[str, list[_Span]], object], ddl: str) -> Column:
+def _per_text(docs: DataFrame, report: Callable[[str, list[_Span]], object], ddl: str) -> Column:
     """Apply ``report`` to each text and its spans. Texts that cannot have any are not searched."""
     steps, result = transducers(), DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(result)
@@ -113,7 +113,8 @@ def _per_text(text: Column, report: Callable[[str, list[_Span]], object], ddl: s
             reports.append(report(source, _find(source, steps if has_disguise else ())))
         return pa.array(reports, arrow_type)
 
-    return F.arrow_udf(search, result)(text)
+    limit_transfers(docs.sparkSession)
+    return F.arrow_udf(search, result)(whole_text(docs))
 
 
 def _find(text: str, steps: Sequence[Transducer]) -> list[_Span]:

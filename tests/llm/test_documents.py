@@ -2,7 +2,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.llm.documents import bounded_batches, doc_id_of, keyed_texts
+from starmart.llm.documents import bounded_batches, doc_id_of, keyed_texts, map_batches
 from starmart.llm.words import Words
 from tests.llm.corpora import WORD, documents
 
@@ -18,6 +18,12 @@ def test_bytes_that_are_no_text_are_replaced(spark):
     assert keyed_texts(docs).first().text == "a\N{REPLACEMENT CHARACTER}b"
 
 
+def test_spark_sends_long_texts_a_few_at_a_time(spark):
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat(id % 10, 100000) AS text")
+    sizes = map_batches(texts, lambda batch: {"n": [len(batch)]}, "n long", cut=iter).collect()
+    assert sum(row.n for row in sizes) == 300 and max(sizes).n < 50
+
+
 def test_batches_are_cut_without_losing_rows():
     texts = ["x" * size for size in (0, 500, 5000, 0, 1, 900, 900)]
     batch = pa.record_batch({"text": texts})
