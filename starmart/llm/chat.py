@@ -83,13 +83,14 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     rows = turns.select(conv_id.alias("conv_id"), said.alias("said"))
 
     long_ones = spool(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    placed = rows.withColumn("part", F.lit(0).cast("long"))
+    marked, is_long = lookup(rows, long_ones, "conv_id", "said"), F.col("count").isNotNull()
+    # A literal 0 would be optimised out of the grouping key, and joins would then shuffle again.
+    placed = marked.where(~is_long).select("conv_id", "said", F.zeroifnull("count").alias("part"))
     if not long_ones.isEmpty():
-        marked, is_long = lookup(placed, long_ones, "conv_id", "said"), F.col("count").isNotNull()
         numbered = number_rows(marked.where(is_long).distinct(), ["conv_id", "said"], "place")
         numbered = with_group_totals(numbered, "conv_id", "place", F.min("place").alias("first"))
         split = numbered.withColumn("part", F.expr(f"(place - first) div {int(part_turns)}"))
-        placed = marked.where(~is_long).select(placed.columns).union(split.select(placed.columns))
+        placed = placed.union(split.select(placed.columns))
     return placed.groupBy(*_PART).agg(F.array_sort(F.collect_set("said")).alias("turns"))
 
 

@@ -1,8 +1,11 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from starmart.llm.__main__ import main
 from starmart.llm.queries import chat_texts, repeated_passages, url_verdicts
+from tests.comparing import physical_plan
 from tests.event_log import stages_of
 from tests.llm.corpora import stored
 
@@ -24,3 +27,11 @@ def test_passages_are_cut_with_one_shuffle_of_the_texts(spark, sample, tmp_path,
     stages = stages_of(spark, tmp_path, lambda: repeated_passages(spark, sample).collect())
     scans = [stage for stage in stages if "documents" in stage]
     assert sum("MapInArrow" not in stage for stage in scans) == 1
+
+
+def test_chat_turns_are_gathered_in_one_shuffle(spark, sample):
+    rendered = chat_texts(spark, sample)
+    rendered.collect()
+    final_plan = physical_plan(rendered).partition("Initial Plan")[0]
+    assert final_plan.count("partial_collect_set") == 1
+    assert "ObjectHashAggregate(keys=[conv_id, part]" in re.sub(r"#\d+L?", "", final_plan)
