@@ -9,6 +9,7 @@ Documents that share a bucket are only candidates. Each link is confirmed on the
 in two rounds that lose no link but spare a large group all of its pairs:
 
 1. Each document is compared with one other, the most typical that it meets in a few of the tables.
+   Failing that, it tries the most typical member of each of its crowded buckets there.
 2. Where a bucket of any table then still holds several groups, those outside its largest group are
    searched against the others in blocks. Exact bounds on the overlap rule out most of them.
 """
@@ -36,7 +37,7 @@ from starmart.llm.documents import (
 )
 from starmart.llm.words import Words, combine, running_offsets, window_hashes
 from starmart.operators.components import connected_components
-from starmart.operators.lookups import broadcast_if_few, lookup
+from starmart.operators.lookups import broadcast_if_few, lookup, with_group_totals
 from starmart.operators.stacking import stack
 from starmart.sources.scratch import spool
 
@@ -46,6 +47,7 @@ _PARITY_WORDS = 16
 _CROWD = 32
 _CROWD_OF_LONG_TEXTS = 2
 _BLOCK = 256
+_SEVERAL_GROUPS = 0
 
 
 @dataclass(frozen=True)
@@ -133,7 +135,7 @@ def _components(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     describe = partial(_describe, similarity)
     texts = spool(map_batches(candidates.dropDuplicates(["row"]), describe, schema))
 
-    to_leader = _confirm(spool(_leaders(sets)), texts, similarity)
+    to_leader = _links_to_leaders(sets, texts, similarity)
     groups = spool(_with_component(sets, connected_components(to_leader)))
 
     members = spool(_with_bounds(_searches(groups, similarity), texts, similarity))
@@ -181,19 +183,33 @@ def _by_bucket(sets: DataFrame, partners: int) -> DataFrame:
     return pairs.withColumn("bucket", F.xxhash64("half", "partner")).drop("halves", "partner")
 
 
+def _links_to_leaders(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The first round. Its fallbacks let a large group form beside another in the same buckets."""
+    leaders = spool(_leaders(sets))
+    links = spool(_confirm(leaders.select("node", "other"), texts, similarity))
+    fallbacks = leaders.select("node", F.explode("fallbacks").alias("other"))
+    retries = spool(fallbacks.join(links, "node", "left_anti"))
+    return links if retries.isEmpty() else links.union(_confirm(retries, texts, similarity))
+
+
 def _leaders(sets: DataFrame) -> DataFrame:
-    """Each ``node`` with the least odd ``other`` in its buckets of neighbouring half keys."""
+    """Each ``node`` with the least odd ``other`` in its buckets of neighbouring half keys.
+
+    Its ``fallbacks`` are the other leaders of crowded ones, and so at most one per half key.
+    """
     members = _by_bucket(sets, partners=1)
     leaders = spool(
         members.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.min(F.struct("oddity", "node")).alias("leader"))
         .where(F.col("size") > 1)
     )
+    of_crowds = F.collect_set(F.when(F.col("size") > _CROWD, F.col("leader.node")))
     return (
         lookup(members, leaders, "bucket", spread_by="node", how="inner")
+        .where(F.col("node") != F.col("leader.node"))
         .groupBy("node")
-        .agg(F.min("leader")["node"].alias("other"))
-        .where(F.col("node") != F.col("other"))
+        .agg(F.min("leader")["node"].alias("other"), of_crowds.alias("fallbacks"))
+        .withColumn("fallbacks", F.array_except("fallbacks", F.array("other")))
     )
 
 
@@ -229,46 +245,88 @@ def _searches(groups: DataFrame, similarity: Similarity) -> DataFrame:
             role(_by_half(groups), "component", "half", asks=False, answers=True),
         ]
     )
-    roles, askers, answerers = spool(roles), F.count_if("asks"), F.count_if("answers")
+    return _with_search_sizes(spool(roles))
+
+
+def _with_search_sizes(roles: DataFrame) -> DataFrame:
+    """Keep the searches with several groups, and tell if each is ``crowded``, and its ``smallest``.
+
+    Where all members both ask and answer, the largest group need not ask: the others will find it.
+    """
+    groups = roles.groupBy("search", "component").agg(
+        F.count_if("asks").alias("askers"),
+        F.count_if("answers").alias("answerers"),
+        F.count_if(F.col("asks") & F.col("answers")).alias("both"),
+        F.min("n_shingles").alias("smallest"),
+    )
+    askers = F.sum("askers") - F.max("both")
     # Parity bits say little about long texts, so there a few are a crowd already.
-    is_long = F.min("n_shingles") > 2 * 64 * _PARITY_WORDS
+    is_long = F.min("smallest") > 2 * 64 * _PARITY_WORDS
     crowd = F.when(is_long, _CROWD_OF_LONG_TEXTS).otherwise(_CROWD)
-    searches = roles.groupBy("search").agg(
+    searches = groups.groupBy("search").agg(
         ((askers > 0) & (F.count("*") > 1)).alias("has_pair"),
-        (F.least(askers, answerers) > crowd).alias("crowded"),
-        F.ceil(answerers / _BLOCK).alias("blocks"),
-        F.min("n_shingles").alias("smallest"),
+        (F.least(askers, F.sum("answerers")) > crowd).alias("crowded"),
+        F.min("smallest").alias("smallest"),
+        F.max_by("component", "both").alias("largest"),
     )
-    return lookup(roles, spool(searches.where("has_pair")), "search", "node", "inner")
+    members = lookup(roles, spool(searches.where("has_pair")), "search", "node", "inner")
+    is_found = F.col("answers") & (F.col("component") == F.col("largest"))
+    return members.withColumn("asks", F.col("asks") & ~is_found).drop("has_pair", "largest")
 
 
 def _with_bounds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each member's parity and ``shareable`` shingles, and drop those with too few.
 
-    A common passage gathers many unrelated documents in a bucket. Counting the shingles of all
-    members of crowded searches shows which have too much text of their own to be linked there.
+    A common passage gathers many unrelated documents in a bucket, and two versions of a page gather
+    all the copies of both. Counting the shingles of all members of crowded searches shows which
+    have too much text that no other group has to be linked there.
     """
     members = spool(members)
-    crowd = broadcast_if_few(members.where("crowded").select("node").distinct())
-    crowd = texts.select("node", "text").join(crowd, "node", "left_semi")
-    schema = "shingle long, sets long, node binary"
-    own = (
-        map_batches(crowd, partial(_count_shingles, similarity), schema)
-        .groupBy("shingle")
-        .agg(F.sum("sets").alias("sets"), F.min("node").alias("node"))
-        .where(F.col("sets") == 1)
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
-    described = members.join(texts.drop("text").join(own, "node", "left"), "node")
-    shareable = F.col("n_shingles") - F.zeroifnull(F.when(F.col("crowded"), F.col("own")))
+    crowd = members.where("crowded").select("node", F.xxhash64("component").alias("group"))
+    own = spool(_own_shingles(broadcast_if_few(crowd.distinct()), texts, similarity))
+    # The counts hold for any search whose members are all in the crowd, also for a small one.
+    counted = F.every(F.col("own").isNotNull()).alias("counted")
+    members = with_group_totals(members.join(own, "node", "left"), "search", "node", counted)
+    shareable = F.col("n_shingles") - F.when(F.col("counted"), F.col("own")).otherwise(0)
     best_partner = F.greatest("smallest", shareable)
     enough = similarity.links(shareable, F.col("n_shingles") + best_partner)
-    return described.where(enough).withColumn("shareable", shareable)
+    return members.where(enough).withColumn("shareable", shareable).join(texts.drop("text"), "node")
+
+
+def _own_shingles(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``node``, a number of its shingles that are its group's ``own`` within the crowd.
+
+    Those are the shingles of that node alone, and those that it has of its group's *core*: shingles
+    of several members and of nobody else. A core is taken from one member, so it is never larger
+    than a document. What it leaves out only counts as shareable, which loses no link.
+    """
+    crowd_texts, sets = texts.select("node", "text").join(crowd, "node"), F.col("sets")
+    schema = "shingle long, sets long, node binary, group long"
+    one_group = F.when(F.min("group") == F.max("group"), F.min("group"))
+    private = spool(
+        map_batches(crowd_texts, partial(_count_shingles, similarity), schema)
+        .groupBy("shingle")
+        .agg(F.sum(sets).alias("sets"), F.min("node").alias("node"), one_group.alias("group"))
+        .where(F.col("group") != _SEVERAL_GROUPS)
+        .groupBy("node", "group")
+        .agg(
+            F.count_if(sets == 1).alias("own"),
+            F.collect_list(F.when(sets > 1, F.col("shingle"))).alias("core"),
+        )
+    )
+    longest = F.max_by("core", F.size("core")).alias("core")
+    cores = spool(private.where(F.size("core") > 0).groupBy("group").agg(longest))
+    with_core = lookup(crowd_texts, cores, "group", "node", "inner", usage=crowd)
+    in_core = map_batches(with_core, partial(_count_core, similarity), "node binary, own long")
+    nothing = crowd.select("node", F.lit(0).alias("own"))
+    counts = stack([in_core, private.select("node", "own"), nothing])
+    return counts.groupBy("node").agg(F.sum("own").alias("own"))
 
 
 def _possible_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Run the searches, block by block. Only pairs that pass the bounds become rows."""
+    sizes = members.where("answers").groupBy("search").agg(F.ceil(F.count("*") / _BLOCK))
+    members = lookup(members, spool(sizes.toDF("search", "blocks")), "search", "node", "inner")
     blocks = F.col("blocks")
     one = members.where("asks").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     other = members.where("answers").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
@@ -369,9 +427,19 @@ def _describe(similarity: Similarity, batch: pa.RecordBatch) -> dict:
 
 
 def _count_shingles(similarity: Similarity, batch: pa.RecordBatch) -> dict:
-    """Each shingle of a batch once, with the number of sets that have it and one of those."""
+    """Each shingle of a batch once: how many sets have it, one of those, and their group."""
     sets = _hashed_shingles(similarity, batch["text"])
     owners = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
-    shingles, first, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+    shingles, first, places, counts = np.unique_all(np.concatenate(sets))
+    groups = batch["group"].to_numpy()[owners]
+    group = groups[first]
+    group[places[groups != group[places]]] = _SEVERAL_GROUPS
     nodes = batch["node"].take(owners[first])
-    return {"shingle": shingles.view(np.int64), "sets": counts, "node": nodes}
+    return {"shingle": shingles.view(np.int64), "sets": counts, "node": nodes, "group": group}
+
+
+def _count_core(similarity: Similarity, batch: pa.RecordBatch) -> dict:
+    sets = _hashed_shingles(similarity, batch["text"])
+    cores = (core.values.to_numpy().view(np.uint64) for core in batch["core"])
+    counts = [len(np.intersect1d(own, core, assume_unique=True)) for own, core in zip(sets, cores)]
+    return {"node": batch["node"], "own": counts}

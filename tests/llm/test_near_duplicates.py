@@ -3,7 +3,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.llm import near_duplicates
 from starmart.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from starmart.llm.queries import near_duplicate_groups
 from tests.llm.corpora import by_id, documents, prose, stored, text_of
@@ -81,3 +83,22 @@ def test_the_number_of_half_keys_follows_the_miss_rate():
     assert Similarity(3, 85, miss_rate=1e-9).halves > 20
     with pytest.raises(ValueError, match="too many tables"):
         Similarity(percent=30)
+
+
+@pytest.mark.parametrize("ending", [prose(2, 34), []], ids=["reworded", "shortened"])
+def test_two_large_groups_just_apart_are_not_compared_in_pairs(spark, monkeypatch, ending):
+    size, first = 200, prose(1, 300)
+    second = first[: 266 if ending else 240] + ending
+    edits = [(words, place) for words in (first, second) for place in range(size)]
+    texts = [text_of(w[:at], [f"edit{n}"], w[at + 1 :]) for n, (w, at) in enumerate(edits)]
+    search, comparisons = near_duplicates._possible_links, []
+
+    def counted(members, similarity):
+        pairs = members.groupBy("search").agg(F.count_if("asks") * F.count_if("answers"))
+        comparisons.extend(number for _, number in pairs.collect())
+        return search(members, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_possible_links", counted)
+    found = group_near_duplicates(documents(spark, list(enumerate(texts))), Similarity(3, 85))
+    assert all(row.component_id == row.doc_id // size * size for row in found.collect())
+    assert sum(comparisons) < len(texts)
