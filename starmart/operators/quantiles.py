@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here a first pass counts
 the values in narrow logarithmic bins, which shows the bin that holds each wanted place. A second
-pass keeps only the values of those bins and sorts them. Nothing else is shuffled.
+pass keeps only the values of those bins and sorts them by range, which cuts a crowded bin into
+slices. Nothing else is shuffled.
 
 Both functions read ``values`` twice, so pass a stored or checkpointed table. It has the group
 columns, never null, and a double column ``value`` that is finite or null. Nulls are ignored.
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.lookups import broadcast_if_few
+from starmart.operators.ordered import total, with_preceding
 
 # A bin spans less than 1% of its values' magnitude; 0 to 10,000 takes some 1,200 bins.
 _BINS_PER_LOG_UNIT = 128
@@ -55,18 +57,21 @@ def _values_at(
         low, high = 100 * F.col("start"), 100 * (F.col("start") + F.col("count"))
         return F.greatest(F.least(high, place + 100) - F.greatest(low, place), F.lit(0))
 
-    def rows_before(within: Sequence[str], order: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
-
+    group = Window.partitionBy(*keys)
     histogram = binned.groupBy(*keys, "bin").count()
     histogram = histogram.withColumns(
-        {"n": F.sum("count").over(Window.partitionBy(*keys)), "start": rows_before(keys, "bin")}
+        {
+            "n": F.sum("count").over(group),
+            "start": F.sum("count").over(group.orderBy("bin")) - F.col("count"),
+        }
     )
     wanted_bins = histogram.where(sum(weight(place) for place in places.values()) > 0)
 
     candidates = binned.join(broadcast_if_few(wanted_bins.drop("count")), [*keys, "bin"])
     distinct = candidates.groupBy(*keys, "n", "bin", "start", "value").count()
-    placed = distinct.withColumn("start", F.col("start") + rows_before([*keys, "bin"], "value"))
+    distinct = distinct.withColumn("bin", F.struct(*keys, "bin"))
+    placed = with_preceding(distinct, "bin", ["value"], lower=total("count"))
+    placed = placed.withColumn("start", F.col("start") + F.col("lower"))
 
     def interpolate(place: Column) -> Column:
         neighbour = F.when(weight(place) > 0, value)
