@@ -79,14 +79,21 @@ def _load_services(warehouse: Warehouse, source: Source, rules: Rules) -> dict[s
 
 
 def _load_incidents(warehouse: Warehouse, source: Source, rules: Rules) -> dict[str, int]:
-    kept = incidents.limit_bursts(source.table("novedad"), rules)
-    rows = keyed_incidents(kept, source, warehouse)
-    rows = rows.select(*FACT_INCIDENTS.attributes, *incidents.SERVICE_DAY)
-    numbered = warehouse.with_new_keys(FACT_INCIDENTS, rows, _KEY_ORDER[FACT_INCIDENTS])
-    warehouse.add_keyed(FACT_INCIDENTS, numbered.drop(*incidents.SERVICE_DAY))
-    reports = incidents.reports(source.table("novedad"), rules.incident_zone)
-    dated = reports.join(warehouse.members(star.DIM_DATE), "date", "left")
-    return incident_counters(dated, F.col(star.DIM_DATE.key).isNotNull(), rules).first().asDict()
+    def store() -> None:
+        kept = incidents.limit_bursts(source.table("novedad"), rules)
+        rows = keyed_incidents(kept, source, warehouse)
+        rows = rows.select(*FACT_INCIDENTS.attributes, *incidents.SERVICE_DAY)
+        numbered = warehouse.with_new_keys(FACT_INCIDENTS, rows, _KEY_ORDER[FACT_INCIDENTS])
+        warehouse.add_keyed(FACT_INCIDENTS, numbered.drop(*incidents.SERVICE_DAY))
+
+    def count() -> dict[str, int]:
+        reports = incidents.reports(source.table("novedad"), rules.incident_zone)
+        dated = reports.join(warehouse.members(star.DIM_DATE), "date", "left")
+        has_date = F.col(star.DIM_DATE.key).isNotNull()
+        return incident_counters(dated, has_date, rules).first().asDict()
+
+    _, counters = run_all(warehouse.spark, store, count)
+    return counters
 
 
 def load_fact(
