@@ -7,6 +7,7 @@ from starmart.functions.clock import minutes_between, wall_clock
 from starmart.functions.text import whole_number
 from starmart.operators.integrity import reference_faults
 from starmart.operators.ordered import latest, with_preceding
+from starmart.operators.sizing import partitions_for
 from starmart.plans.lifecycle import assessed_history
 from starmart.plans.services import loadable_requests, with_site
 from starmart.rules import DEFAULT_RULES, MILESTONES, UNKNOWN_ID, Rules
@@ -39,20 +40,33 @@ def source_reference_audit(spark: SparkSession, source: SourceLike) -> DataFrame
 
 def history_anomalies(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The services whose history has unusable or repeated rows, skipped stages or a wrong order."""
-    usable, state = F.col("reason").isNull(), F.col("state")
-    history = assessed_history(open_source(spark, source)).where(F.col("servicio_id").isNotNull())
-    # Grouping by the change first spreads a hot service; its unusable rows become one null change.
-    changes = history.groupBy(
+    source, usable, state = open_source(spark, source), F.col("reason").isNull(), F.col("state")
+    history = assessed_history(source).where(F.col("servicio_id").isNotNull())
+    partitions = partitions_for(source.table("estado_servicio"))
+    changes = history.select(
         F.col("servicio_id").alias("id_servicio"),
         F.when(usable, F.col("estado_id")).alias("state"),
         F.when(usable, wall_clock(F.col("fecha"), F.col("hora"))).alias("ts"),
-    ).count()
-    per_service = changes.groupBy("id_servicio").agg(
-        F.sum("count").alias("history_rows"),
-        F.sum(F.when(state.isNull(), F.col("count")).otherwise(0)).alias("unusable_rows"),
-        F.sum(F.when(state.isNull(), 0).otherwise(F.col("count") - 1)).alias("repeated_rows"),
+        F.when(~usable, F.spark_partition_id()).alias("origin"),
+    )
+    # Grouping by the change first spreads a hot service; its unusable rows become one null change
+    # per input partition. Most changes differ, so counting before the shuffle would save little.
+    dealt = changes.withColumn("part", F.pmod(F.hash(*changes.columns), F.lit(partitions)))
+    dealt = dealt.drop("origin").repartitionById(partitions, "part")
+    counted, copies = dealt.groupBy(*dealt.columns).count(), F.col("count")
+    tallies = {
+        "history_rows": copies,
+        "unusable_rows": F.when(state.isNull(), copies).otherwise(0),
+        "repeated_rows": F.when(state.isNull(), 0).otherwise(copies - 1),
+    }
+    per_part = counted.groupBy("part", "id_servicio").agg(
+        *(F.sum(rows).alias(name) for name, rows in tallies.items()),
         *(F.min(F.when(state == stage, F.col("ts"))).alias(ts) for stage, ts in MILESTONES.items()),
     )
+    per_service = per_part.repartition(partitions, "id_servicio").groupBy("id_servicio").agg(
+        *(F.sum(name).alias(name) for name in tallies),
+        *(F.min(name).alias(name) for name in MILESTONES.values()),
+    )
     stages = [F.col(name) for name in MILESTONES.values()]
     skipped, out_of_order, first_later = F.lit(0), F.lit(False), stages[-1]
     for stage in reversed(stages[:-1]):

@@ -8,8 +8,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 
-def stages_of(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[set[str]]:
-    """Per stage of a job: its operators, the tables it scanned, and ``shuffle`` if it wrote one."""
+def _events_of(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     recorder = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "job",
@@ -28,7 +27,21 @@ def stages_of(spark: SparkSession, folder: Path, job: Callable[[], object]) -> l
         recorder.stop()
 
     logs = sorted(folder.rglob("events_*"))
-    events = [json.loads(line) for log in logs for line in log.read_bytes().splitlines()]
+    return [json.loads(line) for log in logs for line in log.read_bytes().splitlines()]
+
+
+def most_rows_in_a_task(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """The most rows that any task of a job received from shuffles."""
+    return max(
+        event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+        for event in _events_of(spark, folder, job)
+        if "Task Metrics" in event
+    )
+
+
+def stages_of(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[set[str]]:
+    """Per stage of a job: its operators, the tables it scanned, and ``shuffle`` if it wrote one."""
+    events = _events_of(spark, folder, job)
     plans = (event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event)
     operators = dict(pair for plan in plans for pair in _operators_by_metric(plan))
 
