@@ -2,7 +2,8 @@
 
 A window runs each of its partitions in a single task. Here a range sort cuts the rows into slices
 of about equal size instead, splitting hot keys and runs of equal rows as needed. Each slice is
-worked on alone, and a summary row per slice carries the result across the cuts.
+worked on alone, and a summary row per slice carries the result across the cuts. A larger table gets
+more slices rather than larger ones.
 
 The slices are checkpointed because the sort samples its cut points: summaries and rows must see the
 same cuts, also after an executor is lost.
@@ -15,18 +16,28 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import checkpoint
+from starmart.operators.lookups import fits_broadcast
+from starmart.operators.sizing import partitions_for
+from starmart.sources.scratch import checkpoint, spool
 
 Order = Sequence[Column | str]
 
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
-def _sorted(rows: DataFrame, order: Order) -> DataFrame:
+def _sorted(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The rows in sorted slices, and the most slices that there can be."""
     # The input partition breaks ties, so that a flood of equal rows can be cut too.
     marked = rows.withColumn("_origin", F.spark_partition_id())
-    ranges = marked.repartitionByRange(*order, "_origin").drop("_origin")
-    return checkpoint(ranges.sortWithinPartitions(*order))
+    count = usual = rows.sparkSession._jconf.numShufflePartitions()
+    if not fits_broadcast(rows):
+        # Counting, sampling and sorting would otherwise each compute the rows.
+        marked = spool(marked)
+        count = partitions_for(marked)
+    # Adaptive execution merges small slices only if their number is left open.
+    more = [count] if count > usual else []
+    ranges = marked.repartitionByRange(*more, *order, "_origin").drop("_origin")
+    return checkpoint(ranges.sortWithinPartitions(*order)), count
 
 
 def _with_places(rows: DataFrame) -> DataFrame:
@@ -42,7 +53,7 @@ def continue_sequence(
     The result is in order, and each of its partitions covers its own range of numbers. With an
     empty ``order`` the rows are numbered as they lie, for which they must come from a checkpoint.
     """
-    slices = _with_places(_sorted(rows, order) if order else rows)
+    slices = _with_places(_sorted(rows, order)[0] if order else rows)
     extents = sorted(slices.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
     shifts = np.zeros(extents[-1][0] + 1 if extents else 1, dtype=np.int64)
     last = after
@@ -96,8 +107,18 @@ def latest(column: str) -> Running:
 
 def with_preceding(rows: DataFrame, key: str, order: Order, **aggregates: Running) -> DataFrame:
     """Add aggregates over the earlier rows that have the same ``key``, which must not be null."""
-    ordered, part = _sorted(rows, [key, *order]), [key, "_slice"]
-    slices = _with_places(ordered)
+    return slices_with_preceding(rows, key, order, **aggregates).drop("_slice", "_at_cut")
+
+
+def slices_with_preceding(
+    rows: DataFrame, key: str, order: Order, **aggregates: Running
+) -> DataFrame:
+    """Like ``with_preceding``, with each row's ``_slice`` and whether its key lies ``_at_cut``.
+
+    Grouping within slices takes no shuffle, and a key that is not at a cut lies in one slice.
+    """
+    ordered, count = _sorted(rows, [key, *order])
+    slices, part = _with_places(ordered), [key, "_slice"]
 
     # Only a slice's first and last key can cross a cut, so both broadcasts hold at most two rows
     # per shuffle partition.
@@ -108,12 +129,13 @@ def with_preceding(rows: DataFrame, key: str, order: Order, **aggregates: Runnin
     )
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(*_EARLIER)
     earlier_rows = Window.partitionBy(*part).orderBy("_place").rowsBetween(*_EARLIER)
-    carries, results = {}, []
+    carries, results = {"_at_cut": F.lit(True)}, []
     for name, how in aggregates.items():
         carries[f"_{name}"] = how.over_rows(f"_{name}").over(earlier_slices)
         within_slice = how.over_rows(how.column).over(earlier_rows)
         results.append(how.combine(within_slice, F.col(f"_{name}")).alias(name))
     carried = slices.join(F.broadcast(summaries.withColumns(carries)), part, "left")
     # One task per slice. Hashing would send several slices of a hot key to the same task.
-    by_slice = carried.repartitionById(rows.sparkSession._jconf.numShufflePartitions(), "_slice")
-    return by_slice.select(*rows.columns, *results)
+    by_slice = carried.repartitionById(count, "_slice")
+    at_cut = F.col("_at_cut").isNotNull().alias("_at_cut")
+    return by_slice.select(*rows.columns, *results, "_slice", at_cut)

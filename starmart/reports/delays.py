@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.clock import minutes_between
-from starmart.operators.ordered import latest, with_preceding
+from starmart.operators.ordered import latest, slices_with_preceding
 from starmart.operators.quantiles import interpolated_percentiles
 from starmart.operators.ranking import place_in_short_list
 from starmart.plans.lifecycle import duration_values, usable_changes
@@ -86,7 +86,7 @@ def lifecycle_funnel(
 
 def state_transitions(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Which state follows which in the history, how often and after how many minutes."""
-    changes = with_preceding(
+    changes = slices_with_preceding(
         usable_changes(open_source(spark, source)).withColumnRenamed("id_estado", "to_state"),
         "id_servicio",
         ["ts", "to_state"],
@@ -96,11 +96,19 @@ def state_transitions(spark: SparkSession, source: SourceLike) -> DataFrame:
     # Not true of a service's first row, nor of a row that merely repeats the one before.
     moved = (F.col("since") != F.col("ts")) | (F.col("from_state") != F.col("to_state"))
     steps = changes.where(moved).withColumn("minutes", minutes_between(F.col("since"), F.col("ts")))
-    transitions = F.count("*")
-    return steps.groupBy("from_state", "to_state").agg(
+    per_service = steps.groupBy("_slice", "_at_cut", "id_servicio", "from_state", "to_state").agg(
+        F.count("*").alias("steps"),
+        F.count("minutes").alias("timed_steps"),
+        F.sum("minutes").alias("minutes"),
+        F.max("minutes").alias("longest"),
+    )
+    # Only a service at a cut can have the same transition in several slices.
+    at_cut, transitions = F.col("_at_cut"), F.sum("steps")
+    services = F.count_if(~at_cut) + F.count_distinct(F.when(at_cut, F.col("id_servicio")))
+    return per_service.groupBy("from_state", "to_state").agg(
         transitions.alias("transitions"),
-        F.count_distinct("id_servicio").alias("services"),
+        services.alias("services"),
         (transitions / F.sum(transitions).over(Window.partitionBy("from_state"))).alias("share"),
-        F.avg("minutes").alias("mean_minutes"),
-        F.max("minutes").alias("max_minutes"),
+        F.try_divide(F.sum("minutes"), F.sum("timed_steps")).alias("mean_minutes"),
+        F.max("longest").alias("max_minutes"),
     )

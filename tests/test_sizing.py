@@ -3,6 +3,7 @@
 import pytest
 
 from starmart.quality.source import history_anomalies
+from starmart.reports.delays import state_transitions
 from starmart.specs import sql_spec
 from tests.comparing import assert_same_rows, run_sql
 from tests.event_log import most_rows_in_a_task
@@ -30,3 +31,12 @@ def test_anomalies_are_found_in_tasks_of_bounded_size(spark, long_history, tmp_p
         assert_same_rows(history_anomalies(spark, long_history), expected)
 
     assert most_rows_in_a_task(spark, tmp_path, job) <= 2 * ROWS_PER_TASK
+
+
+def test_transitions_are_counted_in_tasks_of_bounded_size(spark, long_history, tmp_path):
+    expected = run_sql(long_history, sql_spec("starmart.reports", "state_transitions"))
+
+    def job() -> None:
+        assert_same_rows(state_transitions(spark, long_history), expected)
+
+    assert most_rows_in_a_task(spark, tmp_path, job) <= 2 * ROWS_PER_TASK
