@@ -4,20 +4,24 @@ Totals cannot be undone: when a state change or an incident is deleted, the rows
 what the facts hold. So the warehouse keeps a replica of the source tables. Each of its rows carries
 the number of the batch that last set it, and a deleted row stays as a marker, so that a late batch
 never overrides a newer one. The fact rows that a batch can affect are rebuilt from the replica.
+
+The history is by far the largest table and a batch can touch it anywhere, so its insertions and
+deletions are only appended. They are weighed against each other for the services that are rebuilt.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.lookups import lookup
+from starmart.operators.ranking import top_per_group
 from starmart.operators.stacking import stack
 from starmart.plans.dimensions import DEFAULT_STYLE, INPUTS, Style, dimension_rows
 from starmart.plans.incidents import limit_bursts
 from starmart.plans.lifecycle import clear_outliers
-from starmart.plans.services import narrowed_to
+from starmart.plans.services import narrowed_to, service_filter, with_packages
 from starmart.plans.star import DIM_DATE, FACT_INCIDENTS, FACT_SERVICES, FACTS, Table
 from starmart.rules import DEFAULT_RULES, Rules
 from starmart.session import run_concurrently
@@ -38,6 +42,7 @@ from starmart.warehouse.tables import Warehouse
 Tables = Mapping[str, DataFrame]
 
 _FEED = "replica"
+_HISTORY = "estado_servicio"
 
 # Per fact, the tables that belong to a service, with the column that names it.
 _OWN_ROWS = {
@@ -67,8 +72,21 @@ class Replica(Source):
         self._warehouse = warehouse
 
     def as_stored(self, name: str) -> DataFrame:
+        if name == _HISTORY:
+            return self.history(lambda rows, _: rows)
         return self._warehouse.read(f"{_FEED}_{name}").where(F.col("present"))
 
+    def history(self, narrowed: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        """The history rows that pass a ``service_filter`` and that no later batch has deleted."""
+        versions, present = self._warehouse.read(f"{_FEED}_{_HISTORY}"), F.col("present")
+        inserted, deleted = narrowed(versions.where(present), "servicio_id"), versions[~present]
+        if deleted.isEmpty():
+            return inserted
+        same = [F.col(f"row.{c}").eqNullSafe(F.col(f"gone.{c}")) for c in declared_types(_HISTORY)]
+        later = F.col("gone.batch") > F.col("row.batch")
+        deleted = narrowed(deleted, "servicio_id")
+        return inserted.alias("row").join(deleted.alias("gone"), [*same, later], "left_anti")
+
 
 def start_replica(
     spark: SparkSession, source: SourceLike, target: str | None = None, **settings
@@ -85,7 +103,10 @@ def start_replica(
 
     def copy(name: str) -> None:
         rows = _marked(source.table(name), warehouse.last_batch(_FEED), present=True)
-        warehouse.create(f"{_FEED}_{name}", rows.schema, bucket_by=rows.columns[0])
+        if name == _HISTORY:
+            rows = rows.sortWithinPartitions("servicio_id")
+        else:
+            warehouse.create(f"{_FEED}_{name}", rows.schema, bucket_by=rows.columns[0])
         warehouse.replace(f"{_FEED}_{name}", rows)
 
     run_concurrently(spark, copy, list(SCHEMAS))
@@ -145,7 +166,8 @@ def apply_changes(
     def update_fact(fact: Table) -> None:
         if affected := _affected_services(replica, fact, touched):
             ids = checkpoint(stack(ids.toDF("id_servicio") for ids in affected).dropna().distinct())
-            _rebuild(warehouse, fact, ids, touched, rules)
+            rebuild = _rebuild_services if fact is FACT_SERVICES else _rebuild_incidents
+            rebuild(warehouse, ids, touched, rules)
 
     dimensions = [dimension for dimension, inputs in INPUTS.items() if touched.keys() & set(inputs)]
     run_concurrently(spark, update_dimension, dimensions)
@@ -155,11 +177,6 @@ def apply_changes(
     return warehouse
 
 
-def _identity(name: str) -> list[str]:
-    columns = list(declared_types(name))
-    return columns if name == "estado_servicio" else columns[:1]
-
-
 def _marked(rows: DataFrame, batch: int, present: bool) -> DataFrame:
     return rows.withColumns({"batch": F.lit(batch).cast("bigint"), "present": F.lit(present)})
 
@@ -178,21 +195,25 @@ def _versions(replica: Source, batch: int, changed: Tables, deleted: Tables) ->
 
 def _merge(warehouse: Warehouse, name: str, news: DataFrame) -> DataFrame:
     """Merge rows into the replica. Returns them together with the stored rows of their keys."""
-    stored, identity, news = f"{_FEED}_{name}", _identity(name), checkpoint(news.distinct())
-    touched = news
-    if len(identity) == 1:
-        uses = news.groupBy(*identity, "present").count()
-        if not uses.where(F.col(*identity).isNull() | (F.col("count") > 1)).isEmpty():
-            raise IntegrityError(f"the batch has null or repeated keys in {name}")
-        touched = news.unionByName(warehouse.read_matching(stored, news.select(*identity)))
+    stored, key = f"{_FEED}_{name}", news.columns[0]
+    if name == _HISTORY:
+        news = spool(news.sortWithinPartitions(key))
+        warehouse.append(stored, news)
+        return news
+
+    news = spool(news.repartition(key).distinct())
+    uses = news.groupBy(key, "present").count()
+    if not uses.where(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
+        raise IntegrityError(f"the batch has null or repeated keys in {name}")
+    replaced = spool(warehouse.read_matching(stored, news.select(key)))
 
     def newest(rows: DataFrame) -> DataFrame:
-        values = rows.drop(*identity, "batch", "present").columns
-        version = F.max(F.struct("batch", "present", *values)).alias("version")
-        return rows.groupBy(*identity).agg(version).select(*identity, "version.*")
+        values = rows.drop(key, "batch", "present").columns
+        order = [F.desc(column) for column in ("batch", "present", *values)]
+        return top_per_group(rows, [key], order, 1).drop("position")
 
-    warehouse.accumulate(stored, news, identity, newest)
-    return touched
+    warehouse.accumulate(stored, news, [key], newest)
+    return news.unionByName(replaced)
 
 
 def _affected_services(replica: Source, fact: Table, touched: Tables) -> list[DataFrame]:
@@ -216,18 +237,33 @@ def _affected_services(replica: Source, fact: Table, touched: Tables) -> list[Da
     return affected
 
 
-def _rebuild(
-    warehouse: Warehouse, fact: Table, ids: DataFrame, touched: Tables, rules: Rules
-) -> None:
-    narrowed = narrowed_to(Replica(warehouse), ids, *(_OWN_ROWS[fact].keys() - {"servicio"}))
-    if fact is FACT_SERVICES:
-        current = clear_outliers(keyed_services(narrowed, warehouse), rules)
+def _rebuild_services(warehouse: Warehouse, ids: DataFrame, touched: Tables, rules: Rules) -> None:
+    replica, narrowed = Replica(warehouse), service_filter(ids)
+    stored = narrowed(warehouse.rows(FACT_SERVICES), "id_servicio")
+    if touched.keys() == {"documento"}:
+        # Documents decide nothing but the number of packages.
+        source = replica.replacing(documento=narrowed(replica.table("documento"), "servicio_id"))
+        current = with_packages(stored.drop("cantidad_paquetes"), source)
     else:
-        reports = narrowed.table("novedad")
-        current = keyed_incidents(limit_bursts(reports, rules), narrowed, warehouse)
-        ids = reports.select("id").union(touched.get("novedad", reports).select("id"))
-        ids = checkpoint(ids.toDF(fact.natural_id))
-    _settle(warehouse, fact, warehouse.read_matching(fact.name, ids), current)
+        # Rows of a service that has been deleted, or is yet to arrive, need not be worked through.
+        services = spool(narrowed(replica.table("servicio"), "id"))
+        existing = service_filter(services.select(F.col("id").alias("id_servicio")))
+        source = replica.replacing(
+            servicio=services,
+            estado_servicio=replica.history(existing),
+            documento=existing(replica.table("documento"), "servicio_id"),
+        )
+        current = clear_outliers(keyed_services(source, warehouse), rules)
+    _settle(warehouse, FACT_SERVICES, stored, current)
+
+
+def _rebuild_incidents(warehouse: Warehouse, ids: DataFrame, touched: Tables, rules: Rules) -> None:
+    narrowed = narrowed_to(Replica(warehouse), ids, "novedad")
+    reports = narrowed.table("novedad")
+    current = keyed_incidents(limit_bursts(reports, rules), narrowed, warehouse)
+    ids = reports.select("id").union(touched.get("novedad", reports).select("id"))
+    ids = checkpoint(ids.toDF(FACT_INCIDENTS.natural_id))
+    _settle(warehouse, FACT_INCIDENTS, warehouse.read_matching(FACT_INCIDENTS.name, ids), current)
 
 
 def _settle(warehouse: Warehouse, table: Table, stored: DataFrame, current: DataFrame) -> None:

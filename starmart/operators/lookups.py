@@ -16,6 +16,7 @@ from starmart.sources.scratch import checkpoint, spool
 _SAMPLED_SHARE = 0.01
 _FEWEST_SAMPLED_ROWS = 10
 _BROADCAST_ROWS = 1_000_000
+_BLOCK_BITS = 6
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -108,6 +109,26 @@ def only_known(rows: DataFrame, reference: str, ids: DataFrame) -> DataFrame:
     return rows.join(ids.toDF("_known"), F.col(reference) == F.col("_known"), "left_semi")
 
 
+def id_blocks(ids: DataFrame) -> DataFrame:
+    """A one-column table of integers as a bitmap, with a row for up to 64 neighbouring ones."""
+    block, bit = _block_and_bit(*ids.columns)
+    return ids.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def only_in_blocks(rows: DataFrame, reference: str, blocks: DataFrame) -> DataFrame:
+    """Like ``only_known``, for ids that ``id_blocks`` has packed."""
+    block, bit = _block_and_bit(reference)
+    is_set = F.col("_bits").bitwiseAND(bit) != 0
+    return rows.join(blocks, (block == F.col("_block")) & is_set, "left_semi")
+
+
+def _block_and_bit(column: str) -> tuple[Column, Column]:
+    number = F.col(column).cast("bigint")
+    place = number.bitwiseAND(2**_BLOCK_BITS - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return F.shiftright(number, _BLOCK_BITS), bit
+
+
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without gathering it in one task as a window does."""
     return lookup(rows, spool(rows.groupBy(key).agg(*totals)), key, spread_by)

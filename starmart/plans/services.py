@@ -1,10 +1,19 @@
 """Services: what was requested, from which site, and how it went."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.clock import hour_of, wall_clock
-from starmart.operators.lookups import fits_broadcast, known_or_unknown, lookup, only_known
+from starmart.operators.lookups import (
+    fits_broadcast,
+    id_blocks,
+    known_or_unknown,
+    lookup,
+    only_in_blocks,
+    only_known,
+)
 from starmart.operators.ranges import covering_ranges, within
 from starmart.plans.calendar import in_calendar
 from starmart.plans.lifecycle import clear_outliers, milestones, usable_changes, with_progress
@@ -12,7 +21,7 @@ from starmart.plans.star import fact_id
 from starmart.rules import DEFAULT_RULES, DURATIONS, PHASES, UNKNOWN_ID, Rules
 from starmart.session import run_all
 from starmart.sources.operational import Source, SourceLike, open_source
-from starmart.sources.scratch import spool
+from starmart.sources.scratch import checkpoint, spool
 
 SITE_COLUMNS = ("id_sede", "id_cliente", "id_ciudad")
 
@@ -103,21 +112,32 @@ def service_durations(
     return clear_outliers(timed, rules).select("id_servicio", DURATIONS["total"], *PHASES.values())
 
 
-def narrowed_to(source: Source, ids: DataFrame, *details: str) -> Source:
-    """A source whose ``servicio`` and ``details`` hold only the rows of the checkpointed ``ids``.
+def service_filter(ids: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that keeps the rows whose given column is one of the checkpointed ``ids``.
 
     The scans skip to ranges around those ids. Ids follow the order of entry, so the ranges are
     short for services of neighbouring dates. The rest of each range is dropped by a broadcast if
-    the ids are few, and else by a salted join.
+    the ids are few or pack into a small bitmap, and else by a salted join.
     """
-    ids = ids.select("id_servicio")
-    ranges, count = run_all(source.spark, lambda: covering_ranges(ids, "id_servicio"), ids.count)
-
-    def narrowed(table: str, column: str) -> DataFrame:
-        rows = source.table(table).where(within(column, ranges))
-        if count <= _BROADCAST_IDS:
+    spark, ids = ids.sparkSession, ids.select("id_servicio")
+    ranges, count = run_all(spark, lambda: covering_ranges(ids, "id_servicio"), ids.count)
+    few = count <= _BROADCAST_IDS
+    blocks = None if few else checkpoint(id_blocks(ids))
+    packed = not few and blocks.count() <= 2 * _BROADCAST_IDS
+
+    def narrowed(rows: DataFrame, column: str) -> DataFrame:
+        rows = rows.where(within(column, ranges))
+        if few:
             return only_known(rows, column, F.broadcast(ids))
+        if packed:
+            return only_in_blocks(rows, column, F.broadcast(blocks))
         return lookup(rows, ids.toDF(column), column, spread_by="*", how="left_semi")
 
-    tables = {table: narrowed(table, "servicio_id") for table in details}
-    return source.replacing(servicio=narrowed("servicio", "id"), **tables)
+    return narrowed
+
+
+def narrowed_to(source: Source, ids: DataFrame, *details: str) -> Source:
+    """A source whose ``servicio`` and ``details`` have passed the ``service_filter`` of ``ids``."""
+    narrowed = service_filter(ids)
+    tables = {table: narrowed(source.table(table), "servicio_id") for table in details}
+    return source.replacing(servicio=narrowed(source.table("servicio"), "id"), **tables)

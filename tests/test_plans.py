@@ -110,6 +110,16 @@ def test_few_and_many_ids_narrow_to_the_same_rows(spark, awkward, as_if_large, m
         assert_same_rows(many.table(name), few.table(name))
 
 
+def test_many_neighbouring_ids_narrow_without_a_shuffle(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(services, "_BROADCAST_IDS", 50)
+    extremes = spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "id bigint")
+    rows = spark.range(-1000, 1000).union(extremes)
+    wanted = rows.where("id % 3 != 0")
+    found = services.service_filter(checkpoint(wanted.toDF("id_servicio")))(rows, "id")
+    assert "Exchange hashpartitioning" not in physical_plan(found)
+    assert_same_rows(found, wanted)
+
+
 @pytest.mark.parametrize("limit", [9, 10])
 def test_only_few_rows_are_marked_for_broadcast(spark, as_if_large, monkeypatch, limit):
     monkeypatch.setattr(lookups, "_BROADCAST_ROWS", limit)

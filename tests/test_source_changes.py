@@ -4,14 +4,14 @@ from datetime import date
 
 import pytest
 
-from starmart.maintenance.source_changes import apply_changes, start_replica
+from starmart.maintenance.source_changes import Replica, apply_changes, start_replica
 from starmart.plans import star
 from starmart.session import run_concurrently
 from starmart.sources.operational import SourceError
 from starmart.warehouse.audit import IntegrityError
 from starmart.warehouse.tables import Warehouse
 from tests.comparing import assert_same_rows, files_in, tuples
-from tests.samples import arrow_table, awkward_tables, incident, service
+from tests.samples import arrow_table, at, awkward_tables, change, incident, service
 
 FIRST_LOAD, SECOND_LOAD = date(2026, 1, 15), date(2026, 2, 1)
 
@@ -103,3 +103,30 @@ def test_a_faulty_batch_changes_nothing(spark, small, frames, awkward_warehouse)
     assert Warehouse(spark, small).notes == notes
     with pytest.raises(ValueError, match="run start_replica"):
         apply_changes(spark, awkward_warehouse, 1)
+
+
+def test_history_batches_count_by_number_without_rewriting_the_history(spark, make_source, frames):
+    started, assigned, closed = change(1, 1), change(1, 2, at(5)), change(1, 6, at(30))
+    source = make_source(servicio=[service(1)], estado_servicio=[started, closed, closed])
+    first = start_replica(spark, source)
+    copied = set(first.folders("replica_estado_servicio"))
+    for number, changed, deleted, state in (
+        (2, [], [closed], 1),
+        (1, [assigned, closed], [], 2),
+        (4, [closed], [closed], 6),
+        (3, [], [closed], 6),
+    ):
+        news, gone = frames(estado_servicio=changed), frames(estado_servicio=deleted)
+        warehouse = apply_changes(spark, first.root, number, changed=news, deleted=gone)
+        stored = warehouse.with_natural_ids(warehouse.rows(star.FACT_SERVICES), [star.DIM_STATE])
+        assert tuples(stored, "id_estado") == [(state,)]
+        assert copied <= set(warehouse.folders("replica_estado_servicio"))
+
+
+def test_documents_are_counted_again_without_the_history(spark, small, frames, monkeypatch):
+    monkeypatch.setattr(Replica, "history", lambda *_: pytest.fail("the history was read"))
+    attached = [{"id": number, "servicio_id": 1} for number in (1, 2)]
+    apply_changes(spark, small, 1, changed=frames(documento=attached))
+    moved, gone = frames(documento=[{"id": 1, "servicio_id": 2}]), frames(documento=attached[1:])
+    stored = apply_changes(spark, small, 2, changed=moved, deleted=gone).rows(star.FACT_SERVICES)
+    assert tuples(stored, "id_servicio", "cantidad_paquetes") == [(1, 0), (2, 1)]
